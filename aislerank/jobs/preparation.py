@@ -11,9 +11,9 @@ from aislerank.operators.integrity import referential_coverage
 from aislerank.operators.profiling import ACTIVITY_THRESHOLDS, activity_counts, as_metrics, labelled_metrics
 from aislerank.plans.preparation import clean_shop_products, clean_shop_users
 from aislerank.sources.feed import feed_products, unusable_responses
-from aislerank.sources.releases import current_release, publishing
+from aislerank.sources.releases import published_folder, publishing
 from aislerank.sources.schemas import CLICKSTREAM, PRODUCT_FEED, SHOP_EVENTS
-from aislerank.sources.tables import read_table
+from aislerank.sources.tables import read_table, table_path
 
 TOP_VALUES = 10
 
@@ -81,11 +81,12 @@ def prepare_dataset(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def _prepared_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The events and products that ``prepare_dataset`` published in a folder. Raw dumps are prepared first."""
-    prepared = current_release(spark, input_dir)
-    if prepared is None:
+    folder = published_folder(spark, input_dir)
+    if table_path(spark, folder, SHOP_EVENTS.name):
+        events, products = _event_tables(spark, folder)["events"], clean_shop_products(spark, folder)
         with publishing(spark, None) as prepared:
-            prepared.write_all(events=_event_tables(spark, input_dir)["events"], products=clean_shop_products(spark, input_dir))
-    return prepared.read("events"), prepared.read("products")
+            return tuple(prepared.write_all(events=events, products=products).values())
+    return read_table(spark, folder, "events"), read_table(spark, folder, "products")
 
 
 def prune_catalog(

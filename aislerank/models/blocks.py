@@ -23,8 +23,8 @@ from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
 from aislerank.operators.splitting import is_held_out
-from aislerank.session import parallelism
-from aislerank.sources.scratch import checkpoint
+from aislerank.session import loop_session, parallelism
+from aislerank.sources.scratch import WorkTable, checkpoint
 
 _SIDE_COLUMNS = {"features": "string", "own_weights": "float", "starts": "int", "tokens": "int", "weights": "float"}
 _PAIR_COLUMNS = {"users": "int", "items": "int", "weights": "float", "held_out": "boolean"}
@@ -80,14 +80,14 @@ class Blocking:
 class Blocks:
     """A packed training set: ``count`` blocks over ``shards`` shards of ``products`` products in all."""
 
-    rows: DataFrame
+    table: WorkTable
     count: int
     shards: int
     products: int
 
     def features(self) -> DataFrame:
         """Each feature, by ``side`` and ``feature``, with the list of the ``blocks`` that need it."""
-        needs = {side: self.rows.select(F.explode(f"{side}_features").alias("feature"), "block") for side in (USER, ITEM)}
+        needs = {side: self.table.rows.select(F.explode(f"{side}_features").alias("feature"), "block") for side in (USER, ITEM)}
         return stack_labelled("side", needs).groupBy("side", "feature").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
 
 
@@ -166,4 +166,6 @@ def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
         },
     )
     left, right = (dealt_out(df, key, sum(counts)).groupBy(key) for df, key in ((pair_rows, "block"), (feature_rows, "home")))
-    return Blocks(checkpoint(left.cogroup(right).applyInArrow(_pack, _BLOCK_SCHEMA)), sum(counts), shards, products)
+    packed = left.cogroup(right).applyInArrow(_pack, _BLOCK_SCHEMA)
+    table = WorkTable(packed, reader=loop_session(packed.sparkSession, adaptive=False))
+    return Blocks(table, sum(counts), shards, products)

@@ -17,7 +17,7 @@ from aislerank.models.serving import LIST_LENGTH
 from aislerank.models.tiles import SCORES_PER_SLICE
 from aislerank.profiles import RankerParams
 
-INITIAL_ACCUMULATOR = 0.1
+INITIAL_ACCUMULATOR = 0.01
 # Each step takes this many pairs and draws one pool of negative examples, of which every pair tries up to ten.
 BATCH_PAIRS = 512
 POOL_PRODUCTS = 128

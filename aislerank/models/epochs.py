@@ -177,7 +177,7 @@ def run_epoch(state: DataFrame, blocks: Blocks, trials: Trials, epoch: int, meas
     # Only a feature's first block gets the list of its blocks, and hands it on.
     sent = state.select("*", F.posexplode("blocks").alias("place", "block"))
     sent = sent.withColumn("blocks", F.when(F.col("place") == 0, F.col("blocks"))).drop("place")
-    packed = blocks.rows.toDF(*blocks.rows.columns).withColumn("trial", F.explode(_numbers(list(trials))))
+    packed = blocks.table.rows.toDF(*blocks.table.rows.columns).withColumn("trial", F.explode(_numbers(list(trials))))
     left, right = (_by_task(df, trials, F.col("block"), blocks.count) for df in (sent, packed))
     run = partial(_run_block, trials=dict(trials), epoch=epoch, products=blocks.products, measure=measure)
     return left.cogroup(right).applyInArrow(run, from_arrow_schema(_OUTCOME))

@@ -41,9 +41,10 @@ def evaluate(model: HybridModel, data: TrainingSet) -> DataFrame:
     return user_metrics(standings_by_vectors(*data.embedded_by(model), data.pairs))
 
 
-def mean_scores(model: HybridModel, data: TrainingSet) -> Scores:
-    """The means of ``evaluate`` over the users."""
-    return Scores(*evaluate(model, data).agg(*(F.avg(name) for name in asdict(Scores()))).first())
+def mean_scores(users: DataFrame, products: DataFrame, split: DataFrame) -> Scores:
+    """The metrics of two vector tables on a split."""
+    per_user = user_metrics(standings_by_vectors(users, products, split))
+    return Scores(*per_user.agg(*(F.avg(name) for name in asdict(Scores()))).first())
 
 
 def recommend_unseen(model: HybridModel, data: TrainingSet, n: int = LIST_LENGTH) -> DataFrame:
@@ -52,17 +53,23 @@ def recommend_unseen(model: HybridModel, data: TrainingSet, n: int = LIST_LENGTH
 
 
 def train_parameters(
-    blocks: Blocks, params: RankerParams, saved: DataFrame | None = None, epochs_done: int = 0
+    data: TrainingSet,
+    params: RankerParams,
+    saved: DataFrame | None = None,
+    epochs_done: int = 0,
+    blocking: Blocking = Blocking(),
 ) -> WorkTable:
-    """Run the epochs after ``epochs_done``, up to ``params.epochs``. Returns the features that the blocks use."""
-    trials = {1: params}
+    """Run the epochs after ``epochs_done``, up to ``params.epochs``. Returns the features that the data uses."""
+    if epochs_done >= params.epochs:
+        raise ValueError("There must be at least one epoch to run")
+    blocks, trials = build_blocks(data, blocking), {1: params}
     state, outcome = initial_state(blocks, trials, saved), None
     for epoch in range(epochs_done + 1, params.epochs + 1):
         rows = run_epoch(state, blocks, trials, epoch)
         outcome = outcome.then(rows) if outcome else WorkTable(rows)
         state = settle(outcome.rows, trials, blocks.count)
-    parameters = to_parameters(state, params.no_components)
-    return outcome.then(parameters) if outcome else WorkTable(parameters)
+    blocks.table.drop()
+    return outcome.then(to_parameters(state, params.no_components), data.pairs.sparkSession)
 
 
 def _complete_model(
@@ -78,7 +85,7 @@ def _complete_model(
 
 def fit(data: TrainingSet, params: RankerParams = RankerParams(), blocking: Blocking = Blocking()) -> HybridModel:
     """Train a new model for ``params.epochs`` epochs, with the loss that ``params`` names."""
-    trained = train_parameters(build_blocks(data, blocking), params)
+    trained = train_parameters(data, params, blocking=blocking)
     return _complete_model(trained.rows, data, params, params.epochs)
 
 
@@ -90,7 +97,7 @@ def continue_fit(
     On unchanged data this gives exactly the model of a run that was never interrupted.
     """
     params = replace(model.params or RankerParams(), no_components=model.width, epochs=model.epochs + epochs)
-    trained = train_parameters(build_blocks(data, blocking), params, model.parameters(), model.epochs)
+    trained = train_parameters(data, params, model.parameters(), model.epochs, blocking)
     return _complete_model(trained.rows, data, params, params.epochs, model.parameters())
 
 
@@ -156,7 +163,7 @@ def _scores_across_shards(outcome: DataFrame, trial: Trial, data: TrainingSet, b
     """A trial's scores by a job of their own, for a catalog so large that no block holds all of it."""
     parameters = WorkTable(_trial_parameters(outcome, trial.number, trial.params, blocks.count))
     model = HybridModel.from_parameters(parameters.rows, data.key_types, trial.params, len(trial.history) + 1)
-    scores = mean_scores(model, data)
+    scores = mean_scores(*data.embedded_by(model), data.pairs)
     parameters.drop()
     return scores
 
@@ -199,7 +206,8 @@ def fit_early_stopping(
         if not live:
             break
 
-    trained = outcome.then(_trial_parameters(kept.rows, leader.number, leader.params, blocks.count))
+    blocks.table.drop()
+    trained = outcome.then(_trial_parameters(kept.rows, leader.number, leader.params, blocks.count), spark)
     return Search(trials, leader, _complete_model(trained.rows, data, leader.params, leader.best_epoch))
 
 

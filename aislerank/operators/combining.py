@@ -32,9 +32,10 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     """Join facts, of which one key may hold any share, to a lookup table that was aggregated by that key.
 
     Adaptive execution splits an oversized partition only where both sides come straight from a shuffle. An
-    aggregate would hand its partitioning to the join and prevent that, so it is dealt out anew first.
+    aggregate would hand its partitioning on to the join and prevent that; passing it through a generator hides it.
     """
-    return facts.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    unpartitioned = lookup.select(F.inline(F.array(F.struct("*"))))
+    return facts.join(unpartitioned, on if isinstance(on, str) else list(on), how)
 
 
 def restrict_to_active(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.text import feature_token
 from aislerank.operators.combining import skew_join, stack, stack_labelled
+from aislerank.operators.ordering import with_global_rank
 from aislerank.profiles import PRODUCT_TOKENS, USER_TOKENS
 
 IDENTITY = "identity"
@@ -110,6 +111,12 @@ def feature_vocabulary(products: DataFrame, users: DataFrame, known_interests: D
     return tokens.groupBy("side", F.col("feature").alias("token")).agg(F.count("carriers").alias("carriers"))
 
 
+def feature_index(vocabulary: DataFrame) -> DataFrame:
+    """Number the tokens of a ``feature_vocabulary`` from 0, as ``idx``, in alphabetical order."""
+    numbered = with_global_rank(vocabulary.select("side", "token"), ["side", "token"])
+    return numbered.select("side", "token", (F.col("rank") - 1).alias("idx"))
+
+
 def interest_vocabulary(users: DataFrame, products: DataFrame) -> DataFrame:
     """Each interest with its mentions, its users and whether it names a category of the cleaned catalog."""
     mentions = users.select("user_id", F.explode("interests_parsed").alias(INTEREST))

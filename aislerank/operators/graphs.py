@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.operators.behaviour import SESSION_GAP_MS
 from aislerank.operators.combining import PAIR, skew_join, stack
-from aislerank.operators.timelines import with_previous
+from aislerank.session import loop_session
 from aislerank.sources.scratch import WorkTable, checkpoint
 
-DAMPING = 0.85
-_STEPS_PER_CHECK = 10
-
 
 def activity_core(pairs: DataFrame, k: int) -> DataFrame:
     """The largest subset of distinct pairs in which every user and every product has at least ``k`` pairs."""
-    table = WorkTable(pairs)
+    table = WorkTable(pairs, reader=loop_session(pairs.sparkSession))
     before, size = None, table.rows.count()
     while size not in (0, before):
         kept = table.rows
@@ -25,7 +21,7 @@ def activity_core(pairs: DataFrame, k: int) -> DataFrame:
             kept = skew_join(kept, weak.select(key), key, "left_anti")
         table = table.then(kept.select(*PAIR))
         before, size = size, table.rows.count()
-    return table.rows
+    return table.then(table.rows, pairs.sparkSession).rows
 
 
 def _follow(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(len(layers)), name).alias("draw"), F.col(name).alias("node"))
 
     layers: list[WorkTable] = []
-    links = WorkTable(tidy(edges.toDF("a", "b")))
+    links = WorkTable(tidy(edges.toDF("a", "b")), reader=loop_session(edges.sparkSession))
     while not links.rows.isEmpty():
         both_ways = links.rows.union(links.rows.select("b", "a"))
         leaders = WorkTable(both_ways.groupBy("a").agg(F.min(F.least(ticket("a"), ticket("b")))["node"].alias("b")))
@@ -58,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = links.rows
     for layer in reversed(layers):
         roots = _follow(layer.rows, "b", roots)
-    result = WorkTable(roots.toDF("node", "leader"))
+    result = WorkTable(roots.toDF("node", "leader"), reader=edges.sparkSession)
     for table in (links, *layers):
         table.drop()
     return result.rows
@@ -82,50 +78,3 @@ def interaction_components(clicks: DataFrame) -> DataFrame:
         F.sum("visitors").alias("component_visitors"),
     )
     return skew_join(items, islands, "island").drop("island", "visitors")
-
-
-def browsing_links(views: DataFrame, max_gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """How often, as ``weight``, visitors went from a ``source`` item straight to a different ``target`` item."""
-    steps = with_previous(views.select("visitorid", "epoch_ms", "itemid").distinct(), ["visitorid"], ["epoch_ms", "itemid"])
-    moved = F.col("itemid") != F.col("previous.itemid")
-    return (
-        steps.where(moved & (F.col("epoch_ms") - F.col("previous.epoch_ms") <= max_gap_ms))
-        .groupBy(F.col("previous.itemid").alias("source"), F.col("itemid").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def pagerank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
-    """The PageRank of each distinct node, every score within the relative ``tolerance`` of its limit.
-
-    The scores are proportional to the solution of ``mass = 1 + DAMPING * inflow(mass)``, in which jumps and
-    dead ends need no term of their own. If a step changes no mass by more than e, every mass is within the
-    share e of that solution, which gives a stopping rule that holds for the least visited node too.
-    """
-    outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (DAMPING * F.col("weight") / F.col("outflow")).alias("share")
-    edges = WorkTable(skew_join(links, outflow, "source").select(F.col("source").alias("node"), "target", share))
-    table = WorkTable(nodes.toDF("node").withColumn("mass", F.lit(1.0)))
-
-    def step(masses: DataFrame) -> DataFrame:
-        inflow = edges.rows.join(masses.hint("rebalance"), "node").select("target", F.col("mass") * F.col("share"))
-        jumps = table.rows.select("node", F.lit(1.0).alias("mass"))
-        return jumps.union(inflow).groupBy("node").agg(F.sum("mass").alias("mass"))
-
-    while True:
-        masses = table.rows
-        for _ in range(_STEPS_PER_CHECK):
-            masses = step(masses)
-        table = table.then(masses)
-        changes = step(table.rows).toDF("node", "next").join(table.rows, "node")
-        change, total = changes.agg(F.max(F.abs(F.col("next") - F.col("mass"))), F.sum("mass")).first()
-        # Dividing by the total may double the error.
-        if change is None or change <= tolerance / 2.5:
-            edges.drop()
-            return table.rows.select("node", (F.col("mass") / F.lit(total)).alias("score"))
-
-
-def item_pagerank(clicks: DataFrame) -> DataFrame:
-    """Rank viewed items by where the visitors' browsing paths lead."""
-    views = clicks.where(F.col("event") == "view")
-    return pagerank(views.select("itemid").distinct(), checkpoint(browsing_links(views))).toDF("itemid", "score")

@@ -89,9 +89,8 @@ class Memberships:
         counts = cells.mapInArrow(_multiply, f"item {kind}, partner {kind}, shared bigint")
         if also is not None:
             counts = stack(counts, also.withColumn("shared", F.lit(0)))
-        in_largest = self.members.select(
-            F.col("group").alias("largest"), F.col("item").alias("partner"), F.lit(1).alias("in_largest")
-        ).join(self.items.select("largest").distinct().hint("rebalance"), "largest", "left_semi")
+        memberships = self.members.select("group", "item", F.lit(1)).toDF("largest", "partner", "in_largest")
+        in_largest = skew_join(memberships, self.items.select("largest").distinct(), "largest", "left_semi")
         partners = self.items.select(F.col("item").alias("partner"), F.col("groups").alias("partner_groups"))
         return (
             counts.groupBy("item", "partner")

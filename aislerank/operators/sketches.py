@@ -72,6 +72,7 @@ def frequent_items(events: DataFrame, key: str, n: int, error: float = 1e-4) ->
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+    # Grouping by a constant, unlike a global aggregate, has nothing to merge when there are no rows.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
     found = checkpoint(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {n})"))).toDF(key, "events"))
     return top_n(found, [F.desc("events"), key], n) if found.count() == n else busiest(events, key, n)

@@ -55,7 +55,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], position: Column | str, **e
 def latest_interactions(interactions: DataFrame) -> DataFrame:
     """Each known user's latest event on each product, with its ``weight``: the latest, not the strongest."""
     require_columns(interactions, ["interaction_id"])
-    known = interactions.where(F.col("user_id").isNotNull())
+    known = interactions.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
     return last_per_key(known, PAIR, event_position()).withColumn("weight", event_weight())
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.operators import behaviour, graphs, item_state, overlap, popularity
+from aislerank.operators import behaviour, graphs, item_state, overlap, pagerank, popularity
 from aislerank.operators.cleaning import standardize_clickstream
 from aislerank.operators.combining import PAIR, overall
 from aislerank.operators.splitting import TIME
@@ -104,4 +104,4 @@ def interaction_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items ranked by where browsing leads, rather than by how often they are counted."""
-    return graphs.item_pagerank(read_table(spark, data_dir, CLICKSTREAM))
+    return pagerank.item_pagerank(read_table(spark, data_dir, CLICKSTREAM))

@@ -1,6 +1,6 @@
 """The results of ``evaluation`` in DuckDB SQL."""
 
-from aislerank.plans.shared_sql import HYBRID_VECTORS, SCORE, SPLIT, SPLIT_VECTORS, top_ten
+from aislerank.plans.shared_sql import HYBRID_VECTORS, SCORE, SPLIT, SPLIT_VECTORS, level, top_ten
 
 
 def _per_user(scores: str) -> str:
@@ -41,7 +41,7 @@ FROM per_user WHERE tests > 0
 
 EVALUATE_SAVED_MODEL = f"""
 WITH {SPLIT}, {HYBRID_VECTORS},
-{_per_user(f"SELECT user_id, product_id, round({SCORE}, 12) AS score FROM hybrid_users u, hybrid_products p")}
+{_per_user(f"SELECT user_id, product_id, {level(SCORE)} AS score FROM hybrid_users u, hybrid_products p")}
 SELECT segment, {_MEANS} FROM (
     SELECT *, unnest([
         'all', CASE WHEN trains = 0 THEN '0' WHEN trains < 3 THEN '1_2' WHEN trains < 5 THEN '3_4' ELSE '5_plus' END

@@ -11,27 +11,44 @@ from aislerank.models.blocks import TrainingSet
 from aislerank.models.factors import HybridModel
 from aislerank.operators import cleaning, features, splitting
 from aislerank.operators.combining import restrict_to_active
-from aislerank.profiles import TRAIN_FEATURES, FeatureProfile
+from aislerank.profiles import FEATURE_PROFILES, TRAIN_FEATURES, FeatureProfile
 from aislerank.session import together
-from aislerank.sources.schemas import INTERACTIONS, PRODUCT_FACTORS, PRODUCTS, TOKEN_FACTORS, USER_FACTORS, USERS
+from aislerank.sources.files import exists, read_json
+from aislerank.sources.releases import published_folder
+from aislerank.sources.schemas import (
+    INTERACTIONS,
+    PRODUCT_FACTORS,
+    PRODUCTS,
+    TOKEN_FACTORS,
+    USER_FACTORS,
+    USERS,
+    TableSpec,
+)
 from aislerank.sources.scratch import checkpoint
-from aislerank.sources.tables import read_table
+from aislerank.sources.tables import read_table, table_path
+
+PROFILE_RECORD = "feature_profile"
 
 
 @dataclass
 class ShopExport:
     """A folder of exports, and a saved model, which lies in the same folder unless ``model_dir`` names another.
 
-    A table is only read, or derived, when it is first used.
+    A table is only read, or derived, when it is first used. Features follow ``profile``, or else the profile
+    that the model was trained with.
     """
 
     spark: SparkSession
     data_dir: str
     model_dir: str | None = None
-    profile: FeatureProfile = TRAIN_FEATURES
+    profile: FeatureProfile | None = None
 
     def __post_init__(self) -> None:
-        self.model_dir = self.model_dir or self.data_dir
+        self.model_dir = published_folder(self.spark, self.model_dir) if self.model_dir else self.data_dir
+        if self.profile is None:
+            record = f"{self.model_dir}/{PROFILE_RECORD}.json"
+            stored = exists(self.spark, record)
+            self.profile = FEATURE_PROFILES[read_json(self.spark, record)["name"]] if stored else TRAIN_FEATURES
 
     @cached_property
     def interactions(self) -> DataFrame:
@@ -90,15 +107,20 @@ class ShopExport:
         tables = together(self.spark, lambda: self.split, lambda: checkpoint(users), lambda: checkpoint(items))
         return TrainingSet(*tables, self.vocabulary)
 
+    def _vectors(self, composed: str, identities: TableSpec, key: str) -> DataFrame:
+        """The training jobs store vectors with the features summed in. Other models have only identities."""
+        table = composed if table_path(self.spark, self.model_dir, composed) else identities
+        return read_table(self.spark, self.model_dir, table).select(key, "bias", "factors")
+
     @cached_property
     def user_vectors(self) -> DataFrame:
-        """The saved user parameters, as a vector table."""
-        return read_table(self.spark, self.model_dir, USER_FACTORS).select("user_id", "bias", "factors")
+        """The saved vector table of the users."""
+        return self._vectors("user_vectors", USER_FACTORS, "user_id")
 
     @cached_property
     def product_vectors(self) -> DataFrame:
-        """The saved product parameters, as a vector table."""
-        return read_table(self.spark, self.model_dir, PRODUCT_FACTORS).select("product_id", "bias", "factors")
+        """The saved vector table of the products."""
+        return self._vectors("product_vectors", PRODUCT_FACTORS, "product_id")
 
     @cached_property
     def token_vectors(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,18 @@ from aislerank.models import segments
 from aislerank.models.approximate import lookalikes, recommend_approximately
 from aislerank.models.factors import score_pairs, token_means, vector_width, vectors_or_zeros
 from aislerank.models.least_squares import fold_in_users
-from aislerank.models.serving import best_audiences, most_similar, recommend
+from aislerank.models.serving import best_audiences, most_similar, recommend, recommend_with_fallback
 from aislerank.models.training import recommend_unseen
 from aislerank.operators.behaviour import INACTIVE_DAYS, days_inactive
 from aislerank.operators.combining import hydrate_ranked, restrict_to_idle, user_history
 from aislerank.operators.features import product_tokens, user_tokens
+from aislerank.operators.ordering import sample_rows
+from aislerank.operators.popularity import product_scores
+from aislerank.operators.splitting import train_pairs
 from aislerank.plans.inputs import ShopExport
+from aislerank.plans.preparation import SPOT_CHECK_USERS
 from aislerank.sources.scratch import checkpoint
+from aislerank.sources.tables import records_table
 
 AUDIENCE_SIZE = 100
 
@@ -39,6 +46,25 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str |
     return hydrate_ranked(recommend_unseen(shop.model, shop.training_set), shop.products)
 
 
+def spot_check_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The lists of some users, by default three sampled ones, with catalog details for checking them by eye.
+
+    Users with interactions are served by the hybrid model, and any others by popularity.
+    """
+    shop = ShopExport(spark, data_dir, model_dir)
+    train = train_pairs(shop.split)
+    if user_ids is None:
+        asked = checkpoint(sample_rows(train, SPOT_CHECK_USERS, "user_id"))
+    else:
+        asked = records_table(spark, [{"user_id": user_id} for user_id in user_ids], "user_id bigint")
+    users = shop.model.embed_users(shop.user_features.join(asked, "user_id", "left_semi"))
+    products = shop.model.embed_products(shop.item_features)
+    lists = recommend_with_fallback(checkpoint(users), products, train, asked, product_scores(shop.interactions))
+    return hydrate_ranked(lists, shop.products)
+
+
 def cold_start_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ten products for each registered user who has done nothing yet, from their profile alone."""
     shop = ShopExport(spark, data_dir, model_dir)

@@ -8,6 +8,7 @@ from aislerank.plans.shared_sql import (
     SPLIT,
     USERS,
     best,
+    by_score,
     top_ten,
     whole_days,
 )
@@ -49,7 +50,7 @@ NEW_PRODUCT_AUDIENCES = f"""
 WITH {PRODUCTS}, untouched AS ({_token_means("product_tokens", "product_id")}),
 scores AS (SELECT product_id, user_id, {SCORE} AS score FROM untouched p, user_factors u)
 SELECT product_id, rank, user_id, score
-FROM ({best("FROM scores", "product_id", "round(score, 11) DESC, user_id", 100)})
+FROM ({best("FROM scores", "product_id", by_score("score", "user_id"), 100)})
 """
 
 WINBACK_RECOMMENDATIONS = f"""
@@ -76,5 +77,5 @@ cosines AS (
     FROM vectors a JOIN vectors b ON a.product_id <> b.product_id
 )
 SELECT product_id, rank, similar_id, similarity
-FROM ({best("FROM cosines", "product_id", "round(similarity, 11) DESC, similar_id")})
+FROM ({best("FROM cosines", "product_id", by_score("similarity", "similar_id"))})
 """

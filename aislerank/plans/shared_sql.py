@@ -47,12 +47,14 @@ def band(value: str, edges: str, labels: str) -> str:
 
 def missing_values(table: str) -> str:
     """A query for the ``null_count`` and ``null_pct`` of each ``column_name`` of a table."""
-    return f"""
-    SELECT column_name, count(*) AS row_count,
-           count(*) FILTER (cell IS NULL OR (column_type = 'DOUBLE' AND cell LIKE '%nan')) AS null_count,
-           round_even(10000 * null_count / row_count, 0) / 100 AS null_pct
-    FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
-    JOIN (DESCRIBE {table}) USING (column_name) GROUP BY column_name"""
+    counts = f"""
+    SELECT column_name, (SELECT count(*) FROM {table}) AS row_count,
+           (SELECT count(*) FROM {table}) - count(cell) FILTER (column_type <> 'DOUBLE' OR cell NOT LIKE '%nan')
+               AS null_count
+    FROM (DESCRIBE {table}) LEFT JOIN (
+        UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE cell
+    ) USING (column_name) GROUP BY column_name"""
+    return f"SELECT *, round_even(10000 * null_count / nullif(row_count, 0), 0) / 100 AS null_pct FROM ({counts})"
 
 
 def metrics(query: str, value_type: str = "DOUBLE") -> str:
@@ -73,6 +75,16 @@ def best(query: str, group: str, order: str, n: int = 10) -> str:
     return f"SELECT *, (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS rank FROM ({query}) QUALIFY rank <= {n}"
 
 
+def level(score: str) -> str:
+    """A whole number that rises with a score, and is the same for sums that differ only by floating-point noise."""
+    return f"round(({score}) * 2 ** 38)"
+
+
+def by_score(score: str, key: str) -> str:
+    """The order of a list."""
+    return f"{level(score)} DESC, {key}"
+
+
 SCORE = "u.bias + p.bias + list_dot_product(u.factors::DOUBLE[], p.factors::DOUBLE[])"
 
 
@@ -80,7 +92,7 @@ def top_ten(users: str, products: str, seen: str | None = None) -> str:
     """A query for each user's ten best products outside the ``seen`` pairs."""
     unseen = f"NOT EXISTS (FROM {seen} s WHERE s.user_id = u.user_id AND s.product_id = p.product_id)" if seen else "true"
     scores = f"SELECT user_id, product_id, {SCORE} AS score FROM {users} u, {products} p WHERE {unseen}"
-    return f"SELECT user_id, rank, product_id, score FROM ({best(scores, 'user_id', 'round(score, 11) DESC, product_id')})"
+    return f"SELECT user_id, rank, product_id, score FROM ({best(scores, 'user_id', by_score('score', 'product_id'))})"
 
 
 def _embedded(features: str, key: str, identities: str) -> str:

@@ -29,6 +29,7 @@ class FeatureProfile:
     """How products and users are turned into features.
 
     Attributes:
+        name: Stored with a model, so that scoring builds the same features as training did.
         fill_catalog: Replace a null category or brand with its default.
         user_text: ``stripped`` trims gender and interests; ``normalized`` leaves gender alone, and trims,
             lower-cases and de-hyphenates interests.
@@ -36,6 +37,7 @@ class FeatureProfile:
         as_of: The moment up to which tenure is measured; by default, the latest interaction.
     """
 
+    name: str = "train"
     price_edges: tuple[float, ...] = (0, 20, 50, 100, 300, inf)
     rating_edges: tuple[float, ...] = (0, 2.9, 3.3, 4, 4.5, 5)
     tenure_edges: tuple[float, ...] = (0, 15, 30, 90, 270, inf)
@@ -83,17 +85,18 @@ TRAIN_FEATURES = FeatureProfile()
 TRAIN_PARAMS = RankerParams()
 
 # Retraining after a new database export.
-DB_UPDATE_FEATURES = FeatureProfile(user_text="normalized")
+DB_UPDATE_FEATURES = FeatureProfile("db_update", user_text="normalized")
 DB_UPDATE_PARAMS = RankerParams(learning_rate=0.1, item_alpha=1e-4, user_alpha=1e-4, epochs=25)
 
 # The small, strongly regularised model.
-COMPACT_FEATURES = FeatureProfile(own_interests=True)
+COMPACT_FEATURES = FeatureProfile("compact", own_interests=True)
 COMPACT_PARAMS = RankerParams(
     no_components=16, learning_rate=0.01, item_alpha=1e-3, user_alpha=1e-3, epochs=50, patience=10
 )
 
 # The parameter search.
 TUNING_FEATURES = FeatureProfile(
+    "tuning",
     rating_edges=(0, 3, 3.5, 4, 4.5, 5),
     tenure_edges=(0, 30, 90, 180, 365, inf),
     age_labels=("18_25", "26_35", "36_45", "46_60", "60_plus"),
@@ -111,9 +114,15 @@ TUNING_GRID = {
 
 # Raw file dumps, which end on a known day.
 DUMP_FEATURES = FeatureProfile(
+    "dump",
     price_edges=(0, 50, 150, 300, 600, inf),
     rating_edges=(0, 2.5, 3.5, 4, 4.5, 5),
     tenure_edges=(0, 30, 90, 180, 365, inf),
     fill_catalog=False,
     as_of=datetime(2025, 11, 14, tzinfo=timezone.utc),
 )
+
+FEATURE_PROFILES = {
+    profile.name: profile
+    for profile in (TRAIN_FEATURES, DB_UPDATE_FEATURES, COMPACT_FEATURES, TUNING_FEATURES, DUMP_FEATURES)
+}

@@ -32,6 +32,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def loop_session(spark: SparkSession, adaptive: bool = True) -> SparkSession:
+    """A copy of a session for the passes of an iterative job, which deletes shuffle files when a pass ends.
+
+    They would otherwise pile up until a garbage collection. Passes that balance their own tasks can do
+    without ``adaptive`` planning, and then run as one job each.
+    """
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+    if not adaptive:
+        sibling.conf.set("spark.sql.adaptive.enabled", False)
+    return sibling
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a step that is bound by arithmetic rather than by the bytes it reads.
 

@@ -75,6 +75,12 @@ def publishing(spark: SparkSession, output_dir: str | None) -> Iterator[Release]
     log.info("Published %s", release.folder)
 
 
+def published_folder(spark: SparkSession, folder: str) -> str:
+    """Where a folder's tables lie: in its current release if a job publishes there, else in the folder itself."""
+    release = current_release(spark, folder)
+    return release.folder if release else str(folder)
+
+
 def current_release(spark: SparkSession, output_dir: str) -> Release | None:
     """The last release that was completed in a folder, if any."""
     entry = Journal(spark, output_dir).last()

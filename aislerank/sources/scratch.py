@@ -47,26 +47,22 @@ class WorkTable:
     """A step of an iterative job, written as Parquet under a new name and dropped when superseded.
 
     Unlike a checkpoint it tells the optimizer its true size, so join strategies stay sound from pass to pass.
+    Its ``rows`` belong to the ``reader`` session, by default the one that wrote them.
     """
 
-    def __init__(self, df: DataFrame, parent: str | None = None) -> None:
-        spark = df.sparkSession
+    def __init__(self, df: DataFrame, parent: str | None = None, reader: SparkSession | None = None) -> None:
         self.name = unique_name()
-        self._path = f"{parent or shared_folder(spark)}/{self.name}"
+        self._path = f"{parent or shared_folder(df.sparkSession)}/{self.name}"
         df.write.mode("errorifexists").parquet(self._path)
-        self.rows = spark.read.schema(df.schema).parquet(self._path)
-
-    def read_with(self, spark: SparkSession) -> DataFrame:
-        """The rows, for another session than the one that wrote them."""
-        return spark.read.schema(self.rows.schema).parquet(self._path)
+        self.rows = (reader or df.sparkSession).read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
         """Remove the folder that this object made."""
         system, location = locate(self.rows.sparkSession, self._path)
         system.delete(location, True)
 
-    def then(self, df: DataFrame) -> WorkTable:
+    def then(self, df: DataFrame, reader: SparkSession | None = None) -> WorkTable:
         """Write the next step, and drop this one."""
-        successor = WorkTable(df)
+        successor = WorkTable(df, reader=reader)
         self.drop()
         return successor

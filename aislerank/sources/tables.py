@@ -71,14 +71,19 @@ def _with_numeric_columns(text: DataFrame) -> DataFrame:
     return text.select(*(column(name).cast(kinds[place]).alias(name) for name, place in zip(text.columns, found)))
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of ``NAME.parquet`` or else ``NAME.csv`` in a folder, if it holds either."""
+    paths = (f"{folder}/{name}.{extension}" for extension in ("parquet", "csv"))
+    return next((path for path in paths if exists(spark, path)), None)
+
+
 def read_table(spark: SparkSession, folder: str, table: TableSpec | str) -> DataFrame:
-    """Read ``NAME.parquet`` or ``NAME.csv`` from a folder: checked if given a spec, as stored if given a name."""
+    """Read a table of a folder: checked if given a spec, as it is stored if given a name."""
     name, spec = (table, None) if isinstance(table, str) else (table.name, table)
-    for extension, reader in (("parquet", read_parquet_table), ("csv", read_csv_table)):
-        path = f"{folder}/{name}.{extension}"
-        if exists(spark, path):
-            return reader(spark, path, spec)
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    path = table_path(spark, folder, name)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    return (read_csv_table if path.endswith(".csv") else read_parquet_table)(spark, path, spec)
 
 
 def write_parquet_table(df: DataFrame, path: str) -> DataFrame:

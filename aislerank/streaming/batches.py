@@ -40,14 +40,14 @@ def into_tables(stream: DataFrame, folder: str, apply: Callable[[TableSet, DataF
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Computing the batch also commits Spark's own state, so it must happen for a repeated batch too.
-        arrived, tables = WorkTable(batch), TableSet(stream.sparkSession, folder)
+        arrived, tables = WorkTable(batch, reader=stream.sparkSession), TableSet(stream.sparkSession, folder)
         try:
             applied = tables.notes.get("batch", -1)
             if number < applied:
                 raise RuntimeError(f"The tables in {folder} are ahead of the stream's checkpoint")
             if number > applied:
                 with tables.batch():
-                    apply(tables, arrived.read_with(tables.spark))
+                    apply(tables, arrived.rows)
                     tables.notes["batch"] = number
         finally:
             arrived.drop()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aislerank.functions.numbers import event_weight
-from aislerank.models.blocks import TrainingSet, build_blocks
+from aislerank.models.blocks import TrainingSet
 from aislerank.models.epochs import FEATURE, with_initial_values
 from aislerank.models.factors import HybridModel, vector_width, vectors_or_zeros
 from aislerank.models.serving import recommend
@@ -87,7 +87,7 @@ def stream_model_updates(
         if PARAMETERS not in tables:
             tables.replace(PARAMETERS, with_initial_values(model.parameters(), params))
         done = tables.notes.get("epochs", model.epochs)
-        trained = train_parameters(build_blocks(data), replace(params, epochs=done + 1), tables.read(PARAMETERS), done)
+        trained = train_parameters(data, replace(params, epochs=done + 1), tables.read(PARAMETERS), done)
         tables.upsert(PARAMETERS, trained.rows, FEATURE)
         tables.notes.update(epochs=done + 1, params=asdict(params), key_types=data.key_types)
         trained.drop()
