@@ -52,11 +52,11 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
 
 
 def from_bytes(column: ArrowColumn) -> np.ndarray:
-    """A writable matrix from a non-empty column that ``to_bytes`` made."""
+    """A read-only matrix over a non-empty column that ``to_bytes`` made."""
     rows = contiguous(column).cast(pa.binary(len(column[0].as_py())))
     width = rows.type.byte_width // 4
     values = np.frombuffer(rows.buffers()[1], "<f4", len(rows) * width, rows.offset * rows.type.byte_width)
-    return values.reshape(len(rows), width).copy()
+    return values.reshape(len(rows), width)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int, scale: in
     return F.bround(F.try_divide(numerator * scale, denominator), digits)
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A literal array, parsed in one go: ``lit`` would call the JVM for every element."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def hash_bucket(buckets: Column | int, *keys: Column | str) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the keys alone, so a retried task finds the same."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, positions_in, sorted_unique, to_numpy
-from aislerank.functions.numbers import each_bucket, hash_bucket
+from aislerank.functions.numbers import each_bucket, hash_bucket, integer_array
 from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
@@ -85,6 +85,10 @@ class Blocks:
     shards: int
     products: int
 
+    def most_features(self) -> int:
+        """The number of features of the block that has most."""
+        return self.table.rows.agg(F.max(F.size(f"{USER}_features") + F.size(f"{ITEM}_features"))).first()[0] or 0
+
     def features(self) -> DataFrame:
         """Each feature, by ``side`` and ``feature``, with the list of the ``blocks`` that need it."""
         needs = {side: self.table.rows.select(F.explode(f"{side}_features").alias("feature"), "block") for side in (USER, ITEM)}
@@ -92,8 +96,11 @@ class Blocks:
 
 
 def dealt_out(df: DataFrame, number: str, count: int) -> DataFrame:
-    """Deal the numbers 0 to ``count - 1`` out to tasks in turn. Hashing so few values would leave tasks idle."""
-    return df.repartitionById(min(count, parallelism(df.sparkSession)), number)
+    """Deal the numbers 0 to ``count - 1`` out to tasks in turn. Hashing so few values would leave tasks idle.
+
+    Groups differ in cost, so there are several tasks per core, for the scheduler to even out.
+    """
+    return df.repartitionById(min(count, 4 * parallelism(df.sparkSession)), number)
 
 
 def _pack_side(rows: pa.Table) -> tuple[pa.Array, dict]:
@@ -106,7 +113,7 @@ def _pack_side(rows: pa.Table) -> tuple[pa.Array, dict]:
         "features": pa.concat_arrays([entities, tokens]),
         "own_weights": to_numpy(own["weight"]),
         "starts": starts.astype(np.int32),
-        "tokens": (len(entities) + positions_in(others["feature"], tokens)).astype(np.int32),
+        "tokens": positions_in(others["feature"], tokens).astype(np.int32),
         "weights": to_numpy(others["weight"]),
     }
 
@@ -131,10 +138,6 @@ def _pack(key: tuple[pa.Scalar], pairs: pa.Table, features: pa.Table) -> pa.Tabl
     return pa.table({"block": pa.array(key), **row})
 
 
-def _per_shard(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})[shard]")
-
-
 def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     """Pack a training set once, for all epochs and all trials."""
     item_features = checkpoint(data.item_features)
@@ -145,7 +148,7 @@ def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     sizes = dict(pairs.groupBy("shard").count().collect())
     least = ceil(blocking.min_blocks / shards)
     counts = [max(least, ceil(sizes.get(shard, 0) / blocking.block_pairs)) for shard in range(shards)]
-    count, first = _per_shard(counts), _per_shard(list(accumulate(counts, initial=0)))
+    count, first = (integer_array(values)[F.col("shard")] for values in (counts, accumulate(counts, initial=0)))
     pairs = pairs.withColumn("block", first + hash_bucket(count, "user_id"))
     items = items.withColumn("step", each_bucket(count)).withColumn("block", first + F.col("step"))
     users = pairs.select("user_id", "block").distinct().join(data.user_features, "user_id")

@@ -1,11 +1,12 @@
-"""The arithmetic of training: one epoch on one block, and the merging of the blocks' results.
+"""The arithmetic of training: the steps within one block, and the merging of the blocks' results.
 
 A feature's *state* is a float32 row: its factors, its bias, and two Adagrad accumulators, one for all the
-factors and one for the bias.
+factors and one for the bias. A block's state matrix has the user features first, then the product features.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from aislerank.functions.arrays import ranges, to_numpy
 from aislerank.models.metrics import AUC_WITHOUT_NEGATIVES, Contest, count_ahead
 from aislerank.models.serving import LIST_LENGTH
 from aislerank.models.tiles import SCORES_PER_SLICE
+from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
 
 INITIAL_ACCUMULATOR = 0.01
@@ -33,104 +35,166 @@ def _unpack(block: pa.Table, name: str) -> np.ndarray:
 def _squares(gradient: np.ndarray) -> np.ndarray:
     """What each row of a gradient adds to the two accumulators."""
     factors = gradient[:, :-1]
-    return np.column_stack([np.einsum("ij,ij->i", factors, factors) / factors.shape[1], gradient[:, -1] ** 2])
+    return np.column_stack([np.vecdot(factors, factors) / factors.shape[1], gradient[:, -1] ** 2])
 
 
 def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Multiply the factors of each row by its first scale, and the bias by its second."""
-    result = rows * scales[:, :1]
-    result[:, -1] = rows[:, -1] * scales[:, 1]
+    result = rows * scales[..., :1]
+    result[..., -1] = rows[..., -1] * scales[..., 1]
     return result
 
 
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, first_column: int = 0) -> None:
+    """Add values to rows that may repeat. NumPy does this far faster on a flat array."""
+    cells = (rows * matrix.shape[1] + first_column)[:, None] + np.arange(values.shape[1])
+    np.add.at(matrix.reshape(-1, copy=False), cells.ravel(), values.ravel())
+
+
 @dataclass(frozen=True)
-class Embedding:
-    """The vectors, bias last, of some entities, and the weights with which they ``mix`` which ``tokens``."""
+class FeatureRows:
+    """A few hundred rows of a feature matrix: each has one identity, and dense weights over the tokens that occur."""
 
-    entities: np.ndarray
+    identities: np.ndarray
+    own_weights: np.ndarray
     tokens: np.ndarray
-    mix: np.ndarray
-    vectors: np.ndarray
+    token_weights: np.ndarray
+
+    def embed(self, state: np.ndarray) -> np.ndarray:
+        """The weighted sums of the features' factors, and of their biases in a last column."""
+        return self.token_weights @ state[self.tokens, :-2] + self.own_weights * state[self.identities, :-2]
+
+    def descend(self, state: np.ndarray, gradient: np.ndarray, learning_rate: float, alpha: float) -> None:
+        """Take an Adagrad step on the features, given the gradient of what ``embed`` returned."""
+        squares, identities, own = _squares(gradient), self.identities, self.own_weights
+        _add_rows(state, identities, own * own * squares, first_column=gradient.shape[1])
+        current = state[identities]
+        rates = learning_rate * own / np.sqrt(current[:, -2:])
+        _add_rows(state, identities, _scaled(gradient + alpha * current[:, :-2], -rates))
+
+        # Hundreds of pairs may push a token the same way at once. Counting the square of their sum where it
+        # exceeds the sum of their squares keeps that push within the learning rate.
+        weights, current = self.token_weights.T, state[self.tokens]
+        summed = weights @ gradient
+        current[:, -2:] += np.maximum(weights**2 @ squares, _squares(summed))
+        penalty = alpha * (weights @ np.ones_like(own)) * current[:, :-2]
+        current[:, :-2] -= _scaled(summed + penalty, learning_rate / np.sqrt(current[:, -2:]))
+        state[self.tokens] = current
 
 
-class Side:
-    """The users or the products of a block: their feature matrix, and the state of identities and tokens."""
+class FeatureMatrix:
+    """The features of a block's users or products, whose states start at ``first_row`` of the state matrix."""
 
-    def __init__(self, block: pa.Table, side: str, state: np.ndarray) -> None:
-        self.state = state
-        self._own_weights = _unpack(block, f"{side}_own_weights")[:, None]
-        self._starts = _unpack(block, f"{side}_starts")
-        self._tokens = _unpack(block, f"{side}_tokens")
-        self._weights = _unpack(block, f"{side}_weights")
+    def __init__(self, packed: pa.Table, side: str, first_row: int = 0) -> None:
+        self.features = packed[f"{side}_features"][0].values
+        self._first_row = first_row
+        self._own_weights = _unpack(packed, f"{side}_own_weights")[:, None]
+        self._starts = _unpack(packed, f"{side}_starts")
+        self._tokens = _unpack(packed, f"{side}_tokens")
+        self._weights = _unpack(packed, f"{side}_weights")
 
     def __len__(self) -> int:
         return len(self._own_weights)
 
-    def embed(self, entities: np.ndarray) -> Embedding:
-        """Sum the weighted features of a few hundred entities."""
+    def rows(self, entities: np.ndarray) -> FeatureRows:
+        """The rows of some entities, which may repeat."""
         lengths = self._starts[entities + 1] - self._starts[entities]
         entries = ranges(self._starts[entities], lengths)
-        tokens, columns = np.unique(self._tokens[entries], return_inverse=True)
-        mix = np.zeros((len(entities), len(tokens)), self.state.dtype)
-        mix[np.repeat(np.arange(len(entities)), lengths), columns] = self._weights[entries]
-        vectors = mix @ self.state[tokens, :-2]
-        vectors += self._own_weights[entities] * self.state[entities, :-2]
-        return Embedding(entities, tokens, mix, vectors)
-
-    def all_vectors(self) -> np.ndarray:
+        tokens = self._tokens[entries]
+        occurs = np.bincount(tokens) > 0
+        dense = np.zeros((len(entities), np.count_nonzero(occurs)), self._weights.dtype)
+        dense[np.repeat(np.arange(len(entities)), lengths), np.cumsum(occurs)[tokens] - 1] = self._weights[entries]
+        token_rows = self._first_row + len(self) + np.flatnonzero(occurs)
+        return FeatureRows(self._first_row + entities, self._own_weights[entities], token_rows, dense)
+
+    def embed(self, state: np.ndarray) -> np.ndarray:
         """The vectors of all entities."""
-        batches = np.array_split(np.arange(len(self)), 1 + len(self) // BATCH_PAIRS)
-        return np.concatenate([self.embed(batch).vectors for batch in batches])
-
-    def descend(self, embedding: Embedding, gradient: np.ndarray, learning_rate: float, alpha: float) -> None:
-        """Take an Adagrad step on the features behind an embedding, given the gradient of its vectors."""
-        state, entities, tokens, mix = self.state, embedding.entities, embedding.tokens, embedding.mix
-        squares, own = _squares(gradient), self._own_weights[entities]
-
-        _add_rows(state, entities, own * own * squares, first_column=gradient.shape[1])
-        rates = learning_rate * own / np.sqrt(state[entities, -2:])
-        _add_rows(state, entities, _scaled(gradient + alpha * state[entities, :-2], -rates))
-
-        # Hundreds of pairs may push a token the same way at once. Counting the square of their sum where it
-        # exceeds the sum of their squares keeps that push within the learning rate.
-        summed = mix.T @ gradient
-        state[tokens, -2:] += np.maximum((mix * mix).T @ squares, _squares(summed))
-        penalty = alpha * mix.sum(axis=0)[:, None] * state[tokens, :-2]
-        state[tokens, :-2] -= _scaled(summed + penalty, learning_rate / np.sqrt(state[tokens, -2:]))
-
-
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, first_column: int = 0) -> None:
-    """Add values to rows that may repeat. NumPy does this far faster on a flat array."""
-    cells = (rows * matrix.shape[1] + first_column)[:, None] + np.arange(values.shape[1])
-    np.add.at(matrix.reshape(-1), cells.ravel(), values.ravel())
+        parts = np.array_split(np.arange(len(self)), 1 + len(self) // BATCH_PAIRS)
+        return np.concatenate([self.rows(part).embed(state) for part in parts])
 
 
-class Pairs:
-    """The pairs of a block, sorted by user and product."""
-
-    def __init__(self, block: pa.Table) -> None:
-        self.users = _unpack(block, "pair_users").astype(np.int64)
-        self.items = _unpack(block, "pair_items").astype(np.int64)
-        self.weights = _unpack(block, "pair_weights")
-        self.held_out = _unpack(block, "pair_held_out")
-        self._train_codes = (self.users << 32 | self.items)[~self.held_out]
-
-    def in_train(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Which of these are train pairs. Test pairs stay unknown to training."""
-        codes = users << 32 | items
-        return self._train_codes.take(np.searchsorted(self._train_codes, codes), mode="clip") == codes
+@dataclass(frozen=True)
+class Batch:
+    """The examples of one step. They do not depend on the model, so trials with one seed share them.
 
+    Attributes:
+        items: The products of the pairs, followed by the pool of negative examples.
+        draws: For each pair, the places in the pool that it tries in turn.
+        unseen: Which of those draws are outside the user's train pairs.
+    """
 
-def _first_unseen(eligible: np.ndarray, users: np.ndarray, drawn: np.ndarray, pairs: Pairs) -> np.ndarray:
-    """For each pair, the number of its first eligible draw that the user has not seen, or -1."""
-    chosen, waiting = np.full(len(users), -1), np.flatnonzero(eligible.any(axis=1))
-    while len(waiting):
-        draw = eligible[waiting].argmax(axis=1)
-        seen = pairs.in_train(users[waiting], drawn[waiting, draw])
-        chosen[waiting[~seen]] = draw[~seen]
-        eligible[waiting, draw] = False
-        waiting = waiting[seen][eligible[waiting[seen]].any(axis=1)]
-    return chosen
+    users: FeatureRows
+    items: FeatureRows
+    weights: np.ndarray
+    draws: np.ndarray
+    unseen: np.ndarray
+
+
+class Block:
+    """An unpacked block: the two feature matrices, and the pairs, sorted by user and product."""
+
+    def __init__(self, packed: pa.Table) -> None:
+        self.users = FeatureMatrix(packed, USER)
+        self.items = FeatureMatrix(packed, ITEM, first_row=len(self.users.features))
+        self._user = _unpack(packed, "pair_users").astype(np.int64)
+        self._item = _unpack(packed, "pair_items").astype(np.int64)
+        self._weight = _unpack(packed, "pair_weights")
+        self._held_out = _unpack(packed, "pair_held_out")
+
+    def batches(self, random: np.random.Generator) -> Iterator[Batch]:
+        """Every train pair once, in random order. Test pairs stay unknown, and may be drawn as negatives."""
+        train_cells = (self._user * len(self.items) + self._item)[~self._held_out]
+        # A sparse hash table spares most draws the binary search.
+        maybe_seen = np.zeros(16 * len(train_cells) + 1, bool)
+        maybe_seen[train_cells % len(maybe_seen)] = True
+
+        examples = random.permutation(np.flatnonzero(~self._held_out & (self._weight > 0)))
+        for start in range(0, len(examples), BATCH_PAIRS):
+            pairs = examples[start : start + BATCH_PAIRS]
+            pool = random.integers(len(self.items), size=POOL_PRODUCTS)
+            draws = random.integers(POOL_PRODUCTS, size=(len(pairs), MAX_DRAWS))
+            cells = self._user[pairs, None] * len(self.items) + pool[draws]
+            seen = maybe_seen[cells % len(maybe_seen)]
+            suspects = cells[seen]
+            seen[seen.nonzero()] = train_cells.take(np.searchsorted(train_cells, suspects), mode="clip") == suspects
+            items = self.items.rows(np.concatenate([self._item[pairs], pool]))
+            yield Batch(self.users.rows(self._user[pairs]), items, self._weight[pairs], draws, ~seen)
+
+    def tally(self, state: np.ndarray) -> np.ndarray:
+        """Sums over the users: those with train pairs and their AUC; those with test pairs, their AUC, hits and recall.
+
+        This is ``metrics.user_metrics`` for a block that holds the whole catalog, done where the vectors already are.
+        """
+        tastes, products, held_out = self.users.embed(state), self.items.embed(state), self._held_out
+        tastes[:, -1] = 1
+        untouched_ahead, ahead = np.zeros((2, len(held_out)))
+        step = max(1, SCORES_PER_SLICE // len(products))
+        for first in range(0, len(tastes), step):
+            part = slice(*np.searchsorted(self._user, [first, first + step]))
+            rows, columns = self._user[part] - first, self._item[part]
+            scores = tastes[first : first + step] @ products.T
+            counts = count_ahead(scores, Contest(rows, columns, held_out[part], rows, scores[rows, columns]))
+            untouched_ahead[part], ahead[part] = counts[0], counts[0] + counts[1]
+
+        def per_user(values: np.ndarray) -> np.ndarray:
+            return np.bincount(self._user, values, len(tastes))
+
+        def summed_auc(positives: np.ndarray, negatives: np.ndarray, losses: np.ndarray) -> float:
+            auc = np.where(negatives > 0, 1 - losses / np.maximum(positives * negatives, 1), AUC_WITHOUT_NEGATIVES)
+            return auc[positives > 0].sum()
+
+        trains, tests, hits = per_user(~held_out), per_user(held_out), per_user(held_out & (ahead <= LIST_LENGTH))
+        untouched = len(products) - trains - tests
+        return np.array(
+            [
+                np.count_nonzero(trains),
+                summed_auc(trains, untouched + tests, per_user(~held_out * ahead)),
+                np.count_nonzero(tests),
+                summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
+                hits.sum(),
+                (hits / np.maximum(tests, 1)).sum(),
+            ]
+        )
 
 
 def loss_slope(loss: str, margin: np.ndarray, draws: np.ndarray, catalog_size: int) -> np.ndarray:
@@ -144,35 +208,28 @@ def loss_slope(loss: str, margin: np.ndarray, draws: np.ndarray, catalog_size: i
     return np.log(np.maximum(1, (catalog_size - 1) // draws))
 
 
-def train_epoch(
-    users: Side, items: Side, pairs: Pairs, params: RankerParams, catalog_size: int, random: np.random.Generator
-) -> None:
-    """Visit every train pair of a block once, in random order, and update the states in place."""
-    examples = random.permutation(np.flatnonzero(~pairs.held_out & (pairs.weights > 0)))
-    for start in range(0, len(examples), BATCH_PAIRS):
-        batch = examples[start : start + BATCH_PAIRS]
-        size, rows = len(batch), np.arange(len(batch))
-        pool = random.integers(len(items), size=POOL_PRODUCTS)
-        picks = random.integers(POOL_PRODUCTS, size=(size, MAX_DRAWS))
-        user, item = users.embed(pairs.users[batch]), items.embed(np.concatenate([pairs.items[batch], pool]))
-        # A user's bias cancels out of every margin. In its place, a 1 picks up the products' biases.
-        taste, positives, negatives = user.vectors, item.vectors[:size], item.vectors[size:]
-        taste[:, -1] = 1
-
-        margins = np.einsum("ij,ij->i", taste, positives)[:, None] - (taste @ negatives.T)[rows[:, None], picks]
-        eligible = margins < (1 if params.loss == "warp" else np.inf)
-        chosen = _first_unseen(eligible, user.entities, pool[picks], pairs)
-        slope = (chosen >= 0) * loss_slope(params.loss, margins[rows, chosen], np.maximum(chosen, 0) + 1, catalog_size)
-        slope = (slope * pairs.weights[batch] if params.use_weights else slope).astype(taste.dtype)[:, None]
-
-        rival = picks[rows, chosen]
-        user_gradient = slope * (negatives[rival] - positives)
-        user_gradient[:, -1] = 0
-        item_gradient = np.zeros_like(item.vectors)
-        item_gradient[:size] = -slope * taste
-        _add_rows(item_gradient, size + rival, -item_gradient[:size])
-        users.descend(user, user_gradient, params.learning_rate, params.user_alpha)
-        items.descend(item, item_gradient, params.learning_rate, params.item_alpha)
+def train_step(state: np.ndarray, batch: Batch, params: RankerParams, catalog_size: int) -> None:
+    """Move each pair's product ahead of the first unseen draw (BPR) or the first that comes too close (WARP)."""
+    size, each = len(batch.draws), np.arange(len(batch.draws))
+    tastes, products = batch.users.embed(state), batch.items.embed(state)
+    # A user's bias cancels out of every margin. In its place, a 1 picks up the products' biases.
+    tastes[:, -1] = 1
+    positives, pool = products[:size], products[size:]
+
+    margins = np.vecdot(tastes, positives)[:, None] - (tastes @ pool.T)[each[:, None], batch.draws]
+    eligible = batch.unseen & (margins < 1) if params.loss == "warp" else batch.unseen
+    first = eligible.argmax(axis=1)
+    slope = eligible[each, first] * loss_slope(params.loss, margins[each, first], first + 1, catalog_size)
+    slope = (slope * batch.weights if params.use_weights else slope).astype(state.dtype)[:, None]
+
+    rivals = batch.draws[each, first]
+    user_gradient = slope * (pool[rivals] - positives)
+    user_gradient[:, -1] = 0
+    pushes = np.zeros((len(pool), size), state.dtype)
+    pushes[rivals, each] = slope[:, 0]
+    item_gradient = np.concatenate([-slope * tastes, pushes @ tastes])
+    batch.users.descend(state, user_gradient, params.learning_rate, params.user_alpha)
+    batch.items.descend(state, item_gradient, params.learning_rate, params.item_alpha)
 
 
 def merge_copies(origins: np.ndarray, copies: np.ndarray, origin_of: np.ndarray, learning_rate: float) -> np.ndarray:
@@ -188,47 +245,9 @@ def merge_copies(origins: np.ndarray, copies: np.ndarray, origin_of: np.ndarray,
         return -np.expm1(-SETTLING_RATE * learning_rate * (np.sqrt(start + growth) - np.sqrt(start)))
 
     changes = copies - origins[origin_of]
-    total, separately = np.zeros_like(origins), np.zeros_like(before)
+    total, separately = np.zeros(origins.shape, origins.dtype), np.zeros(before.shape)
     _add_rows(total, origin_of, changes)
     _add_rows(separately, origin_of, settled(before[origin_of], changes[:, -2:]))
     scales = np.divide(settled(before, total[:, -2:]), separately, out=np.ones_like(before), where=separately > 0)
     scales = scales.astype(origins.dtype)
     return origins + np.column_stack([_scaled(total[:, :-2], scales), total[:, -2:] * scales])
-
-
-def tally(users: Side, items: Side, pairs: Pairs) -> np.ndarray:
-    """Sums over a block's users: those with train pairs, their AUC; those with test pairs, their AUC, hits, recall.
-
-    This is ``metrics.user_metrics`` for a block that holds the whole catalog, done where the vectors already are.
-    """
-    tastes, products = users.all_vectors(), items.all_vectors()
-    tastes[:, -1] = 1
-    untouched_ahead, ahead = np.zeros((2, len(pairs.users)))
-    step = max(1, SCORES_PER_SLICE // len(items))
-    for first in range(0, len(users), step):
-        part = slice(*np.searchsorted(pairs.users, [first, first + step]))
-        rows, columns = pairs.users[part] - first, pairs.items[part]
-        scores = tastes[first : first + step] @ products.T
-        counts = count_ahead(scores, Contest(rows, columns, pairs.held_out[part], rows, scores[rows, columns]))
-        untouched_ahead[part], ahead[part] = counts[0], counts[0] + counts[1]
-
-    def per_user(values: np.ndarray) -> np.ndarray:
-        return np.bincount(pairs.users, values, len(users))
-
-    def summed_auc(positives: np.ndarray, negatives: np.ndarray, losses: np.ndarray) -> float:
-        auc = np.where(negatives > 0, 1 - losses / np.maximum(positives * negatives, 1), AUC_WITHOUT_NEGATIVES)
-        return auc[positives > 0].sum()
-
-    held_out = pairs.held_out
-    trains, tests, hits = per_user(~held_out), per_user(held_out), per_user(held_out & (ahead <= LIST_LENGTH))
-    untouched = len(items) - trains - tests
-    return np.array(
-        [
-            np.count_nonzero(trains),
-            summed_auc(trains, untouched + tests, per_user(~held_out * ahead)),
-            np.count_nonzero(tests),
-            summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
-            hits.sum(),
-            (hits / np.maximum(tests, 1)).sum(),
-        ]
-    )

@@ -1,48 +1,64 @@
 """One epoch of training as a Spark job, by iterative parameter mixing (McDonald et al., 2010).
 
-The *state table* has a row per trial and feature, with the list of blocks that need it. An epoch sends each row
-to those blocks, trains all blocks side by side, and merges the copies of a feature by a second shuffle. No
-parameters are broadcast or collected, and any number of trials with different settings share the job.
-
-The epoch's *outcome* has four kinds of rows:
+The *state table* has a row per feature, with the list of blocks that need it. An epoch sends each row to those
+blocks, trains all blocks side by side, and merges the copies of a feature by a second shuffle. No parameters are
+broadcast or collected. What an epoch writes, its *outcome*, has three kinds of rows:
 
 - ``own``: the new state of a feature that only one block has, such as a user's identity;
 - ``origin``: the old state of a feature that several blocks have;
-- ``copy``: what one block made of such a feature;
-- ``tally``: one block's share of the metrics of the model that the epoch started from.
+- ``copy``: what one block made of such a feature.
+
+Any number of trials with different parameters share the job. A *bundle* of trials even shares its rows, which
+hold their states one after another, and the examples that a block draws.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
+from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislerank.functions.arrays import from_bytes, from_matrix, list_lengths, positions_in, to_bytes, to_matrix
-from aislerank.functions.numbers import hash_bucket
+from aislerank.functions.numbers import hash_bucket, integer_array
 from aislerank.models.blocks import Blocks, dealt_out
-from aislerank.models.descent import INITIAL_ACCUMULATOR, Pairs, Side, merge_copies, tally, train_epoch
+from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, merge_copies, train_step
 from aislerank.models.serving import LIST_LENGTH
 from aislerank.operators.combining import stack
 from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
 from aislerank.session import parallelism
+from aislerank.sources.scratch import WorkTable
 
+# The parameters of trials by their number, and bundles of such trials by theirs.
 Trials = Mapping[int, RankerParams]
+Bundles = Mapping[int, Trials]
 
 FEATURE = ["side", "feature"]
 ACCUMULATORS = ["factors_acc", "bias_acc"]
+BUNDLE_BYTES = 128 << 20
+# Tallies are summed as whole multiples of this, so the order in which tasks finish cannot change a metric.
+_TALLY_UNIT = 2.0**-40
+
 _STATE = pa.schema(
-    {"trial": pa.int32(), "side": pa.string(), "feature": pa.string(), "blocks": pa.list_(pa.int32()), "state": pa.binary()}
+    {
+        "bundle": pa.int32(),
+        "side": pa.string(),
+        "feature": pa.string(),
+        "blocks": pa.list_(pa.int32()),
+        "state": pa.binary(),
+    }
 )
-_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32()), ("tally", pa.list_(pa.float64()))])
+_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -54,6 +70,38 @@ class Scores:
     precision_at_10: float | None = None
     recall_at_10: float | None = None
 
+    @classmethod
+    def from_tally(cls, trained: int, train_auc: int, tested: int, test_auc: int, hits: int, recall: int) -> Scores:
+        """The means that the sums of ``Block.tally`` give."""
+        ratios = (train_auc, trained), (test_auc, tested), (hits, tested * LIST_LENGTH), (recall, tested)
+        return cls(*(total / users if users else None for total, users in ratios))
+
+
+def bundle_trials(trials: Trials, blocks: Blocks) -> Bundles:
+    """Bundle trials of one width and seed, as far as memory allows and every task still has work.
+
+    A trial's result is the same in any bundle.
+    """
+    if len(trials) == 1:
+        return {0: trials}
+
+    def kind(number: int) -> tuple[int, int]:
+        return trials[number].no_components, trials[number].seed
+
+    bundles, features = [], blocks.most_features()
+    to_fill_tasks = ceil(parallelism(blocks.table.rows.sparkSession) / blocks.count)
+    for (width, _), alike in groupby(sorted(trials, key=kind, reverse=True), kind):
+        numbers = list(alike)
+        count = min(len(numbers), max(to_fill_tasks, ceil(len(numbers) * features * width * 4 / BUNDLE_BYTES)))
+        bundles += [{number: trials[number] for number in numbers[start::count]} for start in range(count)]
+    return dict(enumerate(bundles))
+
+
+def only_trials(bundles: Bundles, numbers: Collection[int]) -> Bundles:
+    """What is left of the bundles when all other trials are dropped."""
+    kept = {bundle: {n: trials[n] for n in trials if n in numbers} for bundle, trials in bundles.items()}
+    return {bundle: trials for bundle, trials in kept.items() if trials}
+
 
 def with_initial_values(features: DataFrame, params: RankerParams) -> DataFrame:
     """Complete the parameters of each ``side`` and ``feature``: whatever is absent or null gets a first value.
@@ -83,38 +131,27 @@ def _decode(states: pa.Array) -> pa.Array:
     return from_matrix(from_bytes(states))
 
 
-def initial_state(blocks: Blocks, trials: Trials, saved: DataFrame | None = None) -> DataFrame:
-    """The state table before the first epoch: the ``saved`` parameters, and first values for other features."""
-    features = blocks.features()
-    if saved is not None:
-        features = features.join(saved, FEATURE, "left")
-    alike: dict[tuple[int, int], list[int]] = {}
-    for trial, params in trials.items():
-        alike.setdefault((params.no_components, params.seed), []).append(trial)
+def initial_state(blocks: Blocks, bundles: Bundles, saved: DataFrame | None = None) -> DataFrame:
+    """The state table before the first epoch: the ``saved`` parameters, and first values for other features.
+
+    A row holds a single state at this point, from which all trials of its bundle start.
+    """
+    features = blocks.features() if saved is None else blocks.features().join(saved, FEATURE, "left")
+    starts: dict[RankerParams, list[int]] = {}
+    for bundle, trials in bundles.items():
+        params = next(iter(trials.values()))
+        starts.setdefault(RankerParams(params.no_components, seed=params.seed), []).append(bundle)
     values = F.concat("factors", F.array(F.col("bias").cast("float"), *ACCUMULATORS))
-    state = F.arrow_udf(_encode, "binary")(values).alias("state")
-    spread = features.repartition(min(blocks.count * len(trials), parallelism(features.sparkSession)), *FEATURE)
     return stack(
         *(
-            with_initial_values(spread, trials[numbers[0]])
-            .select(*FEATURE, "blocks", state)
-            .withColumn("trial", F.explode(_numbers(numbers)))
-            for numbers in alike.values()
+            with_initial_values(features, params)
+            .select(*FEATURE, "blocks", F.arrow_udf(_encode, "binary")(values).alias("state"))
+            .withColumn("bundle", F.explode(integer_array(numbers)))
+            for params, numbers in starts.items()
         )
     )
 
 
-def to_parameters(state: DataFrame, width: int) -> DataFrame:
-    """The state table of one trial in the form of ``HybridModel.parameters``."""
-    values = F.col("values")
-    return state.withColumn("values", F.arrow_udf(_decode, "array<float>")("state")).select(
-        *FEATURE,
-        values[width].cast("double").alias("bias"),
-        F.slice(values, 1, width).alias("factors"),
-        *(values[width + place].alias(name) for place, name in enumerate(ACCUMULATORS, start=1)),
-    )
-
-
 def _rows(schema: pa.Schema, table: pa.Table, **columns: object) -> pa.Table:
     """A table in the schema: its columns are those given, else those of ``table``, else null."""
 
@@ -126,93 +163,120 @@ def _rows(schema: pa.Schema, table: pa.Table, **columns: object) -> pa.Table:
     return pa.table([column(field) for field in schema], schema=schema)
 
 
-def _run_block(rows: pa.Table, block: pa.Table, trials: Trials, epoch: int, products: int, measure: bool) -> pa.Table:
-    """The outcome of one trial's epoch on one block."""
-    if not len(rows):
-        return _OUTCOME.empty_table()
-    params, pairs = trials[rows["trial"][0].as_py()], Pairs(block)
-    ordered = []
-    for side in (USER, ITEM):
-        of_side = rows.filter(pc.field("side") == side)
-        ordered.append(of_side.take(positions_in(block[f"{side}_features"][0].values, of_side["feature"])))
-    rows = pa.concat_tables(ordered)
-    before = from_bytes(rows["state"])
-    after = before.copy()
-    users, items = Side(block, USER, after[: len(ordered[0])]), Side(block, ITEM, after[len(ordered[0]) :])
-
-    outcome = []
-    if measure:
-        sums = from_matrix(tally(users, items, pairs)[None])
-        outcome.append(_rows(_OUTCOME, rows.select(["trial", "block"])[:1], kind="tally", tally=sums))
-    if epoch <= params.epochs:
-        random = np.random.default_rng([params.seed, epoch, block["block"][0].as_py()])
-        train_epoch(users, items, pairs, params, products, random)
-        if not np.isfinite(after).all():
-            raise FloatingPointError(f"Training diverged in epoch {epoch} with {params}")
-        holders = list_lengths(rows["blocks"])
-        is_own, is_copy = holders == 1, (holders != 1) & (after[:, -2:] != before[:, -2:]).any(axis=1)
-        outcome += [
-            _rows(_OUTCOME, rows.filter(is_own), kind="own", state=to_bytes(after[is_own])),
-            _rows(_OUTCOME, rows.filter(holders > 1), kind="origin"),
-            _rows(_OUTCOME, rows.filter(is_copy), kind="copy", state=to_bytes(after[is_copy]), blocks=None),
-        ]
-    return pa.concat_tables([_OUTCOME.empty_table(), *outcome])
-
+def _states(rows: pa.Table, trials: Trials) -> dict[int, np.ndarray]:
+    """A read-only state matrix for each trial of a bundle."""
+    width = next(iter(trials.values())).no_components + 1 + len(ACCUMULATORS)
+    states = np.broadcast_to(from_bytes(rows["state"]).reshape(len(rows), -1, width), (len(rows), len(trials), width))
+    return dict(zip(trials, states.swapaxes(0, 1)))
 
-def _numbers(numbers: list[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, numbers))})")
 
+def _in_block_order(rows: pa.Table, block: Block) -> pa.Table:
+    """State rows in the order of the block's state matrix."""
+    order = []
+    for side, matrix in ((USER, block.users), (ITEM, block.items)):
+        of_side = np.flatnonzero(pc.equal(rows["side"], side))
+        order.append(of_side[positions_in(matrix.features, rows["feature"].take(of_side))])
+    return rows.take(np.concatenate(order))
 
-def _by_task(df: DataFrame, trials: Trials, part: Column, parts: int):
-    """Group by trial and by a part number below ``parts``, dealing the groups out evenly."""
-    place = F.array_position(_numbers(list(trials)), F.col("trial")).cast("int") - 1
-    return dealt_out(df.withColumn("task", place * parts + part), "task", len(trials) * parts).groupBy("task")
 
+def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarray]) -> pa.Table:
+    """A block's share of the outcome, from the states of its trials before and after the epoch."""
+    holders = list_lengths(rows["blocks"])
+    changed = np.any([old[:, -2:] != new[:, -2:] for old, new in zip(before, after)], axis=(0, 2))
 
-def run_epoch(state: DataFrame, blocks: Blocks, trials: Trials, epoch: int, measure: bool = False) -> DataFrame:
-    """The outcome of an epoch, counted from 1. A trial that has had all its epochs is only measured.
+    def of_kind(kind: str, chosen: np.ndarray, states: list[np.ndarray], **more: object) -> pa.Table:
+        state = to_bytes(np.hstack([matrix[chosen] for matrix in states]))
+        return _rows(_OUTCOME, rows.drop_columns("state").filter(chosen), kind=kind, state=state, **more)
 
-    Random draws depend on the seed, the epoch and the block, so a repeated task gives the same rows.
-    """
-    # Only a feature's first block gets the list of its blocks, and hands it on.
-    sent = state.select("*", F.posexplode("blocks").alias("place", "block"))
-    sent = sent.withColumn("blocks", F.when(F.col("place") == 0, F.col("blocks"))).drop("place")
-    packed = blocks.table.rows.toDF(*blocks.table.rows.columns).withColumn("trial", F.explode(_numbers(list(trials))))
-    left, right = (_by_task(df, trials, F.col("block"), blocks.count) for df in (sent, packed))
-    run = partial(_run_block, trials=dict(trials), epoch=epoch, products=blocks.products, measure=measure)
-    return left.cogroup(right).applyInArrow(run, from_arrow_schema(_OUTCOME))
-
-
-def _merge_features(rows: pa.Table, learning_rates: Mapping[int, float]) -> pa.Table:
-    """The state rows of some shared features. Copies are added in block order, so the sums are repeatable."""
-    origins = rows.filter(pc.field("kind") == "origin")
-    copies = rows.filter(pc.field("kind") == "copy").sort_by("block")
-    if not len(copies):
-        return _rows(_STATE, origins)
-    names = (pc.binary_join_element_wise(part["side"], part["feature"], " ") for part in (copies, origins))
-    rate = learning_rates[rows["trial"][0].as_py()]
-    merged = merge_copies(from_bytes(origins["state"]), from_bytes(copies["state"]), positions_in(*names), rate)
-    return _rows(_STATE, origins, state=to_bytes(merged))
-
-
-def settle(outcome: DataFrame, trials: Trials, block_count: int) -> DataFrame:
-    """The state table of these trials after an epoch. Features are merged in as many groups as there are blocks."""
-    rows = outcome.where(F.col("trial").isin(list(trials)))
-    shared = rows.where(F.col("kind").isin("origin", "copy")).drop("tally")
-    rates = {trial: params.learning_rate for trial, params in trials.items()}
-    merged = _by_task(shared, trials, hash_bucket(block_count, *FEATURE), block_count).applyInArrow(
-        lambda group: _merge_features(group, rates), from_arrow_schema(_STATE)
+    return pa.concat_tables(
+        [
+            of_kind("own", holders == 1, after),
+            of_kind("origin", holders > 1, before),
+            of_kind("copy", (holders != 1) & changed, after, blocks=None),
+        ]
     )
-    return rows.where(F.col("kind") == "own").select(*_STATE.names).union(merged)
 
 
-def tallied_scores(outcome: DataFrame) -> dict[int, Scores]:
-    """Each trial's metrics before the epoch, from the tallies in its outcome."""
-    trained, train_auc, tested, test_auc, hits, recall = (F.sum(F.col("tally")[place]) for place in range(6))
-    means = outcome.where(F.col("kind") == "tally").groupBy("trial").agg(
-        F.try_divide(train_auc, trained),
-        F.try_divide(test_auc, tested),
-        F.try_divide(hits, tested * LIST_LENGTH),
-        F.try_divide(recall, tested),
+def _by_task(df: DataFrame, bundles: Bundles, part: Column, parts: int) -> GroupedData:
+    """Group by bundle and by a part number below ``parts``."""
+    place = F.array_position(integer_array(bundles), F.col("bundle")).cast("int") - 1
+    return dealt_out(df.withColumn("task", place * parts + part), "task", len(bundles) * parts).groupBy("task")
+
+
+def run_epoch(
+    state: DataFrame,
+    blocks: Blocks,
+    bundles: Bundles,
+    epoch: int,
+    train: Collection[int],
+    measure: Collection[int] = (),
+    folder: str | None = None,
+) -> tuple[WorkTable, dict[int, Scores]]:
+    """Write the outcome of an epoch for the trials in ``train``, after scoring those in ``measure`` as they are.
+
+    Random draws depend on the seed, the epoch and the block, so a repeated task gives the same rows. The tallies
+    are added in the stage that writes, where Spark counts each task once however often it runs.
+    """
+    tallies = state.sparkSession.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    catalog_size = blocks.products
+
+    def run_block(rows: pa.Table, packed: pa.Table) -> pa.Table:
+        if not len(rows):
+            return _OUTCOME.empty_table()
+        block, trials = Block(packed), bundles[rows["bundle"][0].as_py()]
+        rows = _in_block_order(rows, block)
+        before = _states(rows, trials)
+        for number in trials.keys() & measure:
+            sums = block.tally(before[number])
+            tallies.add(Counter({(number, place): int(value / _TALLY_UNIT) for place, value in enumerate(sums)}))
+        after = {number: matrix.copy() for number, matrix in before.items() if number in train}
+        if not after:
+            return _OUTCOME.empty_table()
+        seed = next(iter(trials.values())).seed
+        for batch in block.batches(np.random.default_rng([seed, epoch, packed["block"][0].as_py()])):
+            for number, matrix in after.items():
+                train_step(matrix, batch, trials[number], catalog_size)
+        if not all(np.isfinite(matrix).all() for matrix in after.values()):
+            raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate or the penalties")
+        return _outcome_rows(rows, [before[number] for number in after], list(after.values()))
+
+    # Only a feature's first block gets the list of its blocks, and hands it on.
+    sent = state.selectExpr("*", "posexplode(blocks) AS (place, block)")
+    sent = sent.selectExpr("bundle", *FEATURE, "state", "block", "if(place = 0, blocks, NULL) AS blocks")
+    packed = blocks.table.rows.withColumn("bundle", F.explode(integer_array(bundles)))
+    left, right = (_by_task(df, bundles, F.col("block"), blocks.count) for df in (sent, packed.toDF(*packed.columns)))
+    outcome = WorkTable(left.cogroup(right).applyInArrow(run_block, from_arrow_schema(_OUTCOME)), folder)
+    return outcome, {number: Scores.from_tally(*(tallies.value[number, place] for place in range(6))) for number in measure}
+
+
+def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
+    """The state table of these bundles after an epoch. Features are merged in as many groups as there are blocks."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        trials, origins = bundles[rows["bundle"][0].as_py()], rows.filter(pc.equal(rows["kind"], "origin"))
+        # Copies are added in block order, which makes the sums repeatable.
+        copies = rows.filter(pc.equal(rows["kind"], "copy")).sort_by("block")
+        if not len(copies):
+            return _rows(_STATE, origins)
+        origin_of = positions_in(*(pc.binary_join_element_wise(part["side"], part["feature"], " ") for part in (copies, origins)))
+        old, new = _states(origins, trials), _states(copies, trials)
+        merged = [merge_copies(old[number], new[number], origin_of, trials[number].learning_rate) for number in trials]
+        return _rows(_STATE, origins, state=to_bytes(np.hstack(merged)))
+
+    rows = outcome.where(F.array_contains(integer_array(bundles), F.col("bundle")))
+    shared = _by_task(rows.where("kind <> 'own'"), bundles, hash_bucket(block_count, *FEATURE), block_count)
+    return rows.where("kind = 'own'").selectExpr(*_STATE.names).union(shared.applyInArrow(merge, from_arrow_schema(_STATE)))
+
+
+def trial_parameters(outcome: DataFrame, bundle: int, place: int, params: RankerParams, block_count: int) -> DataFrame:
+    """The trial at a place in a bundle after an epoch, in the form of ``HybridModel.parameters``."""
+    width, values = params.no_components, F.col("values")
+    state_bytes = 4 * (width + 1 + len(ACCUMULATORS))
+    alone = outcome.withColumn("state", F.substring("state", 1 + place * state_bytes, state_bytes))
+    state = settle(alone, {bundle: {place: params}}, block_count)
+    return state.withColumn("values", F.arrow_udf(_decode, "array<float>")("state")).select(
+        *FEATURE,
+        values[width].cast("double").alias("bias"),
+        F.slice(values, 1, width).alias("factors"),
+        *(values[width + offset].alias(name) for offset, name in enumerate(ACCUMULATORS, start=1)),
     )
-    return {trial: Scores(*figures) for trial, *figures in means.collect()}

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import flatten, from_matrix, to_matrix, to_numpy
-from aislerank.functions.numbers import event_weight, hash_bucket, vector_mean
+from aislerank.functions.numbers import hash_bucket, vector_mean
 from aislerank.models.factors import vector_width, zero_filled
 from aislerank.models.tiles import Tiling
-from aislerank.operators.combining import PAIR, overall
+from aislerank.operators.combining import overall
 from aislerank.operators.splitting import build_id_indexes, interaction_matrix, train_pairs
 from aislerank.session import parallelism
 
@@ -72,9 +72,9 @@ def _touched_terms(touched: pa.Array) -> pa.Array:
 
 
 def fold_in_users(
-    interactions: DataFrame, products: DataFrame, penalty: float = 1.0, tiling: Tiling = Tiling()
+    pairs: DataFrame, products: DataFrame, penalty: float = 1.0, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """The least-squares vector of each user of the interactions, with the product vectors held fixed.
+    """The least-squares vector of each user of distinct, weighted pairs, with the product vectors held fixed.
 
     Untouched products enter through one Gram matrix that all users share. A user's own products are summed in
     pieces of at most a tile.
@@ -89,7 +89,6 @@ def fold_in_users(
         equations = sums.reshape(-1, width, width + 1)
         return from_matrix(np.linalg.solve(shared + equations[:, :, :-1], equations[:, :, -1:])[:, :, 0])
 
-    pairs = interactions.dropna(subset="user_id").groupBy(*PAIR).agg(F.max(event_weight()).alias("weight"))
     return (
         pairs.join(products, "product_id")
         .groupBy("user_id", hash_bucket(pieces, "product_id"))

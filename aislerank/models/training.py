@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from aislerank.models.blocks import Blocking, Blocks, TrainingSet, build_blocks
 from aislerank.models.epochs import (
     FEATURE,
+    Bundles,
     Scores,
+    bundle_trials,
     initial_state,
+    only_trials,
     run_epoch,
     settle,
-    tallied_scores,
-    to_parameters,
+    trial_parameters,
     with_initial_values,
 )
 from aislerank.models.factors import HybridModel
@@ -62,14 +65,15 @@ def train_parameters(
     """Run the epochs after ``epochs_done``, up to ``params.epochs``. Returns the features that the data uses."""
     if epochs_done >= params.epochs:
         raise ValueError("There must be at least one epoch to run")
-    blocks, trials = build_blocks(data, blocking), {1: params}
-    state, outcome = initial_state(blocks, trials, saved), None
+    blocks, bundles = build_blocks(data, blocking), {0: {1: params}}
+    state, previous = initial_state(blocks, bundles, saved), None
     for epoch in range(epochs_done + 1, params.epochs + 1):
-        rows = run_epoch(state, blocks, trials, epoch)
-        outcome = outcome.then(rows) if outcome else WorkTable(rows)
-        state = settle(outcome.rows, trials, blocks.count)
+        outcome, _ = run_epoch(state, blocks, bundles, epoch, train=[1])
+        if previous:
+            previous.drop()
+        state, previous = settle(outcome.rows, bundles, blocks.count), outcome
     blocks.table.drop()
-    return outcome.then(to_parameters(state, params.no_components), data.pairs.sparkSession)
+    return outcome.then(trial_parameters(outcome.rows, 0, 0, params, blocks.count), data.pairs.sparkSession)
 
 
 def _complete_model(
@@ -155,16 +159,32 @@ class Search:
     model: HybridModel
 
 
-def _trial_parameters(outcome: DataFrame, number: int, params: RankerParams, block_count: int) -> DataFrame:
-    return to_parameters(settle(outcome, {number: params}, block_count), params.no_components)
+def _bookmark(outcome: WorkTable, bundles: Bundles, trial: Trial, epoch: int, data: TrainingSet, blocks: Blocks) -> dict:
+    """All that it takes to read a trial's model from the outcome of an epoch."""
+    bundle = next(bundle for bundle, members in bundles.items() if trial.number in members)
+    return {
+        "table": outcome.name,
+        "bundle": bundle,
+        "place": list(bundles[bundle]).index(trial.number),
+        "blocks": blocks.count,
+        "epoch": epoch,
+        "params": asdict(trial.params),
+        "key_types": data.key_types,
+    }
 
 
-def _scores_across_shards(outcome: DataFrame, trial: Trial, data: TrainingSet, blocks: Blocks) -> Scores:
-    """A trial's scores by a job of their own, for a catalog so large that no block holds all of it."""
-    parameters = WorkTable(_trial_parameters(outcome, trial.number, trial.params, blocks.count))
-    model = HybridModel.from_parameters(parameters.rows, data.key_types, trial.params, len(trial.history) + 1)
+def _read_bookmark(spark: SparkSession, folder: str, mark: dict) -> tuple[HybridModel, WorkTable]:
+    """The model that a bookmark points to, and the table of its parameters."""
+    params, outcome = RankerParams(**mark["params"]), spark.read.parquet(f"{folder}/{mark['table']}")
+    table = WorkTable(trial_parameters(outcome, mark["bundle"], mark["place"], params, mark["blocks"]))
+    return HybridModel.from_parameters(table.rows, mark["key_types"], params, mark["epoch"]), table
+
+
+def _scores_at(folder: str, mark: dict, data: TrainingSet) -> Scores:
+    """Score a model by a job of its own, which is needed when no block holds the whole catalog."""
+    model, table = _read_bookmark(data.pairs.sparkSession, folder, mark)
     scores = mean_scores(*data.embedded_by(model), data.pairs)
-    parameters.drop()
+    table.drop()
     return scores
 
 
@@ -176,46 +196,50 @@ def fit_early_stopping(
 ) -> Search:
     """Train until the test AUC stops rising, and keep the best epoch. Several ``params`` train side by side.
 
-    Epochs are written under ``folder``, where ``best_model_so_far`` finds the leading one at any time.
+    Epochs are written under ``folder``, where ``best_model_so_far`` finds the leading one at any time. To keep
+    the final test untouched, pass a split of the train pairs, whose test side then serves for validation.
     """
     spark = data.pairs.sparkSession
     folder = folder or scratch_folder(spark)
     blocks, journal = build_blocks(data, blocking), Journal(spark, folder)
-    trials = [Trial(*entry) for entry in enumerate([params] if isinstance(params, RankerParams) else params, start=1)]
-    live = {trial.number: trial.params for trial in trials}
-    outcome, kept = WorkTable(run_epoch(initial_state(blocks, live), blocks, live, 1), folder), None
+    numbered = dict(enumerate([params] if isinstance(params, RankerParams) else params, start=1))
+    trials = live = [Trial(*entry) for entry in numbered.items()]
+    bundles, kept = bundle_trials(numbered, blocks), None
+    outcome, _ = run_epoch(initial_state(blocks, bundles), blocks, bundles, 1, train=set(numbered), folder=folder)
 
     for epoch in count(1):
         # The next epoch's tasks receive this epoch's model anyway, so they measure it before they train on.
-        state = settle(outcome.rows, live, blocks.count)
-        following = WorkTable(run_epoch(state, blocks, live, epoch + 1, measure=blocks.shards == 1), folder)
-        tallied = tallied_scores(following.rows)
-        for trial in (trials[number - 1] for number in live):
-            trial.history.append(tallied.get(trial.number) or _scores_across_shards(outcome.rows, trial, data, blocks))
+        measure = {trial.number for trial in live if blocks.shards == 1}
+        train = {trial.number for trial in live if epoch < trial.params.epochs}
+        state = settle(outcome.rows, bundles, blocks.count)
+        following, tallied = run_epoch(state, blocks, bundles, epoch + 1, train, measure, folder)
+        bookmark = partial(_bookmark, outcome, bundles, epoch=epoch, data=data, blocks=blocks)
+        for trial in live:
+            trial.history.append(tallied.get(trial.number) or _scores_at(folder, bookmark(trial), data))
         leader = min(trials, key=lambda trial: trial.standing)
         log.info("Epoch %d, %d trials: trial %d leads with %s", epoch, len(live), leader.number, leader.best)
 
         superseded = outcome
         if leader.best_epoch == epoch:
-            best = {"table": outcome.name, "trial": leader.number, "epoch": epoch, "scores": asdict(leader.best)}
-            journal.append({**best, "params": asdict(leader.params), "blocks": blocks.count, "key_types": data.key_types})
+            journal.append(bookmark(leader))
             superseded, kept = kept, outcome
         if superseded:
             superseded.drop()
-        outcome, live = following, {trial.number: trial.params for trial in trials if not trial.is_finished}
+        outcome, live = following, [trial for trial in live if not trial.is_finished]
         if not live:
             break
+        unfinished = only_trials(bundles, {trial.number for trial in live})
+        bundles = {bundle: members for bundle, members in only_trials(bundles, train).items() if bundle in unfinished}
 
+    outcome.drop()
     blocks.table.drop()
-    trained = outcome.then(_trial_parameters(kept.rows, leader.number, leader.params, blocks.count), spark)
-    return Search(trials, leader, _complete_model(trained.rows, data, leader.params, leader.best_epoch))
+    trained = _read_bookmark(spark, folder, journal.last())[1].rows
+    return Search(trials, leader, _complete_model(trained, data, leader.params, leader.best_epoch))
 
 
 def best_model_so_far(spark: SparkSession, folder: str) -> HybridModel:
     """The leading model of the last ``fit_early_stopping`` in a folder, even if that run was stopped."""
-    entry = Journal(spark, folder).last()
-    if entry is None:
+    mark = Journal(spark, folder).last()
+    if mark is None:
         raise FileNotFoundError(f"No epoch has been scored in {folder} yet")
-    params, outcome = RankerParams(**entry["params"]), spark.read.parquet(f"{folder}/{entry['table']}")
-    parameters = WorkTable(_trial_parameters(outcome, entry["trial"], params, entry["blocks"]))
-    return HybridModel.from_parameters(parameters.rows, entry["key_types"], params, entry["epoch"])
+    return _read_bookmark(spark, folder, mark)[0]

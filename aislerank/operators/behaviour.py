@@ -59,6 +59,8 @@ def conversion_funnel(interactions: DataFrame) -> DataFrame:
     )
     carted = (
         events.where(kind == "cart")
+        .select(*PAIR, TIME)
+        .distinct()
         .join(viewed, PAIR)
         .where(F.col(TIME) >= F.col("first_view"))
         .select(*PAIR, F.when(F.col(TIME) <= F.col("last_purchase"), 3).otherwise(2).alias("step"))

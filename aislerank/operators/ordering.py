@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislerank.functions.numbers import integer_array
 from aislerank.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -29,7 +30,7 @@ def _sorted_ranges(df: DataFrame, order_by: Order) -> DataFrame:
 def _in_earlier_ranges(totals: Mapping[int, int]) -> Column:
     """The sum of the totals of the ranges before a row's own."""
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
+    return integer_array(offsets)[F.col("_range")]
 
 
 def number_rows(df: DataFrame, order_by: Order, name: str) -> tuple[DataFrame, int]:

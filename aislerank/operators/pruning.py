@@ -19,8 +19,8 @@ def busiest_products(events: DataFrame, n: int = KEPT_PRODUCTS) -> DataFrame:
 
 
 def keep_products(df: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows, repeats included, that concern one of the ``busiest_products``."""
-    return df.join(kept, "product_id", "left_semi").select(*df.columns)
+    """The rows, repeats included, that concern one of the ``busiest_products``, which are few by design."""
+    return df.join(F.broadcast(kept), "product_id", "left_semi").select(*df.columns)
 
 
 def head_coverage(events: DataFrame, kept: DataFrame) -> DataFrame:

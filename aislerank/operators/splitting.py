@@ -59,6 +59,11 @@ def latest_interactions(interactions: DataFrame) -> DataFrame:
     return last_per_key(known, PAIR, event_position()).withColumn("weight", event_weight())
 
 
+def strongest_interactions(interactions: DataFrame) -> DataFrame:
+    """The greatest event ``weight`` of each known user on each product."""
+    return interactions.where(F.isnotnull("user_id")).groupBy(*PAIR).agg(F.max(event_weight()).alias("weight"))
+
+
 def last_by_arrival(events: DataFrame, keys: Sequence[str] = PAIR, arrival: str = "event_id") -> DataFrame:
     """The last row of each key to arrive, whatever its time. A null key is a key like any other."""
     require_columns(events, [arrival])

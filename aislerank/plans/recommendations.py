@@ -18,7 +18,7 @@ from aislerank.operators.combining import hydrate_ranked, restrict_to_idle, user
 from aislerank.operators.features import product_tokens, user_tokens
 from aislerank.operators.ordering import sample_rows
 from aislerank.operators.popularity import product_scores
-from aislerank.operators.splitting import train_pairs
+from aislerank.operators.splitting import strongest_interactions, train_pairs
 from aislerank.plans.inputs import ShopExport
 from aislerank.plans.preparation import SPOT_CHECK_USERS
 from aislerank.sources.scratch import checkpoint
@@ -118,4 +118,5 @@ def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = No
 def fold_in_new_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Vectors for the users whom the model has never seen, so they need not wait for the next training."""
     shop = ShopExport(spark, data_dir, model_dir)
-    return fold_in_users(shop.interactions.join(shop.user_vectors, "user_id", "left_anti"), shop.product_vectors)
+    new_pairs = strongest_interactions(shop.interactions).join(shop.user_vectors, "user_id", "left_anti")
+    return fold_in_users(new_pairs, shop.product_vectors)

@@ -37,7 +37,7 @@ def _update_sessions(tables: TableSet, clicks: DataFrame) -> None:
     starts = stack(arrived, stale.select("visitorid", F.unix_millis("session_start").alias("since_ms")))
     redo = starts.groupBy("visitorid").agg(F.min("since_ms").alias("since_ms"))
     recent = tables.read(SESSION_PIECES).where(F.col("first_ms") >= F.lit(starts.agg(F.min("since_ms")).first()[0]))
-    affected = skew_join(recent, redo, "visitorid").where(F.col("first_ms") >= F.col("since_ms"))
+    affected = checkpoint(skew_join(recent, redo, "visitorid").where(F.col("first_ms") >= F.col("since_ms")))
     tables.upsert(SESSIONS, behaviour.visitor_sessions(affected), ["visitorid", "session_start"], stale)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aislerank.models.descent import Pairs, Side, loss_slope, merge_copies, train_epoch
+from aislerank.models.descent import Block, loss_slope, merge_copies, train_step
 from aislerank.models.epochs import Scores
 from aislerank.models.training import Trial
 from aislerank.profiles import RankerParams
@@ -13,20 +13,22 @@ from aislerank.profiles import RankerParams
 def block_with(items, held_out, weight=1.0):
     """One user with two tokens, and two products that share a token."""
     columns = {
+        "user_features": ["id:0", "a", "b"],
         "user_own_weights": [0.25],
         "user_starts": [0, 2],
-        "user_tokens": [1, 2],
+        "user_tokens": [0, 1],
         "user_weights": [0.25, 0.5],
+        "item_features": ["id:0", "id:1", "c", "d"],
         "item_own_weights": [0.5, 0.2],
         "item_starts": [0, 1, 3],
-        "item_tokens": [2, 2, 3],
+        "item_tokens": [0, 0, 1],
         "item_weights": [0.5, 0.4, 0.4],
         "pair_users": [0] * len(items),
         "pair_items": items,
         "pair_weights": [weight] * len(items),
         "pair_held_out": held_out,
     }
-    return pa.table({name: [values] for name, values in columns.items()})
+    return Block(pa.table({name: [values] for name, values in columns.items()}))
 
 
 def random_state():
@@ -35,14 +37,14 @@ def random_state():
 
 
 def margin_of(block, state):
-    user, products = Side(block, "user", state[:3]).all_vectors()[0], Side(block, "item", state[3:]).all_vectors()
+    user, products = block.users.embed(state)[0], block.items.embed(state)
     return (products[0] - products[1]) @ np.append(user[:-1], 1)
 
 
 def step_of(block, state, **settings):
     trained, params = state.copy(), RankerParams(**{"item_alpha": 0, "user_alpha": 0, "learning_rate": 1e6, **settings})
-    sides = Side(block, "user", trained[:3]), Side(block, "item", trained[3:])
-    train_epoch(*sides, Pairs(block), params, 101, np.random.default_rng(1))
+    for batch in block.batches(np.random.default_rng(1)):
+        train_step(trained, batch, params, catalog_size=101)
     return (trained - state)[:, :-2]
 
 

@@ -11,6 +11,7 @@ from aislerank.models.factors import vector_width
 from aislerank.models.least_squares import fold_in_users
 from aislerank.models.segments import user_segments
 from aislerank.models.tiles import Tiling
+from aislerank.operators.splitting import strongest_interactions
 from aislerank.profiles import EVENT_WEIGHTS
 from aislerank.sources.schemas import INTERACTIONS
 from tests.comparing import assert_rows, rows_of
@@ -143,7 +144,8 @@ def test_folded_in_vectors_solve_the_weighted_least_squares(table, vectors, tili
     events = [(1, 3, "view"), (1, 3, "purchase"), (1, 999, "cart"), (None, 3, "cart"), (5, 999, "view")]
     events += [(2, product, "cart") for product in range(30)] + [(1, 8, None)]
     log = table(INTERACTIONS.ddl, [(n, *event, datetime(2025, 1, 1)) for n, event in enumerate(events)])
-    found = {user: rest for user, *rest in rows_of(fold_in_users(log, vectors("product_id", PRODUCTS), tiling=tiling))}
+    folded = fold_in_users(strongest_interactions(log), vectors("product_id", PRODUCTS), tiling=tiling)
+    found = {user: rest for user, *rest in rows_of(folded)}
     assert set(found) == {1, 2}
     for user, (count, factors) in found.items():
         weights = np.zeros(30)

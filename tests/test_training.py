@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.models import training
+from aislerank.models import epochs, training
 from aislerank.models.blocks import Blocking, TrainingSet, build_blocks
 from aislerank.models.factors import HybridModel
 from aislerank.models.training import best_model_so_far, continue_fit, fit, fit_early_stopping, mean_scores
@@ -93,10 +93,10 @@ def test_further_training_adds_new_features_and_keeps_unused_ones(table):
 def test_a_stopped_run_leaves_its_best_model_readable(spark, planted, tmp_path, monkeypatch):
     run_epoch = training.run_epoch
 
-    def stop_in_the_fourth(state, blocks, trials, epoch, **options):
+    def stop_in_the_fourth(state, blocks, bundles, epoch, *more, **options):
         if epoch == 4:
             raise KeyboardInterrupt
-        return run_epoch(state, blocks, trials, epoch, **options)
+        return run_epoch(state, blocks, bundles, epoch, *more, **options)
 
     monkeypatch.setattr(training, "run_epoch", stop_in_the_fourth)
     with pytest.raises(KeyboardInterrupt):
@@ -106,8 +106,9 @@ def test_a_stopped_run_leaves_its_best_model_readable(spark, planted, tmp_path,
     assert_rows(rescued.parameters(), rows_of(fit(planted, replace(PARAMS, epochs=2)).parameters()), tolerance=0)
 
 
-def test_trials_of_a_grid_do_not_disturb_each_other(spark, planted, tmp_path):
+def test_bundled_trials_of_a_grid_do_not_disturb_each_other(spark, planted, tmp_path, monkeypatch):
     grid = {"no_components": (4, 8), "learning_rate": (1e-30, 0.1)}
+    monkeypatch.setattr(epochs, "parallelism", lambda spark: 1)
     search = grid_search(planted, grid, PARAMS, str(tmp_path))
     board = tuning_leaderboard(spark, search.trials).orderBy("trial").toPandas()
     assert list(zip(board.no_components, board.learning_rate)) == [(4, 1e-30), (4, 0.1), (8, 1e-30), (8, 0.1)]
