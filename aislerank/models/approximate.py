@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property, partial
 from math import ceil, log, sqrt
 
@@ -10,43 +9,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from aislerank.functions.arrays import from_matrix, to_matrix, to_numpy
-from aislerank.functions.numbers import each_bucket, hash_bucket
-from aislerank.models.metrics import Contest, count_ahead, count_at_least, mean_metrics, standings_by_vectors, user_metrics
-from aislerank.models.serving import (
-    LIST_LENGTH,
-    as_similarities,
-    best_in_tile,
-    best_targets,
-    directions,
-    list_schema,
-    merge_lists,
-    recommend,
+
+from aislerank.functions.arrays import to_numpy
+from aislerank.models.clusters import cluster
+from aislerank.models.metrics import (
+    Contest,
+    count_ahead,
+    count_at_least,
+    mean_metrics,
+    standings_by_vectors,
+    user_metrics,
 )
-from aislerank.models.tiles import Tile, Tiling, query_matrix, scan_cells
-from aislerank.operators.combining import restrict_to_active, stack
-from aislerank.operators.ordering import sample_rows, top_per_group
+from aislerank.models.serving import LIST_LENGTH, recommend
+from aislerank.models.tiles import Tile, Tiling, query_matrix
+from aislerank.operators.combining import restrict_to_active
 from aislerank.operators.splitting import is_held_out
-from aislerank.session import parallelism
 from aislerank.sources.scratch import checkpoint
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from the points along the last axis to every centre."""
-    return (points**2).sum(axis=-1, keepdims=True) - 2 * points @ centres.T + (centres**2).sum(axis=1)
-
-
-def _cluster(points: np.ndarray, k: int, sweeps: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``k`` centres for a bounded set of points, by Lloyd's method, and the centre of each point."""
-    centres = points[np.random.default_rng(0).permutation(len(points))[:k]]
-    for _ in range(sweeps):
-        labels = np.unique(_distances(points, centres).argmin(axis=1), return_inverse=True)[1]
-        centres = np.column_stack([np.bincount(labels, column) for column in points.T]) / np.bincount(labels)[:, None]
-    return centres, labels
-
-
 class ClusteredTile(Tile):
     """A tile in which a query scores only the clusters of targets that promise it most."""
 
@@ -55,7 +35,7 @@ class ClusteredTile(Tile):
 
     @cached_property
     def _clusters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        centres, labels = _cluster(self.matrix, ceil(2 * sqrt(len(self))))
+        centres, labels = cluster(self.matrix, ceil(2 * sqrt(len(self))))
         members = [np.flatnonzero(labels == label) for label in range(len(centres))]
         return centres, np.array([self.matrix[columns].var(axis=0) for columns in members]), labels, members
 
@@ -120,93 +100,3 @@ def estimate_test_auc(
     draws = ceil(log(2e9) / (2 * error**2) / max(1, tested.count()))
     standings = standings_by_vectors(tested, products, split, tiling, partial(_count_in_sample, draws=draws))
     return mean_metrics(user_metrics(standings)).select("n_users", "test_auc")
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """Vectors are sorted into cells of about ``cell_rows``, and each searches the ``probes`` cells nearest to it.
-
-    A cell is a sum of one centre from each of several codebooks (residual quantization), so any number of cells
-    is described by a few codebooks of bounded size, learned from a bounded sample.
-    """
-
-    cell_rows: int = 256
-    probes: int = 16
-    codebook_rows: int = 1024
-    sample_per_centre: int = 32
-
-    def codebooks(self, vectors: DataFrame, count: int) -> list[np.ndarray]:
-        """Learn codebooks for a vector table of ``count`` rows."""
-        cells = max(2, ceil(count / min(self.cell_rows, sqrt(count) / 2)))
-        levels = ceil(log(cells, self.codebook_rows))
-        size = ceil(cells ** (1 / levels))
-        remainders = to_matrix(sample_rows(vectors, size * self.sample_per_centre).toArrow()["factors"])
-        books = []
-        for _ in range(levels):
-            centres, labels = _cluster(remainders, size)
-            books.append(centres)
-            remainders = remainders - centres[labels]
-        return books
-
-
-def _nearest_cells(points: np.ndarray, codebooks: list[np.ndarray], probes: int) -> np.ndarray:
-    """The numbers of the cells nearest to each point, nearest first, by a beam search through the codebooks."""
-    cells, remainders = np.zeros((len(points), 1), np.int64), points[:, None, :]
-    each = np.arange(len(points))[:, None]
-    for centres in codebooks:
-        distances = _distances(remainders, centres).reshape(len(points), -1)
-        nearest = np.argpartition(distances, min(probes, distances.shape[1]) - 1, axis=1)[:, :probes]
-        beam, centre = np.divmod(nearest[each, np.argsort(distances[each, nearest], axis=1)], len(centres))
-        cells, remainders = cells[each, beam] * len(centres) + centre, remainders[each, beam] - centres[centre]
-    return cells
-
-
-def _search_cells(indexed: DataFrame, n: int, tiling: Tiling) -> DataFrame:
-    """Each vector's best ``n`` others within its ``cells``. Crowded cells are cut into blocks and tiles."""
-    # Equal vectors tie, so only the n + 1 smallest ids among them can appear in any list.
-    members = top_per_group(indexed, ["factors"], ["query"], n + 1).select(
-        F.col("query").alias("target"), "bias", "factors", F.col("cells")[0].alias("cell")
-    )
-    visitors = indexed.select("query", "bias", "factors", F.explode("cells").alias("cell"))
-    crowds = stack(members.select("cell", "target"), visitors.select("cell", "query")).groupBy("cell").agg(
-        F.ceil(F.count("target") / tiling.tile_rows).alias("tiles"),
-        F.ceil(F.count("query") / tiling.block_rows).alias("blocks"),
-    )
-    crowds, tiles, blocks = checkpoint(crowds.where(F.col("tiles") > 0)), F.col("tiles"), F.col("blocks")
-    queries = visitors.join(crowds, "cell").select(
-        *visitors.columns, hash_bucket(blocks, "query").alias("block"), each_bucket(tiles).alias("tile")
-    )
-    targets = members.join(crowds, "cell").select(
-        *members.columns, hash_bucket(tiles, "target").alias("tile"), each_bucket(blocks).alias("block")
-    )
-    kernel, schema = partial(best_in_tile, n=n + 1), list_schema(indexed, indexed)
-    lists = scan_cells(queries, targets.toDF(*targets.columns), ["cell", "block", "tile"], kernel, schema)
-    return merge_lists(lists.where(F.col("query") != F.col("target")), n)
-
-
-def lookalikes(
-    vectors: DataFrame, n: int = LIST_LENGTH, index: CellIndex = CellIndex(), tiling: Tiling = Tiling()
-) -> DataFrame:
-    """Like ``most_similar``, for tables too large to compare all pairs: the work grows with the rows alone.
-
-    The rare vector whose cells hold fewer than ``n`` others is searched exactly, so every list is full.
-    """
-    key = vectors.columns[0]
-    unit = checkpoint(directions(vectors).toDF("query", "bias", "factors").repartition(parallelism(vectors.sparkSession)))
-    count = unit.count()
-    if count <= n + 1:
-        return as_similarities(best_targets(unit, unit, n, unit.select("query", "query"), tiling), key)
-    codebooks = index.codebooks(unit, count)
-    probes = index.probes * len(codebooks)
-
-    def cells_of(factors: pa.Array) -> pa.Array:
-        parts = np.array_split(to_matrix(factors), 1 + len(factors) // 256)
-        return from_matrix(np.concatenate([_nearest_cells(part, codebooks, probes) for part in parts]))
-
-    indexed = checkpoint(unit.withColumn("cells", F.arrow_udf(cells_of, "array<bigint>")("factors")))
-    lists = checkpoint(_search_cells(indexed, n, tiling))
-    short = checkpoint(unit.join(lists.where(F.col("rank") == n), "query", "left_anti"))
-    if not short.isEmpty():
-        exact = best_targets(short, unit, n, short.select("query", "query"), tiling)
-        lists = stack(lists.join(short, "query", "left_anti"), exact)
-    return as_similarities(lists, key)

@@ -94,23 +94,23 @@ def recommend_with_fallback(
     )
 
 
-def best_audiences(products: DataFrame, users: DataFrame, n: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """Each product's ``n`` best users.
-
-    Products that fit one tile are broadcast, and the users, who are many more, are scored where they lie.
-    """
-    counted = Targets(products, tiling)
+def best_of_many(queries: DataFrame, targets: DataFrame, n: int, tiling: Tiling) -> DataFrame:
+    """``best_targets`` for few queries: if they fit a tile they are broadcast, and the targets need no shuffle."""
+    counted = Targets(queries, tiling)
     if counted.tiles > 1:
-        lists = best_targets(counted.rows, users, n, None, tiling)
-    else:
-        shared = users.sparkSession.sparkContext.broadcast(counted.rows.withColumnRenamed("target", "query").toArrow())
+        return best_targets(counted.rows, targets, n, None, tiling)
+    shared = targets.sparkSession.sparkContext.broadcast(counted.rows.withColumnRenamed("target", "query").toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from in_slices(partial(best_in_tile, n=n), shared.value, Tile(pa.table(batch)))
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from in_slices(partial(best_in_tile, n=n), shared.value, Tile(pa.table(batch)))
+    return merge_lists(targets.toDF("target", "bias", "factors").mapInArrow(scan, list_schema(queries, targets)), n)
 
-        lists = merge_lists(users.toDF("target", "bias", "factors").mapInArrow(scan, list_schema(products, users)), n)
-    return lists.toDF("product_id", "rank", "user_id", "score")
+
+def best_audiences(products: DataFrame, users: DataFrame, n: int, tiling: Tiling = Tiling()) -> DataFrame:
+    """Each product's ``n`` best users."""
+    return best_of_many(products, users, n, tiling).toDF("product_id", "rank", "user_id", "score")
 
 
 def directions(vectors: DataFrame) -> DataFrame:

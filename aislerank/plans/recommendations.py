@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.models import segments
-from aislerank.models.approximate import lookalikes, recommend_approximately
+from aislerank.models.approximate import recommend_approximately
 from aislerank.models.factors import score_pairs, token_means, vector_width, vectors_or_zeros
 from aislerank.models.least_squares import fold_in_users
+from aislerank.models.lookalikes import lookalikes
 from aislerank.models.serving import best_audiences, most_similar, recommend, recommend_with_fallback
 from aislerank.models.training import recommend_unseen
 from aislerank.operators.behaviour import INACTIVE_DAYS, days_inactive

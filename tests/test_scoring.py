@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislerank.models import approximate, metrics, serving
 from aislerank.models.factors import vector_width
 from aislerank.models.least_squares import fold_in_users
+from aislerank.models.lookalikes import CellIndex, lookalikes
 from aislerank.models.segments import user_segments
 from aislerank.models.tiles import Tiling
 from aislerank.operators.splitting import strongest_interactions
@@ -188,9 +189,9 @@ def test_the_auc_estimate_is_close_and_repeatable(table, vectors, tiling):
 @pytest.mark.parametrize(
     ("index", "tiling", "recall"),
     [
-        (approximate.CellIndex(), Tiling(), 0.8),
-        (approximate.CellIndex(codebook_rows=16), Tiling(tile_rows=50, block_rows=900), 0.8),
-        (approximate.CellIndex(cell_rows=3, probes=1), Tiling(), 0.5),
+        (CellIndex(), Tiling(), 0.8),
+        (CellIndex(codebook_rows=16), Tiling(tile_rows=50, block_rows=900), 0.8),
+        (CellIndex(cell_rows=3, recall=0), Tiling(), 0.5),
     ],
     ids=["one_codebook", "crowded_cells", "nearly_empty_cells"],
 )
@@ -199,7 +200,7 @@ def test_lookalikes_are_full_truthful_and_nearly_the_nearest(vectors, index, til
     users[2000:] = users[2000]
     unit = users[:, 1:] / np.linalg.norm(users[:, 1:], axis=1, keepdims=True)
     cosines = unit @ unit.T - 9 * np.eye(3000)
-    lists = approximate.lookalikes(vectors("user_id", np.vstack([users, np.zeros(17)])), 10, index, tiling).toPandas()
+    lists = lookalikes(vectors("user_id", np.vstack([users, np.zeros(17)])), 10, index, tiling).toPandas()
     assert lists.groupby("user_id").similar_id.nunique().tolist() == [10] * 3000 and len(lists) == 30_000
     assert lists.similarity.to_numpy() == pytest.approx(cosines[lists.user_id, lists.similar_id])
     is_near = lists.similarity >= np.sort(cosines)[lists.user_id, -10] - 1e-6
