@@ -61,7 +61,7 @@ STREAMS = {
     "abandoned_carts": (stream_abandoned_carts, INTERACTIONS),
     "inactivity_alerts": (stream_inactivity_alerts, INTERACTIONS),
     "recommendations": (stream_recommendations, INTERACTIONS, "user_vectors", "catalog_vectors"),
-    "model_updates": (stream_model_updates, INTERACTIONS, "model", "raw_users", "raw_products"),
+    "model_updates": (stream_model_updates, INTERACTIONS, "model", "raw_users", "raw_products", "profile"),
 }
 
 # A job or query offers the options for which it has a parameter.

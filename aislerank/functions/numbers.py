@@ -38,9 +38,9 @@ def each_bucket(buckets: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.lit(buckets) - 1).cast("int")))
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two array columns, spelled out so that it is compiled rather than interpreted."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two array columns, in double precision."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
 
 
 def vector_sum(vector: str, width: int, weight: str = "1D") -> Column:

@@ -25,9 +25,9 @@ def start_catalog(tables: TableSet, products: DataFrame) -> None:
     """Fill the catalog from a database export, unless there is a catalog already."""
     if CATALOG not in tables:
         columns = {**PRODUCTS.columns, **_VERSION}
-        values = (name if name in products.columns else F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+        absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in products.columns}
         with tables.batch():
-            tables.replace(CATALOG, products.select(*values, F.lit(True).alias("exported")))
+            tables.replace(CATALOG, products.withColumns(absent).select(*columns, F.lit(True).alias("exported")))
 
 
 def merge_feed(tables: TableSet, responses: DataFrame) -> None:

@@ -22,9 +22,8 @@ def _totals(rows: DataFrame) -> DataFrame:
 
 def add_interactions(tables: TableSet, delivery: DataFrame) -> None:
     """Add the interactions that have not been counted yet, each to its own day, however late it comes."""
-    events = delivery.select(
-        "interaction_id", utc_date(TIME).alias("event_date"), "product_id", "user_id", event_weight().alias("total_score")
-    )
+    dated = delivery.withColumns({"event_date": utc_date(TIME), "total_score": event_weight()})
+    events = dated.select("interaction_id", *_DAY, "user_id", "total_score")
     with tables.batch():
         new_events = tables.append_new(COUNTED_EVENTS, events.distinct(), ["interaction_id"])
         visits = new_events.dropna(subset="user_id").select(*_DAY, "user_id").distinct()

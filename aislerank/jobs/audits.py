@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.operators import profiling
-from aislerank.operators.combining import PAIR, stack
+from aislerank.operators.combining import stack
 from aislerank.operators.integrity import flag_events, orphan_keys
 from aislerank.operators.ordering import sample_rows
 from aislerank.operators.profiling import as_metrics, labelled_metrics
-from aislerank.operators.splitting import TIME, TRAIN_FRACTION
+from aislerank.operators.splitting import TIME
 from aislerank.sources import schemas
 from aislerank.sources.releases import publishing
 from aislerank.sources.tables import read_csv_table, read_table
@@ -46,21 +44,11 @@ def audit_export(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Publishes these metrics as ``audit``, and the users who have interactions but no row as ``orphan_users``.
     """
     interactions, users = (read_table(spark, input_dir, spec) for spec in (schemas.INTERACTIONS, schemas.USERS))
-    per_user = interactions.groupBy(*PAIR).count().groupBy("user_id").agg(F.sum("count").alias("rows"), F.count("*").alias("pairs"))
-    pairs = F.coalesce(F.sum("pairs"), F.lit(0))
-    train_size = F.floor(pairs * F.lit(Decimal(str(TRAIN_FRACTION))))
-    volumes = per_user.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
-        F.count("user_id").alias("unique_users"),
-        pairs.alias("rows_after_dedup"),
-        train_size.alias("train_size"),
-        (pairs - train_size).alias("test_size"),
-    )
     event_mix = labelled_metrics(interactions.groupBy("event_type").count(), "event_type", "event_type", "count")
     with publishing(spark, output_dir) as release:
         orphans = release.write("orphan_users", orphan_keys(interactions, users, "user_id"))
         figures = (
-            volumes,
+            profiling.log_volumes(interactions),
             profiling.distinct_counts(interactions, unique_products="product_id"),
             profiling.user_completeness(users),
             orphans.agg(F.count("*").alias("orphan_users")),
@@ -97,5 +85,5 @@ def load_csv_exports(spark: SparkSession, input_dir: str, output_dir: str | None
         F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         F.max(TIME).alias("last_event"),
     )
-    details = products.select(F.col("id").alias("product_id"), "title", "description", "category", "brand", "price", "rating")
+    details = products.selectExpr("id AS product_id", "title", "description", "category", "brand", "price", "rating")
     return details.join(activity, "product_id", "left").fillna(0, ["events", "purchases"])

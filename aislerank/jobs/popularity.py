@@ -29,7 +29,9 @@ def publish_popularity(shop: ShopExport, release: Release) -> DataFrame:
     ranked, total_products = number_rows(totals, by_popularity(), "rank")
     ranking = release.write("popularity", enrich_with_catalog(ranked.select("rank", *totals.columns), products))
     together(
-        shop.spark, lambda: release.write_csv("popularity", ranking, ["rank"]), lambda: publish_top_products(ranking, release)
+        shop.spark,
+        lambda: release.write_csv("popularity", ranking, ["rank"]),
+        lambda: publish_top_products(ranking, release),
     )
     record = {
         "top_n": SERVED_PRODUCTS,

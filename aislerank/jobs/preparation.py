@@ -69,7 +69,8 @@ def prepare_dataset(spark: SparkSession, input_dir: str, output_dir: str | None
             name: profiling.busiest(df, name, TOP_VALUES).toDF("rank", "value", "rows")
             for name, df in (("brand", products), ("city", users))
         }
-        measures = {"price": products.select("price"), "events_per_user": activity_counts(events, "user_id").select("events")}
+        activity = activity_counts(events, "user_id")
+        measures = {"price": products.select("price"), "events_per_user": activity.select("events")}
         return release.write_all(
             summary=_summary(tables),
             date_range=profiling.time_range(events, "event_timestamp"),

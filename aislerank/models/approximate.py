@@ -65,7 +65,11 @@ class ClusteredTile(Tile):
 
 
 def recommend_approximately(
-    users: DataFrame, products: DataFrame, seen: DataFrame | None = None, n: int = LIST_LENGTH, tiling: Tiling = Tiling()
+    users: DataFrame,
+    products: DataFrame,
+    seen: DataFrame | None = None,
+    n: int = LIST_LENGTH,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Like ``recommend``, with full lists and true scores, but a few of the best products may be missed."""
     return recommend(users, products, seen, n, tiling, ClusteredTile)

@@ -14,17 +14,17 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, positions_in, sorted_unique, to_numpy
-from aislerank.functions.numbers import each_bucket, hash_bucket, integer_array
+from aislerank.functions.numbers import hash_bucket, integer_array
 from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
 from aislerank.operators.splitting import is_held_out
 from aislerank.session import loop_session, parallelism
-from aislerank.sources.scratch import WorkTable, checkpoint
+from aislerank.sources.scratch import WorkTable
 
 _SIDE_COLUMNS = {"features": "string", "own_weights": "float", "starts": "int", "tokens": "int", "weights": "float"}
 _PAIR_COLUMNS = {"users": "int", "items": "int", "weights": "float", "held_out": "boolean"}
@@ -91,16 +91,17 @@ class Blocks:
 
     def features(self) -> DataFrame:
         """Each feature, by ``side`` and ``feature``, with the list of the ``blocks`` that need it."""
-        needs = {side: self.table.rows.select(F.explode(f"{side}_features").alias("feature"), "block") for side in (USER, ITEM)}
-        return stack_labelled("side", needs).groupBy("side", "feature").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        needs = {side: self.table.rows.select(F.explode(f"{side}_features"), "block") for side in (USER, ITEM)}
+        by_feature = stack_labelled("side", needs).toDF("side", "feature", "block").groupBy("side", "feature")
+        return by_feature.agg(F.sort_array(F.collect_list("block")).alias("blocks"))
 
 
-def dealt_out(df: DataFrame, number: str, count: int) -> DataFrame:
-    """Deal the numbers 0 to ``count - 1`` out to tasks in turn. Hashing so few values would leave tasks idle.
+def dealt_out(df: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column of numbers below ``count``, and deal the groups out to tasks in turn.
 
-    Groups differ in cost, so there are several tasks per core, for the scheduler to even out.
+    Hashing so few values would leave tasks idle. Groups differ in cost, so there may be several tasks per core.
     """
-    return df.repartitionById(min(count, 4 * parallelism(df.sparkSession)), number)
+    return df.repartitionById(min(count, 4 * parallelism(df.sparkSession)), number).groupBy(number)
 
 
 def _pack_side(rows: pa.Table) -> tuple[pa.Array, dict]:
@@ -138,37 +139,41 @@ def _pack(key: tuple[pa.Scalar], pairs: pa.Table, features: pa.Table) -> pa.Tabl
     return pa.table({"block": pa.array(key), **row})
 
 
+def _assign_blocks(
+    pairs: DataFrame, items: DataFrame, shards: int, blocking: Blocking
+) -> tuple[DataFrame, DataFrame, int]:
+    """Give each pair its ``block``, repeat each product's rows for all blocks of its shard, and count the blocks."""
+    shard = hash_bucket(shards, identity_feature("product_id"))
+    sizes = dict(pairs.groupBy(shard).count().collect())
+    least = ceil(blocking.min_blocks / shards)
+    counts = [max(least, ceil(sizes.get(number, 0) / blocking.block_pairs)) for number in range(shards)]
+    count, first = integer_array(counts)[shard], integer_array(accumulate(counts, initial=0))[shard]
+    # A small catalog lies in one partition, and one task should not make the copies for a million blocks.
+    spread = items.repartition(min(sum(counts), parallelism(items.sparkSession)), "product_id")
+    return (
+        pairs.withColumn("block", first + hash_bucket(count, "user_id")),
+        spread.withColumn("block", F.explode(F.sequence(first, first + count - 1))),
+        sum(counts),
+    )
+
+
 def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     """Pack a training set once, for all epochs and all trials."""
-    item_features = checkpoint(data.item_features)
-    products = item_features.where(F.col("feature") == IDENTITY).count()
+    products = data.item_features.where(F.col("feature") == IDENTITY).count()
     shards = max(1, ceil(products / blocking.shard_products))
-    pairs, items = (df.withColumn("shard", hash_bucket(shards, identity_feature("product_id"))) for df in (data.pairs, item_features))
-
-    sizes = dict(pairs.groupBy("shard").count().collect())
-    least = ceil(blocking.min_blocks / shards)
-    counts = [max(least, ceil(sizes.get(shard, 0) / blocking.block_pairs)) for shard in range(shards)]
-    count, first = (integer_array(values)[F.col("shard")] for values in (counts, accumulate(counts, initial=0)))
-    pairs = pairs.withColumn("block", first + hash_bucket(count, "user_id"))
-    items = items.withColumn("step", each_bucket(count)).withColumn("block", first + F.col("step"))
+    pairs, items, count = _assign_blocks(data.pairs, data.item_features, shards, blocking)
     users = pairs.select("user_id", "block").distinct().join(data.user_features, "user_id")
 
     weight = F.col("weight").cast("float")
-    pair_rows = pairs.select(
-        "block",
-        identity_feature("user_id").alias("user"),
-        identity_feature("product_id").alias("item"),
-        weight,
-        is_held_out().alias("held_out"),
-    )
+    user, item = identity_feature("user_id"), identity_feature("product_id")
+    pair_rows = pairs.select("block", user.alias("user"), item.alias("item"), weight, is_held_out().alias("held_out"))
     feature_rows = stack_labelled(
         "side",
         {
-            side: df.select(F.col("block").alias("home"), identity_feature(key).alias("entity"), "feature", weight)
-            for side, key, df in ((USER, "user_id", users), (ITEM, "product_id", items))
+            USER: users.select(F.col("block").alias("home"), user.alias("entity"), "feature", weight),
+            ITEM: items.select(F.col("block").alias("home"), item.alias("entity"), "feature", weight),
         },
     )
-    left, right = (dealt_out(df, key, sum(counts)).groupBy(key) for df, key in ((pair_rows, "block"), (feature_rows, "home")))
-    packed = left.cogroup(right).applyInArrow(_pack, _BLOCK_SCHEMA)
-    table = WorkTable(packed, reader=loop_session(packed.sparkSession, adaptive=False))
-    return Blocks(table, sum(counts), shards, products)
+    by_block = dealt_out(pair_rows, "block", count).cogroup(dealt_out(feature_rows, "home", count))
+    loop = loop_session(pairs.sparkSession, adaptive=False)
+    return Blocks(WorkTable(by_block.applyInArrow(_pack, _BLOCK_SCHEMA), reader=loop), count, shards, products)

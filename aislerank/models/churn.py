@@ -65,6 +65,11 @@ class ChurnRisks:
     models: list[LogisticRegressionModel | None]
     feature_names: list[str]
 
+    def save_models(self, folder: str) -> None:
+        """Save each model in MLlib's format, under the name of the fold that it never saw."""
+        paths = {f"{folder}/without_fold_{fold}": model for fold, model in enumerate(self.models) if model is not None}
+        together(self.risks.sparkSession, *(partial(model.save, path) for path, model in paths.items()))
+
     def held_out_auc(self) -> float | None:
         """The AUC over the labelled users, none of whom was scored by a model that knew their label."""
         labelled = self.risks.dropna(subset="churn").withColumn("label", (F.col("churn") == 1).cast("double"))
@@ -85,7 +90,8 @@ def cross_fit_churn(features: DataFrame, folds: int = 5, penalty: float = 0.02)
 
     def fit_without(fold: int) -> LogisticRegressionModel | None:
         others = examples.where(F.col("fold") != fold).dropna(subset="label")
-        return None if others.isEmpty() else LogisticRegression(regParam=penalty, family="binomial", tol=1e-4).fit(others)
+        regression = LogisticRegression(regParam=penalty, family="binomial", tol=1e-4)
+        return None if others.isEmpty() else regression.fit(others)
 
     def scored(fold: int, model: LogisticRegressionModel | None) -> DataFrame:
         own = examples.where(F.col("fold") == fold)

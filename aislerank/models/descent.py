@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ def _squares(gradient: np.ndarray) -> np.ndarray:
 
 def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Multiply the factors of each row by its first scale, and the bias by its second."""
-    result = rows * scales[..., :1]
-    result[..., -1] = rows[..., -1] * scales[..., 1]
+    result = rows * scales[:, :1]
+    result[:, -1] = rows[:, -1] * scales[:, 1]
     return result
 
 
@@ -130,6 +131,17 @@ class Batch:
     unseen: np.ndarray
 
 
+class Tally(NamedTuple):
+    """How many users have pairs on each side of the split, and the sums of their metrics."""
+
+    train_users: float
+    train_auc: float
+    test_users: float
+    test_auc: float
+    precision: float
+    recall: float
+
+
 class Block:
     """An unpacked block: the two feature matrices, and the pairs, sorted by user and product."""
 
@@ -160,11 +172,8 @@ class Block:
             items = self.items.rows(np.concatenate([self._item[pairs], pool]))
             yield Batch(self.users.rows(self._user[pairs]), items, self._weight[pairs], draws, ~seen)
 
-    def tally(self, state: np.ndarray) -> np.ndarray:
-        """Sums over the users: those with train pairs and their AUC; those with test pairs, their AUC, hits and recall.
-
-        This is ``metrics.user_metrics`` for a block that holds the whole catalog, done where the vectors already are.
-        """
+    def tally(self, state: np.ndarray) -> Tally:
+        """The sums of ``metrics.user_metrics``, taken where the vectors already are. Needs the whole catalog."""
         tastes, products, held_out = self.users.embed(state), self.items.embed(state), self._held_out
         tastes[:, -1] = 1
         untouched_ahead, ahead = np.zeros((2, len(held_out)))
@@ -185,15 +194,13 @@ class Block:
 
         trains, tests, hits = per_user(~held_out), per_user(held_out), per_user(held_out & (ahead <= LIST_LENGTH))
         untouched = len(products) - trains - tests
-        return np.array(
-            [
-                np.count_nonzero(trains),
-                summed_auc(trains, untouched + tests, per_user(~held_out * ahead)),
-                np.count_nonzero(tests),
-                summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
-                hits.sum(),
-                (hits / np.maximum(tests, 1)).sum(),
-            ]
+        return Tally(
+            train_users=np.count_nonzero(trains),
+            train_auc=summed_auc(trains, untouched + tests, per_user(~held_out * ahead)),
+            test_users=np.count_nonzero(tests),
+            test_auc=summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
+            precision=hits.sum() / LIST_LENGTH,
+            recall=(hits / np.maximum(tests, 1)).sum(),
         )
 
 
@@ -232,22 +239,32 @@ def train_step(state: np.ndarray, batch: Batch, params: RankerParams, catalog_si
     batch.items.descend(state, item_gradient, params.learning_rate, params.item_alpha)
 
 
-def merge_copies(origins: np.ndarray, copies: np.ndarray, origin_of: np.ndarray, learning_rate: float) -> np.ndarray:
-    """The states of features of which several blocks have each trained a copy.
+def pool_copies(copies: np.ndarray, feature_of: np.ndarray) -> np.ndarray:
+    """The mean of each feature's copies, for features that are numbered from 0."""
+    counts = np.bincount(feature_of)
+    total = np.zeros((len(counts), copies.shape[1]))
+    _add_rows(total, feature_of, copies.astype(np.float64))
+    return total / counts[:, None]
+
+
+def merge_copies(
+    origins: np.ndarray, copies: np.ndarray, origin_of: np.ndarray, counts: np.ndarray, learning_rate: float
+) -> np.ndarray:
+    """The states of features that several blocks have trained. A row of ``copies`` is the mean of ``counts`` many.
 
     Adding up the changes suits a feature that each block barely moved, but overshoots with one that each block
     took all the way; averaging has the opposite fault. The growth of a copy's accumulator tells how far it has
     settled. The summed change is scaled to how far one learner who saw all those gradients would have come.
     """
-    before = origins[:, -2:].astype(np.float64)
+    before, times = origins[:, -2:].astype(np.float64), counts[:, None].astype(origins.dtype)
 
     def settled(start: np.ndarray, growth: np.ndarray) -> np.ndarray:
         return -np.expm1(-SETTLING_RATE * learning_rate * (np.sqrt(start + growth) - np.sqrt(start)))
 
     changes = copies - origins[origin_of]
     total, separately = np.zeros(origins.shape, origins.dtype), np.zeros(before.shape)
-    _add_rows(total, origin_of, changes)
-    _add_rows(separately, origin_of, settled(before[origin_of], changes[:, -2:]))
+    _add_rows(total, origin_of, times * changes)
+    _add_rows(separately, origin_of, times * settled(before[origin_of], changes[:, -2:]))
     scales = np.divide(settled(before, total[:, -2:]), separately, out=np.ones_like(before), where=separately > 0)
     scales = scales.astype(origins.dtype)
     return origins + np.column_stack([_scaled(total[:, :-2], scales), total[:, -2:] * scales])

@@ -28,11 +28,18 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aislerank.functions.arrays import from_bytes, from_matrix, list_lengths, positions_in, to_bytes, to_matrix
+from aislerank.functions.arrays import (
+    from_bytes,
+    from_matrix,
+    list_lengths,
+    positions_in,
+    to_bytes,
+    to_matrix,
+    to_numpy,
+)
 from aislerank.functions.numbers import hash_bucket, integer_array
 from aislerank.models.blocks import Blocks, dealt_out
-from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, merge_copies, train_step
-from aislerank.models.serving import LIST_LENGTH
+from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, Tally, merge_copies, pool_copies, train_step
 from aislerank.operators.combining import stack
 from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
@@ -46,6 +53,7 @@ Bundles = Mapping[int, Trials]
 FEATURE = ["side", "feature"]
 ACCUMULATORS = ["factors_acc", "bias_acc"]
 BUNDLE_BYTES = 128 << 20
+POOLED_BLOCKS = 1024
 # Tallies are summed as whole multiples of this, so the order in which tasks finish cannot change a metric.
 _TALLY_UNIT = 2.0**-40
 
@@ -58,7 +66,7 @@ _STATE = pa.schema(
         "state": pa.binary(),
     }
 )
-_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32())])
+_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32()), ("count", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -71,10 +79,12 @@ class Scores:
     recall_at_10: float | None = None
 
     @classmethod
-    def from_tally(cls, trained: int, train_auc: int, tested: int, test_auc: int, hits: int, recall: int) -> Scores:
-        """The means that the sums of ``Block.tally`` give."""
-        ratios = (train_auc, trained), (test_auc, tested), (hits, tested * LIST_LENGTH), (recall, tested)
-        return cls(*(total / users if users else None for total, users in ratios))
+    def from_tally(cls, tally: Tally) -> Scores:
+        """The means that a tally of all blocks gives."""
+        train_auc = tally.train_auc / tally.train_users if tally.train_users else None
+        if not tally.test_users:
+            return cls(train_auc)
+        return cls(train_auc, *(total / tally.test_users for total in (tally.test_auc, tally.precision, tally.recall)))
 
 
 def bundle_trials(trials: Trials, blocks: Blocks) -> Bundles:
@@ -192,7 +202,7 @@ def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarr
         [
             of_kind("own", holders == 1, after),
             of_kind("origin", holders > 1, before),
-            of_kind("copy", (holders != 1) & changed, after, blocks=None),
+            of_kind("copy", (holders != 1) & changed, after, blocks=None, count=1),
         ]
     )
 
@@ -200,7 +210,7 @@ def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarr
 def _by_task(df: DataFrame, bundles: Bundles, part: Column, parts: int) -> GroupedData:
     """Group by bundle and by a part number below ``parts``."""
     place = F.array_position(integer_array(bundles), F.col("bundle")).cast("int") - 1
-    return dealt_out(df.withColumn("task", place * parts + part), "task", len(bundles) * parts).groupBy("task")
+    return dealt_out(df.withColumn("task", place * parts + part), "task", len(bundles) * parts)
 
 
 def run_epoch(
@@ -227,8 +237,8 @@ def run_epoch(
         rows = _in_block_order(rows, block)
         before = _states(rows, trials)
         for number in trials.keys() & measure:
-            sums = block.tally(before[number])
-            tallies.add(Counter({(number, place): int(value / _TALLY_UNIT) for place, value in enumerate(sums)}))
+            sums = block.tally(before[number])._asdict()
+            tallies.add(Counter({(number, name): int(value / _TALLY_UNIT) for name, value in sums.items()}))
         after = {number: matrix.copy() for number, matrix in before.items() if number in train}
         if not after:
             return _OUTCOME.empty_table()
@@ -246,26 +256,51 @@ def run_epoch(
     packed = blocks.table.rows.withColumn("bundle", F.explode(integer_array(bundles)))
     left, right = (_by_task(df, bundles, F.col("block"), blocks.count) for df in (sent, packed.toDF(*packed.columns)))
     outcome = WorkTable(left.cogroup(right).applyInArrow(run_block, from_arrow_schema(_OUTCOME)), folder)
-    return outcome, {number: Scores.from_tally(*(tallies.value[number, place] for place in range(6))) for number in measure}
+    totals = {number: Tally(*(tallies.value[number, name] for name in Tally._fields)) for number in measure}
+    return outcome, {number: Scores.from_tally(total) for number, total in totals.items()}
+
+
+def _feature_names(rows: pa.Table) -> pa.ChunkedArray:
+    return pc.binary_join_element_wise(rows["side"], rows["feature"], " ")
+
+
+def _pool(copies: pa.Table) -> pa.Table:
+    """One row per feature in the place of its copies. Like all sums here, theirs goes in block order."""
+    copies = copies.sort_by("block")
+    names = _feature_names(copies)
+    feature_of = positions_in(names, pc.unique(names))
+    _, firsts, counts = np.unique(feature_of, return_index=True, return_counts=True)
+    means = to_bytes(pool_copies(from_bytes(copies["state"]), feature_of))
+    return _rows(_OUTCOME, copies.take(firsts), state=means, count=pa.array(counts))
+
+
+def _merge(rows: pa.Table, bundles: Bundles) -> pa.Table:
+    """The state rows of some shared features of one bundle."""
+    trials, origins = bundles[rows["bundle"][0].as_py()], rows.filter(pc.equal(rows["kind"], "origin"))
+    copies = rows.filter(pc.equal(rows["kind"], "copy")).sort_by("block")
+    if not len(copies):
+        return _rows(_STATE, origins)
+    origin_of, counts = positions_in(_feature_names(copies), _feature_names(origins)), to_numpy(copies["count"])
+    old, new = _states(origins, trials), _states(copies, trials)
+    merged = [merge_copies(old[n], new[n], origin_of, counts, params.learning_rate) for n, params in trials.items()]
+    return _rows(_STATE, origins, state=to_bytes(np.hstack(merged)))
 
 
 def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
-    """The state table of these bundles after an epoch. Features are merged in as many groups as there are blocks."""
-
-    def merge(rows: pa.Table) -> pa.Table:
-        trials, origins = bundles[rows["bundle"][0].as_py()], rows.filter(pc.equal(rows["kind"], "origin"))
-        # Copies are added in block order, which makes the sums repeatable.
-        copies = rows.filter(pc.equal(rows["kind"], "copy")).sort_by("block")
-        if not len(copies):
-            return _rows(_STATE, origins)
-        origin_of = positions_in(*(pc.binary_join_element_wise(part["side"], part["feature"], " ") for part in (copies, origins)))
-        old, new = _states(origins, trials), _states(copies, trials)
-        merged = [merge_copies(old[number], new[number], origin_of, trials[number].learning_rate) for number in trials]
-        return _rows(_STATE, origins, state=to_bytes(np.hstack(merged)))
+    """The state table of these bundles after an epoch. Features are merged in as many groups as there are blocks.
 
+    A popular feature has a copy in every block. Where blocks are many, copies are pooled first.
+    """
     rows = outcome.where(F.array_contains(integer_array(bundles), F.col("bundle")))
-    shared = _by_task(rows.where("kind <> 'own'"), bundles, hash_bucket(block_count, *FEATURE), block_count)
-    return rows.where("kind = 'own'").selectExpr(*_STATE.names).union(shared.applyInArrow(merge, from_arrow_schema(_STATE)))
+    shared = rows.where("kind <> 'own'")
+    if block_count > POOLED_BLOCKS:
+        pool = hash_bucket(block_count, *FEATURE, F.floor(F.col("block") / POOLED_BLOCKS))
+        pooled = _by_task(rows.where("kind = 'copy'"), bundles, pool, block_count).applyInArrow(_pool, rows.schema)
+        shared = rows.where("kind = 'origin'").union(pooled)
+    merged = _by_task(shared, bundles, hash_bucket(block_count, *FEATURE), block_count).applyInArrow(
+        lambda group: _merge(group, bundles), from_arrow_schema(_STATE)
+    )
+    return rows.where("kind = 'own'").selectExpr(*_STATE.names).union(merged)
 
 
 def trial_parameters(outcome: DataFrame, bundle: int, place: int, params: RankerParams, block_count: int) -> DataFrame:

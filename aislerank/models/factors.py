@@ -41,7 +41,8 @@ def vector_width(*tables: DataFrame) -> int:
 
 def zero_filled(df: DataFrame, width: int) -> DataFrame:
     """Replace a missing ``bias`` and missing ``factors`` with zeros."""
-    return df.withColumns({"bias": F.coalesce("bias", F.lit(0.0)), "factors": F.coalesce("factors", zero_vector(width))})
+    zeros = {"bias": F.lit(0.0), "factors": zero_vector(width)}
+    return df.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
 
 
 def vectors_or_zeros(entities: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
@@ -60,11 +61,11 @@ def token_means(tokens: DataFrame, token_vectors: DataFrame, width: int) -> Data
     return zero_filled(means, width)
 
 
-def score_pairs(pairs: DataFrame, users: DataFrame, products: DataFrame, width: int) -> DataFrame:
+def score_pairs(pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``user_bias``, ``item_bias`` and ``score`` to the pairs whose user and product have vectors."""
     joined = skew_join(pairs, users.toDF("user_id", "user_bias", "user_factors"), "user_id")
     joined = skew_join(joined, products.toDF("product_id", "item_bias", "item_factors"), "product_id")
-    score = F.col("user_bias") + F.col("item_bias") + dot("user_factors", "item_factors", width)
+    score = F.col("user_bias") + F.col("item_bias") + dot("user_factors", "item_factors")
     return joined.select(*pairs.columns, "user_bias", "item_bias", score.alias("score"))
 
 
@@ -126,7 +127,8 @@ class HybridModel:
         key, is_identity = KEYS[side], F.col("feature") == IDENTITY
         tokens = self.tokens.where(F.col("side") == side).withColumnRenamed("token", "feature")
         terms = stack(
-            features.where(is_identity).join(identities, key, "left"), features.where(~is_identity).join(tokens, "feature")
+            features.where(is_identity).join(identities, key, "left"),
+            features.where(~is_identity).join(tokens, "feature"),
         )
         return (
             zero_filled(terms, self.width)

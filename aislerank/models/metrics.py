@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, flatten, to_numpy
 from aislerank.functions.numbers import hash_bucket
-from aislerank.models.factors import score_pairs, vector_width
+from aislerank.models.factors import score_pairs
 from aislerank.models.serving import LIST_LENGTH
 from aislerank.models.tiles import TIE, Targets, Tile, Tiling, query_matrix
 from aislerank.operators.combining import PAIR, overall, skew_join
@@ -64,13 +64,14 @@ def count_ahead(scores: np.ndarray, contest: Contest) -> tuple[np.ndarray, np.nd
     """The exact ``untouched_ahead`` and ``held_out_ahead`` of each score of a contest. Uses up the matrix."""
     held_rows = contest.rows[contest.held_out]
     held_scores = scores[held_rows, contest.columns[contest.held_out]]
+    held_scores = held_scores[np.lexsort((held_scores, held_rows))]
     held_starts = np.searchsorted(held_rows, np.arange(len(scores) + 1))
     scores[contest.rows, contest.columns] = -np.inf
     scores.sort(axis=1)
     owners, bars, width = contest.owners, contest.bars, scores.shape[1]
     return (
         count_at_least(scores.ravel(), owners * width, (owners + 1) * width, bars),
-        count_at_least(held_scores[np.lexsort((held_scores, held_rows))], held_starts[owners], held_starts[owners + 1], bars),
+        count_at_least(held_scores, held_starts[owners], held_starts[owners + 1], bars),
     )
 
 
@@ -107,7 +108,7 @@ def _with_own_scores(queries: DataFrame, marks: DataFrame, targets: Targets, pie
     """List the scores of each user's pairs, for the tiles that do not hold those products. Long lists in pieces."""
     pairs = targets.restrict(marks).select("query", "target", "held_out").toDF(*PAIR, "held_out")
     pieces = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    scored = score_pairs(pairs, queries.withColumn("bias", F.lit(0.0)), targets.rows, vector_width(targets.rows))
+    scored = score_pairs(pairs, queries.withColumn("bias", F.lit(0.0)), targets.rows)
     lists = (
         skew_join(scored, pieces, "user_id")
         .groupBy(F.col("user_id").alias("query"), hash_bucket(F.col("pieces"), "product_id"))
@@ -117,7 +118,11 @@ def _with_own_scores(queries: DataFrame, marks: DataFrame, targets: Targets, pie
 
 
 def standings_by_vectors(
-    users: DataFrame, products: DataFrame, split: DataFrame, tiling: Tiling = Tiling(), counter: Counter = _count_exactly
+    users: DataFrame,
+    products: DataFrame,
+    split: DataFrame,
+    tiling: Tiling = Tiling(),
+    counter: Counter = _count_exactly,
 ) -> DataFrame:
     """The standings under two vector tables. Pairs whose user or product has no vector are left out."""
     targets = Targets(products, tiling)
@@ -174,7 +179,8 @@ def standings_by_pair_scores(scores: DataFrame, split: DataFrame) -> DataFrame:
 
 def _auc(positives: Column, negatives: Column, losses: Column) -> Column:
     combinations = positives * negatives
-    return F.when(positives > 0, F.coalesce(F.try_divide(combinations - losses, combinations), F.lit(AUC_WITHOUT_NEGATIVES)))
+    won = F.try_divide(combinations - losses, combinations)
+    return F.when(positives > 0, F.coalesce(won, F.lit(AUC_WITHOUT_NEGATIVES)))
 
 
 def user_metrics(standings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

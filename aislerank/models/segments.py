@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.numbers import vector_mean
+from aislerank.functions.numbers import dot, vector_mean
 from aislerank.models.factors import vector_width
 from aislerank.sources.scratch import checkpoint
 
@@ -15,10 +15,9 @@ from aislerank.sources.scratch import checkpoint
 def _with_distances(users: DataFrame, width: int) -> DataFrame:
     """Add each user's squared distance to the mean of their segment."""
     means = users.groupBy("segment").agg(vector_mean("factors", width).alias("mean"))
-    squares = F.zip_with("factors", "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    offset = F.zip_with("factors", "mean", lambda own, mean: own - mean)
     # One row per segment.
-    return users.join(F.broadcast(means), "segment").withColumn("distance", distance).drop("mean")
+    return users.join(F.broadcast(means), "segment").withColumn("distance", dot(offset, offset)).drop("mean")
 
 
 def _fill_empty_segments(users: DataFrame, segments: int, width: int) -> DataFrame:
@@ -26,7 +25,8 @@ def _fill_empty_segments(users: DataFrame, segments: int, width: int) -> DataFra
     used = {row.segment for row in users.select("segment").distinct().collect()}
     for empty in sorted(set(range(segments)) - used):
         mixed = users.groupBy("segment").agg((F.min("factors") < F.max("factors")).alias("mixed")).where("mixed")
-        outlier = _with_distances(users.join(mixed, "segment", "left_semi"), width).orderBy(F.desc("distance"), "factors").first()
+        movable = _with_distances(users.join(F.broadcast(mixed), "segment", "left_semi"), width)
+        outlier = movable.orderBy(F.desc("distance"), "factors").first()
         if outlier is None:
             break
         moves = F.col("factors") == F.lit(outlier.factors).cast(users.schema["factors"].dataType)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, to_numpy
+from aislerank.functions.numbers import dot
 from aislerank.models.tiles import TIE, Targets, Tile, Tiling, in_slices
 from aislerank.operators.combining import PAIR, overall, stack
 from aislerank.operators.ordering import top_per_group
@@ -115,8 +116,7 @@ def best_audiences(products: DataFrame, users: DataFrame, n: int, tiling: Tiling
 
 def directions(vectors: DataFrame) -> DataFrame:
     """A vector table whose scores are cosines: no biases, unit lengths, and no vectors that are all zero."""
-    squares = F.aggregate("factors", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    measured = vectors.withColumn("length", F.sqrt(squares)).where(F.col("length") > 0)
+    measured = vectors.withColumn("length", F.sqrt(dot("factors", "factors"))).where(F.col("length") > 0)
     unit = F.transform("factors", lambda x: x / F.col("length"))
     return measured.select(vectors.columns[0], F.lit(0.0).alias("bias"), unit.alias("factors"))
 

@@ -120,11 +120,13 @@ class Targets:
         """
         if self.tiles == 1:
             return self._scan_broadcast(queries, marks, kernel, schema, tile_type)
-        queries = checkpoint(queries)
-        blocks = max(ceil(queries.count() / self._block_rows), ceil(parallelism(queries.sparkSession) / self.tiles))
-        spread = queries.select("*", hash_bucket(blocks, "query").alias("block"), each_bucket(self.tiles).alias("tile"))
-        targets = self.rows.select("*", hash_bucket(self.tiles, "target").alias("tile"), each_bucket(blocks).alias("block"))
-        marked = self._with_marks(spread, marks, ["query", "tile"])
+        # Both sides are spread over all tasks before they are copied, so that no task makes all the copies.
+        tasks = parallelism(queries.sparkSession)
+        queries, targets = checkpoint(queries.repartition(tasks, "query")), self.rows.repartition(tasks, "target")
+        blocks = max(ceil(queries.count() / self._block_rows), ceil(tasks / self.tiles))
+        queries = queries.withColumn("block", hash_bucket(blocks, "query")).withColumn("tile", each_bucket(self.tiles))
+        targets = targets.withColumn("tile", hash_bucket(self.tiles, "target")).withColumn("block", each_bucket(blocks))
+        marked = self._with_marks(queries, marks, ["query", "tile"])
         return scan_cells(marked, targets, ["block", "tile"], kernel, schema, tile_type)
 
     def _with_marks(self, queries: DataFrame, marks: DataFrame | None, on: list[str]) -> DataFrame:

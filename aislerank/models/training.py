@@ -159,7 +159,9 @@ class Search:
     model: HybridModel
 
 
-def _bookmark(outcome: WorkTable, bundles: Bundles, trial: Trial, epoch: int, data: TrainingSet, blocks: Blocks) -> dict:
+def _bookmark(
+    outcome: WorkTable, bundles: Bundles, trial: Trial, epoch: int, data: TrainingSet, blocks: Blocks
+) -> dict:
     """All that it takes to read a trial's model from the outcome of an epoch."""
     bundle = next(bundle for bundle, members in bundles.items() if trial.number in members)
     return {

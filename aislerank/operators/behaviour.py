@@ -65,7 +65,8 @@ def conversion_funnel(interactions: DataFrame) -> DataFrame:
         .where(F.col(TIME) >= F.col("first_view"))
         .select(*PAIR, F.when(F.col(TIME) <= F.col("last_purchase"), 3).otherwise(2).alias("step"))
     )
-    reached = stack(viewed.select(*PAIR, F.lit(1).alias("step")), carted).groupBy(*PAIR).agg(F.max("step").alias("step"))
+    steps = stack(viewed.select(*PAIR, F.lit(1).alias("step")), carted)
+    reached = steps.groupBy(*PAIR).agg(F.max("step").alias("step"))
     counts = reached.groupBy("product_id").agg(
         F.count("*").alias("viewers"),
         F.count_if(F.col("step") >= 2).alias("carters"),

@@ -9,7 +9,7 @@ from aislerank.functions.bands import age_group, price_range, rating_band, tenur
 from aislerank.functions.numbers import event_weight
 from aislerank.functions.text import normalize_interests, normalize_text, parse_interests, strip
 from aislerank.functions.times import elapsed_days, from_epoch_millis, is_unreadable_time, parse_timestamp
-from aislerank.operators.combining import attach_as_of
+from aislerank.operators.combining import attach_as_of, fenced
 from aislerank.profiles import CATALOG_DEFAULTS, CLICK_WEIGHTS, EVENT_WEIGHTS, TRAIN_FEATURES, FeatureProfile
 from aislerank.sources.conforming import conform_columns
 
@@ -27,10 +27,11 @@ def clean_events(events: DataFrame) -> DataFrame:
 
     Rows with an unreadable time are left to ``rejected_events``; those without a time stay.
     """
-    parsed = events.where(~is_unreadable_time("event_timestamp")).withColumns(
-        {"event_type": normalize_text("event_type"), "event_timestamp": parse_timestamp("event_timestamp")}
-    )
-    return parsed.withColumn("interaction_weight", event_weight())
+    times = {"_is_timeless": F.isnull("event_timestamp"), "event_timestamp": parse_timestamp("event_timestamp")}
+    # Behind the fence, the filter does not parse each time a second time.
+    readable = fenced(events.withColumns(times)).where(F.col("_is_timeless") | F.isnotnull("event_timestamp"))
+    typed = readable.drop("_is_timeless").withColumn("event_type", normalize_text("event_type"))
+    return typed.withColumn("interaction_weight", event_weight())
 
 
 def rejected_events(events: DataFrame) -> DataFrame:
@@ -76,8 +77,10 @@ def user_interests(profile: FeatureProfile) -> Column:
     return F.transform(interests, strip) if profile.user_text == "stripped" else interests
 
 
-def clean_users(users: DataFrame, interactions: DataFrame, profile: FeatureProfile = TRAIN_FEATURES) -> DataFrame:
-    """Add tenure, ``age_group`` and ``interests_parsed`` to registered users."""
+def clean_users(
+    users: DataFrame, interactions: DataFrame | None, profile: FeatureProfile = TRAIN_FEATURES
+) -> DataFrame:
+    """Add tenure, ``age_group`` and ``interests_parsed``. The log tells what day it is, unless the profile does."""
     return with_tenure(users, "registration_date", profile, interactions).withColumns(
         {
             "gender": strip("gender") if profile.user_text == "stripped" else F.col("gender"),

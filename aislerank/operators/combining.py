@@ -28,14 +28,18 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator, across which the optimizer moves neither filters nor partitioning."""
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, of which one key may hold any share, to a lookup table that was aggregated by that key.
 
-    Adaptive execution splits an oversized partition only where both sides come straight from a shuffle. An
-    aggregate would hand its partitioning on to the join and prevent that; passing it through a generator hides it.
+    Adaptive execution splits a hot key's partition over many tasks, but only if both sides come straight from a
+    shuffle. The aggregate would otherwise hand its partitioning on to the join and prevent that.
     """
-    unpartitioned = lookup.select(F.inline(F.array(F.struct("*"))))
-    return facts.join(unpartitioned, on if isinstance(on, str) else list(on), how)
+    return facts.join(fenced(lookup), on if isinstance(on, str) else list(on), how)
 
 
 def restrict_to_active(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

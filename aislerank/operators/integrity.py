@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.text import normalize_text
 from aislerank.functions.times import is_unreadable_time
-from aislerank.operators.combining import skew_join, stack
+from aislerank.operators.combining import fenced, skew_join, stack
 from aislerank.profiles import EVENT_WEIGHTS
 
 
@@ -58,4 +58,4 @@ def flag_events(events: DataFrame, products: DataFrame, users: DataFrame) -> Dat
         "repeated": F.col("copies") > 1,
     }
     problems = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
-    return checked.select(*events.columns, "copies", problems.alias("problems")).where(F.size("problems") > 0)
+    return fenced(checked.select(*events.columns, "copies", problems.alias("problems"))).where(F.size("problems") > 0)

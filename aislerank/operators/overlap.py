@@ -35,8 +35,8 @@ def _sparse_product(cells: pa.RecordBatch) -> pa.RecordBatch:
     codes = np.repeat(positions_in(left, items) * len(items), lengths[cell_of]) + partners
     entries, counts = np.unique(codes, return_counts=True)
     item, partner = np.divmod(entries, len(items))
-    keep = item != partner
-    return pa.record_batch({"item": items.take(item[keep]), "partner": items.take(partner[keep]), "shared": counts[keep]})
+    product = pa.record_batch({"item": items.take(item), "partner": items.take(partner), "shared": counts})
+    return product.filter(item != partner)
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +73,12 @@ class Memberships:
                 F.collect_list("item").alias("right"),
             )
         )
-        cut = pieces.where(F.col("pieces") > 1).withColumn("other", each_bucket(F.col("pieces")))
-        lefts = cut.select("group", F.col("piece").alias("row"), F.col("other").alias("column"), "left")
-        rights = cut.select("group", F.col("other").alias("row"), F.col("piece").alias("column"), "right")
-        cells = stack(pieces.where(F.col("pieces") == 1), lefts.join(rights, ["group", "row", "column"]))
-        return cells.where(F.size("left") > 0).select("left", "right")
+        tasks, is_cut = parallelism(pieces.sparkSession), F.col("pieces") > 1
+        wanted = pieces.where(F.size("left") > 0)
+        lefts = wanted.where(is_cut).repartition(tasks).withColumn("piece", each_bucket(F.col("pieces")))
+        rights = pieces.where(is_cut).select("group", "piece", "right")
+        cells = stack(wanted.where(~is_cut), lefts.drop("right").join(rights, ["group", "piece"]))
+        return cells.select("left", "right").repartition(tasks)
 
     def overlaps(self, also: DataFrame | None = None) -> DataFrame:
         """Rows of ``item``, ``partner``, ``shared``, ``groups`` and ``partner_groups``, with exact counts.
@@ -85,8 +86,7 @@ class Memberships:
         They cover every partner that shares a group other than the item's largest, and the pairs in ``also``.
         """
         kind = dict(self.members.dtypes)["item"]
-        cells = self._cells().repartition(parallelism(self.members.sparkSession))
-        counts = cells.mapInArrow(_multiply, f"item {kind}, partner {kind}, shared bigint")
+        counts = self._cells().mapInArrow(_multiply, f"item {kind}, partner {kind}, shared bigint")
         if also is not None:
             counts = stack(counts, also.withColumn("shared", F.lit(0)))
         memberships = self.members.select("group", "item", F.lit(1)).toDF("largest", "partner", "in_largest")

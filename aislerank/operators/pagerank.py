@@ -24,7 +24,8 @@ _STEPS_PER_PASS = 6
 
 def browsing_links(views: DataFrame, max_gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """How often, as ``weight``, visitors went from a ``source`` item straight to a different ``target`` item."""
-    steps = with_previous(views.select("visitorid", "epoch_ms", "itemid").distinct(), ["visitorid"], ["epoch_ms", "itemid"])
+    distinct = views.select("visitorid", "epoch_ms", "itemid").distinct()
+    steps = with_previous(distinct, ["visitorid"], ["epoch_ms", "itemid"])
     moved = F.col("itemid") != F.col("previous.itemid")
     return (
         steps.where(moved & (F.col("epoch_ms") - F.col("previous.epoch_ms") <= max_gap_ms))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.numbers import rounded_ratio
 from aislerank.functions.times import elapsed_days
-from aislerank.operators.combining import overall, stack, stack_labelled
+from aislerank.operators.combining import PAIR, overall, stack, stack_labelled
 from aislerank.operators.ordering import top_n, with_global_rank, with_running_totals
+from aislerank.operators.splitting import TRAIN_FRACTION
 from aislerank.sources.conforming import column
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -184,6 +186,21 @@ def churn_rate(customers: DataFrame, label: str = "churn") -> DataFrame | None:
     )
 
 
+def log_volumes(interactions: DataFrame) -> DataFrame:
+    """One row: a log's rows, users and distinct pairs, and how those would be split. Guests count as one user there."""
+    per_pair = interactions.groupBy(*PAIR).count()
+    per_user = per_pair.groupBy("user_id").agg(F.sum("count").alias("rows"), F.count("*").alias("pairs"))
+    pairs = F.coalesce(F.sum("pairs"), F.lit(0))
+    train_size = F.floor(pairs * F.lit(Decimal(str(TRAIN_FRACTION))))
+    return per_user.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
+        F.count("user_id").alias("unique_users"),
+        pairs.alias("rows_after_dedup"),
+        train_size.alias("train_size"),
+        (pairs - train_size).alias("test_size"),
+    )
+
+
 def user_completeness(users: DataFrame) -> DataFrame:
     """One row: how many users there are, and how well their profiles are filled in."""
     return users.agg(

@@ -80,7 +80,9 @@ SELECT *, avg(churned::INT) OVER () AS churn_rate FROM (
 """
 
 VISITOR_SESSIONS = """
-WITH gaps AS (SELECT *, epoch_ms - lag(epoch_ms) OVER (PARTITION BY visitorid ORDER BY epoch_ms) AS gap FROM clickstream),
+WITH gaps AS (
+    SELECT *, epoch_ms - lag(epoch_ms) OVER (PARTITION BY visitorid ORDER BY epoch_ms) AS gap FROM clickstream
+),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY visitorid ORDER BY epoch_ms) AS session_no FROM gaps
 )
@@ -114,7 +116,9 @@ FROM (
 """
 
 _REPORTS = """
-reports AS (SELECT itemid, property, epoch_ms, max(property_value) AS property_value FROM item_properties GROUP BY ALL)"""
+reports AS (
+    SELECT itemid, property, epoch_ms, max(property_value) AS property_value FROM item_properties GROUP BY ALL
+)"""
 
 CLICKS_WITH_ITEM_STATE = f"""
 WITH {_REPORTS}

@@ -17,14 +17,16 @@ def _per_user(scores: str) -> str:
                count(*) FILTER (split IS NULL) AS untouched,
                count(*) FILTER (split = 'test' AND untrained_ahead <= 10) AS hits,
                coalesce(1 - avg(untouched_ahead) FILTER (split = 'test') / nullif(untouched, 0), 0.5) AS test_auc,
-               coalesce(1 - avg(untrained_ahead) FILTER (split = 'train') / nullif(untouched + tests, 0), 0.5) AS train_auc
+               coalesce(1 - avg(untrained_ahead) FILTER (split = 'train') / nullif(untouched + tests, 0), 0.5)
+                   AS train_auc
         FROM placed GROUP BY user_id
     )"""
 
 
 _SAVED = f"""{SPLIT_VECTORS},
 {_per_user(f"SELECT user_id, product_id, {SCORE} AS score FROM split_users u, split_products p")}"""
-_MEANS = "count(*) AS n_users, avg(test_auc) AS test_auc, avg(hits / 10) AS precision_at_10, avg(hits / tests) AS recall_at_10"
+_MEANS = """count(*) AS n_users, avg(test_auc) AS test_auc,
+avg(hits / 10) AS precision_at_10, avg(hits / tests) AS recall_at_10"""
 
 RANKING_AUC = f"""
 WITH {_SAVED}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislerank.models.factors import KEYS
 from aislerank.operators import cleaning, features, splitting

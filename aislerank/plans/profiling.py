@@ -77,8 +77,9 @@ def profile_churn_table(spark: SparkSession, data_dir: str, table: str = USERS.n
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, ranked frequency tables of the categorical columns, with values as they were written."""
-    columns = {f"{spec.name}.{name}": read_table(spark, data_dir, spec).select(name) for spec, name in CATEGORICAL_COLUMNS}
-    return profiling.value_counts(columns)
+    return profiling.value_counts(
+        {f"{spec.name}.{name}": read_table(spark, data_dir, spec).select(name) for spec, name in CATEGORICAL_COLUMNS}
+    )
 
 
 def weight_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,8 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack_labelled("side", {side: sketches.activity_quantiles(events, key) for side, key in keys.items()})
 
     logs = ((INTERACTIONS, "user_id", "product_id"), (CLICKSTREAM, "visitorid", "itemid"))
-    return stack_labelled("source", {spec.name: by_side(read_table(spark, data_dir, spec), *keys) for spec, *keys in logs})
+    reports = {spec.name: by_side(read_table(spark, data_dir, spec), *keys) for spec, *keys in logs}
+    return stack_labelled("source", reports)
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ PROFILE_CHURN_TABLE = union(
     _shape("users_export"),
     _missing_percentages("users_export"),
     metrics(
-        "SELECT count(churn) AS labelled, coalesce(sum(churn), 0) AS churned, avg(churn) AS churn_rate FROM users_export"
+        "SELECT count(churn) AS labelled, coalesce(sum(churn), 0) AS churned, avg(churn) AS churn_rate "
+        "FROM users_export"
     ),
 )
 
@@ -126,7 +127,9 @@ WITH ranked AS (
            count(DISTINCT user_id) AS users
     FROM shop_events WHERE product_id IS NOT NULL GROUP BY product_id
 ),
-entries AS (SELECT min(n) AS n FROM shop_events JOIN ranked USING (product_id) WHERE user_id IS NOT NULL GROUP BY user_id)
+entries AS (
+    SELECT min(n) AS n FROM shop_events JOIN ranked USING (product_id) WHERE user_id IS NOT NULL GROUP BY user_id
+)
 SELECT *, pairs / nullif(users_left, 0) / n AS coverage FROM (
     SELECT n, product_id, events, sum(events) OVER (ORDER BY n) / (SELECT count(*) FROM shop_events) AS event_share,
            (sum(users) OVER (ORDER BY n))::BIGINT AS pairs,

@@ -31,14 +31,14 @@ AUDIENCE_SIZE = 100
 def recommend_not_purchased(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ten catalog products per user, leaving out only what they have bought, so viewed products may return."""
     shop = ShopExport(spark, data_dir, model_dir)
-    return recommend(shop.user_vectors, shop.catalog_vectors, shop.interactions.where(F.col("event_type") == "purchase"))
+    return recommend(shop.user_vectors, shop.catalog_vectors, user_history(shop.interactions, event_types=["purchase"]))
 
 
 def hybrid_pair_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The hybrid score, from identities and features, of every pair in the log."""
     shop = ShopExport(spark, data_dir, model_dir)
     users, products = shop.model.embed_users(shop.user_features), shop.model.embed_products(shop.item_features)
-    return score_pairs(user_history(shop.interactions), users, products, shop.model.width)
+    return score_pairs(user_history(shop.interactions), users, products)
 
 
 def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

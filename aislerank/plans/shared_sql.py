@@ -72,7 +72,8 @@ def union(*queries: str) -> str:
 
 def best(query: str, group: str, order: str, n: int = 10) -> str:
     """A query for the first ``n`` rows of each group, with their ``rank``."""
-    return f"SELECT *, (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS rank FROM ({query}) QUALIFY rank <= {n}"
+    rank = f"(row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT"
+    return f"SELECT *, {rank} AS rank FROM ({query}) QUALIFY rank <= {n}"
 
 
 def level(score: str) -> str:
@@ -90,8 +91,9 @@ SCORE = "u.bias + p.bias + list_dot_product(u.factors::DOUBLE[], p.factors::DOUB
 
 def top_ten(users: str, products: str, seen: str | None = None) -> str:
     """A query for each user's ten best products outside the ``seen`` pairs."""
-    unseen = f"NOT EXISTS (FROM {seen} s WHERE s.user_id = u.user_id AND s.product_id = p.product_id)" if seen else "true"
-    scores = f"SELECT user_id, product_id, {SCORE} AS score FROM {users} u, {products} p WHERE {unseen}"
+    scores = f"SELECT user_id, product_id, {SCORE} AS score FROM {users} u, {products} p"
+    if seen:
+        scores += f" WHERE NOT EXISTS (FROM {seen} s WHERE s.user_id = u.user_id AND s.product_id = p.product_id)"
     return f"SELECT user_id, rank, product_id, score FROM ({best(scores, 'user_id', by_score('score', 'product_id'))})"
 
 
@@ -146,8 +148,9 @@ products AS (
     FROM products_export
 ),
 product_tokens AS (
-    SELECT product_id,
-           unnest(['category:' || category, 'brand:' || brand, 'price:' || price_range, 'rating:' || rating_band]) AS token
+    SELECT product_id, unnest(
+        ['category:' || category, 'brand:' || brand, 'price:' || price_range, 'rating:' || rating_band]
+    ) AS token
     FROM products
 )"""
 
@@ -221,7 +224,8 @@ dump_users AS (
 
 
 def _json_number(key: str, kind: str) -> str:
-    return f"CASE WHEN json_type(entry, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (entry->>'{key}')::{kind} END AS {key}"
+    is_number = f"json_type(entry, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN (entry->>'{key}')::{kind} END AS {key}"
 
 
 FEED = f"""

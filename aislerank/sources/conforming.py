@@ -76,7 +76,9 @@ def _converted(name: str, stored: str, wanted: str, required: bool = False) -> C
         raise SchemaError(f"Column {name} is stored as {stored}, which cannot be read as {wanted}")
     elif wanted in _INTEGERS:
         exact = value.try_cast("decimal(38, 18)")
-        result = F.when(exact % 1 == 0, exact.try_cast(wanted))
+        result = F.when(exact == exact.try_cast(wanted), exact.try_cast(wanted))
+        if stored == "string":
+            result = F.coalesce(F.regexp_replace(value, r"\.0*$", "").try_cast(wanted), result)
     elif wanted == "timestamp":
         result = parse_timestamp(value.cast("string"))
     elif stored == "timestamp":

@@ -2,6 +2,7 @@
 
 A batch writes only its own rows, as a new part of each table, and then lists the parts of all tables in one
 journal entry. So a batch takes effect in every table or in none, and the cost of writing follows the batch.
+Where a table format with ``MERGE`` is available, this class is the one place to swap it in.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql.types import StructType
 from aislerank.sources.files import Journal, unique_name
 from aislerank.sources.scratch import checkpoint
 
-# An upserted table is rewritten as one part when it has more than these, which keeps reading cheap.
-MAX_PARTS = 12
+# So many parts of one generation are rewritten as one of the next, which keeps the parts of a table few.
+PARTS_PER_GENERATION = 8
 
 
 def _same_keys(keys: Sequence[str]) -> list[Column]:
@@ -31,7 +32,10 @@ def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) ->
 
 
 class TableSet:
-    """The stored tables of one job, and its ``notes``: a few values, such as the last batch applied."""
+    """The stored tables of one job, and its ``notes``: a few values, such as the last batch applied.
+
+    Tables are changed within ``batch()``. Each change returns the rows that it stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -58,79 +62,89 @@ class TableSet:
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The current rows of a table. One that was never written is empty, with the columns of ``like``."""
-        if name not in self._tables:
-            if like is None:
-                raise FileNotFoundError(f"{self.folder} holds no table {name} yet")
-            return like.limit(0)
-        table = self._tables[name]
-        schema, keys, parts = StructType.fromJson(table["schema"]), table["keys"], table["parts"]
-        if not keys or len(parts) == 1:
-            return self._scan(schema, *(part["rows"] for part in parts))
-
-        def numbered(kind: str, first: int) -> DataFrame:
-            scans = (self._scan(schema, part[kind]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-            return reduce(DataFrame.union, list(scans)[first:])
-
-        rows, replaced = numbered("rows", 0).alias("own"), numbered("replaces", 1).alias("other")
-        is_later = F.col("other._part") > F.col("own._part")
-        return rows.join(replaced, [*_same_keys(keys), is_later], "left_anti").drop("_part")
+        if name in self:
+            return self._live_rows(name, self._tables[name]["parts"])
+        if like is None:
+            raise FileNotFoundError(f"{self.folder} holds no table {name} yet")
+        return like.limit(0)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        return self._add_part(name, rows)
+        """Add rows to a table."""
+        return self.upsert(name, rows, keys=())
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose keys a table does not hold yet, and return them as stored."""
-        if name not in self._tables:
-            return self.append(name, rows)
-        rows = checkpoint(rows)
-        return self.append(name, _match(rows, self._read_span(name, rows, keys[0]), keys, "left_anti"))
+        """Add the rows whose keys a table does not hold yet."""
+        if name in self:
+            rows = checkpoint(rows)
+            rows = _match(rows, self._read_span(name, rows, keys[0]), keys, "left_anti")
+        return self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these the only rows of a table, and return them as stored."""
+        """Make these the only rows of a table."""
         self._tables.pop(name, None)
-        return self._add_part(name, rows)
+        return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> DataFrame:
-        """Put rows in the place of the stored ones with the same keys, and return them as stored.
+        """Put rows in the place of the stored ones with the same keys.
 
         If ``stale`` is given, it lists the keys whose stored rows go, whether or not new ones come.
         """
-        stored = self._add_part(name, rows, keys, stale)
-        if len(self._tables[name]["parts"]) > MAX_PARTS:
-            self.replace(name, self.read(name))
+        table = self._tables.setdefault(name, {"parts": []})
+        table.update(schema=rows.schema.jsonValue(), keys=list(keys))
+        stored = self._add_part(name, rows, stale, generation=0)
+        self._compact(name)
         return stored
 
     def merge(
         self, name: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Upsert rows, one per key, after ``combine`` has reduced them and the stored ones to one per key."""
-        if name not in self._tables:
-            return self.upsert(name, rows, keys)
-        rows = checkpoint(rows)
-        stored = _match(self._read_span(name, rows, keys[0]), rows, keys, "left_semi")
-        return self.upsert(name, combine(stored.unionByName(rows)), keys)
+        if name in self:
+            rows = checkpoint(rows)
+            rows = combine(_match(self._read_span(name, rows, keys[0]), rows, keys, "left_semi").unionByName(rows))
+        return self.upsert(name, rows, keys)
 
     def _read_span(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The stored rows within the span of a key in ``rows``. If it rises over time, old files are skipped."""
         least, greatest = rows.agg(F.min(key), F.max(key)).first()
         return self.read(name).where(F.col(key).between(least, greatest) | F.isnull(key))
 
-    def _scan(self, schema: StructType, *parts: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+    def _scan(self, name: str, parts: list[dict], kind: str = "rows") -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        return reader.parquet(*(f"{self.folder}/{part[kind]}" for part in parts))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{unique_name()}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+    def _live_rows(self, name: str, parts: list[dict]) -> DataFrame:
+        """The rows of some parts whose keys no later one of them replaces."""
+        keys = self._tables[name]["keys"]
+        if not keys or len(parts) == 1:
+            return self._scan(name, parts)
 
-    def _add_part(
-        self, name: str, rows: DataFrame, keys: Sequence[str] = (), stale: DataFrame | None = None
-    ) -> DataFrame:
-        earlier = self._tables[name]["parts"] if name in self._tables else []
+        def numbered(kind: str, first: int) -> DataFrame:
+            scans = (self._scan(name, [parts[n]], kind).withColumn("_part", F.lit(n)) for n in range(first, len(parts)))
+            return reduce(lambda left, right: left.union(right), scans)
+
+        rows, replaced = numbered("rows", 0).alias("own"), numbered("replaces", 1).alias("other")
+        is_later = F.col("other._part") > F.col("own._part")
+        return rows.join(replaced, [*_same_keys(keys), is_later], "left_anti").drop("_part")
+
+    def _write(self, subfolder: str, rows: DataFrame) -> str:
+        path = f"{subfolder}/{unique_name()}"
+        rows.write.parquet(f"{self.folder}/{path}")
+        return path
+
+    def _add_part(self, name: str, rows: DataFrame, stale: DataFrame | None, generation: int) -> DataFrame:
+        keys, parts = self._tables[name]["keys"], self._tables[name]["parts"]
         written = replaces = self._write(name, rows)
-        if earlier and stale is not None:
-            replaces = self._write(f"{name}_replaced", stale.select(*keys))
-        parts = [*earlier, {"rows": written, "replaces": replaces}]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": list(keys), "parts": parts}
-        return self._scan(rows.schema, written)
+        if parts and keys and stale is not None:
+            replaces = self._write(f"{name}_replaced", stale.select(*keys).distinct())
+        parts.append({"rows": written, "replaces": replaces, "generation": generation})
+        return self._scan(name, parts[-1:])
+
+    def _compact(self, name: str) -> None:
+        parts = self._tables[name]["parts"]
+        while len(parts) >= PARTS_PER_GENERATION:
+            newest, generation = parts[-PARTS_PER_GENERATION:], parts[-1]["generation"]
+            if newest[0]["generation"] != generation:
+                break
+            del parts[-PARTS_PER_GENERATION:]
+            self._add_part(name, self._live_rows(name, newest), self._scan(name, newest, "replaces"), generation + 1)

@@ -7,11 +7,11 @@ affected time on, so that older files are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aislerank.functions.times import DAY_MICROS
+from aislerank.functions.times import DAY_MICROS, from_epoch_millis
 from aislerank.operators import behaviour
 from aislerank.operators.behaviour import CART_PATIENCE_MICROS, INACTIVE_DAYS, SESSION_GAP_MS
 from aislerank.operators.combining import PAIR, skew_join, stack
@@ -25,6 +25,11 @@ CARTS, PURCHASES = "carts", "purchases"
 ALERTS, ACTIVITY = "alerts", "activity"
 
 
+def _earliest(visitors: DataFrame) -> Column:
+    """The least ``since_ms`` as a literal, which a filter can pass on to the file scan."""
+    return F.lit(visitors.agg(F.min("since_ms")).first()[0]).cast("bigint")
+
+
 def _update_sessions(tables: TableSet, clicks: DataFrame) -> None:
     pieces = tables.append(SESSION_PIECES, behaviour.session_pieces(clicks))
     if SESSIONS not in tables:
@@ -33,10 +38,12 @@ def _update_sessions(tables: TableSet, clicks: DataFrame) -> None:
     # A visitor's sessions are redone from the first one that a new click can extend.
     arrived = pieces.groupBy("visitorid").agg(F.min("first_ms").alias("since_ms"))
     extendable = F.unix_millis("session_end") >= F.col("since_ms") - SESSION_GAP_MS
-    stale = checkpoint(tables.read(SESSIONS).join(arrived, "visitorid").where(extendable))
+    horizon = from_epoch_millis(_earliest(arrived) - SESSION_GAP_MS)
+    sessions = tables.read(SESSIONS).where(F.col("session_end") >= horizon)
+    stale = checkpoint(sessions.join(arrived, "visitorid").where(extendable))
     starts = stack(arrived, stale.select("visitorid", F.unix_millis("session_start").alias("since_ms")))
     redo = starts.groupBy("visitorid").agg(F.min("since_ms").alias("since_ms"))
-    recent = tables.read(SESSION_PIECES).where(F.col("first_ms") >= F.lit(starts.agg(F.min("since_ms")).first()[0]))
+    recent = tables.read(SESSION_PIECES).where(F.col("first_ms") >= _earliest(starts))
     affected = checkpoint(skew_join(recent, redo, "visitorid").where(F.col("first_ms") >= F.col("since_ms")))
     tables.upsert(SESSIONS, behaviour.visitor_sessions(affected), ["visitorid", "session_start"], stale)
 

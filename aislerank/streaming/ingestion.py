@@ -14,8 +14,8 @@ EVENTS, REJECTED_EVENTS = "events", "rejected_events"
 
 
 def _store_events(tables: TableSet, raw: DataFrame) -> None:
-    dated = clean_events(raw).select(*raw.columns, utc_date("event_timestamp").alias("event_date"), "interaction_weight")
-    tables.append(EVENTS, dated)
+    event_date = utc_date("event_timestamp").alias("event_date")
+    tables.append(EVENTS, clean_events(raw).select(*raw.columns, event_date, "interaction_weight"))
     tables.append(REJECTED_EVENTS, rejected_events(raw))
 
 

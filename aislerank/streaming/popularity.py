@@ -54,7 +54,8 @@ def _store_windows(tables: TableSet, changed: DataFrame) -> None:
     tables.upsert(WINDOW_TOTALS, changed, ["window_start", "product_id"])
     old = restrict_to_active(tables.read(TRENDING, like=changed), changed, "window_start")
     contenders = _latest_scores(old, changed, "window_start")
-    tables.upsert(TRENDING, top_per_group(contenders, ["window_start"], by_popularity(), SERVED_PRODUCTS), ["window_start"])
+    best = top_per_group(contenders, ["window_start"], by_popularity(), SERVED_PRODUCTS)
+    tables.upsert(TRENDING, best, ["window_start"])
 
 
 def stream_trending_products(interactions: DataFrame, folder: str) -> DataStreamWriter:

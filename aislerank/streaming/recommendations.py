@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aislerank.functions.numbers import event_weight
 from aislerank.models.blocks import TrainingSet
 from aislerank.models.epochs import FEATURE, with_initial_values
 from aislerank.models.factors import HybridModel, vector_width, vectors_or_zeros
@@ -17,8 +16,8 @@ from aislerank.models.serving import recommend
 from aislerank.models.training import train_parameters
 from aislerank.operators import features
 from aislerank.operators.cleaning import clean_products, clean_users
-from aislerank.operators.combining import PAIR, stack, user_history
-from aislerank.operators.splitting import TIME, TRAIN
+from aislerank.operators.combining import PAIR, restrict_to_active, skew_join, stack
+from aislerank.operators.splitting import TIME, TRAIN, strongest_interactions
 from aislerank.profiles import TRAIN_FEATURES, TRAIN_PARAMS, FeatureProfile, RankerParams
 from aislerank.sources.scratch import checkpoint
 from aislerank.sources.table_sets import TableSet
@@ -47,6 +46,33 @@ def stream_recommendations(
     return into_tables(first_arrivals(interactions.select(*PAIR).dropna(subset="user_id"), PAIR), folder, refresh_lists)
 
 
+def _today(tables: TableSet, events: DataFrame) -> datetime:
+    """The latest time of the stream so far, up to which tenure is measured."""
+    latest = events.agg(F.unix_micros(F.max(TIME))).first()[0]
+    tables.notes["end_us"] = max(tables.notes.get("end_us", 0), latest or 0)
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=tables.notes["end_us"])
+
+
+def _pairs_to_learn(tables: TableSet, events: DataFrame) -> DataFrame:
+    """The batch's pairs, and with weight 0 the earlier pairs of its users, which must not serve as negatives."""
+    arrived = checkpoint(strongest_interactions(events))
+    tables.append_new(SEEN, arrived.select(*PAIR), PAIR)
+    history = skew_join(tables.read(SEEN), arrived.select("user_id").distinct(), "user_id", "left_semi")
+    return checkpoint(history.join(arrived, PAIR, "left").fillna({"weight": 0}).withColumn("split", F.lit(TRAIN)))
+
+
+def _training_set(pairs: DataFrame, users: DataFrame, products: DataFrame, profile: FeatureProfile) -> TrainingSet:
+    """Some pairs with the features of their users and of the whole catalog."""
+    catalog, profiles = clean_products(products, profile), restrict_to_active(users, pairs, "user_id")
+    known_interests = None if profile.own_interests else features.category_interests(catalog)
+    ranked = stack(catalog.select("product_id"), pairs.select("product_id"))
+    return TrainingSet(
+        pairs,
+        features.user_features(clean_users(profiles, None, profile), pairs, known_interests),
+        checkpoint(features.weighted_features(ranked, "product_id", features.product_tokens(catalog))),
+    )
+
+
 def stream_model_updates(
     interactions: DataFrame,
     folder: str,
@@ -58,32 +84,13 @@ def stream_model_updates(
     """Train a saved model for one more epoch on the pairs of each batch; ``updated_model`` reads the result.
 
     ``users`` and ``products`` are the raw exports, which supply the features. New users, products and tokens get
-    parameters as they appear. What a user touched in earlier batches is not used as a negative example.
+    parameters as they appear, and only the parameters that a batch uses are written again.
     """
     params = replace(model.params or TRAIN_PARAMS, no_components=model.width)
-    catalog = clean_products(products, profile)
-    known_interests = None if profile.own_interests else features.category_interests(catalog)
-
-    def training_set(tables: TableSet, events: DataFrame) -> TrainingSet:
-        latest = events.agg(F.unix_micros(F.max(TIME))).first()[0]
-        tables.notes["end_us"] = max(tables.notes.get("end_us", 0), latest or 0)
-        today = profile.as_of or datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=tables.notes["end_us"])
-        known = events.dropna(subset="user_id")
-        active = checkpoint(known.select("user_id").distinct())
-        tables.append_new(SEEN, user_history(known), PAIR)
-        history = tables.read(SEEN).join(active, "user_id", "left_semi").withColumn("weight", F.lit(0))
-        weighted = stack(known.select(*PAIR, event_weight().alias("weight")), history)
-        pairs = checkpoint(weighted.groupBy(*PAIR).agg(F.max("weight").alias("weight"), F.lit(TRAIN).alias("split")))
-        profiles = clean_users(users.join(active, "user_id", "left_semi"), events, replace(profile, as_of=today))
-        ranked = stack(catalog.select("product_id"), pairs.select("product_id"))
-        return TrainingSet(
-            pairs,
-            features.user_features(profiles, active, known_interests),
-            features.weighted_features(ranked, "product_id", features.product_tokens(catalog)),
-        )
 
     def train_on(tables: TableSet, events: DataFrame) -> None:
-        data = training_set(tables, events)
+        dated = replace(profile, as_of=profile.as_of or _today(tables, events))
+        data = _training_set(_pairs_to_learn(tables, events), users, products, dated)
         if PARAMETERS not in tables:
             tables.replace(PARAMETERS, with_initial_values(model.parameters(), params))
         done = tables.notes.get("epochs", model.epochs)

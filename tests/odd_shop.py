@@ -53,6 +53,7 @@ TOKENS = [
     *("category:tea", "category:other", "brand:acme", "price:budget", "price:nan", "rating:good"),
     *("gender:female", "gender:nan", "tenure:loyal", "age:18_25", "interest:tea", "interest:salt, pepper"),
 ]
+PROPERTIES = ["category", "available", "Category"]
 START = datetime(2025, 1, 31)
 
 
@@ -79,9 +80,8 @@ def _feed_body(random: Random) -> str | None:
         for _ in range(random.randrange(5))
     ]
     good = json.dumps({"products": entries + random.choice([[], [], [7], [None]]), "total": 3})
-    return random.choice(
-        [*[good] * 8, f" {good}\n", good[:-9], good + "}", good + good, f"[{good}]", '{"products": {}}', "<p>", "", None]
-    )
+    damaged = [good[:-9], good + "}", good + good, f"[{good}]", '{"products": {}}', "<p>", "", None]
+    return random.choice([*[good] * 8, f" {good}\n", *damaged])
 
 
 def odd_tables(seed: int = 7) -> dict[str, tuple[str, list[tuple]]]:
@@ -101,7 +101,8 @@ def odd_tables(seed: int = 7) -> dict[str, tuple[str, list[tuple]]]:
         return pick([0.0, 0.25, -0.5]), pick([varied, varied, [0.0] * 16, [0.5] * 16])
 
     def text_key(prefix: str) -> str | None:
-        return pick([*[f"{prefix}{hot(12)}"] * 8, f" {prefix}1", f"{prefix.lower()}1", f"{prefix}🌿", f"{prefix}￮", None])
+        misspelt = [f" {prefix}1", f"{prefix.lower()}1", f"{prefix}🌿", f"{prefix}\uffee"]
+        return pick([*[f"{prefix}{hot(12)}"] * 8, *misspelt, None])
 
     def millis() -> int:
         return pick([-1, 0, 0, 0, 1, 30]) * 86_400_000 + random.randrange(8) * 1_800_000 + pick([0, 0, 1])
@@ -122,7 +123,7 @@ def odd_tables(seed: int = 7) -> dict[str, tuple[str, list[tuple]]]:
             (millis(), hot(40), pick(CLICK_TYPES), hot(14), pick([hot(12)] * 4 + [None])) for _ in range(300)
         ],
         schemas.ITEM_PROPERTIES.name: [
-            (millis(), hot(10), pick(["category", "available", "Category", f"code_{hot(14)}"]), pick(["0", "0", "é", None]))
+            (millis(), hot(10), pick([*PROPERTIES, f"code_{hot(14)}"]), pick(["0", "0", "é", None]))
             for _ in range(400)
         ],
         schemas.ORDER_LINES.name: [(hot(14), pick([hot(6), hot(6), None])) for _ in range(60)],

@@ -91,7 +91,9 @@ def test_each_penalty_shrinks_its_own_side():
 @pytest.mark.parametrize(("copies", "growth", "moved"), [(1, 5.0, 0.5), (4, 1e-6, 2.0), (4, 1e6, 0.5)])
 def test_small_changes_add_up_and_settled_ones_are_averaged(copies, growth, moved):
     origins = np.ones((2, 4))
-    merged = merge_copies(origins, np.tile([1.5, 1.5, 1 + growth, 1 + growth], (copies, 1)), np.zeros(copies, int), 0.05)
+    trained = np.tile([1.5, 1.5, 1 + growth, 1 + growth], (copies, 1))
+    merged = merge_copies(origins, trained, np.zeros(copies, int), np.ones(copies), 0.05)
+    assert merge_copies(origins, trained[:1], np.zeros(1, int), np.array([copies]), 0.05) == pytest.approx(merged)
     assert merged[0, :2] == pytest.approx(1 + moved, rel=1e-4)
     assert (merged[1] == origins[1]).all()
 

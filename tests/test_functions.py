@@ -30,7 +30,7 @@ def check(table):
 
 
 def test_text_is_stripped_of_all_unicode_white_space(check):
-    cases = {"\xa0\t ÉTÉ  d'Or　\n": "été  d'or", " ": "", None: None, f"a{' ' * 200_000}b ": f"a{' ' * 200_000}b"}
+    cases = {"\xa0\t ÉTÉ  d'Or\u3000\n": "été  d'or", " ": "", None: None, f"a{' ' * 200_000}b ": f"a{' ' * 200_000}b"}
     check(text.normalize_text, "string", cases)
 
 

@@ -57,8 +57,9 @@ def test_pagerank_reaches_the_stationary_distribution(spark, table, like_a_clust
     for _ in range(90):
         weights[random.choice([0, random.randrange(40)]), random.randrange(52)] += 1
     weights[50, 51] = weights[51, 50] = 1
-    links = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    scores = dict(rows_of(pagerank(spark.range(count), table("source bigint, target bigint, weight bigint", links), piece_links=5)))
+    rows = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
+    links = table("source bigint, target bigint, weight bigint", rows)
+    scores = dict(rows_of(pagerank(spark.range(count), links, piece_links=5)))
 
     outflow = weights.sum(axis=1, keepdims=True)
     walk = np.where(outflow > 0, 0.85 * weights / np.maximum(outflow, 1) + 0.15 / count, 1 / count)
@@ -91,7 +92,8 @@ def test_neighbours_are_exact_despite_robots(table, groups_of, piece_items):
     rows = [(user, product) for product, users in groups_of.items() for user in users] + [(None, 1), (100, 1)]
     expected = []
     for product, users in groups_of.items():
-        others = [(other, len(users & theirs), len(users & theirs) / len(users | theirs)) for other, theirs in groups_of.items()]
+        shared = {other: len(users & theirs) for other, theirs in groups_of.items()}
+        others = [(other, count, count / len(users | groups_of[other])) for other, count in shared.items()]
         best = sorted((row for row in others if row[0] != product and row[1]), key=lambda row: (-row[2], row[0]))
         expected += [(product, rank, *row) for rank, row in enumerate(best[:5], 1)]
     assert_rows(overlap.product_neighbours(table("user_id bigint, product_id bigint", rows), 5, piece_items), expected)

@@ -23,7 +23,8 @@ def merged(spark, table, tmp_path, monkeypatch):
 
     def run(merge, name, seed):
         rows = sorted(LOG, key=lambda row: row[0]) if seed is None else Random(seed).sample(LOG, len(LOG))
-        first, second, third, empty = (table(INTERACTIONS.ddl, part) for part in (rows[:200], rows[150:330], rows[300:], []))
+        parts = rows[:200], rows[150:330], rows[300:], []
+        first, second, third, empty = (table(INTERACTIONS.ddl, part) for part in parts)
         merge(TableSet(spark, tmp_path), second)
         before = rows_of(TableSet(spark, tmp_path).read(name))
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -43,7 +44,11 @@ def test_latest_interactions(merged, seed):
     for number, user, product, kind, time in LOG:
         events[user, product].append((number, kind, time))
     expected = [
-        (*pair, *max(rows, key=lambda row: (row[2] or datetime.max, row[0])), min((row[2] for row in rows if row[2]), default=None))
+        (
+            *pair,
+            *max(rows, key=lambda row: (row[2] or datetime.max, row[0])),
+            min((row[2] for row in rows if row[2]), default=None),
+        )
         for pair, rows in events.items()
         if pair[0] is not None
     ]

@@ -79,7 +79,8 @@ def test_popularity_is_replaced_as_a_whole(spark, odd_shop, small_shop, tmp_path
 
     ranking = sorted(rows_of(popularity.refresh_popularity(spark, small_shop, tmp_path).select("rank", "product_id")))
     release = current_release(spark, tmp_path)
-    assert [(int(row["rank"]), int(row["product_id"])) for row in csv_rows(f"{release.folder}/popularity.csv")] == ranking
+    lines = csv_rows(f"{release.folder}/popularity.csv")
+    assert [(int(line["rank"]), int(line["product_id"])) for line in lines] == ranking
     assert rows_of(release.read("top_products")) == ranking[:20]
     assert release.read_record("popularity_run") == {
         "top_n": 20,
@@ -105,7 +106,8 @@ def test_jobs_run_on_csv_exports_and_on_their_converted_copy(spark, shop, tmp_pa
     typed = current_release(spark, tmp_path / "typed")
     assert_rows(typed.read(INTERACTIONS.name), rows_of(read_table(spark, shop, INTERACTIONS)))
     assert summary.count() == 2000 and summary.where(F.col("brand").isin("", "NA")).isEmpty()
-    assert_matches_sql(popularity.refresh_popularity(spark, tmp_path / "csv"), popularity_sql.REFRESH_POPULARITY, typed.folder)
+    ranking = popularity.refresh_popularity(spark, tmp_path / "csv")
+    assert_matches_sql(ranking, popularity_sql.REFRESH_POPULARITY, typed.folder)
 
 
 def test_a_customer_table_without_a_label_is_still_profiled(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The learning jobs with their real parameters, judged on held-out data."""
+"""The learning jobs with their real parameters, measured on held-out data."""
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
@@ -142,7 +142,8 @@ def test_a_users_own_label_does_not_touch_their_risk(spark, odd_shop):
 @pytest.mark.parametrize(("label", "risk"), [(0, 0.0), (1, 1.0), (None, 0.5)])
 def test_churn_with_one_label_or_none(spark, odd_shop, label, risk):
     export = ShopExport(spark, odd_shop)
-    fitted = cross_fit_churn(churn_features(export.users, export.interactions).withColumn("churn", F.lit(label).cast("int")))
+    features = churn_features(export.users, export.interactions)
+    fitted = cross_fit_churn(features.withColumn("churn", F.lit(label).cast("int")))
     assert_rows(fitted.risks.select("churn_risk").distinct(), [(risk,)])
     assert fitted.held_out_auc() is None
 

@@ -113,7 +113,8 @@ def test_profiles_tidy_text_differently(table, week, profile, gender, interests,
 
 def test_repeated_tokens_add_up_and_idle_entities_have_no_features(table, week):
     tokens = table("user_id bigint, feature string", [(1, "interest:a"), (1, "interest:a"), (1, "age:b"), (8, "age:b")])
-    expected = [(1, "identity", 0.25), (1, "interest:a", 0.5), (1, "age:b", 0.25), (2, "identity", 1.0), (3, "identity", 1.0)]
+    expected = [(1, "identity", 0.25), (1, "interest:a", 0.5), (1, "age:b", 0.25)]
+    expected += [(2, "identity", 1.0), (3, "identity", 1.0)]
     assert_rows(features.weighted_features(week, "user_id", tokens), expected)
 
 
@@ -143,7 +144,8 @@ def test_small_reports(table, week):
 
 def test_previous_rows_are_found_across_slots(table, like_a_cluster):
     random = Random(3)
-    rows = sorted({(random.choice([1, 1, 1, 2, 3]), random.randrange(-60, 60), random.randrange(2)) for _ in range(200)})
+    keys = random.choices([1, 1, 1, 2, 3], k=200)
+    rows = sorted({(key, random.randrange(-60, 60), random.randrange(2)) for key in keys})
     found = with_previous(table("key int, time bigint, item int", rows), ["key"], ["time", "item"], slot_width=7)
     before = [(None, None, None), *rows]
     expected = [(*row, *(last[1:] if last[0] == row[0] else (None, None))) for last, row in zip(before, rows)]
@@ -182,7 +184,8 @@ def test_monthly_sketches_answer_for_a_range_of_months(spark):
     )
     monthly = sketches.monthly_user_sketches(events)
     estimates = dict(rows_of(sketches.unique_users_by_period(monthly).select("period", "unique_users")))
-    assert estimates == pytest.approx({"2025-01": 30_000, "2025-02": 30_000, "2025-03": 30_000, "all": 60_000}, rel=0.03)
+    expected = {"2025-01": 30_000, "2025-02": 30_000, "2025-03": 30_000, "all": 60_000}
+    assert estimates == pytest.approx(expected, rel=0.03)
     two_months = sketches.unique_users_between(monthly, (date(2025, 2, 1), date(2025, 3, 1))).first()
     assert two_months.events == 60_000 and two_months.unique_users == pytest.approx(45_000, rel=0.03)
 

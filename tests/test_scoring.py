@@ -135,7 +135,8 @@ def test_metrics_from_one_score_per_product(table, like_a_cluster):
 def test_metrics_from_a_score_table_worked_by_hand(table):
     scores = [(user, product, 1 - product / 10) for user in (1, 2, 3) for product in range(1, 7)]
     split = table(SPLIT, [(1, 1, "train"), (1, 2, "test"), (1, 5, "test"), (2, 1, "test"), (3, 2, "train")])
-    standings = metrics.standings_by_pair_scores(table("user_id bigint, product_id bigint, score double", scores), split)
+    scored = table("user_id bigint, product_id bigint, score double", scores)
+    standings = metrics.standings_by_pair_scores(scored, split)
     assert_rows(metrics.precision_recall_at_k(standings, 2), [(1, 2, 1, 0.5, 0.5), (2, 1, 1, 0.5, 1.0)])
     assert_rows(metrics.mean_metrics(metrics.user_metrics(standings, 2)), [(2, 5 / 6, 0.5, 0.75)])
 
@@ -163,7 +164,8 @@ def test_approximate_lists_are_full_truthful_and_nearly_the_best(table, vectors,
     users, products = clustered(200, 1), clustered(3000, 2)
     scores = scores_of(users, products)
     # User 0 has seen all but four products, and user 1 their 900 favourites.
-    seen = [(0, product, None) for product in range(4, 3000)] + [(1, int(p), None) for p in np.argsort(-scores[1])[:900]]
+    seen = [(0, product, None) for product in range(4, 3000)]
+    seen += [(1, int(p), None) for p in np.argsort(-scores[1])[:900]]
     scores[tuple(np.array([pair[:2] for pair in seen]).T)] = -np.inf
     lists = approximate.recommend_approximately(
         vectors("user_id", users), vectors("product_id", products), table(SPLIT, seen), 10, tiling
@@ -177,7 +179,8 @@ def test_approximate_lists_are_full_truthful_and_nearly_the_best(table, vectors,
 def test_the_auc_estimate_is_close_and_repeatable(table, vectors, tiling):
     users, products = clustered(1500, 1), clustered(2000, 2)
     liked = np.argsort(-scores_of(users, products) + np.random.default_rng(4).normal(0, 20, (1500, 2000)))
-    pairs = [(user, int(p), "test" if n < 2 else "train") for user in range(1500) for n, p in enumerate(liked[user, :6])]
+    sides = ["test"] * 2 + ["train"] * 4
+    pairs = [(user, int(product), side) for user in range(1500) for product, side in zip(liked[user], sides)]
     split = table(SPLIT, pairs + [(0, int(p), "train") for p in liked[0, 6:]])
     tables = vectors("user_id", users), vectors("product_id", products)
     exact = metrics.mean_metrics(metrics.user_metrics(metrics.standings_by_vectors(*tables, split))).first()

@@ -38,7 +38,7 @@ def test_untidy_csv_is_read_against_its_schema(interactions_from):
 
 def test_an_unnamed_index_column_and_a_byte_order_mark_are_ignored(interactions_from):
     assert interactions_from("," + HEADER + "0,1,2,view,\n") == [(1, 2, "view", None)]
-    assert interactions_from("﻿" + HEADER + "1,2,view,\r\n") == [(1, 2, "view", None)]
+    assert interactions_from("\ufeff" + HEADER + "1,2,view,\r\n") == [(1, 2, "view", None)]
 
 
 @pytest.mark.parametrize("product_id", ["", "NULL", "1.5", "abc", "1e30"])
@@ -137,15 +137,19 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Journal(spark, tmp_path).last() == {"by": "one"}
 
 
-def test_upserts_replace_and_delete_by_key_across_compactions(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_sets, "MAX_PARTS", 3)
+def test_upserts_and_appends_survive_compactions(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sets, "PARTS_PER_GENERATION", 2)
+    changes = [([1, 2, None], []), ([None], [1]), ([3], []), ([1], [2]), ([], [None]), ([2], [3]), ([3], [])]
     tables, expected = TableSet(spark, tmp_path), {}
-    for step, (written, deleted) in enumerate([([1, 2, None], []), ([None], [1]), ([3], []), ([1], [2]), ([], [None])]):
+    for step, (written, deleted) in enumerate(changes):
         with tables.batch():
             stale = table("key int", [(key,) for key in written + deleted])
-            tables.upsert("t", table("key int, step int", [(key, step) for key in written]), ["key"], stale)
+            tables.upsert("keyed", table("key int, step int", [(key, step) for key in written]), ["key"], stale)
+            tables.append("log", table("step int", [(step,)]))
         expected = {key: value for key, value in expected.items() if key not in deleted} | dict.fromkeys(written, step)
-        assert_rows(TableSet(spark, tmp_path).read("t"), list(expected.items()))
+        assert_rows(TableSet(spark, tmp_path).read("keyed"), list(expected.items()))
+    assert_rows(tables.read("log"), [(step,) for step in range(7)])
+    assert [part["generation"] for part in Journal(spark, tmp_path).last()["tables"]["log"]["parts"]] == [2, 1, 0]
 
 
 def test_a_stopped_batch_changes_no_table(spark, tmp_path):

@@ -67,7 +67,8 @@ def streamed(spark, table, tmp_path, monkeypatch):
 def test_popularity(spark, odd_shop, streamed):
     tables = streamed(popularity.stream_popularity, INTERACTIONS)
     ranking = popularity.current_ranking(tables, ShopExport(spark, odd_shop).raw_products)
-    assert_matches_sql(ranking, f"SELECT * EXCLUDE (category, brand, price, rating) FROM ({REFRESH_POPULARITY})", odd_shop)
+    in_one_batch = f"SELECT * EXCLUDE (category, brand, price, rating) FROM ({REFRESH_POPULARITY})"
+    assert_matches_sql(ranking, in_one_batch, odd_shop)
     top = ranking.where("rank <= 20").select("rank", "product_id", "total_score")
     assert_rows(tables.read(popularity.TOP_PRODUCTS), rows_of(top))
 
@@ -118,7 +119,8 @@ def test_served_lists_shrink_and_vanish_as_users_see_the_catalog(spark, odd_shop
 
 
 def model_updates(export):
-    return partial(recommendations.stream_model_updates, model=export.model, users=export.raw_users, products=export.raw_products)
+    static = {"model": export.model, "users": export.raw_users, "products": export.raw_products}
+    return partial(recommendations.stream_model_updates, **static)
 
 
 def test_restarts_do_not_change_the_updated_model(spark, odd_shop, streamed, tmp_path):

@@ -30,7 +30,7 @@ def planted(table):
         rows += [(f"u{user}", p, "train" if n < 8 and user < 380 else "test", 1) for n, p in enumerate(products)]
     pairs = table(PAIRS, rows)
     tastes = table("user_id string, feature string", [(f"u{user}", f"group:{user % GROUPS}") for user in range(400)])
-    kinds = table("product_id bigint, feature string", [(product, f"group:{product % GROUPS}") for product in range(90)])
+    kinds = table("product_id bigint, feature string", [(item, f"group:{item % GROUPS}") for item in range(90)])
     features = weighted_features(pairs, "user_id", tastes), weighted_features(pairs, "product_id", kinds)
     return TrainingSet(pairs, *map(checkpoint, features))
 
@@ -57,7 +57,8 @@ def test_it_is_learned_without_features(planted):
 @pytest.mark.parametrize(
     "blocking", [Blocking(), Blocking(block_pairs=40), Blocking(shard_products=40)], ids=["few", "many", "shards"]
 )
-def test_recorded_scores_are_those_of_the_returned_model_in_any_blocks(planted, blocking):
+def test_recorded_scores_are_those_of_the_returned_model_in_any_blocks(planted, blocking, monkeypatch):
+    monkeypatch.setattr(epochs, "POOLED_BLOCKS", 16)
     search = fit_early_stopping(planted, replace(PARAMS, epochs=4), blocking=blocking)
     assert search.winner.best.test_auc > 0.9 and search.model.epochs == search.winner.best_epoch
     assert asdict(scores_of(search.model, planted)) == pytest.approx(asdict(search.winner.best), abs=1e-4)
