@@ -1,6 +1,6 @@
 """What the ``audits`` return, in DuckDB SQL."""
 
-from aislerank.plans.shared_sql import metrics, missing_values, moment, normalized, union
+from aislerank.plans.shared_sql import is_nan, metrics, missing_values, moment, normalized, union
 
 CHECK_SOURCE_TABLES = union(
     *(
@@ -21,7 +21,7 @@ CHECK_SOURCE_TABLES = union(
     )
 )
 
-_FIGURES = """
+_FIGURES = f"""
 FROM (
     SELECT count(*) AS total_rows, count(DISTINCT user_id) AS unique_users,
            count(DISTINCT product_id) AS unique_products, count(DISTINCT (user_id, product_id)) AS rows_after_dedup,
@@ -30,7 +30,7 @@ FROM (
     FROM interactions_export
 ), (
     SELECT count(*) AS total_users, count(*) FILTER (interests IS DISTINCT FROM '[]') AS users_with_interests,
-           count(*) FILTER (age IS NULL OR isnan(age)) AS age_nulls, count(*) - count(gender) AS gender_nulls
+           count(*) FILTER (age IS NULL OR {is_nan("age")}) AS age_nulls, count(*) - count(gender) AS gender_nulls
     FROM users_export
 )"""
 AUDIT_EXPORT = union(

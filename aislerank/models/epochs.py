@@ -43,7 +43,7 @@ from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, Tally, merge_co
 from aislerank.operators.combining import stack
 from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
-from aislerank.session import parallelism
+from aislerank.session import cores
 from aislerank.sources.scratch import WorkTable
 
 # The parameters of trials by their number, and bundles of such trials by theirs.
@@ -88,7 +88,7 @@ class Scores:
 
 
 def bundle_trials(trials: Trials, blocks: Blocks) -> Bundles:
-    """Bundle trials of one width and seed, as far as memory allows and every task still has work.
+    """Bundle trials of one width and seed, as far as memory allows and every core still has work.
 
     A trial's result is the same in any bundle.
     """
@@ -99,10 +99,10 @@ def bundle_trials(trials: Trials, blocks: Blocks) -> Bundles:
         return trials[number].no_components, trials[number].seed
 
     bundles, features = [], blocks.most_features()
-    to_fill_tasks = ceil(parallelism(blocks.table.rows.sparkSession) / blocks.count)
+    to_fill_cores = ceil(cores(blocks.table.rows.sparkSession) / blocks.count)
     for (width, _), alike in groupby(sorted(trials, key=kind, reverse=True), kind):
         numbers = list(alike)
-        count = min(len(numbers), max(to_fill_tasks, ceil(len(numbers) * features * width * 4 / BUNDLE_BYTES)))
+        count = min(len(numbers), max(to_fill_cores, ceil(len(numbers) * features * width * 4 / BUNDLE_BYTES)))
         bundles += [{number: trials[number] for number in numbers[start::count]} for start in range(count)]
     return dict(enumerate(bundles))
 

@@ -20,7 +20,10 @@ from aislerank.models.factors import vector_width, zero_filled
 from aislerank.models.tiles import Tiling
 from aislerank.operators.combining import overall
 from aislerank.operators.splitting import build_id_indexes, interaction_matrix, train_pairs
-from aislerank.session import parallelism
+from aislerank.session import cores
+from aislerank.sources.tables import records_table
+
+ALS_BLOCK_PAIRS = 10_000_000
 
 
 def implicit_factors(
@@ -32,10 +35,11 @@ def implicit_factors(
     """
     spark, train = split.sparkSession, train_pairs(split)
     user_index, item_index = build_id_indexes(split)
-    learned_users = learned_items = spark.createDataFrame([], "id int, features array<float>")
-    if not train.isEmpty():
+    learned_users = learned_items = records_table(spark, [], "id int, features array<float>")
+    if pairs := train.count():
+        blocks = max(cores(spark), ceil(pairs / ALS_BLOCK_PAIRS))
         als = ALS(rank=width, maxIter=sweeps, regParam=penalty, implicitPrefs=True, alpha=confidence, seed=seed)
-        als.setParams(userCol="user_idx", itemCol="item_idx", ratingCol="weight").setNumBlocks(parallelism(spark))
+        als.setParams(userCol="user_idx", itemCol="item_idx", ratingCol="weight").setNumBlocks(blocks)
         model = als.fit(interaction_matrix(train, user_index, item_index))
         learned_users, learned_items = model.userFactors, model.itemFactors
 

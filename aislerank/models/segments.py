@@ -44,6 +44,7 @@ def user_segments(users: DataFrame, segments: int = 8, seed: int = 42) -> DataFr
         return vectors.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     width = vector_width(vectors)
     points = vectors.withColumn("features", array_to_vector("factors"))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
+    # The default solver fails when there are fewer distinct vectors than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, solver="row", predictionCol="segment").fit(points)
     assigned = _fill_empty_segments(checkpoint(model.transform(points).drop("features")), segments, width)
     return _with_distances(assigned, width).select("user_id", "segment", "distance")

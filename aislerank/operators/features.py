@@ -41,8 +41,10 @@ def category_interests(products: DataFrame) -> DataFrame:
     return products.select(feature_token(INTEREST, "category").alias("feature")).distinct()
 
 
-def restrict_to_vocabulary(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The token rows that the vocabulary lists."""
+def restrict_to_vocabulary(tokens: DataFrame, vocabulary: DataFrame, strict: bool = False) -> DataFrame:
+    """The token rows that the vocabulary lists. If ``strict`` is set, any other token is an error."""
+    if strict and (unknown := tokens.select("feature").subtract(vocabulary).first()):
+        raise ValueError(f"The vocabulary lacks {unknown.feature!r}")
     return skew_join(tokens, vocabulary, "feature", "left_semi").select(*tokens.columns)
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import flatten, list_lengths, positions_in, ranges, sorted_unique
 from aislerank.functions.numbers import each_bucket, hash_bucket
-from aislerank.operators.combining import overall, skew_join, stack, user_history
-from aislerank.operators.ordering import top_per_group
+from aislerank.operators.combining import exclude_seen, overall, skew_join, stack, user_history
+from aislerank.operators.ordering import rank_per_user, top_per_group
 from aislerank.session import parallelism
 from aislerank.sources.scratch import checkpoint
 
@@ -120,6 +120,15 @@ def product_neighbours(interactions: DataFrame, n: int = 10, piece_items: int =
     return top_per_group(scored, ["product_id"], [F.desc("similarity"), "neighbour_id"], n)
 
 
+def recommend_by_neighbours(history: DataFrame, neighbours: DataFrame, n: int = 10) -> DataFrame:
+    """Each user's ``n`` untouched products with the greatest summed similarity to the products in their history."""
+    reached = skew_join(history, neighbours.select("product_id", "neighbour_id", "similarity"), "product_id")
+    # Decimals add up to the same sum in any order, which keeps ties tied.
+    score = F.sum(F.col("similarity").cast("decimal(10, 9)")).cast("double").alias("score")
+    scores = reached.groupBy("user_id", F.col("neighbour_id").alias("product_id")).agg(score)
+    return rank_per_user(exclude_seen(scores, history), n)
+
+
 def bought_together(clicks: DataFrame, min_baskets: int = 2, piece_items: int = PIECE_ITEMS) -> DataFrame:
     """The pairs of items that were bought together in at least so many transactions, with their lift."""
     if min_baskets < 2:

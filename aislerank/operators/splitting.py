@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.numbers import event_weight
-from aislerank.operators.combining import PAIR, overall
+from aislerank.operators.combining import PAIR
 from aislerank.operators.ordering import number_rows, with_global_rank, with_running_totals
 from aislerank.session import together
 from aislerank.sources.conforming import require_columns
-from aislerank.sources.scratch import checkpoint
 
 TIME = "interaction_timestamp"
 TRAIN, TEST = "train", "test"
@@ -52,11 +51,15 @@ def last_per_key(df: DataFrame, keys: Sequence[str], position: Column | str, **e
     return grouped.select(*keys, "_last.*", *extra)
 
 
+def _known_events(interactions: DataFrame) -> DataFrame:
+    """The events that have a user and a product. Without an order of arrival, a hash breaks ties in time."""
+    known = interactions.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
+    return known if "interaction_id" in known.columns else known.withColumn("interaction_id", F.xxhash64("*"))
+
+
 def latest_interactions(interactions: DataFrame) -> DataFrame:
     """Each known user's latest event on each product, with its ``weight``: the latest, not the strongest."""
-    require_columns(interactions, ["interaction_id"])
-    known = interactions.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
-    return last_per_key(known, PAIR, event_position()).withColumn("weight", event_weight())
+    return last_per_key(_known_events(interactions), PAIR, event_position()).withColumn("weight", event_weight())
 
 
 def strongest_interactions(interactions: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def split_with_repeats(interactions: DataFrame, train_fraction: float = TRAIN_FR
 
     The copies of a row travel as one row with their number in ``copies``. The cut may fall among them.
     """
-    known = interactions.where(F.col("user_id").isNotNull())
+    known = _known_events(interactions)
     distinct = known.groupBy("interaction_id", *PAIR, TIME).count()
     counted = with_running_totals(distinct, event_order(), through="count")
     beyond_cut = F.col("through") - train_size(known.count(), train_fraction)
@@ -99,35 +102,31 @@ def split_with_repeats(interactions: DataFrame, train_fraction: float = TRAIN_FR
 
 
 def split_overlap(split: DataFrame) -> DataFrame:
-    """One row per side of a split: its size and time range, and what it shares with the other side."""
+    """One row per side of a split, even an empty one: its size and time range, and what it shares with the other."""
     copies = F.col("copies") if "copies" in split.columns else F.lit(1)
-    per_pair, per_user, per_product, rows = [], [], [], []
-    for side, other in ((TRAIN, TEST), (TEST, TRAIN)):
-        here, first, last = F.col("split") == side, f"first_{side}", f"last_{side}"
-        per_pair += [
-            F.sum(F.when(here, copies)).alias(side),
-            F.min(F.when(here, F.col(TIME))).alias(first),
-            F.max(F.when(here, F.col(TIME))).alias(last),
-        ]
-        per_user += [F.sum(side).alias(side), F.min(first).alias(first), F.max(last).alias(last)]
-        per_product.append(F.sum(side).alias(side))
-        rows.append(
-            F.struct(
-                F.lit(side).alias("split"),
-                F.coalesce(F.sum(side), F.lit(0)).alias("events"),
-                F.count(side).alias("n_users"),
-                F.min(first).alias("first_time"),
-                F.max(last).alias("last_time"),
-                F.coalesce(F.sum("shared"), F.lit(0)).alias("shared_pairs"),
-                F.count_if(F.col(other).isNull()).alias("users_only_here"),
-            )
+    sizes = split.groupBy("split").agg(
+        F.sum(copies).alias("events"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.min(TIME).alias("first_time"),
+        F.max(TIME).alias("last_time"),
+    )
+    pairs = split.groupBy(*PAIR).agg(F.bool_or(~is_held_out()).alias(TRAIN), F.bool_or(is_held_out()).alias(TEST))
+    users = pairs.groupBy("user_id").agg(
+        F.count_if(F.col(TRAIN) & F.col(TEST)).alias("shared"), *(F.bool_or(side).alias(side) for side in (TRAIN, TEST))
+    )
+    sides = (
+        F.struct(
+            F.lit(side).alias("split"),
+            F.count_if(side).alias("n_users"),
+            F.sum("shared").alias("shared_pairs"),
+            F.count_if(~F.col(other)).alias("users_only_here"),
         )
-    pairs = checkpoint(split.groupBy(*PAIR).agg(*per_pair))
-    shared = F.count_if(F.col(TRAIN).isNotNull() & F.col(TEST).isNotNull()).alias("shared")
-    report = pairs.groupBy("user_id").agg(*per_user, shared).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    products = overall(pairs.groupBy("product_id").agg(*per_product), F.array(F.count(TRAIN), F.count(TEST)))
-    n_products = F.get(products, is_held_out().cast("int")).alias("n_products")
-    return report.select(*report.columns[:3], n_products, *report.columns[3:])
+        for side, other in ((TRAIN, TEST), (TEST, TRAIN))
+    )
+    report = users.agg(F.array(*sides).alias("sides")).select(F.inline("sides")).join(sizes, "split", "left")
+    return report.fillna(0).select(
+        "split", "events", "n_users", "n_products", "first_time", "last_time", "shared_pairs", "users_only_here"
+    )
 
 
 def build_id_index(split: DataFrame, key: str) -> DataFrame:

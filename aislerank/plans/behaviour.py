@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from aislerank.operators import behaviour, graphs, item_state, overlap, pagerank, popularity
 from aislerank.operators.cleaning import standardize_clickstream
-from aislerank.operators.combining import PAIR, overall
+from aislerank.operators.combining import PAIR, overall, user_history
 from aislerank.operators.splitting import TIME
 from aislerank.plans.inputs import ShopExport
 from aislerank.session import together
 from aislerank.sources.schemas import CLICKSTREAM, INTERACTIONS, ITEM_PROPERTIES, SHOP_EVENTS
+from aislerank.sources.scratch import checkpoint
 from aislerank.sources.tables import read_table
 
 
@@ -85,6 +86,12 @@ def product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.product_neighbours(read_table(spark, data_dir, INTERACTIONS))
 
 
+def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten untouched products per user from the neighbours of what they have touched. Needs no trained model."""
+    history = checkpoint(user_history(read_table(spark, data_dir, INTERACTIONS)))
+    return overlap.recommend_by_neighbours(history, overlap.product_neighbours(history))
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that share at least two transactions, with their lift."""
     return overlap.bought_together(read_table(spark, data_dir, CLICKSTREAM))

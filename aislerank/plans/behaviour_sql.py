@@ -1,6 +1,6 @@
 """The results of ``behaviour`` in DuckDB SQL."""
 
-from aislerank.plans.shared_sql import PRODUCTS, RANKING, WEIGHT, moment
+from aislerank.plans.shared_sql import PRODUCTS, RANKING, WEIGHT, best, moment
 
 _TIMED = """
 timed AS (
@@ -157,6 +157,16 @@ SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY similari
 FROM scored QUALIFY rank <= 10
 """
 
+NEIGHBOUR_RECOMMENDATIONS = f"""
+WITH history AS (SELECT DISTINCT user_id, product_id FROM interactions_export WHERE user_id IS NOT NULL),
+scores AS (
+    SELECT user_id, neighbour_id AS product_id, sum(round(similarity * 1e9)) / 1e9 AS score
+    FROM history JOIN ({PRODUCT_NEIGHBOURS}) USING (product_id) GROUP BY user_id, neighbour_id
+)
+SELECT user_id, rank, product_id, score
+FROM ({best("FROM scores ANTI JOIN history USING (user_id, product_id)", "user_id", "score DESC, product_id")})
+"""
+
 BOUGHT_TOGETHER = """
 WITH bought AS (
     SELECT transactionid, itemid, count(*) OVER (PARTITION BY itemid) AS baskets

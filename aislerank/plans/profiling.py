@@ -82,6 +82,17 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category, as written, that products have or that users chose as their start page, to spot mismatches."""
+    categories = {
+        spec.name: profiling.distinct_values(read_table(spark, data_dir, spec), "category")
+        for spec in (PRODUCTS, USERS)
+    }
+    uses = {"has_products": PRODUCTS.name, "chosen_by_users": USERS.name}
+    flags = (F.bool_or(F.col("source") == source).alias(name) for name, source in uses.items())
+    return stack_labelled("source", categories).groupBy("category").agg(*flags)
+
+
 def weight_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each event type of a raw dump receives, which reveals types that fall to the default."""
     return profiling.weight_by_event_type(clean_events(read_table(spark, data_dir, SHOP_EVENTS)))

@@ -1,6 +1,6 @@
 """The results of ``profiling`` in DuckDB SQL."""
 
-from aislerank.plans.shared_sql import DUMPS, metrics, missing_values, union, whole_days
+from aislerank.plans.shared_sql import DUMPS, is_nan, metrics, missing_values, union, whole_days
 
 
 def _shape(table: str, suffix: str = "") -> str:
@@ -61,6 +61,11 @@ VALUE_COUNTS = union(
     )
 )
 
+DISTINCT_CATEGORIES = """
+SELECT category, count(id) > 0 AS has_products, count(user_id) > 0 AS chosen_by_users
+FROM (FROM products_export UNION ALL BY NAME FROM users_export) GROUP BY category
+"""
+
 WEIGHT_BY_EVENT_TYPE = f"""
 WITH {DUMPS} SELECT event_type, interaction_weight AS weight, count(*) AS events FROM dump_events GROUP BY ALL
 """
@@ -77,7 +82,7 @@ DESCRIBE_NUMERIC = union(
         SELECT '{measure}' AS measure, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
                quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
                max(x) AS maximum
-        FROM ({values}) AS measured(x) WHERE NOT isnan(x)"""
+        FROM ({values}) AS measured(x) WHERE NOT {is_nan("x")}"""
         for measure, values in _MEASURES.items()
     )
 )

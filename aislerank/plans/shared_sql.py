@@ -35,6 +35,11 @@ def whole_days(start: str, end: str) -> str:
     return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
 
 
+def is_nan(value: str) -> str:
+    """Whether a number is NaN. DuckDB may drop ``isnan`` on the strength of Parquet statistics, which ignore NaN."""
+    return f"({value}::VARCHAR LIKE '%nan')"
+
+
 def band(value: str, edges: str, labels: str) -> str:
     """The label of a value, from edges and labels that are separated by spaces."""
     bounds = [f"'{edge}'::DOUBLE" for edge in edges.split()]
@@ -42,7 +47,7 @@ def band(value: str, edges: str, labels: str) -> str:
         f"WHEN {value} > {lower} AND {value} <= {upper} THEN '{label}'"
         for lower, upper, label in zip(bounds, bounds[1:], labels.split())
     )
-    return f"CASE WHEN isnan({value}) THEN 'nan' {' '.join(cases)} ELSE 'nan' END"
+    return f"CASE WHEN {is_nan(value)} THEN 'nan' {' '.join(cases)} ELSE 'nan' END"
 
 
 def missing_values(table: str) -> str:

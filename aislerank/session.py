@@ -48,12 +48,17 @@ def loop_session(spark: SparkSession, adaptive: bool = True) -> SparkSession:
     return sibling
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a step that is bound by arithmetic rather than by the bytes it reads.
 
     Adaptive execution sizes partitions by bytes, and would merge such a step into too few tasks.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -97,6 +97,12 @@ def cast_keys(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: strip(key) if types[name] == "string" else key for name, key in keys.items()})
 
 
+def _holds_names(df: DataFrame, name: str) -> bool:
+    """Whether a text column holds names rather than numbers. Its first value decides; a later misfit is an error."""
+    first = df.select(name).dropna().select(F.col(name).try_cast("double").isNull()).first()
+    return first is not None and first[0]
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns of a table, in their declared types.
 
@@ -105,10 +111,11 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     named = conform_columns(normalize_headers(df), spec.aliases)
     require_columns(named, [name for name in spec.columns if name not in spec.optional])
     stored = dict(named.dtypes)
+    text_keys = {name: "string" for name in spec.opaque if stored[name] == "string" and _holds_names(named, name)}
     return named.select(
         *(
             name if stored[name] == wanted else _converted(name, stored[name], wanted, name in spec.keys).alias(name)
-            for name, wanted in spec.columns.items()
+            for name, wanted in {**spec.columns, **text_keys}.items()
             if name in stored
         )
     )

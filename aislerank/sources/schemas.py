@@ -15,6 +15,7 @@ class TableSpec:
         columns: The Spark type of each column.
         optional: Columns that a file may lack; only the jobs that use them will fail.
         keys: Columns that must hold a value when they are converted from another type.
+        opaque: Integer keys that a shop may also write as text, such as ``U17``. Those stay text.
         aliases: Other header names, and the column that each stands for.
         multiline: Whether CSV cells may hold line breaks. Such files cannot be split between tasks.
     """
@@ -23,6 +24,7 @@ class TableSpec:
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
+    opaque: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
 
@@ -44,6 +46,7 @@ INTERACTIONS = TableSpec(
     },
     optional=("interaction_id",),
     keys=("product_id",),
+    opaque=("user_id",),
     aliases={"action": "event_type"},
 )
 PRODUCTS = TableSpec(
@@ -76,6 +79,7 @@ USERS = TableSpec(
     },
     optional=("category", "churn"),
     keys=("user_id",),
+    opaque=("user_id",),
     multiline=True,
 )
 PRODUCT_FEED = TableSpec(

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislerank import cli
-from aislerank.jobs import audits, popularity, popularity_sql, preparation, preparation_sql
+from aislerank.jobs import audits, popularity, popularity_sql, preparation, preparation_sql, training
 from aislerank.plans import preparation as preparation_queries
 from aislerank.plans import profiling, recommendations
+from aislerank.profiles import RankerParams
 from aislerank.sources.releases import Release, current_release
-from aislerank.sources.schemas import INTERACTIONS, PRODUCTS
+from aislerank.sources.schemas import INTERACTIONS, PRODUCTS, USERS
 from aislerank.sources.tables import read_table, write_csv_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.odd_shop import UNREADABLE_TIMES, odd_tables
@@ -110,6 +111,17 @@ def test_jobs_run_on_csv_exports_and_on_their_converted_copy(spark, shop, tmp_pa
     assert_matches_sql(ranking, popularity_sql.REFRESH_POPULARITY, typed.folder)
 
 
+def test_training_accepts_csv_with_named_users_and_no_order_of_arrival(spark, odd_shop, tmp_path):
+    for spec in (INTERACTIONS, PRODUCTS, USERS):
+        df = read_table(spark, odd_shop, spec).drop(*spec.optional)
+        named = df.withColumns({key: F.concat(F.lit("U"), key) for key in spec.opaque})
+        write_csv_table(named, f"{tmp_path}/csv/{spec.name}.csv")
+    lists = training.train_recommender(spark, tmp_path / "csv", tmp_path / "model", RankerParams(4, epochs=1))
+    assert lists.where("user_id = 'U3'").count() == 10
+    served = recommendations.hybrid_recommendations(spark, tmp_path / "csv", tmp_path / "model")
+    assert_rows(served.select(*lists.columns), rows_of(lists.where("product_id > 1")))
+
+
 def test_a_customer_table_without_a_label_is_still_profiled(spark, tmp_path):
     (tmp_path / "customers.csv").write_text("Name,Spend\na,1.5\nb,\n")
     with pytest.warns(UserWarning, match="churn"):

@@ -118,6 +118,13 @@ def test_repeated_tokens_add_up_and_idle_entities_have_no_features(table, week):
     assert_rows(features.weighted_features(week, "user_id", tokens), expected)
 
 
+def test_unknown_tokens_are_dropped_or_refused(table):
+    tokens, known = table("user_id int, feature string", [(1, "a"), (1, "b")]), table("feature string", [("a",)])
+    assert_rows(features.restrict_to_vocabulary(tokens, known), [(1, "a")])
+    with pytest.raises(ValueError, match="lacks 'b'"):
+        features.restrict_to_vocabulary(tokens, known, strict=True)
+
+
 def test_summaries_of_few_or_no_values(table):
     measures = {"none": [nan, None], "one": [3.0], "four": [1.0, 1.0, 2.0, 10.0], "unbounded": [inf, inf]}
     summary = profiling.describe_numeric({name: table("x double", [(x,) for x in xs]) for name, xs in measures.items()})

@@ -220,9 +220,9 @@ def test_segments_are_compact_and_stable(vectors):
     assert found.distance.sum() <= 0.88 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 9])
-def test_few_distinct_vectors_fill_as_many_segments_as_they_can(vectors, distinct):
-    kinds = np.minimum(np.arange(300), distinct - 1)
+@pytest.mark.parametrize(("distinct", "count"), [(1, 1), (2, 3), (1, 300), (3, 300), (9, 300)])
+def test_few_distinct_vectors_fill_as_many_segments_as_they_can(vectors, distinct, count):
+    kinds = np.minimum(np.arange(count), distinct - 1)
     users = (0.01 ** np.arange(distinct))[kinds, None] * np.ones(4)
     found = user_segments(vectors("user_id", users)).toPandas()
     assert found.segment.nunique() == min(8, distinct)

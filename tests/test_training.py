@@ -109,7 +109,7 @@ def test_a_stopped_run_leaves_its_best_model_readable(spark, planted, tmp_path,
 
 def test_bundled_trials_of_a_grid_do_not_disturb_each_other(spark, planted, tmp_path, monkeypatch):
     grid = {"no_components": (4, 8), "learning_rate": (1e-30, 0.1)}
-    monkeypatch.setattr(epochs, "parallelism", lambda spark: 1)
+    monkeypatch.setattr(epochs, "cores", lambda spark: 1)
     search = grid_search(planted, grid, PARAMS, str(tmp_path))
     board = tuning_leaderboard(spark, search.trials).orderBy("trial").toPandas()
     assert list(zip(board.no_components, board.learning_rate)) == [(4, 1e-30), (4, 0.1), (8, 1e-30), (8, 0.1)]
