@@ -18,6 +18,6 @@ def _latest(events: DataFrame) -> DataFrame:
 
 def merge_interactions(tables: TableSet, delivery: DataFrame) -> None:
     """Insert new pairs and update known ones. A late, older event can only move a pair's ``first_seen``."""
-    events = delivery.dropna(subset="user_id").select(*PAIR, "interaction_id", "event_type", TIME)
+    events = delivery.where(F.isnotnull("user_id")).select(*PAIR, "interaction_id", "event_type", TIME)
     with tables.batch():
         tables.merge(LATEST, _latest(events.withColumn("first_seen", F.col(TIME))), PAIR, _latest)

@@ -74,7 +74,7 @@ def count_dropped(users: DataFrame, known_interests: DataFrame | None) -> int:
 
 def weighted_features(active: DataFrame, key: str, tokens: DataFrame | None = None) -> DataFrame:
     """The feature table of the entities that occur in ``active``. Repeated tokens add up."""
-    entities = active.select(key).dropna().distinct().withColumn("feature", F.lit(IDENTITY))
+    entities = active.where(F.isnotnull(key)).select(key).distinct().withColumn("feature", F.lit(IDENTITY))
     if tokens is None:
         return entities.withColumn("weight", F.lit(1.0))
     entity = Window.partitionBy(key)

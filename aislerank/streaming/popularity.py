@@ -36,7 +36,7 @@ def stream_popularity(interactions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``product_totals`` and the served ``top_products`` current."""
     events = interactions.select("product_id", "event_type", event_weight().alias("weight"))
     # A stream cannot count distinct users, but it can count the first time that each pair appears.
-    new_users = first_arrivals(interactions.select(*PAIR).dropna(subset="user_id"), PAIR)
+    new_users = first_arrivals(interactions.where(F.isnotnull("user_id")).select(*PAIR), PAIR)
     totals = (
         stack(events, new_users)
         .groupBy("product_id")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import asdict, replace
 from datetime import datetime, timedelta, timezone
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.models.blocks import TrainingSet
 from aislerank.models.epochs import FEATURE, with_initial_values
 from aislerank.models.factors import HybridModel, vector_width, vectors_or_zeros
 from aislerank.models.serving import recommend
+from aislerank.models.tiles import Tiling
 from aislerank.models.training import train_parameters
 from aislerank.operators import features
 from aislerank.operators.cleaning import clean_products, clean_users
@@ -21,29 +24,39 @@ from aislerank.operators.splitting import TIME, TRAIN, strongest_interactions
 from aislerank.profiles import TRAIN_FEATURES, TRAIN_PARAMS, FeatureProfile, RankerParams
 from aislerank.sources.scratch import checkpoint
 from aislerank.sources.table_sets import TableSet
-from aislerank.streaming.batches import first_arrivals, into_tables
+from aislerank.streaming.batches import into_tables
 
 SEEN, RECOMMENDATIONS, PARAMETERS = "seen", "recommendations", "parameters"
 
 
 def stream_recommendations(
-    interactions: DataFrame, folder: str, users: DataFrame, products: DataFrame
+    interactions: DataFrame, folder: str, users: DataFrame, products: DataFrame, tiling: Tiling = Tiling()
 ) -> DataStreamWriter:
     """Keep the table ``recommendations``: the ten best untouched products of every user in the stream.
 
-    ``users`` and ``products`` are vector tables; a user without a vector is served by the products' biases. Only
-    a pair's first appearance can change a list, so all others are dropped before any scoring.
+    ``users`` and ``products`` are vector tables; a user without a vector is served by the products' biases.
+    What each user has seen lives in Spark's state store, in pieces of at most a tile of the catalog. An event
+    touches all pieces of its user, so a batch yields its users' whole histories and reads nobody else's.
     """
     width = vector_width(products)
+    # A piece that was no longer touched would be forgotten, so their number never falls.
+    pieces = max(ceil(products.count() / tiling.tile_rows), TableSet(users.sparkSession, folder).notes.get("pieces", 1))
+    in_piece = F.when(hash_bucket(pieces, "product_id") == F.col("piece"), F.col("product_id"))
+    histories = (
+        interactions.where(F.isnotnull("user_id"))
+        .withColumn("piece", each_bucket(pieces))
+        .groupBy("user_id", "piece")
+        .agg(F.collect_set(in_piece).alias("seen"))
+    )
 
-    def refresh_lists(tables: TableSet, new_pairs: DataFrame) -> None:
-        tables.append(SEEN, new_pairs)
-        affected = checkpoint(new_pairs.select("user_id").distinct())
-        seen = tables.read(SEEN).join(affected, "user_id", "left_semi")
-        lists = recommend(vectors_or_zeros(affected, users, width), products, seen)
+    def refresh_lists(tables: TableSet, touched: DataFrame) -> None:
+        affected = touched.where(F.col("piece") == 0).select("user_id")
+        seen = touched.select("user_id", F.explode("seen").alias("product_id"))
+        lists = recommend(vectors_or_zeros(affected, users, width), products, seen, tiling=tiling)
         tables.upsert(RECOMMENDATIONS, lists, ["user_id"], stale=affected)
+        tables.notes["pieces"] = pieces
 
-    return into_tables(first_arrivals(interactions.select(*PAIR).dropna(subset="user_id"), PAIR), folder, refresh_lists)
+    return into_tables(histories, folder, refresh_lists)
 
 
 def _today(tables: TableSet, events: DataFrame) -> datetime:

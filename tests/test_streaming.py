@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aislerank.jobs.popularity_sql import REFRESH_POPULARITY
 from aislerank.models.factors import vectors_or_zeros
 from aislerank.models.serving import recommend
+from aislerank.models.tiles import Tiling
 from aislerank.models.training import mean_scores
 from aislerank.operators.cleaning import clean_events, rejected_events
 from aislerank.operators.splitting import train_pairs
@@ -108,10 +109,11 @@ def test_behaviour(odd_shop, streamed, job, spec, name, sql, arrange):
     assert_matches_sql(streamed(job, spec, arrange).read(name), sql, odd_shop)
 
 
-def test_served_lists_shrink_and_vanish_as_users_see_the_catalog(spark, odd_shop, streamed):
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(tile_rows=2)], ids=["broadcast", "grid"])
+def test_served_lists_shrink_and_vanish_as_users_see_the_catalog(spark, odd_shop, streamed, tiling):
     export = ShopExport(spark, odd_shop)
     products = export.product_vectors.where("product_id <= 3")
-    job = partial(recommendations.stream_recommendations, users=export.user_vectors, products=products)
+    job = partial(recommendations.stream_recommendations, users=export.user_vectors, products=products, tiling=tiling)
     active = export.interactions.select("user_id").dropna().distinct()
     expected = recommend(vectors_or_zeros(active, export.user_vectors, 16), products, export.interactions)
     assert 0 < expected.select("user_id").distinct().count() < active.count()
