@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.numbers import integer_array
@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 # The low bits of ``monotonically_increasing_id`` count the rows of a partition.
 _IDS_PER_PARTITION = 1 << 33
+# Up to so many rows, a top-k finds any position more cheaply than a distributed sort.
+TOP_K_ROWS = 20_000
 
 
 def _sorted_ranges(df: DataFrame, order_by: Order) -> DataFrame:
@@ -61,6 +63,14 @@ def with_running_totals(df: DataFrame, order_by: Order, **totals: str) -> DataFr
     return ranges.withColumns(running).drop("_range", "_place")
 
 
+def nth_smallest(df: DataFrame, n: int, size: int) -> Row:
+    """The ``n``-th, from 1, of the ``size`` rows of a table when they are sorted by all its columns."""
+    if size <= TOP_K_ROWS:
+        return df.orderBy(*df.columns).offset(n - 1).first()
+    counted = with_running_totals(df.groupBy(*df.columns).count(), df.columns, through="count")
+    return counted.where(F.col("through") >= n).orderBy("through").select(*df.columns).first()
+
+
 def top_n(df: DataFrame, order_by: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``rank``. Each task keeps its own best ``n``; only those are merged."""
     return df.orderBy(*order_by).limit(n).select(F.row_number().over(Window.orderBy(*order_by)).alias("rank"), "*")

@@ -10,24 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.numbers import event_weight
-from aislerank.operators.combining import PAIR
-from aislerank.operators.ordering import number_rows, with_global_rank, with_running_totals
+from aislerank.functions.times import DAY_MICROS, slot_of
+from aislerank.operators.combining import PAIR, overall
+from aislerank.operators.ordering import nth_smallest, number_rows, top_per_group, with_global_rank
 from aislerank.session import together
 from aislerank.sources.conforming import require_columns
+from aislerank.sources.scratch import checkpoint
 
 TIME = "interaction_timestamp"
 TRAIN, TEST = "train", "test"
 TRAIN_FRACTION = 0.8
-
-
-def event_order() -> list[Column]:
-    """The order of events: by time, missing times last, and then by arrival."""
-    return [F.asc_nulls_last(TIME), F.asc("interaction_id")]
+_END_OF_TIME = 2**63 - 1
 
 
 def event_position() -> Column:
-    """A value that rises with the ``event_order``."""
-    return F.struct(F.isnull(TIME), TIME, "interaction_id")
+    """A value that orders events: by time, missing times last, and then by arrival."""
+    return F.struct(F.coalesce(F.unix_micros(TIME), F.lit(_END_OF_TIME)).alias("tick"), "interaction_id")
 
 
 def is_held_out() -> Column:
@@ -59,7 +57,9 @@ def _known_events(interactions: DataFrame) -> DataFrame:
 
 def latest_interactions(interactions: DataFrame) -> DataFrame:
     """Each known user's latest event on each product, with its ``weight``: the latest, not the strongest."""
-    return last_per_key(_known_events(interactions), PAIR, event_position()).withColumn("weight", event_weight())
+    newest_first = [F.desc_nulls_first(TIME), F.desc("interaction_id")]
+    latest = top_per_group(_known_events(interactions), PAIR, newest_first, 1)
+    return latest.drop("rank").withColumn("weight", event_weight())
 
 
 def strongest_interactions(interactions: DataFrame) -> DataFrame:
@@ -80,25 +80,49 @@ def train_size(rows: int, train_fraction: float = TRAIN_FRACTION) -> int:
     return int(rows * Fraction(str(train_fraction)))
 
 
+def _find_cut(events: DataFrame, train_fraction: float) -> tuple[Column, int]:
+    """The ``event_position`` of the last train row, and the number of train rows.
+
+    A count per calendar day tells on which day the cut falls, so only that day's rows need sorting.
+    """
+    positions, day = events.select(event_position().alias("at")).select("at.*"), slot_of(F.col("tick"), DAY_MICROS)
+    days = sorted(positions.groupBy(day).count().collect())
+    wanted = remaining = train_size(sum(size for _, size in days), train_fraction)
+    tick = arrival = -_END_OF_TIME
+    for number, size in days:
+        if 0 < remaining <= size:
+            tick, arrival = nth_smallest(positions.where(day == number), remaining, size)
+        remaining -= size
+    return F.expr(f"named_struct('tick', {tick}L, 'interaction_id', {arrival}L)"), wanted
+
+
 def temporal_split(events: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Number events in time order as ``row_no``, and mark an exact share of the earliest as ``split = 'train'``."""
-    numbered, rows = number_rows(events, event_order(), "row_no")
+    """Mark an exact share of distinct events, the earliest, as ``split = 'train'`` and the others as ``'test'``."""
+    events = checkpoint(events)
+    cut, _ = _find_cut(events, train_fraction)
+    return events.withColumn("split", F.when(event_position() <= cut, TRAIN).otherwise(TEST))
+
+
+def numbered_split(events: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """The ``temporal_split`` with each event's place in time as ``row_no``, at the price of sorting them all."""
+    numbered, rows = number_rows(events, [F.asc_nulls_last(TIME), "interaction_id"], "row_no")
     is_train = F.col("row_no") <= train_size(rows, train_fraction)
     return numbered.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
 
 
 def split_with_repeats(interactions: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Split known users' events by time without deduplicating them.
+    """Split known users' events by time without deduplicating them. Each row stands for ``copies`` events.
 
-    The copies of a row travel as one row with their number in ``copies``. The cut may fall among them.
+    The cut may fall among the copies of one event, which are then counted rather than numbered.
     """
-    known = _known_events(interactions)
-    distinct = known.groupBy("interaction_id", *PAIR, TIME).count()
-    counted = with_running_totals(distinct, event_order(), through="count")
-    beyond_cut = F.col("through") - train_size(known.count(), train_fraction)
-    held_out = F.least(F.greatest(beyond_cut, F.lit(0)), "count")
-    sides = F.create_map(F.lit(TRAIN), F.col("count") - held_out, F.lit(TEST), held_out)
-    return counted.select(*PAIR, TIME, F.explode(sides).alias("split", "copies")).where(F.col("copies") > 0)
+    known, position = _known_events(interactions), event_position()
+    cut, train_rows = _find_cut(known, train_fraction)
+    side = F.when(position < cut, TRAIN).otherwise(TEST)
+    clear = known.where(position != cut).select(*PAIR, TIME, side.alias("split"), F.lit(1).alias("copies"))
+    at_cut = known.where(position == cut).groupBy(*PAIR, TIME).count()
+    at_cut = at_cut.withColumn(TEST, overall(known, F.count_if(position <= cut)) - train_rows)
+    sides = F.create_map(F.lit(TRAIN), F.col("count") - F.col(TEST), F.lit(TEST), F.col(TEST))
+    return clear.union(at_cut.select(*PAIR, TIME, F.explode(sides))).where(F.col("copies") > 0)
 
 
 def split_overlap(split: DataFrame) -> DataFrame:
@@ -131,8 +155,8 @@ def split_overlap(split: DataFrame) -> DataFrame:
 
 def build_id_index(split: DataFrame, key: str) -> DataFrame:
     """Number the values of a key from 0, as ``idx``, in the order of their first appearance in a split."""
-    first_seen = split.groupBy(key).agg(F.min("row_no").alias("row_no"))
-    return with_global_rank(first_seen, ["row_no"]).select(key, (F.col("rank") - 1).alias("idx"))
+    first_seen = split.groupBy(key).agg(F.min(event_position()).alias("first")).select(key, "first.*")
+    return with_global_rank(first_seen, ["tick", "interaction_id"]).select(key, (F.col("rank") - 1).alias("idx"))
 
 
 def build_id_indexes(split: DataFrame) -> list[DataFrame]:

@@ -93,7 +93,8 @@ def last_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest events in time order, cut into exactly 80% train and 20% test."""
-    return ShopExport(spark, data_dir).split.select(*PAIR, "interaction_id", TIME, "row_no", "split")
+    split = splitting.numbered_split(latest_interactions(spark, data_dir).drop("event_type", "weight"))
+    return split.select(*PAIR, "interaction_id", TIME, "row_no", "split")
 
 
 def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,21 @@ def test_a_late_view_replaces_a_purchase_before_the_split(week):
     assert_rows(split, [(3, 3, "train"), (4, 2, "train"), (5, 1, "train"), (6, 5, "train"), (7, 1, "test")])
 
 
+@pytest.mark.parametrize("top_k_rows", [0, 1000], ids=["sorted", "top_k"])
+@pytest.mark.parametrize("fraction", [0, 0.3, 0.8, 1])
+def test_the_cut_is_exact_among_equal_times_missing_times_and_copies(table, monkeypatch, top_k_rows, fraction):
+    monkeypatch.setattr(ordering, "TOP_K_ROWS", top_k_rows)
+    times = [datetime(1969, 12, 31, 23)] * 2 + [datetime(2025, 1, 1)] * 4 + [None] * 4
+    log = table(INTERACTIONS.ddl, [(number, number, 1, "view", time) for number, time in enumerate(times)])
+    expected = [(number, "train" if number < 10 * fraction - 1e-9 else "test") for number in range(10)]
+    for split in (splitting.temporal_split, splitting.numbered_split):
+        assert_rows(split(log, fraction).select("user_id", "split"), expected)
+
+    copies = table(INTERACTIONS.ddl, [(3, 3, 1, "view", times[3])] * 90)
+    train = splitting.split_with_repeats(log.union(copies), fraction).where("split = 'train'")
+    assert (train.agg(F.sum("copies")).first()[0] or 0) == splitting.train_size(100, fraction)
+
+
 def test_deduplication_needs_the_order_of_arrival(week):
     with pytest.raises(SchemaError, match="event_id"):
         splitting.last_by_arrival(week)
