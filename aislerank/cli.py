@@ -122,6 +122,7 @@ def build_parser() -> ArgumentParser:
     """A parser with a subcommand for every job, query, merge and stream, described by its docstring."""
     parser = ArgumentParser(prog="aislerank", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     kinds = parser.add_subparsers(required=True)
 
@@ -161,6 +162,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aislerank").setLevel(logging.INFO)
-    result = args.run(spark or build_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(spark or build_session(args.master, settings), args)
     if result is not None:
         result.show(args.rows, truncate=40)

@@ -30,7 +30,7 @@ from aislerank.models.serving import (
 )
 from aislerank.models.tiles import Tiling, scan_cells
 from aislerank.operators.combining import stack
-from aislerank.operators.ordering import sample_rows, top_per_group
+from aislerank.operators.ordering import sample_rows, sample_share, top_per_group
 from aislerank.session import parallelism
 from aislerank.sources.scratch import checkpoint
 
@@ -52,7 +52,8 @@ def _learn_codebooks(vectors: DataFrame, count: int, index: CellIndex) -> list[n
     cells = max(2, ceil(count / min(index.cell_rows, 2 * sqrt(count))))
     levels = ceil(log(cells, index.codebook_rows))
     size = ceil(cells ** (1 / levels))
-    remainders = to_matrix(vectors.sample(min(1.0, size * SAMPLE_PER_CENTRE / count), seed=42).toArrow()["factors"])
+    sample = sample_share(vectors, size * SAMPLE_PER_CENTRE / count, "query").toArrow().sort_by("query")
+    remainders = to_matrix(sample["factors"])
     codebooks = []
     for _ in range(levels):
         centres, labels = cluster(remainders, size)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.numbers import integer_array
+from aislerank.operators.combining import fenced
 from aislerank.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -73,7 +74,8 @@ def nth_smallest(df: DataFrame, n: int, size: int) -> Row:
 
 def top_n(df: DataFrame, order_by: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``rank``. Each task keeps its own best ``n``; only those are merged."""
-    return df.orderBy(*order_by).limit(n).select(F.row_number().over(Window.orderBy(*order_by)).alias("rank"), "*")
+    best = fenced(df.orderBy(*order_by).limit(n).withColumn("_list", F.lit(0)))
+    return top_per_group(best, ["_list"], order_by, n).drop("_list")
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order_by: Order, n: int) -> DataFrame:
@@ -90,6 +92,11 @@ def rank_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
     return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], n)
 
 
+def sample_share(df: DataFrame, share: float, key: str, seed: int = 42) -> DataFrame:
+    """About this share of the rows, chosen by a seeded hash of a key rather than by their order."""
+    return df.where(F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5 <= share)
+
+
 def sample_rows(df: DataFrame, n: int, key: str | None = None, seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows, or ``n`` distinct values of ``key``, drawn without replacement.
 

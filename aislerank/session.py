@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; they help with speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,10 +28,21 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
+    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides.
+
+    On one machine, shuffles get a partition per core unless a number is set.
+    """
     builder = SparkSession.builder.appName("aislerank").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and _SHUFFLE_PARTITIONS not in spark.conf.getAll:
+        spark.conf.set(_SHUFFLE_PARTITIONS, cores(spark))
+    return spark
 
 
 def loop_session(spark: SparkSession, adaptive: bool = True) -> SparkSession:
@@ -58,7 +71,7 @@ def parallelism(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by bytes, and would merge such a step into too few tasks.
     """
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislerank.session import is_local
 from aislerank.sources.files import locate, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,12 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="aislerank-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -102,6 +102,6 @@ def write_csv_table(df: DataFrame, path: str, order_by: Sequence[Column | str] =
 
 
 def records_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
-    """A table of a few records, such as one per epoch. It is passed as Arrow, so reading it starts no task."""
+    """A table of a few records, such as one per epoch, in one partition so that they keep their order."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
