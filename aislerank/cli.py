@@ -72,7 +72,7 @@ _OPTIONS = {
     "epochs": {"type": int, "help": "how many further epochs to train"},
     "n": {"type": int, "help": "how many products to keep"},
     "table": {"help": "the name of the table in the input folder"},
-    "user_ids": {"type": int, "nargs": "+", "help": "the users to show"},
+    "user_ids": {"nargs": "+", "help": "the users to show"},
 }
 
 

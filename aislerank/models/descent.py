@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +62,14 @@ class FeatureRows:
     tokens: np.ndarray
     token_weights: np.ndarray
 
+    @cached_property
+    def _squared_weights(self) -> np.ndarray:
+        return self.token_weights.T**2
+
+    @cached_property
+    def _token_totals(self) -> np.ndarray:
+        return self.token_weights.T @ np.ones_like(self.own_weights)
+
     def embed(self, state: np.ndarray) -> np.ndarray:
         """The weighted sums of the features' factors, and of their biases in a last column."""
         return self.token_weights @ state[self.tokens, :-2] + self.own_weights * state[self.identities, :-2]
@@ -75,10 +84,9 @@ class FeatureRows:
 
         # Hundreds of pairs may push a token the same way at once. Counting the square of their sum where it
         # exceeds the sum of their squares keeps that push within the learning rate.
-        weights, current = self.token_weights.T, state[self.tokens]
-        summed = weights @ gradient
-        current[:, -2:] += np.maximum(weights**2 @ squares, _squares(summed))
-        penalty = alpha * (weights @ np.ones_like(own)) * current[:, :-2]
+        summed, current = self.token_weights.T @ gradient, state[self.tokens]
+        current[:, -2:] += np.maximum(self._squared_weights @ squares, _squares(summed))
+        penalty = alpha * self._token_totals * current[:, :-2]
         current[:, :-2] -= _scaled(summed + penalty, learning_rate / np.sqrt(current[:, -2:]))
         state[self.tokens] = current
 

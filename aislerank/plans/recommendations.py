@@ -48,7 +48,7 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def spot_check_recommendations(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: Sequence[int | str] | None = None
 ) -> DataFrame:
     """The lists of some users, by default three sampled ones, with catalog details for checking them by eye.
 
@@ -59,7 +59,8 @@ def spot_check_recommendations(
     if user_ids is None:
         asked = checkpoint(sample_rows(train, SPOT_CHECK_USERS, "user_id"))
     else:
-        asked = records_table(spark, [{"user_id": user_id} for user_id in user_ids], "user_id bigint")
+        named = records_table(spark, [{"user_id": str(user_id)} for user_id in user_ids], "user_id string")
+        asked = named.select(F.col("user_id").cast(train.schema["user_id"].dataType))
     users = shop.model.embed_users(shop.user_features.join(asked, "user_id", "left_semi"))
     products = shop.model.embed_products(shop.item_features)
     lists = recommend_with_fallback(checkpoint(users), products, train, asked, product_scores(shop.interactions))

@@ -1,6 +1,7 @@
 """What the batch jobs publish, and the command line that starts them."""
 
 import csv
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislerank import cli
 from aislerank.jobs import audits, popularity, popularity_sql, preparation, preparation_sql, training
+from aislerank.operators.sketches import unique_users_between
 from aislerank.plans import preparation as preparation_queries
 from aislerank.plans import profiling, recommendations
 from aislerank.profiles import RankerParams
@@ -99,6 +101,17 @@ def test_popularity_rejects_a_missing_product_id(spark, odd_shop, tmp_path):
         popularity.refresh_popularity(spark, tmp_path)
 
 
+def test_user_estimates_come_from_stored_sketches(spark, odd_shop, tmp_path):
+    estimates = popularity.approx_unique_users(spark, odd_shop, tmp_path)
+    users = defaultdict(list)
+    for _, user, product, _, time in odd_tables()[INTERACTIONS.name][1]:
+        for period in {"all", time and f"{time:%Y-%m}"} - {None}:
+            users[product, period] += [] if user is None else [user]
+    assert_rows(estimates, [(*key, len(ids), len(set(ids))) for key, ids in users.items() if ids])
+    stored = unique_users_between(current_release(spark, tmp_path).read("monthly_user_sketches"))
+    assert_rows(stored, rows_of(estimates.where("period = 'all'").drop("period")))
+
+
 def test_jobs_run_on_csv_exports_and_on_their_converted_copy(spark, shop, tmp_path):
     for spec in (INTERACTIONS, PRODUCTS):
         df = read_table(spark, shop, spec).withColumnRenamed("event_type", "action")
