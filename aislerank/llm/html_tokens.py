@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements of HTML by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -111,7 +113,7 @@ class Page:
         parts = [*_MARKUP.split(html), None, None, None, None]
         for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
-                text = unescape(text)
+                text = unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
                 words = len(text.split())
                 stack[-1].words += 0 if stack[-1].linked else words
                 events.append((stack[-1], words, text))
