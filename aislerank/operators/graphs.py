@@ -33,8 +33,9 @@ def _follow(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge table to a ``leader``: one node that stands for its component.
 
-    In each pass every node joins the neighbour with the least hash, and the graph is contracted. The hash
-    changes from pass to pass, so even long chains shrink by a constant share (Boegeholz et al., 2020).
+    In each pass every node joins its least neighbour, and the graph is contracted. Two passes in three go by the nodes
+    themselves, which folds a star at once. The third goes by a fresh hash, so that even long chains shrink by a
+    constant share (Boegeholz et al., 2020).
     """
 
     def tidy(links: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return ends.toDF("a", "b").distinct()
 
     def ticket(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(len(layers)), name).alias("draw"), F.col(name).alias("node"))
+        draw = F.xxhash64(F.lit(len(layers)), name) if len(layers) % 3 == 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(name).alias("node"))
 
     layers: list[WorkTable] = []
     links = WorkTable(tidy(edges.toDF("a", "b")), reader=loop_session(edges.sparkSession))
