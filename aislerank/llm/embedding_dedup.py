@@ -79,14 +79,16 @@ def _window_links(vectors: DataFrame, passes: range, threshold: float, window: i
     """A forest of ``vec_id`` and ``anchor`` that connects what the verified pairs of some passes connect."""
 
     def compare(run: pa.Table) -> pa.Table:
-        run = run.sort_by("rank")
-        matrix, norms = _scaled(run["vector"])
+        run = run.sort_by("vec_id")
+        order = np.argsort(to_numpy(run["rank"]))
+        matrix, norms = _scaled(run["vector"].take(order))
         roots = np.arange(len(run))
         for first in range(0, len(run), _STRIP_ROWS):
             rows, others = slice(first, first + _STRIP_ROWS), slice(first, first + _STRIP_ROWS + window)
-            left, right = np.nonzero(matrix[rows] @ matrix[others].T / np.outer(norms[rows], norms[others]) >= threshold)
+            cosines = matrix[rows] @ matrix[others].T / np.outer(norms[rows], norms[others])
+            left, right = np.nonzero(cosines >= threshold)
             near = (left < right) & (right <= left + window)
-            unite(roots, left[near] + first, right[near] + first)
+            unite(roots, order[left[near] + first], order[right[near] + first])
         forest = pa.table({"vec_id": run["vec_id"], "anchor": run["vec_id"].take(roots)})
         return forest.filter(roots != np.arange(len(run)))
 
