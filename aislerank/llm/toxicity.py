@@ -218,7 +218,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     pairing: float = 10.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.02,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = MAX_LABELLED,
     max_features: int = MAX_FEATURES,
@@ -226,8 +226,8 @@ def fit_toxicity(
     """Learn from the ``text`` of at most ``max_labelled`` documents whose ``doc_id`` has a label ``toxic``.
 
     ``pairing`` weighs the mean squared change of the logit under a swap against the mean log loss; 0 gives a plain
-    classifier. ``sparsity`` is the loss, in texts, that a unit of weight must save. ``identity_terms`` are groups of
-    single lower-case words.
+    classifier. ``sparsity`` times the root of the sample's size is the loss that a unit of weight must save, which
+    keeps pace with chance. ``identity_terms`` are groups of single lower-case words.
 
     Null ids and labels are ignored, a document with both labels counts as toxic, and copies of a text with one label
     count once. Without any toxic example the model finds nothing toxic.
@@ -245,8 +245,8 @@ def fit_toxicity(
 
     rows, columns = flatten(table["columns"])
     entries = rows, to_numpy(columns), to_numpy(flatten(table["values"])[1]).astype(np.float64)
-    lengths = _length_feature(to_numpy(table["words"]))
-    weights, discount, bias = fit_sparse(entries, -lengths, to_numpy(table["label"]), sparsity, penalty)
+    lengths, lasso = _length_feature(to_numpy(table["words"])), sparsity * len(table) ** 0.5
+    weights, discount, bias = fit_sparse(entries, -lengths, to_numpy(table["label"]), lasso, penalty)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], -discount, bias)
 
 
