@@ -49,7 +49,8 @@ def test_notices_phrases_and_odd_rows(documents):
         (8, "écc by nc", 3, 0, None, None, "", "", 0.0),
         (None, "All rights reserved", 3, 0, None, None, "", "all-rights-reserved", 1.0),
     ]
-    assert_rows(LicenseScan(documents([case[:2] for case in cases + cases[3:5]])).report(), cases)
+    report = LicenseScan(documents([case[:2] for case in cases + cases[3:5]])).report()
+    assert_rows(report, [(doc, *expected) for doc, _, *expected in cases])
 
 
 def test_an_empty_table_gives_no_rows_and_a_single_word_is_no_notice(documents):
