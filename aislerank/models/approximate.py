@@ -2,66 +2,111 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil, log, sqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from aislerank.functions.arrays import to_numpy
-from aislerank.models.clusters import cluster
-from aislerank.models.metrics import (
-    Contest,
-    count_ahead,
-    count_at_least,
-    mean_metrics,
-    standings_by_vectors,
-    user_metrics,
-)
-from aislerank.models.serving import LIST_LENGTH, recommend
-from aislerank.models.tiles import Tile, Tiling, query_matrix
-from aislerank.operators.combining import restrict_to_active
+from pyspark.sql import functions as F
+
+from aislerank.functions.arrays import to_matrix, to_numpy
+from aislerank.functions.numbers import each_bucket, hash_bucket
+from aislerank.models.clusters import cluster, squared_distances
+from aislerank.models.metrics import Contest, count_at_least, mean_metrics, standings_by_vectors, user_metrics
+from aislerank.models.serving import LIST_LENGTH, best_in_tile, best_targets, list_schema, merge_lists
+from aislerank.models.tiles import Tile, Tiling, scan_cells, score_matrix
+from aislerank.operators.combining import PAIR, restrict_to_active, skew_join, stack
+from aislerank.operators.ordering import sample_rows
 from aislerank.operators.splitting import is_held_out
 from aislerank.sources.scratch import checkpoint
 
+MAX_TASTES = 64
+TASTE_SAMPLE = 8192
+TRIAL_USERS = 1024
+
+
+@dataclass(frozen=True)
+class TasteIndex:
+    """Clusters of users, each with a shortlist: the products whose promise for it is at least ``least_promise``.
+
+    Within a cluster, the scores of a product have a mean and a spread. Its promise is by how many spreads that mean
+    lies above the cluster's ``bar``, the score that it usually takes to enter a list there.
+    """
 
-class ClusteredTile(Tile):
-    """A tile in which a query scores only the clusters of targets that promise it most."""
-
-    # Of t targets, a query scores about this many times the square root of t, besides those it has marked.
-    EFFORT = 8
-
-    @cached_property
-    def _clusters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        centres, labels = cluster(self.matrix, ceil(2 * sqrt(len(self))))
-        members = [np.flatnonzero(labels == label) for label in range(len(centres))]
-        return centres, np.array([self.matrix[columns].var(axis=0) for columns in members]), labels, members
-
-    def candidates(self, queries: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-        centres, variances, labels, members = self._clusters
-        vectors, sizes = query_matrix(queries), np.bincount(labels)
-        marked_rows, marked_columns = self.marked_cells(queries)
-        # The best of m scores lies about sqrt(2 ln m) deviations above their mean.
-        promise = vectors @ centres.T + np.sqrt(vectors**2 @ variances.T * 2 * np.log(sizes))
-        order = np.argsort(-promise, axis=1)
-        offsets = np.empty_like(order)
-        np.put_along_axis(offsets, order, np.cumsum(sizes[order], axis=1) - sizes[order], axis=1)
-        budget = max(n, self.EFFORT * sqrt(len(self))) + np.bincount(marked_rows, minlength=len(vectors))
-        visited = offsets < budget[:, None]
-
-        scores = np.full((len(vectors), (offsets + sizes)[visited].max()), -np.inf)
-        columns, place = np.zeros(scores.shape, np.int64), np.empty(len(self), np.int64)
-        for label, targets in enumerate(members):
-            rows = np.flatnonzero(visited[:, label])
-            place[targets] = np.arange(len(targets))
-            cells = rows[:, None], offsets[rows, label, None] + place[targets]
-            scores[cells], columns[cells] = vectors[rows] @ self.matrix[targets].T, targets
-        scored = visited[marked_rows, labels[marked_columns]]
-        rows, targets = marked_rows[scored], marked_columns[scored]
-        scores[rows, offsets[rows, labels[targets]] + place[targets]] = -np.inf
-        return scores, columns
+    centres: np.ndarray
+    variances: np.ndarray
+    bars: np.ndarray
+    least_promise: float = -np.inf
+
+    def taste_of(self, factors: np.ndarray) -> np.ndarray:
+        """The cluster of each user."""
+        return squared_distances(factors, self.centres).argmin(axis=1).astype(np.int32)
+
+    def promise(self, targets: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """A row per cluster and a column per product."""
+        factors = to_matrix(targets["factors"])
+        means = score_matrix(self.centres, np.column_stack([factors, to_numpy(targets["bias"])]))
+        # The angle orders like the quotient, and stays finite where scores do not spread at all.
+        return np.arctan2(means - self.bars[:, None], np.sqrt(self.variances @ (factors**2).T)).round(9)
+
+
+def _calibrated_index(sample: pa.Table, tastes: int, best: pa.Table, recall: float) -> TasteIndex:
+    """Cluster a sample of users, and admit products down to the promise that the ``best`` lists of others need."""
+    points = to_matrix(sample["factors"])
+    centres, labels = cluster(points, tastes)
+    deviations = (points - centres[labels]) ** 2
+    # The spread of all users counts like one more member, so that no small cluster claims to have none.
+    sums = np.array([deviations[labels == taste].sum(axis=0) for taste in range(len(centres))])
+    variances = (sums + points.var(axis=0)) / (np.bincount(labels)[:, None] + 1)
+    index = TasteIndex(centres, variances, np.zeros(len(centres)))
+    if not len(best):
+        return index
+    own, scores = index.taste_of(to_matrix(best["tastes"])), to_numpy(best["score"])
+    bars = (np.bincount(own, scores, len(centres)) + scores.mean()) / (np.bincount(own, minlength=len(centres)) + 1)
+    index = replace(index, bars=bars)
+    needed = index.promise(best)[own, np.arange(len(best))]
+    return replace(index, least_promise=np.quantile(needed, 1 - recall, method="lower"))
+
+
+def _search_shortlists(
+    queries: DataFrame, targets: DataFrame, seen: DataFrame | None, index: TasteIndex, n: int, tiling: Tiling
+) -> DataFrame:
+    """Each query's best ``n`` on the one shortlist of its cluster. Crowded clusters are cut into blocks and tiles."""
+
+    def taste_of(factors: pa.Array) -> pa.Array:
+        return pa.array(index.taste_of(to_matrix(factors)))
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for taste, listed in enumerate(index.promise(batch) >= index.least_promise):
+                yield batch.filter(listed).append_column("taste", pa.array(np.full(listed.sum(), taste, np.int32)))
+
+    visitors = checkpoint(queries.withColumn("taste", F.arrow_udf(taste_of, "int")("factors")))
+    members = checkpoint(targets.mapInArrow(shortlist, targets.withColumn("taste", F.lit(0)).schema.toNullable()))
+    tiles, blocks = F.col("tiles"), F.col("blocks")
+    sizes = stack(members.select("taste", "target"), visitors.select("taste", "query")).groupBy("taste").agg(
+        F.ceil(F.count("target") / tiling.tile_rows).alias("tiles"),
+        F.ceil(F.count("query") / tiling.block_rows).alias("blocks"),
+    )
+    # One row per cluster.
+    crowds = F.broadcast(checkpoint(sizes.where((tiles > 0) & (blocks > 0))))
+    asking = visitors.join(crowds, "taste").select(
+        *visitors.columns, hash_bucket(blocks, "query").alias("block"), each_bucket(tiles).alias("tile")
+    )
+    listed = members.join(crowds, "taste").withColumn("tile", hash_bucket(tiles, "target"))
+    if seen is not None:
+        tasted = skew_join(seen, visitors.select("query", "taste"), "query")
+        on_list = skew_join(tasted, listed.select("taste", "target", "tile"), ["taste", "target"])
+        marks = on_list.groupBy("query", "tile").agg(F.collect_set(F.struct("target")).alias("marks"))
+        asking = asking.join(marks, ["query", "tile"], "left")
+    offered = listed.select(*members.columns, "tile", each_bucket(blocks).alias("block"))
+    kernel, schema = partial(best_in_tile, n=n), list_schema(queries, targets)
+    lists = scan_cells(asking, offered.toDF(*offered.columns), ["taste", "block", "tile"], kernel, schema)
+    return merge_lists(lists, n)
 
 
 def recommend_approximately(
@@ -70,16 +115,36 @@ def recommend_approximately(
     seen: DataFrame | None = None,
     n: int = LIST_LENGTH,
     tiling: Tiling = Tiling(),
+    recall: float = 0.96,
 ) -> DataFrame:
-    """Like ``recommend``, with full lists and true scores, but a few of the best products may be missed."""
-    return recommend(users, products, seen, n, tiling, ClusteredTile)
+    """Like ``recommend``, with full lists and true scores, but about ``1 - recall`` of the best products are missed.
+
+    A user is scored only against the shortlist of their cluster. How long the shortlists must be is not guessed, but
+    measured on the exact lists of some trial users. A user whose shortlist runs out is served exactly.
+    """
+    queries = checkpoint(users.toDF("query", "bias", "factors"))
+    targets = checkpoint(products.toDF("target", "bias", "factors"))
+    seen = seen and checkpoint(seen.select(*PAIR).toDF("query", "target").dropna().distinct())
+    lists = users.sparkSession.createDataFrame([], list_schema(users, products))
+    if count := queries.count():
+        trial = checkpoint(sample_rows(queries, TRIAL_USERS))
+        own = trial.select("query", F.col("bias").alias("own_bias"), F.col("factors").alias("tastes"))
+        # These lists have at most TRIAL_USERS times n rows.
+        truth = F.broadcast(best_targets(trial, targets, n, seen, tiling).join(own, "query"))
+        best = targets.join(truth, "target").withColumn("score", F.col("score") - F.col("own_bias")).toArrow()
+        sample = sample_rows(queries, TASTE_SAMPLE, seed=1).toArrow()
+        in_order = best.sort_by([("query", "ascending"), ("rank", "ascending")])
+        index = _calibrated_index(sample, min(MAX_TASTES, ceil(sqrt(count) / 4)), in_order, recall)
+        lists = checkpoint(_search_shortlists(queries, targets, seen, index, n, tiling))
+    short = checkpoint(queries.join(lists.where(F.col("rank") == n), "query", "left_anti"))
+    if not short.isEmpty():
+        lists = stack(lists.join(short, "query", "left_anti"), best_targets(short, targets, n, seen, tiling))
+    return lists.toDF("user_id", "rank", "product_id", "score")
 
 
 def _count_in_sample(queries: pa.Table, tile: Tile, contest: Contest, draws: int) -> tuple[np.ndarray, np.ndarray]:
     """Estimate ``untouched_ahead`` from untouched products that are drawn by a hash of the user."""
-    vectors = query_matrix(queries)
-    if draws * 4 >= len(tile):
-        return count_ahead(vectors @ tile.matrix.T, contest)
+    vectors = np.column_stack([to_matrix(queries["factors"]), np.ones(len(queries))])
     seeds = pd.util.hash_array(to_numpy(queries["query"]))[:, None] + np.arange(draws, dtype=np.uint64)
     random = (pd.util.hash_array(seeds.ravel()) >> 1).astype(np.int64).reshape(seeds.shape)
     # Number the untouched cells of the whole matrix, pick among those of each row, and step over the pairs.

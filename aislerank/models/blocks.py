@@ -1,29 +1,30 @@
 """Cut a training set into blocks of bounded size, each packed into one row that a task can train on.
 
-Products are hashed into shards, and the pairs of a shard into blocks by their user. A block holds its pairs,
-the features of their users, and the features of all products of its shard, which serve as negative examples.
-A best seller is thus spread over many blocks, and a robot over many shards. Most catalogs are a single shard.
+Pairs are hashed into blocks by their user, so a best seller is spread over all blocks; a robot's pairs are cut into
+pieces first. A block holds its pairs and the features of their users and products.
+
+Negative examples come from *samples* of the catalog, one per block and packed like a block without pairs. Each holds
+one hash slice of the whole catalog, and they move on by one block every epoch. Most catalogs are a single slice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, positions_in, sorted_unique, to_numpy
-from aislerank.functions.numbers import hash_bucket, integer_array
+from aislerank.functions.numbers import hash_bucket
 from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
 from aislerank.operators.splitting import is_held_out
-from aislerank.session import loop_session, parallelism
+from aislerank.session import loop_session, parallelism, together
 from aislerank.sources.scratch import WorkTable
 
 _SIDE_COLUMNS = {"features": "string", "own_weights": "float", "starts": "int", "tokens": "int", "weights": "float"}
@@ -69,35 +70,48 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Blocking:
-    """How large blocks may be. The model depends on these values and the data, never on the cluster."""
+    """How large blocks may be. The model depends on these values and the data, never on the cluster.
+
+    Small data is still cut into up to ``min_blocks`` blocks, as long as each gets about ``min_pairs`` pairs.
+    """
 
     block_pairs: int = 1_000_000
-    shard_products: int = 100_000
+    slice_products: int = 100_000
     min_blocks: int = 8
+    min_pairs: int = 16_000
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A packed training set: ``count`` blocks over ``shards`` shards of ``products`` products in all."""
+    """A packed training set of ``products`` products in ``slices`` slices.
+
+    Its rows are numbered as ``block``: first the ``count`` blocks, then as many samples.
+    """
 
     table: WorkTable
     count: int
-    shards: int
+    slices: int
     products: int
 
+    def host(self, number: Column, epoch: int) -> Column:
+        """The block whose task gets the row of this number in an epoch."""
+        return F.when(number < self.count, number).otherwise((number + epoch) % self.count)
+
     def most_features(self) -> int:
-        """The number of features of the block that has most."""
-        return self.table.rows.agg(F.max(F.size(f"{USER}_features") + F.size(f"{ITEM}_features"))).first()[0] or 0
+        """The most features that a block and a sample can have together."""
+        features = F.size(f"{USER}_features") + F.size(f"{ITEM}_features")
+        largest = self.table.rows.groupBy(F.col("block") < self.count).agg(F.max(features))
+        return sum(size for _, size in largest.collect())
 
     def features(self) -> DataFrame:
-        """Each feature, by ``side`` and ``feature``, with the list of the ``blocks`` that need it."""
+        """Each feature, by ``side`` and ``feature``, with the list of the ``blocks`` and samples that need it."""
         needs = {side: self.table.rows.select(F.explode(f"{side}_features"), "block") for side in (USER, ITEM)}
         by_feature = stack_labelled("side", needs).toDF("side", "feature", "block").groupBy("side", "feature")
         return by_feature.agg(F.sort_array(F.collect_list("block")).alias("blocks"))
 
 
 def dealt_out(df: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a column of numbers below ``count``, and deal the groups out to tasks in turn.
+    """Group by a column of small numbers, and deal the groups out in turn to at most ``count`` tasks.
 
     Hashing so few values would leave tasks idle. Groups differ in cost, so there may be several tasks per core.
     """
@@ -139,30 +153,35 @@ def _pack(key: tuple[pa.Scalar], pairs: pa.Table, features: pa.Table) -> pa.Tabl
     return pa.table({"block": pa.array(key), **row})
 
 
-def _assign_blocks(
-    pairs: DataFrame, items: DataFrame, shards: int, blocking: Blocking
-) -> tuple[DataFrame, DataFrame, int]:
-    """Give each pair its ``block``, repeat each product's rows for all blocks of its shard, and count the blocks."""
-    shard = hash_bucket(shards, identity_feature("product_id"))
-    sizes = dict(pairs.groupBy(shard).count().collect())
-    least = ceil(blocking.min_blocks / shards)
-    counts = [max(least, ceil(sizes.get(number, 0) / blocking.block_pairs)) for number in range(shards)]
-    count, first = integer_array(counts)[shard], integer_array(accumulate(counts, initial=0))[shard]
+def _with_blocks(pairs: DataFrame, count: int, products: int, piece_pairs: int) -> DataFrame:
+    """Give each pair its ``block``. A user with more than ``piece_pairs`` pairs is spread over several."""
+    piece = F.lit(0)
+    if products > piece_pairs:
+        pieces = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_pairs).alias("pieces"))
+        # A block has room for only a few such users, so there are at most a few rows per block.
+        pairs = pairs.join(F.broadcast(pieces.where(F.col("pieces") > 1)), "user_id", "left")
+        piece = hash_bucket(F.coalesce("pieces", F.lit(1)), "product_id")
+    return pairs.withColumn("block", (hash_bucket(count, "user_id") + piece) % count)
+
+
+def _samples(items: DataFrame, count: int, slices: int) -> DataFrame:
+    """Repeat each product's rows, as ``block``, for all samples of its slice."""
+    first = count + hash_bucket(slices, identity_feature("product_id"))
     # A small catalog lies in one partition, and one task should not make the copies for a million blocks.
-    spread = items.repartition(min(sum(counts), parallelism(items.sparkSession)), "product_id")
-    return (
-        pairs.withColumn("block", first + hash_bucket(count, "user_id")),
-        spread.withColumn("block", F.explode(F.sequence(first, first + count - 1))),
-        sum(counts),
-    )
+    spread = items.repartition(min(count, parallelism(items.sparkSession)), "product_id")
+    return spread.withColumn("block", F.explode(F.sequence(first, F.lit(2 * count - 1), F.lit(slices))))
 
 
 def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     """Pack a training set once, for all epochs and all trials."""
-    products = data.item_features.where(F.col("feature") == IDENTITY).count()
-    shards = max(1, ceil(products / blocking.shard_products))
-    pairs, items, count = _assign_blocks(data.pairs, data.item_features, shards, blocking)
+    catalog = data.item_features.where(F.col("feature") == IDENTITY)
+    products, size = together(data.pairs.sparkSession, catalog.count, data.pairs.count)
+    slices = max(1, ceil(products / blocking.slice_products))
+    count = max(slices, ceil(size / blocking.block_pairs), min(blocking.min_blocks, ceil(size / blocking.min_pairs)))
+    pairs = _with_blocks(data.pairs, count, products, blocking.slice_products)
     users = pairs.select("user_id", "block").distinct().join(data.user_features, "user_id")
+    touched = pairs.select("product_id", "block").distinct().join(data.item_features, "product_id")
+    items = touched.unionByName(_samples(data.item_features, count, slices))
 
     weight = F.col("weight").cast("float")
     user, item = identity_feature("user_id"), identity_feature("product_id")
@@ -176,4 +195,4 @@ def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     )
     by_block = dealt_out(pair_rows, "block", count).cogroup(dealt_out(feature_rows, "home", count))
     loop = loop_session(pairs.sparkSession, adaptive=False)
-    return Blocks(WorkTable(by_block.applyInArrow(_pack, _BLOCK_SCHEMA), reader=loop), count, shards, products)
+    return Blocks(WorkTable(by_block.applyInArrow(_pack, _BLOCK_SCHEMA), reader=loop), count, slices, products)

@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from aislerank.functions.arrays import ranges, to_numpy
+from aislerank.functions.arrays import contiguous, list_lengths, positions_in, ranges, to_numpy
 from aislerank.models.metrics import AUC_WITHOUT_NEGATIVES, Contest, count_ahead
 from aislerank.models.serving import LIST_LENGTH
-from aislerank.models.tiles import SCORES_PER_SLICE
+from aislerank.models.tiles import SCORES_PER_SLICE, score_matrix, tie_bars
 from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
 
@@ -30,8 +31,8 @@ MAX_DRAWS = 10
 SETTLING_RATE = 8.0
 
 
-def _unpack(block: pa.Table, name: str) -> np.ndarray:
-    return to_numpy(block[name][0].values)
+def _unpack(packed: pa.Table, name: str) -> np.ndarray:
+    return to_numpy(contiguous(packed[name]).flatten())
 
 
 def _squares(gradient: np.ndarray) -> np.ndarray:
@@ -92,14 +93,27 @@ class FeatureRows:
 
 
 class FeatureMatrix:
-    """The features of a block's users or products, whose states start at ``first_row`` of the state matrix."""
+    """The features of the users or products of some packed rows, one row after another.
+
+    Their states start at ``first_row`` of the state matrix: the distinct entities in order, then the tokens. An entity
+    that two packed rows hold has two rows here, with the same number among the ``identities``.
+    """
 
     def __init__(self, packed: pa.Table, side: str, first_row: int = 0) -> None:
-        self.features = packed[f"{side}_features"][0].values
-        self._first_row = first_row
+        names, sizes = contiguous(packed[f"{side}_features"]).flatten(), list_lengths(packed[f"{side}_features"])
+        firsts, entity_counts = np.cumsum(sizes) - sizes, list_lengths(packed[f"{side}_own_weights"])
+        token_counts = sizes - entity_counts
+        entities = names.take(ranges(firsts, entity_counts))
+        tokens = names.take(ranges(firsts + entity_counts, token_counts))
+        distinct_entities, distinct_tokens = pc.unique(entities), pc.unique(tokens)
+        self.features = pa.concat_arrays([distinct_entities, distinct_tokens])
+        self.identities = positions_in(entities, distinct_entities)
+        self._first_row, self._first_token = first_row, first_row + len(distinct_entities)
         self._own_weights = _unpack(packed, f"{side}_own_weights")[:, None]
-        self._starts = _unpack(packed, f"{side}_starts")
-        self._tokens = _unpack(packed, f"{side}_tokens")
+        lengths = [np.diff(to_numpy(starts.values)) for starts in packed[f"{side}_starts"]]
+        self._starts = np.cumsum(np.concatenate([[0], *lengths]))
+        earlier = np.repeat(np.cumsum(token_counts) - token_counts, list_lengths(packed[f"{side}_tokens"]))
+        self._tokens = positions_in(tokens, distinct_tokens)[earlier + _unpack(packed, f"{side}_tokens")]
         self._weights = _unpack(packed, f"{side}_weights")
 
     def __len__(self) -> int:
@@ -113,8 +127,8 @@ class FeatureMatrix:
         occurs = np.bincount(tokens) > 0
         dense = np.zeros((len(entities), np.count_nonzero(occurs)), self._weights.dtype)
         dense[np.repeat(np.arange(len(entities)), lengths), np.cumsum(occurs)[tokens] - 1] = self._weights[entries]
-        token_rows = self._first_row + len(self) + np.flatnonzero(occurs)
-        return FeatureRows(self._first_row + entities, self._own_weights[entities], token_rows, dense)
+        token_rows = self._first_token + np.flatnonzero(occurs)
+        return FeatureRows(self._first_row + self.identities[entities], self._own_weights[entities], token_rows, dense)
 
     def embed(self, state: np.ndarray) -> np.ndarray:
         """The vectors of all entities."""
@@ -151,19 +165,26 @@ class Tally(NamedTuple):
 
 
 class Block:
-    """An unpacked block: the two feature matrices, and the pairs, sorted by user and product."""
+    """A sample of the catalog and a block, unpacked from rows in that order; either may be missing.
+
+    It has the two feature matrices, and the pairs sorted by user. The sample's products come first in their matrix.
+    """
 
     def __init__(self, packed: pa.Table) -> None:
         self.users = FeatureMatrix(packed, USER)
         self.items = FeatureMatrix(packed, ITEM, first_row=len(self.users.features))
+        self._sampled = list_lengths(packed[f"{ITEM}_own_weights"])[list_lengths(packed["pair_users"]) == 0].sum()
         self._user = _unpack(packed, "pair_users").astype(np.int64)
-        self._item = _unpack(packed, "pair_items").astype(np.int64)
+        self._item_row = self._sampled + _unpack(packed, "pair_items").astype(np.int64)
+        self._item = self.items.identities[self._item_row]
         self._weight = _unpack(packed, "pair_weights")
         self._held_out = _unpack(packed, "pair_held_out")
 
     def batches(self, random: np.random.Generator) -> Iterator[Batch]:
         """Every train pair once, in random order. Test pairs stay unknown, and may be drawn as negatives."""
-        train_cells = (self._user * len(self.items) + self._item)[~self._held_out]
+        if not self._sampled:
+            return
+        train_cells = np.sort((self._user * len(self.items) + self._item)[~self._held_out])
         # A sparse hash table spares most draws the binary search.
         maybe_seen = np.zeros(16 * len(train_cells) + 1, bool)
         maybe_seen[train_cells % len(maybe_seen)] = True
@@ -171,30 +192,36 @@ class Block:
         examples = random.permutation(np.flatnonzero(~self._held_out & (self._weight > 0)))
         for start in range(0, len(examples), BATCH_PAIRS):
             pairs = examples[start : start + BATCH_PAIRS]
-            pool = random.integers(len(self.items), size=POOL_PRODUCTS)
+            pool = random.integers(self._sampled, size=POOL_PRODUCTS)
             draws = random.integers(POOL_PRODUCTS, size=(len(pairs), MAX_DRAWS))
             cells = self._user[pairs, None] * len(self.items) + pool[draws]
             seen = maybe_seen[cells % len(maybe_seen)]
             suspects = cells[seen]
             seen[seen.nonzero()] = train_cells.take(np.searchsorted(train_cells, suspects), mode="clip") == suspects
-            items = self.items.rows(np.concatenate([self._item[pairs], pool]))
+            items = self.items.rows(np.concatenate([self._item_row[pairs], pool]))
             yield Batch(self.users.rows(self._user[pairs]), items, self._weight[pairs], draws, ~seen)
 
-    def tally(self, state: np.ndarray) -> Tally:
-        """The sums of ``metrics.user_metrics``, taken where the vectors already are. Needs the whole catalog."""
-        tastes, products, held_out = self.users.embed(state), self.items.embed(state), self._held_out
-        tastes[:, -1] = 1
+    def tally(self, state: np.ndarray, train_auc: bool = True) -> Tally:
+        """The sums of ``metrics.user_metrics``, taken where the vectors already are. The sample must be the catalog.
+
+        Without ``train_auc``, only users with a test pair are scored.
+        """
+        exact = state.astype(np.float64)
+        scored = np.ones_like(self._held_out) if train_auc else np.isin(self._user, self._user[self._held_out])
+        users, user = np.unique(self._user[scored], return_inverse=True)
+        item, held_out = self._item[scored], self._held_out[scored]
+        tastes, products = self.users.embed(exact)[users, :-1], self.items.embed(exact)[: self._sampled]
         untouched_ahead, ahead = np.zeros((2, len(held_out)))
         step = max(1, SCORES_PER_SLICE // len(products))
         for first in range(0, len(tastes), step):
-            part = slice(*np.searchsorted(self._user, [first, first + step]))
-            rows, columns = self._user[part] - first, self._item[part]
-            scores = tastes[first : first + step] @ products.T
-            counts = count_ahead(scores, Contest(rows, columns, held_out[part], rows, scores[rows, columns]))
+            part, some = slice(*np.searchsorted(user, [first, first + step])), tastes[first : first + step]
+            rows, columns = user[part] - first, item[part]
+            contest = Contest(rows, columns, held_out[part], rows, tie_bars(some[rows], products[columns]))
+            counts = count_ahead(score_matrix(some, products), contest)
             untouched_ahead[part], ahead[part] = counts[0], counts[0] + counts[1]
 
         def per_user(values: np.ndarray) -> np.ndarray:
-            return np.bincount(self._user, values, len(tastes))
+            return np.bincount(user, values, len(tastes))
 
         def summed_auc(positives: np.ndarray, negatives: np.ndarray, losses: np.ndarray) -> float:
             auc = np.where(negatives > 0, 1 - losses / np.maximum(positives * negatives, 1), AUC_WITHOUT_NEGATIVES)
@@ -203,7 +230,7 @@ class Block:
         trains, tests, hits = per_user(~held_out), per_user(held_out), per_user(held_out & (ahead <= LIST_LENGTH))
         untouched = len(products) - trains - tests
         return Tally(
-            train_users=np.count_nonzero(trains),
+            train_users=np.count_nonzero(trains) * train_auc,
             train_auc=summed_auc(trains, untouched + tests, per_user(~held_out * ahead)),
             test_users=np.count_nonzero(tests),
             test_auc=summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
@@ -247,32 +274,26 @@ def train_step(state: np.ndarray, batch: Batch, params: RankerParams, catalog_si
     batch.items.descend(state, item_gradient, params.learning_rate, params.item_alpha)
 
 
-def pool_copies(copies: np.ndarray, feature_of: np.ndarray) -> np.ndarray:
-    """The mean of each feature's copies, for features that are numbered from 0."""
-    counts = np.bincount(feature_of)
-    total = np.zeros((len(counts), copies.shape[1]))
-    _add_rows(total, feature_of, copies.astype(np.float64))
-    return total / counts[:, None]
+def settled(start: np.ndarray, growth: np.ndarray, learning_rate: float) -> np.ndarray:
+    """From 0 to 1, how far a learner has come whose accumulators grew by so much."""
+    start = start.astype(np.float64)
+    return -np.expm1(-SETTLING_RATE * learning_rate * (np.sqrt(start + growth) - np.sqrt(start)))
+
+
+def sum_rows(values: np.ndarray, group_of: np.ndarray, groups: int) -> np.ndarray:
+    """The sum of the rows of each group, for groups that are numbered from 0."""
+    total = np.zeros((groups, values.shape[1]), values.dtype)
+    _add_rows(total, group_of, values)
+    return total
 
 
-def merge_copies(
-    origins: np.ndarray, copies: np.ndarray, origin_of: np.ndarray, counts: np.ndarray, learning_rate: float
-) -> np.ndarray:
-    """The states of features that several blocks have trained. A row of ``copies`` is the mean of ``counts`` many.
+def merge_copies(origins: np.ndarray, changes: np.ndarray, separately: np.ndarray, learning_rate: float) -> np.ndarray:
+    """The states of features that several blocks have trained, from the sums of their changes and of ``settled``.
 
     Adding up the changes suits a feature that each block barely moved, but overshoots with one that each block
     took all the way; averaging has the opposite fault. The growth of a copy's accumulator tells how far it has
     settled. The summed change is scaled to how far one learner who saw all those gradients would have come.
     """
-    before, times = origins[:, -2:].astype(np.float64), counts[:, None].astype(origins.dtype)
-
-    def settled(start: np.ndarray, growth: np.ndarray) -> np.ndarray:
-        return -np.expm1(-SETTLING_RATE * learning_rate * (np.sqrt(start + growth) - np.sqrt(start)))
-
-    changes = copies - origins[origin_of]
-    total, separately = np.zeros(origins.shape, origins.dtype), np.zeros(before.shape)
-    _add_rows(total, origin_of, times * changes)
-    _add_rows(separately, origin_of, times * settled(before[origin_of], changes[:, -2:]))
-    scales = np.divide(settled(before, total[:, -2:]), separately, out=np.ones_like(before), where=separately > 0)
-    scales = scales.astype(origins.dtype)
-    return origins + np.column_stack([_scaled(total[:, :-2], scales), total[:, -2:] * scales])
+    together = settled(origins[:, -2:], changes[:, -2:], learning_rate)
+    scales = np.divide(together, separately, out=np.ones_like(together), where=separately > 0).astype(origins.dtype)
+    return origins + np.column_stack([_scaled(changes[:, :-2], scales), changes[:, -2:] * scales])

@@ -6,7 +6,7 @@ broadcast or collected. What an epoch writes, its *outcome*, has three kinds of
 
 - ``own``: the new state of a feature that only one block has, such as a user's identity;
 - ``origin``: the old state of a feature that several blocks have;
-- ``copy``: what one block made of such a feature.
+- ``copy``: how one block changed such a feature, and how far it has ``settled`` there. Both simply add up.
 
 Any number of trials with different parameters share the job. A *bundle* of trials even shares its rows, which
 hold their states one after another, and the examples that a block draws.
@@ -31,7 +31,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from aislerank.functions.arrays import (
     from_bytes,
     from_matrix,
-    list_lengths,
     positions_in,
     to_bytes,
     to_matrix,
@@ -39,7 +38,7 @@ from aislerank.functions.arrays import (
 )
 from aislerank.functions.numbers import hash_bucket, integer_array
 from aislerank.models.blocks import Blocks, dealt_out
-from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, Tally, merge_copies, pool_copies, train_step
+from aislerank.models.descent import INITIAL_ACCUMULATOR, Block, Tally, merge_copies, settled, sum_rows, train_step
 from aislerank.operators.combining import stack
 from aislerank.operators.features import ITEM, USER
 from aislerank.profiles import RankerParams
@@ -66,7 +65,7 @@ _STATE = pa.schema(
         "state": pa.binary(),
     }
 )
-_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32()), ("count", pa.int32())])
+_OUTCOME = pa.schema([*_STATE, ("kind", pa.string()), ("block", pa.int32()), ("settled", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -173,10 +172,10 @@ def _rows(schema: pa.Schema, table: pa.Table, **columns: object) -> pa.Table:
     return pa.table([column(field) for field in schema], schema=schema)
 
 
-def _states(rows: pa.Table, trials: Trials) -> dict[int, np.ndarray]:
+def _by_trial(matrix: np.ndarray, trials: Trials) -> dict[int, np.ndarray]:
     """A read-only state matrix for each trial of a bundle."""
     width = next(iter(trials.values())).no_components + 1 + len(ACCUMULATORS)
-    states = np.broadcast_to(from_bytes(rows["state"]).reshape(len(rows), -1, width), (len(rows), len(trials), width))
+    states = np.broadcast_to(matrix.reshape(len(matrix), -1, width), (len(matrix), len(trials), width))
     return dict(zip(trials, states.swapaxes(0, 1)))
 
 
@@ -189,24 +188,40 @@ def _in_block_order(rows: pa.Table, block: Block) -> pa.Table:
     return rows.take(np.concatenate(order))
 
 
-def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarray]) -> pa.Table:
+def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarray], rates: list[float]) -> pa.Table:
     """A block's share of the outcome, from the states of its trials before and after the epoch."""
-    holders = list_lengths(rows["blocks"])
-    changed = np.any([old[:, -2:] != new[:, -2:] for old, new in zip(before, after)], axis=(0, 2))
+    shared, keeps_list = to_numpy(rows["shared"]), to_numpy(rows["blocks"].is_valid())
+    changed = shared & np.any([old[:, -2:] != new[:, -2:] for old, new in zip(before, after)], axis=(0, 2))
+    changes = [new[changed] - old[changed] for old, new in zip(before, after)]
+    progress = [settled(old[changed, -2:], change[:, -2:], rate) for old, change, rate in zip(before, changes, rates)]
 
     def of_kind(kind: str, chosen: np.ndarray, states: list[np.ndarray], **more: object) -> pa.Table:
-        state = to_bytes(np.hstack([matrix[chosen] for matrix in states]))
-        return _rows(_OUTCOME, rows.drop_columns("state").filter(chosen), kind=kind, state=state, **more)
+        described = rows.drop_columns("state").filter(chosen)
+        return _rows(_OUTCOME, described, kind=kind, state=to_bytes(np.hstack(states)), **more)
 
     return pa.concat_tables(
         [
-            of_kind("own", holders == 1, after),
-            of_kind("origin", holders > 1, before),
-            of_kind("copy", (holders != 1) & changed, after, blocks=None, count=1),
+            of_kind("own", ~shared, [new[~shared] for new in after]),
+            of_kind("origin", shared & keeps_list, [old[shared & keeps_list] for old in before]),
+            of_kind("copy", changed, changes, blocks=None, settled=to_bytes(np.hstack(progress))),
         ]
     )
 
 
+def deliveries(state: DataFrame, blocks: Blocks, epoch: int) -> DataFrame:
+    """A copy of each state row for every ``block`` that needs it in an epoch, and whether it is ``shared``.
+
+    One of them, drawn by a hash of the feature, carries the feature's list and hands it on. A list of n blocks thus
+    comes to each of them once in n times, so what a block receives follows its features, not the number of blocks.
+    """
+    hosts = F.array_distinct(F.transform("blocks", lambda number: blocks.host(number, epoch)))
+    routed = state.withColumn("hosts", hosts).selectExpr(
+        "*", "size(hosts) > 1 AS shared", "pmod(xxhash64(side, feature), size(hosts)) AS keeper"
+    )
+    sent = routed.selectExpr("*", "posexplode(hosts) AS (place, block)")
+    return sent.selectExpr("bundle", *FEATURE, "state", "block", "shared", "if(place = keeper, blocks, NULL) AS blocks")
+
+
 def _by_task(df: DataFrame, bundles: Bundles, part: Column, parts: int) -> GroupedData:
     """Group by bundle and by a part number below ``parts``."""
     place = F.array_position(integer_array(bundles), F.col("bundle")).cast("int") - 1
@@ -221,6 +236,7 @@ def run_epoch(
     train: Collection[int],
     measure: Collection[int] = (),
     folder: str | None = None,
+    train_auc: bool = True,
 ) -> tuple[WorkTable, dict[int, Scores]]:
     """Write the outcome of an epoch for the trials in ``train``, after scoring those in ``measure`` as they are.
 
@@ -233,11 +249,11 @@ def run_epoch(
     def run_block(rows: pa.Table, packed: pa.Table) -> pa.Table:
         if not len(rows):
             return _OUTCOME.empty_table()
-        block, trials = Block(packed), bundles[rows["bundle"][0].as_py()]
+        block, trials = Block(packed.sort_by([("number", "descending")])), bundles[rows["bundle"][0].as_py()]
         rows = _in_block_order(rows, block)
-        before = _states(rows, trials)
+        before = _by_trial(from_bytes(rows["state"]), trials)
         for number in trials.keys() & measure:
-            sums = block.tally(before[number])._asdict()
+            sums = block.tally(before[number], train_auc)._asdict()
             tallies.add(Counter({(number, name): int(value / _TALLY_UNIT) for name, value in sums.items()}))
         after = {number: matrix.copy() for number, matrix in before.items() if number in train}
         if not after:
@@ -248,12 +264,12 @@ def run_epoch(
                 train_step(matrix, batch, trials[number], catalog_size)
         if not all(np.isfinite(matrix).all() for matrix in after.values()):
             raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate or the penalties")
-        return _outcome_rows(rows, [before[number] for number in after], list(after.values()))
+        rates = [trials[number].learning_rate for number in after]
+        return _outcome_rows(rows, [before[number] for number in after], list(after.values()), rates)
 
-    # Only a feature's first block gets the list of its blocks, and hands it on.
-    sent = state.selectExpr("*", "posexplode(blocks) AS (place, block)")
-    sent = sent.selectExpr("bundle", *FEATURE, "state", "block", "if(place = 0, blocks, NULL) AS blocks")
-    packed = blocks.table.rows.withColumn("bundle", F.explode(integer_array(bundles)))
+    sent = deliveries(state, blocks, epoch)
+    placed = blocks.table.rows.withColumns({"number": F.col("block"), "block": blocks.host(F.col("block"), epoch)})
+    packed = placed.withColumn("bundle", F.explode(integer_array(bundles)))
     left, right = (_by_task(df, bundles, F.col("block"), blocks.count) for df in (sent, packed.toDF(*packed.columns)))
     outcome = WorkTable(left.cogroup(right).applyInArrow(run_block, from_arrow_schema(_OUTCOME)), folder)
     totals = {number: Tally(*(tallies.value[number, name] for name in Tally._fields)) for number in measure}
@@ -269,9 +285,9 @@ def _pool(copies: pa.Table) -> pa.Table:
     copies = copies.sort_by("block")
     names = _feature_names(copies)
     feature_of = positions_in(names, pc.unique(names))
-    _, firsts, counts = np.unique(feature_of, return_index=True, return_counts=True)
-    means = to_bytes(pool_copies(from_bytes(copies["state"]), feature_of))
-    return _rows(_OUTCOME, copies.take(firsts), state=means, count=pa.array(counts))
+    firsts = np.unique(feature_of, return_index=True)[1]
+    changes, progress = (sum_rows(from_bytes(copies[name]), feature_of, len(firsts)) for name in ("state", "settled"))
+    return _rows(_OUTCOME, copies.take(firsts), state=to_bytes(changes), settled=to_bytes(progress))
 
 
 def _merge(rows: pa.Table, bundles: Bundles) -> pa.Table:
@@ -280,9 +296,13 @@ def _merge(rows: pa.Table, bundles: Bundles) -> pa.Table:
     copies = rows.filter(pc.equal(rows["kind"], "copy")).sort_by("block")
     if not len(copies):
         return _rows(_STATE, origins)
-    origin_of, counts = positions_in(_feature_names(copies), _feature_names(origins)), to_numpy(copies["count"])
-    old, new = _states(origins, trials), _states(copies, trials)
-    merged = [merge_copies(old[n], new[n], origin_of, counts, params.learning_rate) for n, params in trials.items()]
+    origin_of = positions_in(_feature_names(copies), _feature_names(origins))
+    changes, progress = (sum_rows(from_bytes(copies[name]), origin_of, len(origins)) for name in ("state", "settled"))
+    old, moved = _by_trial(from_bytes(origins["state"]), trials), _by_trial(changes, trials)
+    merged = [
+        merge_copies(old[number], moved[number], separately, params.learning_rate)
+        for (number, params), separately in zip(trials.items(), np.hsplit(progress, len(trials)))
+    ]
     return _rows(_STATE, origins, state=to_bytes(np.hstack(merged)))
 
 
@@ -306,8 +326,8 @@ def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
 def trial_parameters(outcome: DataFrame, bundle: int, place: int, params: RankerParams, block_count: int) -> DataFrame:
     """The trial at a place in a bundle after an epoch, in the form of ``HybridModel.parameters``."""
     width, values = params.no_components, F.col("values")
-    state_bytes = 4 * (width + 1 + len(ACCUMULATORS))
-    alone = outcome.withColumn("state", F.substring("state", 1 + place * state_bytes, state_bytes))
+    sizes = {"state": 4 * (width + 1 + len(ACCUMULATORS)), "settled": 4 * len(ACCUMULATORS)}
+    alone = outcome.withColumns({name: F.substring(name, 1 + place * size, size) for name, size in sizes.items()})
     state = settle(alone, {bundle: {place: params}}, block_count)
     return state.withColumn("values", F.arrow_udf(_decode, "array<float>")("state")).select(
         *FEATURE,

@@ -6,50 +6,70 @@ Dot products are fitted to 1 for the pairs that occur, each counting one plus it
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import flatten, from_matrix, to_matrix, to_numpy
 from aislerank.functions.numbers import hash_bucket, vector_mean
 from aislerank.models.factors import vector_width, zero_filled
 from aislerank.models.tiles import Tiling
-from aislerank.operators.combining import overall
-from aislerank.operators.splitting import build_id_indexes, interaction_matrix, train_pairs
-from aislerank.session import cores
-from aislerank.sources.tables import records_table
-
-ALS_BLOCK_PAIRS = 10_000_000
+from aislerank.operators.combining import PAIR, overall, skew_join
+from aislerank.operators.splitting import train_pairs
+from aislerank.session import loop_session, parallelism
+from aislerank.sources.scratch import WorkTable
 
 
 def implicit_factors(
-    split: DataFrame, width: int = 24, confidence: float = 4.0, penalty: float = 0.3, sweeps: int = 8, seed: int = 42
+    split: DataFrame,
+    width: int = 24,
+    confidence: float = 4.0,
+    penalty: float = 0.3,
+    sweeps: int = 8,
+    seed: int = 42,
+    tiling: Tiling = Tiling(),
 ) -> tuple[DataFrame, DataFrame]:
-    """Vector tables for the users and products of a split, learned from its train pairs by Spark's ALS.
+    """Vector tables for the users and products of a split, learned from its train pairs by alternating least squares.
 
-    A user without train pairs gets the average user's vector, and such a product gets zeros.
+    The ``penalty`` counts once per pair. A user without train pairs gets the average user's vector, and such a
+    product gets zeros.
     """
-    spark, train = split.sparkSession, train_pairs(split)
-    user_index, item_index = build_id_indexes(split)
-    learned_users = learned_items = records_table(spark, [], "id int, features array<float>")
-    if pairs := train.count():
-        blocks = max(cores(spark), ceil(pairs / ALS_BLOCK_PAIRS))
-        als = ALS(rank=width, maxIter=sweeps, regParam=penalty, implicitPrefs=True, alpha=confidence, seed=seed)
-        als.setParams(userCol="user_idx", itemCol="item_idx", ratingCol="weight").setNumBlocks(blocks)
-        model = als.fit(interaction_matrix(train, user_index, item_index))
-        learned_users, learned_items = model.userFactors, model.itemFactors
+    if sweeps < 1:
+        raise ValueError("There must be at least one sweep")
+    spark, loop = split.sparkSession, loop_session(split.sparkSession)
+    train = train_pairs(split).select(*PAIR, (F.col("weight") * confidence).alias("weight"))
+    by_user, by_product = (WorkTable(in_pieces(train, key, tiling.tile_rows), reader=loop) for key in PAIR)
+    ridge = penalty * F.col("pairs")
+
+    def draw(place: Column) -> Column:
+        return F.xxhash64(F.lit(seed), "user_id", place) / (2.0**63 * width**0.5)
+
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), draw).alias("factors")
+    users, products = WorkTable(by_user.rows.select("user_id").distinct().select("user_id", start)), None
+    for _ in range(sweeps):
+        solved = _solve_side(by_product.rows, "product_id", users.rows, width, ridge)
+        products = products.then(solved) if products else WorkTable(solved)
+        users = users.then(_solve_side(by_user.rows, "user_id", products.rows, width, ridge))
+    by_user.drop()
+    by_product.drop()
+
+    def vectors(key: str, learned: DataFrame) -> DataFrame:
+        return split.select(key).distinct().join(learned, key, "left").select(key, F.lit(0.0).alias("bias"), "factors")
 
-    def vectors(index: DataFrame, learned: DataFrame) -> DataFrame:
-        known = index.join(learned.toDF("idx", "factors"), "idx", "left")
-        return known.select(index.columns[0], F.lit(0.0).alias("bias"), "factors")
+    users, products = (table.then(table.rows, spark).rows for table in (users, products))
+    average_user = overall(users, F.when(F.count("*") > 0, vector_mean("factors", width)))
+    everyone = vectors("user_id", users).withColumn("factors", F.coalesce("factors", average_user))
+    return zero_filled(everyone, width), zero_filled(vectors("product_id", products), width)
 
-    average_user = overall(learned_users, F.when(F.count("*") > 0, vector_mean("features", width)))
-    users = vectors(user_index, learned_users).withColumn("factors", F.coalesce("factors", average_user))
-    return zero_filled(users, width), zero_filled(vectors(item_index, learned_items), width)
+
+def in_pieces(pairs: DataFrame, key: str, piece_rows: int) -> DataFrame:
+    """Give each pair a ``piece``, so that about ``piece_rows`` pairs at most have the same ``key`` and piece."""
+    pieces = pairs.groupBy(key).agg(F.ceil(F.count("*") / piece_rows).alias("pieces")).where(F.col("pieces") > 1)
+    piece = hash_bucket(F.coalesce("pieces", F.lit(1)), *PAIR)
+    return skew_join(pairs, pieces, key, "left").select(*pairs.columns, piece.alias("piece"))
 
 
 def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
@@ -67,38 +87,45 @@ def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _touched_terms(touched: pa.Array) -> pa.Array:
-    """What each list of products adds to the normal equations: a matrix, with the right side as its last column."""
-    owners, products = flatten(touched)
-    factors, weights = to_matrix(products.field("factors")), to_numpy(products.field("weight"))[:, None]
+    """What each list of partners adds to the normal equations: a matrix, with the right side as its last column."""
+    owners, partners = flatten(touched)
+    factors, weights = to_matrix(partners.field("factors")), to_numpy(partners.field("weight"))[:, None]
     weighted = np.column_stack([weights * factors, 1 + weights])
-    starts = np.searchsorted(owners, np.arange(len(touched)))
-    return from_matrix(np.hstack([np.add.reduceat(factor[:, None] * weighted, starts) for factor in factors.T]))
+    bounds = np.searchsorted(owners, np.arange(len(touched) + 1))
+    return from_matrix(np.array([(factors[a:b].T @ weighted[a:b]).ravel() for a, b in pairwise(bounds)]))
 
 
-def fold_in_users(
-    pairs: DataFrame, products: DataFrame, penalty: float = 1.0, tiling: Tiling = Tiling()
-) -> DataFrame:
-    """The least-squares vector of each user of distinct, weighted pairs, with the product vectors held fixed.
+def _solve_side(pairs: DataFrame, key: str, fixed: DataFrame, width: int, ridge: Column) -> DataFrame:
+    """Each ``key`` of pairs ``in_pieces``, its number of ``pairs``, and its best ``factors`` given the other side's.
 
-    Untouched products enter through one Gram matrix that all users share. A user's own products are summed in
-    pieces of at most a tile.
+    What it has not touched enters through one Gram matrix that all share, and its own pairs are summed piece by piece.
     """
-    width = vector_width(products)
-    pieces = max(1, ceil(products.count() / tiling.tile_rows))
-    shared = _gram_matrix(products, width) + penalty * np.eye(width)
+    gram = _gram_matrix(fixed, width)
 
-    def solve(terms: pa.Array) -> pa.Array:
+    def solve(terms: pa.Array, ridges: pa.Array) -> pa.Array:
         owners, parts = flatten(terms)
         sums = np.add.reduceat(to_matrix(parts), np.searchsorted(owners, np.arange(len(terms))))
         equations = sums.reshape(-1, width, width + 1)
-        return from_matrix(np.linalg.solve(shared + equations[:, :, :-1], equations[:, :, -1:])[:, :, 0])
+        matrices = gram + to_numpy(ridges)[:, None, None] * np.eye(width) + equations[:, :, :-1]
+        return from_matrix(np.linalg.solve(matrices, equations[:, :, -1:])[:, :, 0])
 
+    other = fixed.columns[0]
     return (
-        pairs.join(products, "product_id")
-        .groupBy("user_id", hash_bucket(pieces, "product_id"))
+        skew_join(pairs, fixed.select(other, "factors"), other)
+        .repartition(parallelism(pairs.sparkSession), key, "piece")
+        .groupBy(key, "piece")
         .agg(F.collect_list(F.struct("weight", "factors")).alias("touched"))
         .withColumn("terms", F.arrow_udf(_touched_terms, "array<double>")("touched"))
-        .groupBy("user_id")
-        .agg(F.sum(F.size("touched")).alias("n_products"), F.collect_list("terms").alias("terms"))
-        .select("user_id", "n_products", F.arrow_udf(solve, "array<double>")("terms").alias("factors"))
+        .groupBy(key)
+        .agg(F.sum(F.size("touched")).alias("pairs"), F.collect_list("terms").alias("terms"))
+        .select(key, "pairs", F.arrow_udf(solve, "array<double>")("terms", ridge).alias("factors"))
     )
+
+
+def fold_in_users(
+    pairs: DataFrame, products: DataFrame, penalty: float = 1.0, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """The least-squares vector of each user of distinct, weighted pairs, with the product vectors held fixed."""
+    pieces = in_pieces(pairs, "user_id", tiling.tile_rows)
+    solved = _solve_side(pieces, "user_id", products, vector_width(products), F.lit(penalty))
+    return solved.withColumnRenamed("pairs", "n_products")

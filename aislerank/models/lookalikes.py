@@ -134,8 +134,8 @@ def lookalikes(
     key, tasks = vectors.columns[0], parallelism(vectors.sparkSession)
     unit = checkpoint(directions(vectors).toDF("query", "bias", "factors").repartition(tasks, "query"))
     count = unit.count()
-    if count <= n + 1:
-        return as_similarities(_exact_lists(unit, unit, n, tiling), key)
+    if count < 2:
+        return as_similarities(vectors.sparkSession.createDataFrame([], list_schema(unit, unit)), key)
     codebooks = _learn_codebooks(unit, count, index)
     probes = _probes_needed(unit, codebooks, n, index.recall)
 

@@ -22,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import contiguous, flatten, to_numpy
+from aislerank.functions.arrays import contiguous, flatten, to_matrix, to_numpy
 from aislerank.functions.numbers import hash_bucket
-from aislerank.models.factors import score_pairs
 from aislerank.models.serving import LIST_LENGTH
-from aislerank.models.tiles import TIE, Targets, Tile, Tiling, query_matrix
+from aislerank.models.tiles import NOISE, Targets, Tile, Tiling, score_matrix, tie_bars
 from aislerank.operators.combining import PAIR, overall, skew_join
 from aislerank.operators.ordering import with_running_totals
 from aislerank.operators.splitting import TEST, TRAIN, is_held_out
@@ -79,7 +78,7 @@ Counter = Callable[[pa.Table, Tile, Contest], tuple[np.ndarray, np.ndarray]]
 
 
 def _count_exactly(queries: pa.Table, tile: Tile, contest: Contest) -> tuple[np.ndarray, np.ndarray]:
-    return count_ahead(query_matrix(queries) @ tile.matrix.T, contest)
+    return count_ahead(score_matrix(to_matrix(queries["factors"]), tile.matrix), contest)
 
 
 def _standings_in_tile(queries: pa.Table, tile: Tile, counter: Counter) -> pa.RecordBatch:
@@ -88,11 +87,11 @@ def _standings_in_tile(queries: pa.Table, tile: Tile, counter: Counter) -> pa.Re
     marks = flatten(queries["marks"])[1]
     if "scored" in queries.column_names:
         owners, placed = flatten(queries["scored"])
-        scores = to_numpy(placed.field("score"))
+        bars = to_numpy(placed.field("bar"))
     else:
         owners, placed = rows, marks
-        scores = np.einsum("ij,ij->i", query_matrix(queries)[rows], tile.matrix[columns])
-    ahead = counter(queries, tile, Contest(rows, columns, to_numpy(marks.field("held_out")), owners, scores - TIE))
+        bars = tie_bars(to_matrix(queries["factors"])[rows], tile.matrix[columns])
+    ahead = counter(queries, tile, Contest(rows, columns, to_numpy(marks.field("held_out")), owners, bars))
     return pa.record_batch(
         {
             "user_id": contiguous(queries["query"]).take(owners),
@@ -105,14 +104,19 @@ def _standings_in_tile(queries: pa.Table, tile: Tile, counter: Counter) -> pa.Re
 
 
 def _with_own_scores(queries: DataFrame, marks: DataFrame, targets: Targets, piece_rows: int) -> DataFrame:
-    """List the scores of each user's pairs, for the tiles that do not hold those products. Long lists in pieces."""
+    """List the bars of each user's pairs, for the tiles that do not hold those products. Long lists in pieces."""
     pairs = targets.restrict(marks).select("query", "target", "held_out").toDF(*PAIR, "held_out")
     pieces = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    scored = score_pairs(pairs, queries.withColumn("bias", F.lit(0.0)), targets.rows)
+    tastes = queries.select(F.col("query").alias("user_id"), F.col("factors").alias("tastes"))
+    products = targets.rows.toDF("product_id", "bias", "factors")
+    both = skew_join(skew_join(pairs, tastes, "user_id"), products, "product_id")
+    terms = F.zip_with("tastes", "factors", lambda taste, factor: taste.cast("double") * factor)
+    least = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + (term - NOISE * F.abs(term)))
+    scored = both.select(*pairs.columns, (least + F.col("bias")).alias("bar"))
     lists = (
         skew_join(scored, pieces, "user_id")
         .groupBy(F.col("user_id").alias("query"), hash_bucket(F.col("pieces"), "product_id"))
-        .agg(F.collect_list(F.struct(F.col("product_id").alias("target"), "held_out", "score")).alias("scored"))
+        .agg(F.collect_list(F.struct(F.col("product_id").alias("target"), "held_out", "bar")).alias("scored"))
     )
     return queries.join(lists.select("query", "scored"), "query")
 

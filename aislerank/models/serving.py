@@ -10,23 +10,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import contiguous, to_numpy
+from aislerank.functions.arrays import contiguous, to_matrix, to_numpy
 from aislerank.functions.numbers import dot
-from aislerank.models.tiles import TIE, Targets, Tile, Tiling, in_slices
+from aislerank.models.tiles import Targets, Tile, Tiling, in_slices, score_matrix
 from aislerank.operators.combining import PAIR, overall, stack
 from aislerank.operators.ordering import top_per_group
 from aislerank.operators.popularity import top_products
 
 LIST_LENGTH = 10
+# Listed scores keep so many significant bits, which absorbs the noise by which equal sums differ.
+_SCORE_BITS = 40
 
 
 def best_in_tile(queries: pa.Table, tile: Tile, n: int) -> pa.RecordBatch:
     """Kernel: each query's ``n`` best unmarked targets, ties going to the smaller id."""
-    scores, columns = tile.candidates(queries, n)
-    place = max(0, scores.shape[1] - n)
-    cutoff = np.maximum(np.partition(scores, place, axis=1)[:, place] - TIE, np.finfo(float).min)
-    rows, cells = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), scores.shape[1])
-    values, columns = np.rint(scores[rows, cells] / TIE) * TIE, columns[rows, cells]
+    scores = score_matrix(to_matrix(queries["factors"]), tile.matrix)
+    scores[tile.marked_cells(queries)] = -np.inf
+    place = max(0, len(tile) - n)
+    nth = np.partition(scores, place, axis=1)[:, place]
+    cutoff = np.maximum(nth - np.ldexp(np.abs(nth), 1 - _SCORE_BITS), np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(tile))
+    fractions, exponents = np.frexp(scores[rows, columns])
+    values = np.ldexp(np.rint(np.ldexp(fractions, _SCORE_BITS)), exponents - _SCORE_BITS)
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
     best = np.lexsort((columns, -values, rows))[rank <= n]
     return pa.record_batch(
@@ -50,7 +55,7 @@ def merge_lists(lists: DataFrame, n: int) -> DataFrame:
 
 
 def best_targets(
-    queries: DataFrame, targets: DataFrame, n: int, exclude: DataFrame | None, tiling: Tiling, tile_type: type = Tile
+    queries: DataFrame, targets: DataFrame, n: int, exclude: DataFrame | None, tiling: Tiling
 ) -> DataFrame:
     """Rows of ``query``, ``rank``, ``target`` and ``score``, skipping the (query, target) pairs in ``exclude``."""
     tiled = Targets(targets, tiling)
@@ -59,7 +64,6 @@ def best_targets(
         None if exclude is None else exclude.toDF("query", "target"),
         partial(best_in_tile, n=n),
         list_schema(queries, targets),
-        tile_type,
     )
     return lists if tiled.tiles == 1 else merge_lists(lists, n)
 
@@ -70,11 +74,10 @@ def recommend(
     seen: DataFrame | None = None,
     n: int = LIST_LENGTH,
     tiling: Tiling = Tiling(),
-    tile_type: type = Tile,
 ) -> DataFrame:
     """Each user's ``n`` best products outside the pairs in ``seen``, which may hold repeats and guests."""
     exclude = None if seen is None else seen.select(*PAIR)
-    return best_targets(users, products, n, exclude, tiling, tile_type).toDF("user_id", "rank", "product_id", "score")
+    return best_targets(users, products, n, exclude, tiling).toDF("user_id", "rank", "product_id", "score")
 
 
 def recommend_with_fallback(
@@ -85,9 +88,12 @@ def recommend_with_fallback(
     popularity: DataFrame,
     n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """A list for everyone: by the ``model`` for users with a vector, ``popular`` for the rest of the audience."""
+    """A list for everyone: by the ``model`` for users with a vector, ``popular`` for the rest of the audience.
+
+    A null in the audience stands for a guest.
+    """
     entry = F.struct("rank", "product_id", F.col("total_score").cast("double").alias("score"))
-    strangers = audience.select("user_id").dropna().distinct().join(users.select("user_id"), "user_id", "left_anti")
+    strangers = audience.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
     popular = strangers.withColumn("entries", overall(top_products(popularity, n), F.collect_list(entry)))
     return stack(
         recommend(users, products, seen, n).withColumn("source", F.lit("model")),

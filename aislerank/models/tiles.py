@@ -23,8 +23,8 @@ from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.session import parallelism
 from aislerank.sources.scratch import checkpoint
 
-# Scores closer than this are tied. It absorbs the noise by which equal sums differ with the order of adding.
-TIE = 2.0**-40
+# Equal sums differ with the order of adding, by less than this share of the absolute values of their terms.
+NOISE = 2.0**-44
 SCORES_PER_SLICE = 1 << 20
 
 
@@ -36,9 +36,17 @@ class Tiling:
     block_rows: int = 200_000
 
 
-def query_matrix(queries: pa.Table) -> np.ndarray:
-    """The queries' factors, followed by a 1 that picks up the target's bias."""
-    return np.column_stack([to_matrix(queries["factors"]), np.ones(len(queries))])
+def score_matrix(factors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The scores of queries' factors against rows of factors and a bias. A query's own bias changes no order."""
+    scores = factors @ targets[:, :-1].T
+    scores += np.ascontiguousarray(targets[:, -1])
+    return scores
+
+
+def tie_bars(factors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For pairs of rows, the least value that ``score_matrix`` can give a target whose score ties with theirs."""
+    terms = factors * targets[:, :-1]
+    return terms.sum(axis=1) - NOISE * np.abs(terms).sum(axis=1) + targets[:, -1]
 
 
 class Tile:
@@ -59,15 +67,6 @@ class Tile:
         rows, marks = flatten(queries["marks"])
         return rows, positions_in(marks.field("target"), self.ids)
 
-    def candidates(self, queries: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores among which each query's ``n`` best are found, and the column of the target behind each.
-
-        Marked targets score minus infinity. The query's own bias is left out, as it changes no order.
-        """
-        scores = query_matrix(queries) @ self.matrix.T
-        scores[self.marked_cells(queries)] = -np.inf
-        return scores, np.broadcast_to(np.arange(len(self)), scores.shape)
-
 
 Kernel = Callable[[pa.Table, Tile], pa.RecordBatch]
 
@@ -80,14 +79,12 @@ def in_slices(kernel: Kernel, queries: pa.Table, tile: Tile) -> Iterator[pa.Reco
             yield kernel(queries.slice(start, step), tile)
 
 
-def scan_cells(
-    queries: DataFrame, targets: DataFrame, cell: Sequence[str], kernel: Kernel, schema: str, tile_type: type = Tile
-) -> DataFrame:
+def scan_cells(queries: DataFrame, targets: DataFrame, cell: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Run a kernel on the queries and targets of each cell. The caller keeps the cells bounded."""
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def scan(cell_queries: pa.Table, cell_targets: pa.Table) -> pa.Table:
-        batches = list(in_slices(kernel, cell_queries, tile_type(cell_targets)))
+        batches = list(in_slices(kernel, cell_queries, Tile(cell_targets)))
         return pa.Table.from_batches(batches) if batches else empty
 
     tasks = parallelism(queries.sparkSession)
@@ -110,16 +107,14 @@ class Targets:
         typed = marks.withColumn("target", F.col("target").cast(ids.schema[0].dataType))
         return typed.join(F.broadcast(ids) if self.tiles == 1 else ids, "target", "left_semi")
 
-    def scan(
-        self, queries: DataFrame, marks: DataFrame | None, kernel: Kernel, schema: str, tile_type: type = Tile
-    ) -> DataFrame:
+    def scan(self, queries: DataFrame, marks: DataFrame | None, kernel: Kernel, schema: str) -> DataFrame:
         """Run a kernel on every query (``query``, ``bias``, ``factors`` and more) against every tile.
 
         ``marks`` are pairs of ``query`` and ``target`` that the kernel treats specially. Each query gets
         those of the tile at hand as a list, so no list is longer than a tile.
         """
         if self.tiles == 1:
-            return self._scan_broadcast(queries, marks, kernel, schema, tile_type)
+            return self._scan_broadcast(queries, marks, kernel, schema)
         # Both sides are spread over all tasks before they are copied, so that no task makes all the copies.
         tasks = parallelism(queries.sparkSession)
         queries, targets = checkpoint(queries.repartition(tasks, "query")), self.rows.repartition(tasks, "target")
@@ -127,7 +122,7 @@ class Targets:
         queries = queries.withColumn("block", hash_bucket(blocks, "query")).withColumn("tile", each_bucket(self.tiles))
         targets = targets.withColumn("tile", hash_bucket(self.tiles, "target")).withColumn("block", each_bucket(blocks))
         marked = self._with_marks(queries, marks, ["query", "tile"])
-        return scan_cells(marked, targets, ["block", "tile"], kernel, schema, tile_type)
+        return scan_cells(marked, targets, ["block", "tile"], kernel, schema)
 
     def _with_marks(self, queries: DataFrame, marks: DataFrame | None, on: list[str]) -> DataFrame:
         if marks is None:
@@ -136,14 +131,12 @@ class Targets:
         tiled = self.restrict(marks).withColumn("tile", hash_bucket(self.tiles, "target"))
         return queries.join(tiled.groupBy(*on).agg(F.collect_set(mark).alias("marks")), on, "left")
 
-    def _scan_broadcast(
-        self, queries: DataFrame, marks: DataFrame | None, kernel: Kernel, schema: str, tile_type: type
-    ) -> DataFrame:
+    def _scan_broadcast(self, queries: DataFrame, marks: DataFrame | None, kernel: Kernel, schema: str) -> DataFrame:
         spark = queries.sparkSession
         shared = spark.sparkContext.broadcast(self.rows.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = tile_type(shared.value)
+            tile = Tile(shared.value)
             for batch in batches:
                 yield from in_slices(kernel, pa.table(batch), tile)
 

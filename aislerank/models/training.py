@@ -30,6 +30,7 @@ from aislerank.models.serving import LIST_LENGTH, recommend
 from aislerank.operators.combining import stack
 from aislerank.operators.splitting import train_pairs
 from aislerank.profiles import RankerParams
+from aislerank.session import together
 from aislerank.sources.files import Journal
 from aislerank.sources.scratch import WorkTable, scratch_folder
 from aislerank.sources.tables import records_table
@@ -182,12 +183,12 @@ def _read_bookmark(spark: SparkSession, folder: str, mark: dict) -> tuple[Hybrid
     return HybridModel.from_parameters(table.rows, mark["key_types"], params, mark["epoch"]), table
 
 
-def _scores_at(folder: str, mark: dict, data: TrainingSet) -> Scores:
-    """Score a model by a job of its own, which is needed when no block holds the whole catalog."""
+def _scores_at(folder: str, mark: dict, data: TrainingSet, train_auc: bool) -> Scores:
+    """The scores that the blocks would tally, by a tiled job, since no task can hold a catalog of several slices."""
     model, table = _read_bookmark(data.pairs.sparkSession, folder, mark)
     scores = mean_scores(*data.embedded_by(model), data.pairs)
     table.drop()
-    return scores
+    return scores if train_auc else replace(scores, train_auc=None)
 
 
 def fit_early_stopping(
@@ -195,11 +196,13 @@ def fit_early_stopping(
     params: RankerParams | Sequence[RankerParams] = RankerParams(),
     folder: str | None = None,
     blocking: Blocking = Blocking(),
+    train_auc: bool = True,
 ) -> Search:
     """Train until the test AUC stops rising, and keep the best epoch. Several ``params`` train side by side.
 
     Epochs are written under ``folder``, where ``best_model_so_far`` finds the leading one at any time. To keep
     the final test untouched, pass a split of the train pairs, whose test side then serves for validation.
+    Leaving out the ``train_auc`` saves time and changes nothing else.
     """
     spark = data.pairs.sparkSession
     folder = folder or scratch_folder(spark)
@@ -211,13 +214,16 @@ def fit_early_stopping(
 
     for epoch in count(1):
         # The next epoch's tasks receive this epoch's model anyway, so they measure it before they train on.
-        measure = {trial.number for trial in live if blocks.shards == 1}
+        measure = {trial.number for trial in live if blocks.slices == 1}
         train = {trial.number for trial in live if epoch < trial.params.epochs}
         state = settle(outcome.rows, bundles, blocks.count)
-        following, tallied = run_epoch(state, blocks, bundles, epoch + 1, train, measure, folder)
+        following, tallied = run_epoch(state, blocks, bundles, epoch + 1, train, measure, folder, train_auc)
         bookmark = partial(_bookmark, outcome, bundles, epoch=epoch, data=data, blocks=blocks)
+        apart = [trial for trial in live if trial.number not in measure]
+        jobs = {trial.number: partial(_scores_at, folder, bookmark(trial), data, train_auc) for trial in apart}
+        tallied.update(zip(jobs, together(spark, *jobs.values())))
         for trial in live:
-            trial.history.append(tallied.get(trial.number) or _scores_at(folder, bookmark(trial), data))
+            trial.history.append(tallied[trial.number])
         leader = min(trials, key=lambda trial: trial.standing)
         log.info("Epoch %d, %d trials: trial %d leads with %s", epoch, len(live), leader.number, leader.best)
 

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.times import utc_month
 from aislerank.operators.combining import stack
 from aislerank.operators.ordering import top_n
-from aislerank.operators.profiling import activity_counts, busiest
-from aislerank.sources.scratch import checkpoint
+from aislerank.operators.profiling import activity_counts
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
-_COUNTER_ERROR = 3.5
-_MERGE_GROUPS = 256
 PERCENTS = (25, 50, 75, 90, 99)
 
 
@@ -62,17 +60,24 @@ def activity_quantiles(events: DataFrame, key: str, percents: Sequence[int] = PE
 def frequent_items(events: DataFrame, key: str, n: int, error: float = 1e-4) -> DataFrame:
     """Estimate the ``n`` busiest keys and their ``events``, each off by at most the share ``error`` of all rows.
 
-    Only one sketch per task is shuffled, and sketches are merged in two levels. Where fewer than ``n`` keys
-    stand out from the error, the sketch cannot name enough of them and the keys are counted exactly instead.
+    Each task shuffles only a Misra-Gries summary: it keeps its m largest counts, less the next largest, and so loses
+    at most its rows over m + 1 on any key. Counts that fall to zero stay listed, so there are always keys to name.
     """
-    counters = max(n, ceil(_COUNTER_ERROR / error))
-    sketches = (
-        events.select(F.col(key).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .dropna()
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"))
-    )
-    # Grouping by a constant, unlike a global aggregate, has nothing to merge when there are no rows.
-    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-    found = checkpoint(merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {n})"))).toDF(key, "events"))
-    return top_n(found, [F.desc("events"), key], n) if found.count() == n else busiest(events, key, n)
+    counters = max(n, ceil(1 / error))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = []
+        for batch in batches:
+            arrived = pa.table(pc.value_counts(batch[key]).flatten(), [key, "rows"])
+            sums = pa.concat_tables([*summary, arrived]).group_by(key, use_threads=False).aggregate([("rows", "sum")])
+            largest = pc.select_k_unstable(sums, counters + 1, [("rows_sum", "descending"), (key, "ascending")])
+            ranked = sums.take(largest)
+            lost = ranked["rows_sum"][counters] if len(ranked) > counters else 0
+            summary = [pa.table({key: ranked[key], "rows": pc.subtract(ranked["rows_sum"], lost)})[:counters]]
+        for table in summary:
+            yield from table.to_batches()
+
+    keys = events.select(key).dropna()
+    summaries = keys.mapInArrow(summarise, f"{key} {keys.dtypes[0][1]}, rows bigint")
+    estimates = summaries.groupBy(key).agg(F.greatest(F.sum("rows"), F.lit(1)).alias("events"))
+    return top_n(estimates, [F.desc("events"), key], n)

@@ -4,14 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aislerank.models.descent import Block, loss_slope, merge_copies, train_step
+from aislerank.models.descent import Block, loss_slope, merge_copies, settled, train_step
 from aislerank.models.epochs import Scores
 from aislerank.models.training import Trial
 from aislerank.profiles import RankerParams
 
 
 def block_with(items, held_out, weight=1.0):
-    """One user with two tokens, and two products that share a token."""
+    """One user with two tokens, and two products that share a token and are also the sample."""
     columns = {
         "user_features": ["id:0", "a", "b"],
         "user_own_weights": [0.25],
@@ -28,7 +28,7 @@ def block_with(items, held_out, weight=1.0):
         "pair_weights": [weight] * len(items),
         "pair_held_out": held_out,
     }
-    return Block(pa.table({name: [values] for name, values in columns.items()}))
+    return Block(pa.table({name: [values * name.startswith("item"), values] for name, values in columns.items()}))
 
 
 def random_state():
@@ -91,9 +91,8 @@ def test_each_penalty_shrinks_its_own_side():
 @pytest.mark.parametrize(("copies", "growth", "moved"), [(1, 5.0, 0.5), (4, 1e-6, 2.0), (4, 1e6, 0.5)])
 def test_small_changes_add_up_and_settled_ones_are_averaged(copies, growth, moved):
     origins = np.ones((2, 4))
-    trained = np.tile([1.5, 1.5, 1 + growth, 1 + growth], (copies, 1))
-    merged = merge_copies(origins, trained, np.zeros(copies, int), np.ones(copies), 0.05)
-    assert merge_copies(origins, trained[:1], np.zeros(1, int), np.array([copies]), 0.05) == pytest.approx(merged)
+    change = np.array([[0.5, 0.5, growth, growth], [0, 0, 0, 0]])
+    merged = merge_copies(origins, copies * change, copies * settled(origins[:, -2:], change[:, -2:], 0.05), 0.05)
     assert merged[0, :2] == pytest.approx(1 + moved, rel=1e-4)
     assert (merged[1] == origins[1]).all()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislerank.models import approximate, metrics, serving
 from aislerank.models.factors import vector_width
-from aislerank.models.least_squares import fold_in_users
+from aislerank.models.least_squares import fold_in_users, implicit_factors, in_pieces
 from aislerank.models.lookalikes import CellIndex, lookalikes
 from aislerank.models.segments import user_segments
 from aislerank.models.tiles import Tiling
@@ -125,6 +125,18 @@ def test_metrics_from_vectors(table, vectors, tiling):
     assert_rows(measured(standings, 5), list(metrics_of(scores_of(USERS, PRODUCTS), 5)))
 
 
+@each_tiling
+@pytest.mark.parametrize("scale", [1e-7, 1, 1e3])
+def test_only_equal_products_tie_whatever_the_size_of_the_factors(table, vectors, tiling, scale):
+    users, distinct = ((clustered(count, count) * scale).astype(np.float32).astype(float) for count in (20, 10))
+    users[:, 0] = distinct[:, 0] = 0
+    scores = np.tile(scores_of(users, distinct), 3)
+    tables = vectors("user_id", users), vectors("product_id", np.tile(distinct, (3, 1)))
+    standings = metrics.standings_by_vectors(*tables, table(SPLIT, PAIRS), tiling)
+    assert_rows(measured(standings, 5), list(metrics_of(scores, 5)))
+    assert_rows(serving.recommend(*tables, None, 5, tiling), best_of(scores, 5))
+
+
 def test_metrics_from_one_score_per_product(table, like_a_cluster):
     popularity = np.arange(30) % 7
     scores = table("product_id bigint, score bigint", list(enumerate(popularity.tolist())))
@@ -159,9 +171,29 @@ def test_folded_in_vectors_solve_the_weighted_least_squares(table, vectors, tili
         assert factors == pytest.approx(np.linalg.lstsq(design, targets)[0], abs=1e-10)
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(tile_rows=1100)], ids=["broadcast", "grid"])
-def test_approximate_lists_are_full_truthful_and_nearly_the_best(table, vectors, tiling):
-    users, products = clustered(200, 1), clustered(3000, 2)
+def test_a_best_seller_is_summed_in_bounded_pieces_with_the_same_result(spark):
+    pairs = spark.range(1200).selectExpr("id div 2 AS user_id", "if(id % 2 = 0, 0, 1 + id % 37) AS product_id")
+    split = pairs.selectExpr("*", "'train' AS split", "1 AS weight")
+    assert in_pieces(split, "product_id", 50).groupBy("product_id", "piece").count().agg(F.max("count")).first()[0] < 80
+    whole, pieced = (
+        implicit_factors(split, width=3, sweeps=1, tiling=tiling)[1].select("product_id", F.posexplode("factors"))
+        for tiling in (Tiling(), Tiling(tile_rows=50))
+    )
+    assert_rows(pieced, rows_of(whole))
+
+
+def shapeless(count, seed):
+    """The hardest vectors for an index: sixty-four independent factors."""
+    return np.random.default_rng(seed).normal(size=(count, 65)).astype(np.float32).astype(float)
+
+
+@pytest.mark.parametrize(
+    ("make", "tiling"),
+    [(clustered, Tiling()), (clustered, Tiling(tile_rows=100, block_rows=20)), (shapeless, Tiling())],
+    ids=["whole_clusters", "grid", "shapeless"],
+)
+def test_approximate_lists_are_full_truthful_and_nearly_the_best(table, vectors, make, tiling):
+    users, products = make(2000, 1), make(3000, 2)
     scores = scores_of(users, products)
     # User 0 has seen all but four products, and user 1 their 900 favourites.
     seen = [(0, product, None) for product in range(4, 3000)]
@@ -170,7 +202,7 @@ def test_approximate_lists_are_full_truthful_and_nearly_the_best(table, vectors,
     lists = approximate.recommend_approximately(
         vectors("user_id", users), vectors("product_id", products), table(SPLIT, seen), 10, tiling
     ).toPandas()
-    assert lists.groupby("user_id").product_id.nunique().tolist() == [4] + [10] * 199
+    assert lists.groupby("user_id").product_id.nunique().tolist() == [4] + [10] * 1999
     assert lists.score.to_numpy() == pytest.approx(scores[lists.user_id, lists.product_id])
     assert (lists.score >= np.sort(scores)[lists.user_id, -10] - 1e-9).mean() >= 0.9
 

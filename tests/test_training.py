@@ -3,11 +3,13 @@
 from dataclasses import asdict, replace
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aislerank.models import epochs, training
 from aislerank.models.blocks import Blocking, TrainingSet, build_blocks
+from aislerank.models.descent import POOL_PRODUCTS, Block
 from aislerank.models.factors import HybridModel
 from aislerank.models.training import best_model_so_far, continue_fit, fit, fit_early_stopping, mean_scores
 from aislerank.models.tuning import grid_search, tuning_leaderboard
@@ -19,6 +21,7 @@ from tests.comparing import assert_rows, rows_of
 PAIRS = "user_id string, product_id bigint, split string, weight int"
 PARAMS = RankerParams(no_components=8, learning_rate=0.1, epochs=5, patience=2)
 GROUPS = 5
+EIGHT = Blocking(min_pairs=1)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +44,7 @@ def scores_of(model, data):
 
 @pytest.mark.parametrize("loss", ["warp", "bpr"])
 def test_the_planted_taste_is_learned_even_for_users_without_history(planted, loss):
-    model = fit(planted, replace(PARAMS, loss=loss))
+    model = fit(planted, replace(PARAMS, loss=loss), EIGHT)
     by_history = training.evaluate(model, planted).groupBy(F.col("train_pairs") > 0).agg(F.avg("test_auc"))
     assert [auc > 0.9 for _, auc in by_history.collect()] == [True, True]
     lists = training.recommend_unseen(model, planted)
@@ -51,33 +54,67 @@ def test_the_planted_taste_is_learned_even_for_users_without_history(planted, lo
 
 def test_it_is_learned_without_features(planted):
     plain = TrainingSet.without_features(planted.pairs)
-    assert scores_of(fit(plain, replace(PARAMS, epochs=8)), plain).test_auc > 0.8
+    assert scores_of(fit(plain, replace(PARAMS, epochs=8), EIGHT), plain).test_auc > 0.8
 
 
 @pytest.mark.parametrize(
-    "blocking", [Blocking(), Blocking(block_pairs=40), Blocking(shard_products=40)], ids=["few", "many", "shards"]
+    "blocking", [EIGHT, Blocking(block_pairs=40), Blocking(slice_products=40)], ids=["few", "many", "slices"]
 )
 def test_recorded_scores_are_those_of_the_returned_model_in_any_blocks(planted, blocking, monkeypatch):
     monkeypatch.setattr(epochs, "POOLED_BLOCKS", 16)
     search = fit_early_stopping(planted, replace(PARAMS, epochs=4), blocking=blocking)
     assert search.winner.best.test_auc > 0.9 and search.model.epochs == search.winner.best_epoch
-    assert asdict(scores_of(search.model, planted)) == pytest.approx(asdict(search.winner.best), abs=1e-4)
+    assert asdict(scores_of(search.model, planted)) == pytest.approx(asdict(search.winner.best), abs=1e-5)
 
 
 def test_hot_keys_do_not_swell_a_block(spark):
     robot, best_seller = spark.range(1, 2001).selectExpr("0L", "id"), spark.range(1, 2001).selectExpr("id", "0L")
     pairs = robot.union(best_seller).toDF("user_id", "product_id").selectExpr("*", "'train' AS split", "1 AS weight")
-    blocks = build_blocks(TrainingSet.without_features(pairs), Blocking(block_pairs=200, shard_products=200))
+    blocks = build_blocks(TrainingSet.without_features(pairs), Blocking(block_pairs=200, slice_products=200))
     sizes = [size for (size,) in blocks.table.rows.select(F.size("pair_users")).collect()]
     assert sum(sizes) == 4000 and max(sizes) < 450
 
 
+def test_what_a_block_receives_does_not_grow_with_the_number_of_blocks(planted):
+    def most_list_entries(block_pairs):
+        blocks = build_blocks(planted, Blocking(block_pairs=block_pairs))
+        sent = epochs.deliveries(epochs.initial_state(blocks, {0: {1: PARAMS}}), blocks, epoch=1)
+        entries = sent.groupBy("block").agg(F.sum(F.array_size("blocks")).alias("entries"))
+        return blocks.count, entries.agg(F.max("entries")).first()[0]
+
+    (few, with_few), (many, with_many) = map(most_list_entries, (2050, 205))
+    assert many == 10 * few and with_many < 1.5 * with_few
+
+
+def test_any_product_can_be_a_negative_for_any_other(planted):
+    blocks, drawn = build_blocks(planted, Blocking(slice_products=30)), set()
+    for epoch in range(1, blocks.slices + 1):
+        packed = blocks.table.rows.where(blocks.host(F.col("block"), epoch) == 0).toArrow()
+        block = Block(packed.sort_by([("block", "descending")]))
+        names = block.users.features.to_pylist() + block.items.features.to_pylist()
+        for batch in block.batches(np.random.default_rng(epoch)):
+            drawn.update(names[row] for row in batch.items.identities[-POOL_PRODUCTS:])
+    assert blocks.slices == 4 and drawn == {f"id:{product}" for product in range(100)}
+
+
+def test_pooling_the_copies_first_does_not_change_the_merge(planted, monkeypatch):
+    def parameters():
+        model = fit(planted, replace(PARAMS, epochs=1), EIGHT)
+        return rows_of(model.parameters().select("side", "feature", "bias", F.posexplode("factors")))
+
+    unpooled = parameters()
+    monkeypatch.setattr(epochs, "POOLED_BLOCKS", 3)
+    assert_rows(parameters(), unpooled, tolerance=1e-5)
+
+
 def test_a_saved_and_resumed_run_equals_an_unbroken_one_on_any_cluster(spark, planted, tmp_path, settings):
-    unbroken = rows_of(fit(planted, replace(PARAMS, epochs=2)).parameters())
+    sliced = replace(EIGHT, slice_products=40)
+    unbroken = rows_of(fit(planted, replace(PARAMS, epochs=2), sliced).parameters())
     settings({"spark.sql.shuffle.partitions": 13, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     shuffled = replace(planted, pairs=planted.pairs.repartition(3))
-    fit(shuffled, replace(PARAMS, epochs=1)).save(tmp_path)
-    assert_rows(continue_fit(HybridModel.load(spark, tmp_path), shuffled).parameters(), unbroken, tolerance=0)
+    fit(shuffled, replace(PARAMS, epochs=1), sliced).save(tmp_path)
+    resumed = continue_fit(HybridModel.load(spark, tmp_path), shuffled, 1, sliced)
+    assert_rows(resumed.parameters(), unbroken, tolerance=0)
 
 
 def test_further_training_adds_new_features_and_keeps_unused_ones(table):
@@ -110,11 +147,12 @@ def test_a_stopped_run_leaves_its_best_model_readable(spark, planted, tmp_path,
 def test_bundled_trials_of_a_grid_do_not_disturb_each_other(spark, planted, tmp_path, monkeypatch):
     grid = {"no_components": (4, 8), "learning_rate": (1e-30, 0.1)}
     monkeypatch.setattr(epochs, "cores", lambda spark: 1)
+    monkeypatch.setattr(training, "build_blocks", lambda data, how: build_blocks(data, replace(how, min_pairs=2000)))
     search = grid_search(planted, grid, PARAMS, str(tmp_path))
     board = tuning_leaderboard(spark, search.trials).orderBy("trial").toPandas()
     assert list(zip(board.no_components, board.learning_rate)) == [(4, 1e-30), (4, 0.1), (8, 1e-30), (8, 0.1)]
     assert (board.epochs_run == (board.best_epoch + 2).clip(upper=5)).all() and board.epochs_run[0] == 3
     assert board.sort_values(["test_auc", "trial"], ascending=[False, True])["rank"].tolist() == [1, 2, 3, 4]
-    alone = fit_early_stopping(planted, search.winner.params, blocking=Blocking(min_blocks=2))
+    alone = fit_early_stopping(planted, search.winner.params)
     assert_rows(search.model.parameters(), rows_of(alone.model.parameters()), tolerance=0)
     assert len([path for path in tmp_path.iterdir() if path.name != "_journal"]) == 1
