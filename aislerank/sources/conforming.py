@@ -12,6 +12,9 @@ from aislerank.functions.text import strip
 from aislerank.functions.times import TIME_TEXT_FORMAT, parse_timestamp
 from aislerank.sources.schemas import TableSpec
 
+# ``bigint`` or ``string``: what user ids that are stored as text become. If unset, a pass over the column decides.
+KEY_TYPE_SETTING = "spark.aislerank.userIdType"
+
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double", "decimal"}
 
@@ -97,10 +100,13 @@ def cast_keys(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: strip(key) if types[name] == "string" else key for name, key in keys.items()})
 
 
-def _holds_names(df: DataFrame, name: str) -> bool:
-    """Whether a text column holds names rather than numbers. Its first value decides; a later misfit is an error."""
-    first = df.select(name).dropna().select(F.col(name).try_cast("double").isNull()).first()
-    return first is not None and first[0]
+def _key_type(df: DataFrame, name: str) -> str:
+    """The type of a text column of keys: ``bigint`` only if every value is a whole number in its usual spelling."""
+    if declared := df.sparkSession.conf.get(KEY_TYPE_SETTING, None):
+        return declared
+    digits = F.regexp_replace(name, r"\.0*$", "")
+    names = df.where(~digits.try_cast("bigint").cast("string").eqNullSafe(digits))
+    return "bigint" if names.isEmpty() else "string"
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -111,7 +117,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     named = conform_columns(normalize_headers(df), spec.aliases)
     require_columns(named, [name for name in spec.columns if name not in spec.optional])
     stored = dict(named.dtypes)
-    text_keys = {name: "string" for name in spec.opaque if stored[name] == "string" and _holds_names(named, name)}
+    text_keys = {name: _key_type(named, name) for name in spec.opaque if stored[name] == "string"}
     return named.select(
         *(
             name if stored[name] == wanted else _converted(name, stored[name], wanted, name in spec.keys).alias(name)

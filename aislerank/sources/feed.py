@@ -15,6 +15,8 @@ _ENTRY_SCHEMA = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OK = 200
+# An opening brace, written plainly or as an escape.
+_BRACE = r"\{|(?<!\\)(?:\\\\)*+\\u007[bB]"
 
 
 def _product_list(body: Column) -> Column:
@@ -29,6 +31,19 @@ def _product_list(body: Column) -> Column:
     return F.get(F.filter(parsed, lambda response: response["seal"] == seal), 0)["body"]["products"]
 
 
+def _elements(body: Column) -> Column:
+    """A row per element of the list: its place and, if it is an object, its JSON text.
+
+    Spark's parser gives the same text for an object and for a string that holds one. It drops white space between
+    tokens but not within strings, so a space after every brace tells the two apart, and is then taken out again.
+    """
+
+    def restored(element: Column) -> Column:
+        return F.when(element.startswith('{"'), F.replace(element, F.lit("{ "), F.lit("{")))
+
+    return F.posexplode(F.transform(_product_list(F.regexp_replace(body, _BRACE, "$0 ")), restored))
+
+
 def _number(value: Column) -> Column:
     """A JSON number as a variant; null for text, even numeric text, and for everything else."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
@@ -45,7 +60,7 @@ def feed_products(responses: DataFrame) -> DataFrame:
     ``entry_no`` is the element's place in its list, from 1. A missing or mistyped field is null.
     """
     elements = responses.where(F.col("status_code") == _OK).select(
-        "response_id", "fetched_at", F.posexplode(_product_list(F.col("body"))).alias("place", "element")
+        "response_id", "fetched_at", _elements(F.col("body")).alias("place", "element")
     )
     entry = F.col("entry")
     return elements.withColumn("entry", F.from_json("element", _ENTRY_SCHEMA, _STRICT_JSON)).select(

@@ -78,6 +78,16 @@ class Journal:
         """The newest entry, if there is one."""
         return read_json(self._spark, self._path(self._length)) if self._length else None
 
+    def superseded(self) -> list[str]:
+        """The releases and table parts, relative to the folder, that earlier entries name and the newest does not."""
+
+        def paths(number: int) -> set[str]:
+            entry = read_json(self._spark, self._path(number))
+            parts = (part for table in entry.get("tables", {}).values() for part in table["parts"])
+            return {entry.get("run_id"), *(part[kind] for part in parts for kind in ("rows", "replaces"))} - {None}
+
+        return sorted(set().union(*map(paths, range(1, self._length))) - paths(self._length)) if self._length else []
+
     def append(self, entry: dict) -> None:
         """Make an entry the newest."""
         write_json(self._spark, self._path(self._length + 1), entry)

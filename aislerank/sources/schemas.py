@@ -15,9 +15,9 @@ class TableSpec:
         columns: The Spark type of each column.
         optional: Columns that a file may lack; only the jobs that use them will fail.
         keys: Columns that must hold a value when they are converted from another type.
-        opaque: Integer keys that a shop may also write as text, such as ``U17``. Those stay text.
+        opaque: Integer keys that a shop may also write as text, such as ``U17`` or ``007``. Those stay text.
         aliases: Other header names, and the column that each stands for.
-        multiline: Whether CSV cells may hold line breaks. Such files cannot be split between tasks.
+        row_id: The column that tells a repeated row from a new one. A stream that uses it needs it in every row.
     """
 
     name: str
@@ -26,7 +26,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     opaque: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = False
+    row_id: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -48,6 +48,7 @@ INTERACTIONS = TableSpec(
     keys=("product_id",),
     opaque=("user_id",),
     aliases={"action": "event_type"},
+    row_id="interaction_id",
 )
 PRODUCTS = TableSpec(
     "products_export",
@@ -64,7 +65,6 @@ PRODUCTS = TableSpec(
     },
     optional=("description", "stock", "image_link"),
     keys=("id",),
-    multiline=True,
 )
 USERS = TableSpec(
     "users_export",
@@ -80,13 +80,11 @@ USERS = TableSpec(
     optional=("category", "churn"),
     keys=("user_id",),
     opaque=("user_id",),
-    multiline=True,
 )
 PRODUCT_FEED = TableSpec(
     "product_feed",
     {"response_id": "bigint", "fetched_at": "timestamp", "status_code": "int", "body": "string"},
     keys=("response_id",),
-    multiline=True,
 )
 
 # File dumps of a shop, with text keys.
@@ -100,6 +98,7 @@ SHOP_EVENTS = TableSpec(
         "event_timestamp": "string",
     },
     optional=("event_id",),
+    row_id="event_id",
 )
 SHOP_PRODUCTS = TableSpec(
     "shop_products",
@@ -112,13 +111,11 @@ SHOP_PRODUCTS = TableSpec(
         "rating": "double",
     },
     optional=("product_name",),
-    multiline=True,
 )
 SHOP_USERS = TableSpec(
     "shop_users",
     {"user_id": "string", "email": "string", "city": "string", "signup_date": "string"},
     optional=("email",),
-    multiline=True,
 )
 
 # Third-party tracking logs.

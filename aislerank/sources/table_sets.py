@@ -20,6 +20,8 @@ from aislerank.sources.scratch import checkpoint
 
 # So many parts of one generation are rewritten as one of the next, which keeps the parts of a table few.
 PARTS_PER_GENERATION = 8
+# Up to so many keys of a batch are broadcast to the stored rows, which then need no shuffle to be picked out.
+BROADCAST_KEYS = 1_000_000
 
 
 def _same_keys(keys: Sequence[str]) -> list[Column]:
@@ -68,6 +70,22 @@ class TableSet:
             raise FileNotFoundError(f"{self.folder} holds no table {name} yet")
         return like.limit(0)
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows whose keys, or some of them, stand in a computed table.
+
+        Every part is cut down to those keys where it is read, so only the rows asked for are ever shuffled. If the
+        first key rises over time, older files are skipped as well.
+        """
+        first = F.col(keys.columns[0])
+        count, least, greatest = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+        wanted = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            in_span = rows.where(first.between(least, greatest) | first.isNull())
+            return _match(in_span, wanted, keys.columns, "left_semi")
+
+        return self._live_rows(name, self._tables[name]["parts"], narrowed)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         return self.upsert(name, rows, keys=())
@@ -76,7 +94,7 @@ class TableSet:
         """Add the rows whose keys a table does not hold yet."""
         if name in self:
             rows = checkpoint(rows)
-            rows = _match(rows, self._read_span(name, rows, keys[0]), keys, "left_anti")
+            rows = _match(rows, self.read_keys(name, rows.select(*keys)), keys, "left_anti")
         return self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -101,27 +119,22 @@ class TableSet:
         """Upsert rows, one per key, after ``combine`` has reduced them and the stored ones to one per key."""
         if name in self:
             rows = checkpoint(rows)
-            rows = combine(_match(self._read_span(name, rows, keys[0]), rows, keys, "left_semi").unionByName(rows))
+            rows = combine(self.read_keys(name, rows.select(*keys)).unionByName(rows))
         return self.upsert(name, rows, keys)
 
-    def _read_span(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows within the span of a key in ``rows``. If it rises over time, old files are skipped."""
-        least, greatest = rows.agg(F.min(key), F.max(key)).first()
-        return self.read(name).where(F.col(key).between(least, greatest) | F.isnull(key))
-
     def _scan(self, name: str, parts: list[dict], kind: str = "rows") -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
         return reader.parquet(*(f"{self.folder}/{part[kind]}" for part in parts))
 
-    def _live_rows(self, name: str, parts: list[dict]) -> DataFrame:
-        """The rows of some parts whose keys no later one of them replaces."""
+    def _live_rows(self, name: str, parts: list[dict], narrowed: Callable = lambda rows: rows) -> DataFrame:
+        """The rows of some parts whose keys no later one of them replaces, among the keys that ``narrowed`` keeps."""
         keys = self._tables[name]["keys"]
         if not keys or len(parts) == 1:
-            return self._scan(name, parts)
+            return narrowed(self._scan(name, parts))
 
         def numbered(kind: str, first: int) -> DataFrame:
             scans = (self._scan(name, [parts[n]], kind).withColumn("_part", F.lit(n)) for n in range(first, len(parts)))
-            return reduce(lambda left, right: left.union(right), scans)
+            return narrowed(reduce(lambda left, right: left.union(right), scans))
 
         rows, replaced = numbered("rows", 0).alias("own"), numbered("replaces", 1).alias("other")
         is_later = F.col("other._part") > F.col("own._part")

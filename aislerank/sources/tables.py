@@ -18,6 +18,9 @@ from aislerank.sources.schemas import TableSpec
 # Cell contents that mean "no value" in database exports.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "None", "NULL", "null", "NaN", "nan")
 
+# ``true`` or ``false``: whether CSV cells may hold line breaks. If unset, a pass over the lines decides.
+MULTILINE_SETTING = "spark.aislerank.csv.multiline"
+
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -34,6 +37,14 @@ def read_parquet_table(spark: SparkSession, path: str, spec: TableSpec | None =
     return conform(df, spec) if spec else df
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Quotes come in pairs within a record, so a line with an odd number of them ends inside a cell."""
+    if declared := spark.conf.get(MULTILINE_SETTING, None):
+        return declared.lower() == "true"
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -44,10 +55,11 @@ def read_csv_table(
     """Read headed CSV, with the missing-value words as nulls and all other text unchanged.
 
     With a ``spec``, headers are normalised and a cell that does not fit its type stops the job. Without
-    one, a pass over the data finds the numeric columns. ``multiline`` overrides the choice of the spec.
+    one, a pass over the data finds the numeric columns. A file is split between tasks unless it is ``multiline``,
+    which by default it is only if a cell really holds a line break.
     """
     if multiline is None:
-        multiline = spec is None or spec.multiline
+        multiline = _has_quoted_line_breaks(spark, path)
     options = {**_CSV_DIALECT, "multiLine": multiline, "mode": "FAILFAST"}
     # The header is read as a row, because Spark would quietly rename names that collide.
     header = spark.read.options(**options).csv(path, header=False).first() or ()

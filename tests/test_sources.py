@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislerank.sources import table_sets
-from aislerank.sources.conforming import SchemaError, cast_keys, conform, conform_columns, normalize_headers
+from aislerank.sources.conforming import (
+    KEY_TYPE_SETTING,
+    SchemaError,
+    cast_keys,
+    conform,
+    conform_columns,
+    normalize_headers,
+)
 from aislerank.sources.feed import feed_products, read_product_feed, unusable_responses
 from aislerank.sources.files import Journal
 from aislerank.sources.releases import current_release, published_folder, publishing
@@ -41,6 +48,24 @@ def test_an_unnamed_index_column_and_a_byte_order_mark_are_ignored(interactions_
     assert interactions_from("\ufeff" + HEADER + "1,2,view,\r\n") == [(1, 2, "view", None)]
 
 
+@pytest.mark.parametrize("ids", [["U17", "007", "7"], ["007", "7", "U17"], ["7", "007"]])
+def test_one_name_anywhere_keeps_all_user_ids_as_text(interactions_from, ids):
+    assert [row[0] for row in interactions_from(HEADER + "".join(f"{user},1,view,\n" for user in ids))] == ids
+
+
+def test_the_type_of_user_ids_can_be_declared(interactions_from, settings):
+    settings({KEY_TYPE_SETTING: "string"})
+    assert interactions_from(HEADER + "7,1,view,\n")[0][0] == "7"
+
+
+def test_a_file_is_split_between_tasks_unless_a_cell_holds_a_line_break(spark, tmp_path, interactions_from, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    content = HEADER + '1,2,"say ""view""",\n' * 200
+    assert len(interactions_from(content)) == 200
+    assert read_table(spark, tmp_path, INTERACTIONS).select(F.spark_partition_id()).distinct().count() > 3
+    assert interactions_from(content + '3,4,"two\nlines",\n')[200:] == [(3, 4, "two\nlines", None)]
+
+
 @pytest.mark.parametrize("product_id", ["", "NULL", "1.5", "abc", "1e30"])
 def test_a_product_id_must_be_a_whole_number(interactions_from, product_id):
     with pytest.raises(Exception, match="product_id needs a bigint"):
@@ -71,7 +96,7 @@ def test_files_with_another_column_order_are_not_mixed_up(spark, tmp_path):
 
 def test_any_text_and_time_survive_csv(spark, table, tmp_path):
     texts = ["a\r\nb", "a\rb", "\n", 'say "hi", ok', '"', '""', "\\", '\\"', " x\t", "#1", "茶🌿", "NA ", "x" * 70_000]
-    spec = TableSpec("notes", {"text": "string", "at": "timestamp", "price": "double"}, multiline=True)
+    spec = TableSpec("notes", {"text": "string", "at": "timestamp", "price": "double"})
     rows = [(value, datetime(2025, 11, 2, 4, 0, 0, 123456), 0.1 + 0.2) for value in [*texts, None]]
     write_csv_table(table(spec.ddl, rows), str(tmp_path / "notes.csv"))
     assert_rows(read_table(spark, tmp_path, spec), rows, tolerance=0)
@@ -109,6 +134,14 @@ def test_a_feed_body_counts_only_if_all_of_it_is_valid(table):
     assert_rows(unusable_responses(feed).select("response_id", "problem"), expected)
 
 
+def test_a_string_that_holds_an_object_is_no_product(table):
+    title = 'a {b { c \\u007b {"d"}'
+    body = json.dumps({"products": ['{"id":5}', {"id": 6, "title": title}, '#"id":7}', {"id": 8, "title": "# \\#x"}]})
+    feed = table(PRODUCT_FEED.ddl, [(1, datetime(2025, 1, 1), 200, body.replace("#", "\\u007b"))])
+    expected = [(1, None, None), (2, 6, title), (3, None, None), (4, 8, "{ \\{x")]
+    assert_rows(feed_products(feed).select("entry_no", "id", "title"), expected)
+
+
 def test_a_feed_can_be_read_from_json_files(spark, tmp_path):
     (tmp_path / "page.json").write_text(json.dumps({"products": [{"id": 5, "images": ["a", "b"]}]}, indent=2))
     (tmp_path / "empty.json").write_text("{}")
@@ -126,7 +159,7 @@ def test_a_release_appears_whole_or_not_at_all(spark, tmp_path):
     with publishing(spark, tmp_path) as rerun:
         rerun.write("numbers", spark.range(3))
     assert current_release(spark, tmp_path).read("numbers").count() == 3
-    assert first.read("numbers").count() == 1
+    assert first.read("numbers").count() == 1 and Journal(spark, tmp_path).superseded() == [first.run_id]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -150,6 +183,34 @@ def test_upserts_and_appends_survive_compactions(spark, table, tmp_path, monkeyp
         assert_rows(TableSet(spark, tmp_path).read("keyed"), list(expected.items()))
     assert_rows(tables.read("log"), [(step,) for step in range(7)])
     assert [part["generation"] for part in Journal(spark, tmp_path).last()["tables"]["log"]["parts"]] == [2, 1, 0]
+    assert_rows(tables.read_keys("keyed", table("key int", [(1,), (3,), (None,)])), [(1, 3), (3, 6)])
+    in_use = " ".join(tables.read("keyed").inputFiles() + tables.read("log").inputFiles())
+    superseded = Journal(spark, tmp_path).superseded()
+    assert superseded and not [path for path in superseded if path in in_use]
+
+
+def shuffled_rows(df):
+    """How many rows the shuffles of a query write when it runs."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_few_keys_are_read_without_shuffling_the_stored_table(spark, table, tmp_path, like_a_cluster):
+    tables = TableSet(spark, tmp_path)
+    for step in range(3):
+        with tables.batch():
+            tables.upsert("rows", spark.range(0, 50_000, step + 1).withColumn("step", F.lit(step)), ["id"])
+    asked = tables.read_keys("rows", table("id bigint", [(1,), (2,), (49_998,)]))
+    assert 0 < shuffled_rows(asked) < 20
+    assert_rows(asked, [(1, 0), (2, 1), (49_998, 2)])
 
 
 def test_a_stopped_batch_changes_no_table(spark, tmp_path):
