@@ -3,20 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import starmap
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType, StructField, StructType
 
 from aislerank.sources.schemas import TableSpec
 from aislerank.sources.scratch import WorkTable
 from aislerank.sources.table_sets import TableSet
 
+# For each type, a value that no row holds. Spark's reader fills it in, instead of null, where a file lacks a column.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "string": "'(no such column)'",
+    "timestamp": "TIMESTAMP '1583-01-01 00:00:00.000001Z'",
+}
+
 
 def read_landed(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, oldest first, read against the declared schema."""
-    reader = spark.readStream.schema(spec.ddl).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(str(folder))
+    """The Parquet files that arrive in a folder or below it, oldest first, read against the declared schema.
+
+    Each file may use the aliases of the spec. If a file lacks a column that the stream uses, or such a column is a key
+    or the row id and holds a null, the stream stops before storing the batch and names the file and the column.
+    """
+    spellings = {name: [name] for name in spec.columns}
+    for alias, name in spec.aliases.items():
+        spellings[name].append(alias)
+    fields = [
+        StructField(spelling, DataType.fromDDL(kind), metadata={"EXISTS_DEFAULT": _ABSENT[kind]})
+        for name, kind in spec.columns.items()
+        for spelling in spellings[name]
+    ]
+
+    def refusal(fault: str) -> Column:
+        return F.raise_error(F.concat("_metadata.file_path", F.lit(f" {fault}")))
+
+    def checked(name: str, kind: str) -> Column:
+        value = refusal(f"lacks the column {name}")
+        for spelling in reversed(spellings[name]):
+            value = F.when(F.col(spelling).eqNullSafe(F.expr(_ABSENT[kind])), value).otherwise(F.col(spelling))
+        needed = name in (*spec.keys, spec.row_id)
+        return (F.coalesce(value, refusal(f"has a row without {name}")) if needed else value).alias(name)
+
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(StructType(fields)).parquet(str(folder)).select(*starmap(checked, spec.columns.items()))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

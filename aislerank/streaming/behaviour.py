@@ -84,11 +84,11 @@ def _update_alerts(tables: TableSet, events: DataFrame) -> None:
     _, old_end, end = _advance_clock(tables, events)
     absence = INACTIVE_DAYS * DAY_MICROS
     changed = tables.merge(ACTIVITY, behaviour.activity_spans(events), ["slot", "user_id"], behaviour.merge_spans)
-    activity = tables.read(ACTIVITY)
     # Users also lapse by doing nothing while the stream moves on.
-    falling_due = activity.where(F.col("last_us").between(old_end - absence, end - absence))
+    slots = tables.spark.range(old_end // absence - 1, end // absence, numPartitions=1).toDF("slot")
+    falling_due = tables.read_keys(ACTIVITY, slots).where(F.col("last_us").between(old_end - absence, end - absence))
     users = checkpoint(stack(changed, falling_due).select("user_id").distinct())
-    tables.upsert(ALERTS, behaviour.lapses(activity.join(users, "user_id"), F.lit(end)), ["user_id"], stale=users)
+    tables.upsert(ALERTS, behaviour.lapses(tables.read_keys(ACTIVITY, users), F.lit(end)), ["user_id"], stale=users)
 
 
 def stream_inactivity_alerts(interactions: DataFrame, folder: str) -> DataStreamWriter:

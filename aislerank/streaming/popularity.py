@@ -16,7 +16,7 @@ from aislerank.operators.ordering import top_per_group, with_global_rank
 from aislerank.operators.popularity import SERVED_PRODUCTS, by_popularity, product_scores, top_products, type_counts
 from aislerank.operators.splitting import TIME
 from aislerank.sources.table_sets import TableSet
-from aislerank.streaming.batches import first_arrivals, into_tables
+from aislerank.streaming.batches import into_tables
 
 PRODUCT_TOTALS, TOP_PRODUCTS = "product_totals", "top_products"
 WINDOW_TOTALS, TRENDING = "window_totals", "trending"
@@ -26,23 +26,30 @@ def _latest_scores(old: DataFrame, changed: DataFrame, *keys: str) -> DataFrame:
     return stack(old, changed).groupBy(*keys, "product_id").agg(F.max("total_score").alias("total_score"))
 
 
-def _store_totals(tables: TableSet, changed: DataFrame) -> None:
-    tables.upsert(PRODUCT_TOTALS, changed, ["product_id"])
+def _product_totals(rows: DataFrame) -> DataFrame:
+    """One row per product. New users add up; the other figures are running totals, of which the last counts."""
+    running = (F.max(name).alias(name) for name in rows.columns if name not in ("product_id", "unique_users"))
+    return rows.groupBy("product_id").agg(*running, F.sum("unique_users").alias("unique_users"))
+
+
+def _store_totals(tables: TableSet, updates: DataFrame) -> None:
+    changed = tables.merge(PRODUCT_TOTALS, _product_totals(updates), ["product_id"], _product_totals)
     contenders = _latest_scores(tables.read(TOP_PRODUCTS, like=changed), changed)
     tables.replace(TOP_PRODUCTS, top_products(contenders, SERVED_PRODUCTS))
 
 
 def stream_popularity(interactions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``product_totals`` and the served ``top_products`` current."""
-    events = interactions.select("product_id", "event_type", event_weight().alias("weight"))
-    # A stream cannot count distinct users, but it can count the first time that each pair appears.
-    new_users = first_arrivals(interactions.where(F.isnotnull("user_id")).select(*PAIR), PAIR)
-    totals = (
-        stack(events, new_users)
-        .groupBy("product_id")
-        .agg(F.sum("weight").alias("total_score"), *type_counts(), F.count("user_id").alias("unique_users"))
+    # One aggregation keeps a total per product, under the user null, and the batches in which each pair appeared.
+    # A stream cannot count distinct users, but it can count the pairs whose first batch is also their last.
+    holders = F.explode(F.array_distinct(F.array("user_id", F.lit(None)))).alias("user_id")
+    events = interactions.select("product_id", "event_type", holders, F.current_timestamp().alias("batch"))
+    is_new = F.isnotnull("user_id") & (F.min("batch") == F.max("batch"))
+    totals = events.groupBy(*PAIR).agg(
+        F.sum(event_weight()).alias("total_score"), *type_counts(), is_new.cast("bigint").alias("unique_users")
     )
-    return into_tables(totals, folder, _store_totals)
+    updates = totals.where(F.isnull("user_id") | (F.col("unique_users") > 0))
+    return into_tables(updates.drop("user_id"), folder, _store_totals)
 
 
 def current_ranking(tables: TableSet, products: DataFrame) -> DataFrame:

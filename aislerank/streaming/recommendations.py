@@ -13,13 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.models.blocks import TrainingSet
 from aislerank.models.epochs import FEATURE, with_initial_values
-from aislerank.models.factors import HybridModel, vector_width, vectors_or_zeros
+from aislerank.models.factors import KEYS, HybridModel, identity_feature, vector_width, vectors_or_zeros
 from aislerank.models.serving import recommend
 from aislerank.models.tiles import Tiling
 from aislerank.models.training import train_parameters
 from aislerank.operators import features
 from aislerank.operators.cleaning import clean_products, clean_users
-from aislerank.operators.combining import PAIR, restrict_to_active, skew_join, stack
+from aislerank.operators.combining import PAIR, restrict_to_active, stack
 from aislerank.operators.splitting import TIME, TRAIN, strongest_interactions
 from aislerank.profiles import TRAIN_FEATURES, TRAIN_PARAMS, FeatureProfile, RankerParams
 from aislerank.sources.scratch import checkpoint
@@ -70,7 +70,7 @@ def _pairs_to_learn(tables: TableSet, events: DataFrame) -> DataFrame:
     """The batch's pairs, and with weight 0 the earlier pairs of its users, which must not serve as negatives."""
     arrived = checkpoint(strongest_interactions(events))
     tables.append_new(SEEN, arrived.select(*PAIR), PAIR)
-    history = skew_join(tables.read(SEEN), arrived.select("user_id").distinct(), "user_id", "left_semi")
+    history = tables.read_keys(SEEN, arrived.select("user_id").distinct())
     return checkpoint(history.join(arrived, PAIR, "left").fillna({"weight": 0}).withColumn("split", F.lit(TRAIN)))
 
 
@@ -81,11 +81,22 @@ def _training_set(pairs: DataFrame, users: DataFrame, products: DataFrame, profi
     ranked = stack(catalog.select("product_id"), pairs.select("product_id"))
     return TrainingSet(
         pairs,
-        features.user_features(clean_users(profiles, None, profile), pairs, known_interests),
+        checkpoint(features.user_features(clean_users(profiles, None, profile), pairs, known_interests)),
         checkpoint(features.weighted_features(ranked, "product_id", features.product_tokens(catalog))),
     )
 
 
+def _used_features(data: TrainingSet) -> DataFrame:
+    """The ``side`` and ``feature`` of the parameters that a training set touches."""
+
+    def named(side: str, table: DataFrame) -> DataFrame:
+        identity = F.when(F.col("feature") == features.IDENTITY, identity_feature(KEYS[side]))
+        return table.select(F.lit(side), F.coalesce(identity, "feature")).toDF(*FEATURE)
+
+    both = stack(named(features.USER, data.user_features), named(features.ITEM, data.item_features))
+    return checkpoint(both.distinct())
+
+
 def stream_model_updates(
     interactions: DataFrame,
     folder: str,
@@ -107,7 +118,8 @@ def stream_model_updates(
         if PARAMETERS not in tables:
             tables.replace(PARAMETERS, with_initial_values(model.parameters(), params))
         done = tables.notes.get("epochs", model.epochs)
-        trained = train_parameters(data, replace(params, epochs=done + 1), tables.read(PARAMETERS), done)
+        saved = tables.read_keys(PARAMETERS, _used_features(data))
+        trained = train_parameters(data, replace(params, epochs=done + 1), saved, done)
         tables.upsert(PARAMETERS, trained.rows, FEATURE)
         tables.notes.update(epochs=done + 1, params=asdict(params), key_types=data.key_types)
         trained.drop()

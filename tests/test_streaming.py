@@ -15,6 +15,7 @@ from aislerank.models.serving import recommend
 from aislerank.models.tiles import Tiling
 from aislerank.models.training import mean_scores
 from aislerank.operators.cleaning import clean_events, rejected_events
+from aislerank.operators.popularity import product_popularity
 from aislerank.operators.splitting import train_pairs
 from aislerank.plans import behaviour_sql
 from aislerank.plans.inputs import ShopExport
@@ -74,6 +75,33 @@ def test_popularity(spark, odd_shop, streamed):
     assert_rows(tables.read(popularity.TOP_PRODUCTS), rows_of(top))
 
 
+def test_landed_files_may_use_aliases_and_lack_what_is_not_needed(spark, odd_shop, tmp_path):
+    log = read_table(spark, odd_shop, INTERACTIONS)
+    log.where("interaction_id % 2 = 0").coalesce(1).write.parquet(f"{tmp_path}/landing/0")
+    untidy = log.where("interaction_id % 2 = 1").withColumnRenamed("event_type", "Action").drop("interaction_id")
+    untidy.coalesce(1).write.parquet(f"{tmp_path}/landing/1")
+    writer = popularity.stream_popularity(read_landed(spark, tmp_path / "landing", INTERACTIONS), f"{tmp_path}/tables")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_rows(TableSet(spark, tmp_path / "tables").read(popularity.PRODUCT_TOTALS), rows_of(product_popularity(log)))
+
+
+@pytest.mark.parametrize(
+    ("damage", "message"),
+    [
+        (lambda df: df.drop("event_id"), "lacks the column event_id"),
+        (lambda df: df.drop("user_id"), "lacks the column user_id"),
+        (lambda df: df.withColumn("event_id", F.lit(None).cast("bigint")), "has a row without event_id"),
+    ],
+)
+def test_a_faulty_file_stops_the_stream_before_anything_is_stored(spark, odd_shop, tmp_path, damage, message):
+    damage(read_table(spark, odd_shop, SHOP_EVENTS)).write.parquet(f"{tmp_path}/landing")
+    landed = read_landed(spark, tmp_path / "landing", SHOP_EVENTS)
+    writer = ingestion.stream_ingest_shop_events(landed, f"{tmp_path}/out")
+    with pytest.raises(StreamingQueryException, match=f"landing/part-.* {message}"):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert ingestion.EVENTS not in TableSet(spark, tmp_path / "out")
+
+
 def test_trending_products(streamed):
     totals = Counter()
     for _, _, product, kind, moment in odd_tables()[INTERACTIONS.name][1]:
