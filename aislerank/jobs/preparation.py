@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.operators import cleaning, profiling, pruning
@@ -10,9 +12,11 @@ from aislerank.operators.combining import overall, stack, stack_labelled
 from aislerank.operators.integrity import referential_coverage
 from aislerank.operators.profiling import ACTIVITY_THRESHOLDS, activity_counts, as_metrics, labelled_metrics
 from aislerank.plans.preparation import clean_shop_products, clean_shop_users
+from aislerank.session import together
 from aislerank.sources.feed import feed_products, unusable_responses
 from aislerank.sources.releases import published_folder, publishing
 from aislerank.sources.schemas import CLICKSTREAM, PRODUCT_FEED, SHOP_EVENTS
+from aislerank.sources.scratch import checkpoint
 from aislerank.sources.tables import read_table, table_path
 
 TOP_VALUES = 10
@@ -29,23 +33,49 @@ def clean_shop_events(spark: SparkSession, input_dir: str, output_dir: str | Non
         return release.write_all(**_event_tables(spark, input_dir))["events"]
 
 
-def _summary(tables: dict[str, DataFrame]) -> DataFrame:
+def _event_counts(events: DataFrame) -> list[DataFrame]:
+    """All that the reports need of the events, from three scans: their number by user, by product and by kind.
+
+    A kind has the columns of the events, with one placeholder for every user, product and time that is not null.
+    """
+
+    def placeholder(name: str, kind: str) -> Column:
+        return F.when(F.isnotnull(name), F.lit(0).cast(kind)).alias(name)
+
+    kept = ("event_type", "interaction_weight")
+    columns = (name if name in kept else placeholder(name, kind) for name, kind in events.dtypes)
+    times = F.array(F.min("event_timestamp"), F.max("event_timestamp")).alias("times")
+    by_kind = events.groupBy(*columns).agg(F.count("*").alias("events"), times)
+    counts = activity_counts(events, "user_id"), activity_counts(events, "product_id"), by_kind
+    return together(events.sparkSession, *(partial(checkpoint, table) for table in counts))
+
+
+def _summary(
+    by_user: DataFrame, by_product: DataFrame, by_kind: DataFrame, products: DataFrame, users: DataFrame
+) -> DataFrame:
     """Sizes, links, activity and value frequencies of the prepared tables, as metrics."""
-    events, products, users = tables["events"], tables["products"], tables["users"]
-    activity = activity_counts(events, "user_id").agg(
+
+    def match_share(counts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+        with_nulls = stack(counts, by_kind.where(F.isnull(key)).select(key, "events"))
+        return referential_coverage(with_nulls, dimension, key, F.col("events")).select("match_share").toDF(name)
+
+    activity = by_user.agg(
         F.count("*").alias("event_users"),
         F.avg("events").alias("mean_events_per_user"),
         *(F.count_if(F.col("events") >= least).alias(f"users_with_{least}") for least in ACTIVITY_THRESHOLDS),
     )
-    product_match = referential_coverage(events, products, "product_id").select("match_share").toDF("product_match")
-    user_match = referential_coverage(events, users, "user_id").select("match_share").toDF("user_match")
-    event_types = profiling.weight_by_event_type(events)
+    event_types = by_kind.groupBy("event_type").agg(
+        F.min("interaction_weight").alias("weight"), F.sum("events").alias("events")
+    )
+    sizes = {"products": products, "users": users, "event_products": by_product}
     fields = ((products, ["category", "price_range", "rating_band"]), (users, ["tenure_band"]))
     labels = stack(*(df.unpivot([], names, "field", "label") for df, names in fields)).dropna()
     return stack(
-        *(as_metrics(df.agg(F.count("*").alias(name))) for name, df in tables.items()),
-        *map(as_metrics, (activity, product_match, user_match)),
-        as_metrics(profiling.distinct_counts(events, event_products="product_id")),
+        as_metrics(by_kind.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"))),
+        *(as_metrics(df.agg(F.count("*").alias(name))) for name, df in sizes.items()),
+        as_metrics(activity),
+        as_metrics(match_share(by_product, products, "product_id", "product_match")),
+        as_metrics(match_share(by_user, users, "user_id", "user_match")),
         labelled_metrics(event_types, "event_type", "event_type", "events"),
         labelled_metrics(event_types, "weight", "event_type", "weight"),
         labels.groupBy(F.concat_ws(":", "field", "label").alias("metric")).agg(F.count("*").alias("value")),
@@ -64,18 +94,23 @@ def prepare_dataset(spark: SparkSession, input_dir: str, output_dir: str | None
             products=clean_shop_products(spark, input_dir),
             users=clean_shop_users(spark, input_dir),
         )
-        events, products, users = tables["events"], tables["products"], tables["users"]
+        products, users = tables["products"], tables["users"]
+        by_user, by_product, by_kind = _event_counts(tables["events"])
         top_values = {
             name: profiling.busiest(df, name, TOP_VALUES).toDF("rank", "value", "rows")
             for name, df in (("brand", products), ("city", users))
         }
-        activity = activity_counts(events, "user_id")
-        measures = {"price": products.select("price"), "events_per_user": activity.select("events")}
+        measures = {"price": products.select("price"), "events_per_user": by_user.select("events")}
+        null_counts = {
+            "events": profiling.null_profile(by_kind.drop("times"), copies="events"),
+            "products": profiling.null_profile(products),
+            "users": profiling.null_profile(users),
+        }
         return release.write_all(
-            summary=_summary(tables),
-            date_range=profiling.time_range(events, "event_timestamp"),
+            summary=_summary(by_user, by_product, by_kind, products, users),
+            date_range=profiling.time_range(by_kind.select(F.explode("times").alias("time")), "time"),
             top_values=stack_labelled("column_name", top_values),
-            null_counts=profiling.table_profile({"events": events, "products": products, "users": users}),
+            null_counts=stack_labelled("table_name", null_counts),
             distributions=profiling.describe_numeric(measures),
         )["summary"]
 

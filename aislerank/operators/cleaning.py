@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ CLICK_COLUMNS = {
 }
 
 
-def clean_events(events: DataFrame) -> DataFrame:
+def clean_events(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
     """Parse times, normalise event types and add ``interaction_weight``.
 
     Rows with an unreadable time are left to ``rejected_events``; those without a time stay.
@@ -31,7 +33,7 @@ def clean_events(events: DataFrame) -> DataFrame:
     # Behind the fence, the filter does not parse each time a second time.
     readable = fenced(events.withColumns(times)).where(F.col("_is_timeless") | F.isnotnull("event_timestamp"))
     typed = readable.drop("_is_timeless").withColumn("event_type", normalize_text("event_type"))
-    return typed.withColumn("interaction_weight", event_weight())
+    return typed.withColumn("interaction_weight", event_weight(weights=weights))
 
 
 def rejected_events(events: DataFrame) -> DataFrame:

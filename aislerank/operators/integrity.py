@@ -11,15 +11,14 @@ from aislerank.operators.combining import fenced, skew_join, stack
 from aislerank.profiles import EVENT_WEIGHTS
 
 
-def referential_coverage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def referential_coverage(facts: DataFrame, dimension: DataFrame, key: str, copies: Column | int = 1) -> DataFrame:
     """One row: the facts whose key the dimension holds, and the dimension's keys with and without facts.
 
-    A null key never matches, and a key that the dimension repeats matches once.
+    A null key never matches, and a key that the dimension repeats matches once. A row of facts that were
+    already counted stands for so many ``copies``.
     """
-    both = stack(
-        facts.select(key, F.lit(True).alias("is_fact")), dimension.select(key, F.lit(False).alias("is_fact")).dropna()
-    )
-    per_key = both.groupBy(key).agg(F.count_if("is_fact").alias("rows"), F.bool_or(~F.col("is_fact")).alias("known"))
+    both = stack(facts.select(key, F.lit(copies).alias("rows")), dimension.select(key, F.lit(0).alias("rows")).dropna())
+    per_key = both.groupBy(key).agg(F.bool_or(F.col("rows") == 0).alias("known"), F.sum("rows").alias("rows"))
     rows, known = F.col("rows"), F.col("known")
     events, matched = F.coalesce(F.sum(rows), F.lit(0)), F.coalesce(F.sum(F.when(known, rows)), F.lit(0))
     return per_key.agg(

@@ -39,26 +39,37 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return cell.isNull() | F.isnan(cell) if dict(df.dtypes)[name] in ("float", "double") else cell.isNull()
 
 
-def null_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
-    """One row per column, from one pass: its type, the table's shape, and its missing values."""
+def null_profile(
+    df: DataFrame, only_missing: bool = False, most_first: bool = False, copies: str | None = None
+) -> DataFrame:
+    """One row per column, from one pass: its type, the table's shape, and its missing values.
+
+    ``most_first`` sorts by those. In a table that was already counted, ``copies`` names the column of the counts.
+    """
+    profiled = [(name, kind) for name, kind in df.dtypes if name != copies]
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(copies))), F.lit(0)) if copies else F.count_if(condition)
+
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
-            F.count_if(is_missing(df, name)).alias("null_count"),
+            rows_where(is_missing(df, name)).alias("null_count"),
         )
-        for name, kind in df.dtypes
+        for name, kind in profiled
     )
-    counted = df.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+    counted = df.agg(rows_where(F.lit(True)).alias("row_count"), F.array(*columns).alias("columns"))
     profile = counted.select("row_count", F.inline("columns")).select(
         "column_name",
         "data_type",
         "row_count",
-        F.lit(len(df.columns)).alias("column_count"),
+        F.lit(len(profiled)).alias("column_count"),
         "null_count",
         rounded_ratio(F.col("null_count"), F.col("row_count"), 2, scale=100).alias("null_pct"),
     )
-    return profile.where(F.col("null_count") > 0) if only_missing else profile
+    listed = profile.where(F.col("null_count") > 0) if only_missing else profile
+    return listed.orderBy(F.desc("null_count"), "column_name") if most_first else listed
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
