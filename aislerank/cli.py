@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from aislerank.incremental import catalog, daily_popularity, latest_interactions
-from aislerank.jobs import audits, popularity, serving, training
+from aislerank.jobs import audits, backtests, dumps, popularity, serving, training
 from aislerank.jobs import preparation as preparation_jobs
 from aislerank.plans import behaviour, evaluation, experiments, preparation, profiling, recommendations
 from aislerank.plans.inputs import ShopExport
@@ -42,7 +42,7 @@ def _entry_points(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = _entry_points(preparation_jobs, audits, popularity, training, serving)
+JOBS = _entry_points(preparation_jobs, audits, popularity, training, serving, dumps, backtests)
 QUERIES = _entry_points(preparation, profiling, behaviour, recommendations, evaluation, experiments)
 
 # Each merge, and the table that it takes from a delivery.
@@ -67,10 +67,14 @@ STREAMS = {
 # A job or query offers the options for which it has a parameter.
 _OPTIONS = {
     "model_dir": {"help": "the output folder of a training job, or a folder of factor tables"},
+    "store_dir": {"help": "the output folder of serve_from_store or of a training job", "required": True},
+    "prepared_dir": {"help": "the output folder of prepare_dataset", "required": True},
+    "catalog_dir": {"help": "the output folder of the catalog merge or of ingest_product_feed"},
+    "popularity_dir": {"help": "an output folder with a popularity ranking, to use instead of the log"},
     "params": {"type": json.loads, "help": 'changes to the ranker\'s parameters as JSON, e.g. {"epochs": 5}'},
     "grid": {"type": json.loads, "help": 'the values to try as JSON, e.g. {"loss": ["warp", "bpr"]}'},
     "epochs": {"type": int, "help": "how many further epochs to train"},
-    "n": {"type": int, "help": "how many products to keep"},
+    "n": {"type": int, "help": "how many products to keep or to list"},
     "table": {"help": "the name of the table in the input folder"},
     "user_ids": {"nargs": "+", "help": "the users to show"},
 }
@@ -118,6 +122,11 @@ def _stored_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, published_folder(spark, args.folder), args.name)
 
 
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    for path in Journal(spark, args.folder).superseded():
+        print(f"{args.folder}/{path}")
+
+
 def build_parser() -> ArgumentParser:
     """A parser with a subcommand for every job, query, merge and stream, described by its docstring."""
     parser = ArgumentParser(prog="aislerank", description=__doc__)
@@ -154,6 +163,10 @@ def build_parser() -> ArgumentParser:
     show.set_defaults(run=_stored_table)
     show.add_argument("folder")
     show.add_argument("name")
+
+    superseded = kinds.add_parser("superseded", help="list what an output folder holds only for earlier readers")
+    superseded.set_defaults(run=_list_superseded)
+    superseded.add_argument("folder")
     return parser
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.operators.splitting import last_per_key
 from aislerank.sources.feed import feed_products, unusable_responses
+from aislerank.sources.files import Journal
+from aislerank.sources.releases import published_folder
 from aislerank.sources.schemas import PRODUCTS
 from aislerank.sources.scratch import checkpoint
 from aislerank.sources.table_sets import TableSet
+from aislerank.sources.tables import read_table
 
 CATALOG, UNUSABLE_RESPONSES, ENTRIES_WITHOUT_ID = "catalog", "unusable_responses", "entries_without_id"
 
@@ -44,3 +47,11 @@ def current_catalog(tables: TableSet) -> DataFrame:
     """The catalog, with each product's ``origin``: ``kept`` from the export, ``updated`` or ``inserted``."""
     origin = F.when(F.isnull("response_id"), "kept").when(F.col("exported"), "updated").otherwise("inserted")
     return tables.read(CATALOG).select(*PRODUCTS.columns, origin.alias("origin"))
+
+
+def stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog that is merged in a folder, or each product's last entry of those that a feed job published there."""
+    if "tables" in (Journal(spark, folder).last() or {}):
+        return TableSet(spark, folder).read(CATALOG).select(*PRODUCTS.columns)
+    entries = read_table(spark, published_folder(spark, folder), "products").dropna(subset="id")
+    return last_per_key(entries, ["id"], F.struct("response_id", "entry_no")).select(*PRODUCTS.columns)

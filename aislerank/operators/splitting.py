@@ -110,6 +110,15 @@ def numbered_split(events: DataFrame, train_fraction: float = TRAIN_FRACTION) ->
     return numbered.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
 
 
+def split_by_last_time(events: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Split the pairs of a log without an order of arrival. They are numbered by their last time, then their keys."""
+    last_time = F.when(F.bool_and(F.isnotnull(TIME)), F.max(TIME)).alias(TIME)
+    pairs = events.dropna(subset=PAIR).groupBy(*PAIR).agg(last_time, F.max(event_weight()).alias("weight"))
+    numbered, rows = number_rows(pairs, [F.asc_nulls_last(TIME), *PAIR], "interaction_id")
+    is_train = F.col("interaction_id") <= train_size(rows, train_fraction)
+    return numbered.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
+
+
 def split_with_repeats(interactions: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Split known users' events by time without deduplicating them. Each row stands for ``copies`` events.
 

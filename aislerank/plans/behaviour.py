@@ -18,10 +18,10 @@ from aislerank.sources.scratch import checkpoint
 from aislerank.sources.tables import read_table
 
 
-def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_products(spark: SparkSession, data_dir: str, popularity_dir: str | None = None) -> DataFrame:
     """The ten most popular products with cleaned details: the list that every visitor sees."""
-    shop = ShopExport(spark, data_dir)
-    return popularity.popular_products(popularity.product_scores(shop.interactions), shop.products)
+    shop = ShopExport(spark, data_dir, popularity_dir=popularity_dir)
+    return popularity.popular_products(shop.product_scores, shop.products)
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

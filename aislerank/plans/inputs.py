@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislerank.functions.times import utc_date
+from aislerank.incremental.catalog import stored_catalog
 from aislerank.models.blocks import TrainingSet
 from aislerank.models.factors import HybridModel
-from aislerank.operators import cleaning, features, splitting
+from aislerank.operators import cleaning, features, popularity, splitting
 from aislerank.operators.combining import restrict_to_active
-from aislerank.profiles import FEATURE_PROFILES, TRAIN_FEATURES, FeatureProfile
+from aislerank.profiles import DUMP_USER_TOKENS, FEATURE_PROFILES, TRAIN_FEATURES, FeatureProfile
 from aislerank.session import together
 from aislerank.sources.files import exists, read_json
 from aislerank.sources.releases import published_folder
@@ -36,12 +39,20 @@ class ShopExport:
 
     A table is only read, or derived, when it is first used. Features follow ``profile``, or else the profile
     that the model was trained with.
+
+    Attributes:
+        catalog_dir: The output folder of a catalog merge or a feed job, to use in place of the exported products.
+        popularity_dir: An output folder with a ranking, to use instead of scoring the whole log again.
+        before: Treat the log as if it held only the rows that are timed before this UTC day.
     """
 
     spark: SparkSession
     data_dir: str
     model_dir: str | None = None
     profile: FeatureProfile | None = None
+    catalog_dir: str | None = None
+    popularity_dir: str | None = None
+    before: date | None = None
 
     def __post_init__(self) -> None:
         self.model_dir = published_folder(self.spark, self.model_dir) if self.model_dir else self.data_dir
@@ -53,12 +64,22 @@ class ShopExport:
     @cached_property
     def interactions(self) -> DataFrame:
         """The interaction log."""
-        return read_table(self.spark, self.data_dir, INTERACTIONS)
+        log = read_table(self.spark, self.data_dir, INTERACTIONS)
+        return log.where(utc_date(splitting.TIME) < self.before) if self.before else log
+
+    @cached_property
+    def product_scores(self) -> DataFrame:
+        """Each product's popularity, as ``total_score``."""
+        if self.popularity_dir is None:
+            return popularity.product_scores(self.interactions)
+        ranking = read_table(self.spark, published_folder(self.spark, self.popularity_dir), "popularity")
+        return ranking.select("product_id", "total_score")
 
     @cached_property
     def raw_products(self) -> DataFrame:
-        """The catalog as exported, with its key named ``product_id``."""
-        return read_table(self.spark, self.data_dir, PRODUCTS).withColumnRenamed("id", "product_id")
+        """The catalog as exported or stored, with its key named ``product_id``."""
+        stored = self.catalog_dir and stored_catalog(self.spark, self.catalog_dir)
+        return (stored or read_table(self.spark, self.data_dir, PRODUCTS)).withColumnRenamed("id", "product_id")
 
     @cached_property
     def raw_users(self) -> DataFrame:
@@ -141,3 +162,9 @@ class ShopExport:
     def model(self) -> HybridModel:
         """The saved model, for scoring with features."""
         return HybridModel.load(self.spark, self.model_dir)
+
+
+def dump_training_set(split: DataFrame, users: DataFrame, products: DataFrame) -> TrainingSet:
+    """A split with the features of cleaned dumps, in which tenure is all that is known about a user."""
+    user_features = features.user_features(users.distinct(), split, fields=DUMP_USER_TOKENS)
+    return TrainingSet(split, checkpoint(user_features), checkpoint(features.item_features(products.distinct(), split)))

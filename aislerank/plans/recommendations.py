@@ -12,18 +12,17 @@ from aislerank.models.approximate import recommend_approximately
 from aislerank.models.factors import score_pairs, token_means, vector_width, vectors_or_zeros
 from aislerank.models.least_squares import fold_in_users
 from aislerank.models.lookalikes import lookalikes
-from aislerank.models.serving import best_audiences, most_similar, recommend, recommend_with_fallback
+from aislerank.models.serving import LIST_LENGTH, best_audiences, most_similar, recommend, recommend_with_fallback
 from aislerank.models.training import recommend_unseen
 from aislerank.operators.behaviour import INACTIVE_DAYS, days_inactive
 from aislerank.operators.combining import hydrate_ranked, restrict_to_idle, user_history
 from aislerank.operators.features import product_tokens, user_tokens
 from aislerank.operators.ordering import sample_rows
-from aislerank.operators.popularity import product_scores
 from aislerank.operators.splitting import strongest_interactions, train_pairs
 from aislerank.plans.inputs import ShopExport
 from aislerank.plans.preparation import SPOT_CHECK_USERS
+from aislerank.plans.store import Store, named_users
 from aislerank.sources.scratch import checkpoint
-from aislerank.sources.tables import records_table
 
 AUDIENCE_SIZE = 100
 
@@ -48,25 +47,42 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def spot_check_recommendations(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: Sequence[int | str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    user_ids: Sequence[int | str] | None = None,
+    popularity_dir: str | None = None,
 ) -> DataFrame:
     """The lists of some users, by default three sampled ones, with catalog details for checking them by eye.
 
     Users with interactions are served by the hybrid model, and any others by popularity.
     """
-    shop = ShopExport(spark, data_dir, model_dir)
+    shop = ShopExport(spark, data_dir, model_dir, popularity_dir=popularity_dir)
     train = train_pairs(shop.split)
     if user_ids is None:
         asked = checkpoint(sample_rows(train, SPOT_CHECK_USERS, "user_id"))
     else:
-        named = records_table(spark, [{"user_id": str(user_id)} for user_id in user_ids], "user_id string")
-        asked = named.select(F.col("user_id").cast(train.schema["user_id"].dataType))
+        asked = named_users(user_ids, like=train)
     users = shop.model.embed_users(shop.user_features.join(asked, "user_id", "left_semi"))
     products = shop.model.embed_products(shop.item_features)
-    lists = recommend_with_fallback(checkpoint(users), products, train, asked, product_scores(shop.interactions))
+    lists = recommend_with_fallback(checkpoint(users), products, train, asked, shop.product_scores)
     return hydrate_ranked(lists, shop.products)
 
 
+def stored_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    n: int = LIST_LENGTH,
+    user_ids: Sequence[int | str | None] | None = None,
+) -> DataFrame:
+    """The ``n`` best products for named users or for all, from a store or a training run, without reading the log.
+
+    ``data_dir`` supplies only the catalog and the profiles. A guest or an unknown user gets the popular list.
+    """
+    return Store(spark, store_dir).answer(ShopExport(spark, data_dir), n, user_ids)
+
+
 def cold_start_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ten products for each registered user who has done nothing yet, from their profile alone."""
     shop = ShopExport(spark, data_dir, model_dir)

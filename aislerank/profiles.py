@@ -22,6 +22,7 @@ CATALOG_DEFAULTS = {"category": "other", "brand": "unknown"}
 # The prefix of each feature token, and the cleaned column that gives its value.
 PRODUCT_TOKENS = {"category": "category", "brand": "brand", "price": "price_range", "rating": "rating_band"}
 USER_TOKENS = {"gender": "gender", "tenure": "tenure_band", "age": "age_group"}
+DUMP_USER_TOKENS = {"tenure": "tenure_band"}
 
 
 @dataclass(frozen=True)

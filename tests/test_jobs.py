@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislerank import cli
 from aislerank.jobs import audits, popularity, popularity_sql, preparation, preparation_sql, training
+from aislerank.operators.profiling import table_profile, time_range
 from aislerank.operators.sketches import unique_users_between
 from aislerank.plans import preparation as preparation_queries
 from aislerank.plans import profiling, recommendations
@@ -64,6 +65,22 @@ def test_pruning_reads_what_preparation_published(spark, shop, tmp_path):
     assert current_release(spark, tmp_path / "pruned").read("events").count() == coverage.first().events_kept
 
 
+def test_the_reports_of_preparation_equal_those_of_the_whole_events(spark, odd_shop, tmp_path, monkeypatch):
+    write, sources = Release.write, {}
+
+    def noting_write(release, name, df):
+        sources[name] = " ".join(df.inputFiles())
+        return write(release, name, df)
+
+    monkeypatch.setattr(Release, "write", noting_write)
+    preparation.prepare_dataset(spark, odd_shop, tmp_path)
+    assert len(sources) == 9 and not [name for name, files in sources.items() if "/events.parquet" in files]
+    release = current_release(spark, tmp_path)
+    stored = {name: release.read(name) for name in ("events", "products", "users")}
+    assert_rows(release.read("null_counts"), rows_of(table_profile(stored)))
+    assert_rows(release.read("date_range"), rows_of(time_range(stored["events"], "event_timestamp")))
+
+
 def test_the_feed_is_published_as_faithful_csv(spark, odd_shop, tmp_path):
     products = preparation.ingest_product_feed(spark, odd_shop, tmp_path)
     release = current_release(spark, tmp_path)
@@ -179,6 +196,11 @@ def test_a_model_trained_from_the_command_line_serves_queries(spark, command, od
     command("job", "batch_recommendations", odd_shop, tmp_path / "lists", "--model-dir", tmp_path / "model")
     served = current_release(spark, tmp_path / "lists").read("recommendations").where("source = 'model'")
     assert_rows(served.drop("source", "title"), rows_of(trained.read("recommendations").where("product_id > 1")))
+    request = "--store-dir", tmp_path / "model", "--n", 4, "--user-ids", 3
+    command("query", "stored_recommendations", odd_shop, tmp_path / "asked", *request)
+    asked = current_release(spark, tmp_path / "asked").read("stored_recommendations")
+    assert_rows(asked.select(*served.columns), rows_of(served.where("user_id = 3 AND rank <= 4")))
+    assert command("superseded", tmp_path / "model") == ""
 
 
 def test_merges_and_streams_run_from_the_command_line(spark, command, odd_shop, tmp_path):

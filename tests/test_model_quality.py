@@ -1,5 +1,8 @@
 """The learning jobs with their real parameters, measured on held-out data."""
 
+from dataclasses import replace
+from itertools import product
+
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from aislerank.models.training import best_model_so_far
 from aislerank.plans import evaluation, experiments, profiling, recommendations
 from aislerank.plans.inputs import ShopExport
 from aislerank.plans.shared_sql import SPLIT
-from aislerank.profiles import RankerParams
+from aislerank.profiles import TUNING_PARAMS, RankerParams
 from aislerank.sources.releases import current_release
 from tests.comparing import assert_rows, database, rows_of
 
@@ -84,6 +87,31 @@ def test_tuning_publishes_the_winner(spark, shop, tmp_path):
     assert stored.test_auc == pytest.approx(winner.test_auc, abs=1e-4)
 
 
+def test_the_standard_grid_has_162_trials_with_the_loss_varying_fastest(spark, odd_shop):
+    board = training.tune_recommender(spark, odd_shop, params=replace(TUNING_PARAMS, epochs=1))
+    alphas = (1e-6, 1e-5, 1e-4)
+    points = product((32, 64, 128), (0.01, 0.05, 0.1), alphas, alphas, ("warp", "bpr"))
+    assert_rows(board.select(*board.columns[:6]), [(trial, *point) for trial, point in enumerate(points, 1)], 0)
+
+
+def test_the_learning_curve_rises_and_marks_its_best_epoch(spark, shop):
+    curve = experiments.learning_curve(spark, shop).toPandas()
+    assert curve.epoch.tolist() == list(range(1, len(curve) + 1))
+    assert len(curve) == 15 or curve.stale_epochs.iloc[-1] == 5
+    assert curve.index[curve.is_best].tolist() == [curve.test_auc.idxmax()] and curve.test_auc.max() >= 0.75
+    assert curve.train_auc.iloc[-1] > curve.train_auc[0]
+
+
+def test_the_stored_warp_parameters_rank_well(spark, shop, tmp_path):
+    assert training.fit_warp_parameters(spark, shop, tmp_path).where("size(factors) <> 64").isEmpty()
+    assert evaluation.evaluate_saved_model(spark, shop, tmp_path).where("segment = 'all'").first().test_auc >= 0.75
+
+
+def test_the_compact_model_ranks_well_on_enough_pairs(spark, large_shop):
+    record = training.retrain_compact_model(spark, large_shop).first()
+    assert record.train_pairs >= 50_000 and record.best_test_auc >= 0.72
+
+
 def test_the_parameters_cover_every_entity_and_registered_token(spark, odd_shop):
     export = ShopExport(spark, odd_shop)
     pairs = rows_of(export.split.select("user_id", "product_id"))
@@ -92,9 +120,12 @@ def test_the_parameters_cover_every_entity_and_registered_token(spark, odd_shop)
     assert_rows(parameters.select("side", "feature"), [*expected, *rows_of(export.vocabulary.select("side", "token"))])
 
 
-def test_the_restart_rehearsal_finds_no_difference(spark, small_shop):
-    scores = training.resume_training(spark, small_shop).toPandas()
-    assert len(scores) == ShopExport(spark, small_shop).split.where("split = 'test'").count()
+def test_the_restart_rehearsal_finds_no_difference(spark, large_shop):
+    scores = training.resume_training(spark, large_shop).toPandas()
+    split = ShopExport(spark, large_shop).split.toPandas()
+    assert len(scores) == (split.split == "test").sum()
+    train_counts = split.product_id[split.split == "train"].value_counts()
+    assert scores.score_resumed.corr(scores.product_id.map(train_counts).fillna(0)) > 0
     assert (scores.score_resumed - scores.score_unbroken).abs().max() < 1e-9
     assert (scores.score_resumed != scores.score_stopped).mean() > 0.9
 
