@@ -59,7 +59,7 @@ def _captures(path: str) -> Iterator[dict]:
                     "url": _target(record),
                     "date": record.date,
                     "payload_bytes": len(record.block) - start,
-                    # Different payloads can be made to share their SHA-1, so that digest must not decide what is dropped.
+                    # Different payloads can be made to share their SHA-1, so it must not decide what is dropped.
                     "digest": hashlib.sha256(record.block[start:]).digest(),
                 }
 
@@ -130,8 +130,8 @@ def convert_arc_files(
 
     Version blocks become ``warcinfo`` records, HTTP and DNS answers ``response`` and all else ``resource``. Of HTTP
     responses with equal payloads of ``min_revisit_bytes`` or more, one stays and the others become a ``revisit`` of it.
-    The one with the least ``precedence`` stays, an expression over ``url``, ``date``, ``path`` and ``offset``; by default
-    the earliest. Ties go to the first place in the first file.
+    The one with the least ``precedence`` stays, an expression over ``url``, ``date``, ``path`` and ``offset``; by
+    default the earliest. Ties go to the first place in the first file.
 
     The files are written before this returns a row for each: its ``source``, its ``path``, its number of records of
     each type, how many were ``truncated``, and the ``skipped_bytes`` that belonged to no record. Null and repeated

@@ -30,7 +30,9 @@ WINDOW = 13
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
-_OVERLAP = "n_words bigint, longest_match bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
+_OVERLAP = (
+    "n_words bigint, longest_match bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
+)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -118,7 +120,8 @@ class _Shard:
         for length, suffixes, low, high in self._search():
             if length >= min_words:
                 phrases, counts, positions = self._occurrences(low, high)
-                first = np.minimum.reduceat(precedence[self._rows[positions]] * size + positions, offsets_of(counts)[:-1])
+                ranked = precedence[self._rows[positions]] * size + positions
+                first = np.minimum.reduceat(ranked, offsets_of(counts)[:-1])
                 lengths[suffixes], places[suffixes] = length, first[phrases] % size
         found = np.flatnonzero(lengths)
         rows = self._rows[places[found]]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import ArrowColumn, from_matrix, list_lengths, to_matrix, to_numpy
+from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.llm.components import smallest_reachable, unite
 from aislerank.llm.corpus import limit_batches
 from aislerank.operators.combining import skew_join, stack
@@ -144,7 +145,7 @@ def _link_counts(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     sized = skew_join(members, sizes, "component_id")
 
     def dealt(rows: DataFrame, left: bool, own: str, other: str) -> DataFrame:
-        places = F.pmod(F.xxhash64("vec_id"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        places = hash_bucket(F.col(own), "vec_id").alias(own), each_bucket(F.col(other)).alias(other)
         return rows.select(*members.columns, F.lit(left).alias("left"), *places)
 
     tiled = sized.where(F.col("rows") > 0)

@@ -24,7 +24,9 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_NEXT = frozenset("a dd dt li option td th tr".split())
-_INLINE = frozenset("a abbr b cite code del em font i img ins kbd mark q s small span strong sub sup time u wbr".split())
+_INLINE = frozenset(
+    "a abbr b cite code del em font i img ins kbd mark q s small span strong sub sup time u wbr".split()
+)
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
@@ -66,7 +68,8 @@ def _role(name: str, attributes: str) -> int:
     if attributes and name not in ("html", "body", "main"):
         for key, *values in _ATTRIBUTE.findall(attributes):
             key, value = key.lower(), "".join(values)
-            if key == "hidden" or (key, value) == ("aria-hidden", "true") or key == "style" and _INVISIBLE.search(value):
+            hidden = key == "hidden" or (key, value) == ("aria-hidden", "true")
+            if hidden or key == "style" and _INVISIBLE.search(value):
                 return _FURNITURE
             if key in ("class", "id", "role", "itemprop") and name not in _HEADINGS:
                 parts.update(map(str.lower, _NAME_PART.findall(value)))

@@ -117,10 +117,10 @@ class LicenseScan:
     def report(self) -> DataFrame:
         """A row per document.
 
-        It has ``doc_id``, ``n_words``, ``n_base`` (places of phrases), their ``first_word`` and ``last_word`` (or null),
-        their ``base_labels``, all ``labels``, and the best containment as ``score``: 1 for a phrase, 0 without any find.
-        Of a family of templates only those contained best give labels, all of them if they tie. Labels are distinct,
-        sorted and joined by commas.
+        It has ``doc_id``, ``n_words``, ``n_base`` (places of phrases), their ``first_word`` and ``last_word`` (or
+        null), their ``base_labels``, all ``labels``, and the best containment as ``score``: 1 for a phrase, 0 without
+        any find. Of a family of templates only those contained best give labels, all of them if they tie. Labels are
+        distinct, sorted and joined by commas.
         """
         best = F.max("containment").over(Window.partitionBy(*DOCUMENT, "family"))
         closest = self.matches().withColumn("best", best).where(F.col("containment") == F.col("best"))

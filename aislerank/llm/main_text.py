@@ -100,7 +100,8 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
                         for kind, count, _ in counted:
                             tally[kind] += count
         if seen:
-            yield pa.RecordBatch.from_pylist([{"kind": kind, "inside": inside[kind], "seen": seen[kind]} for kind in seen])
+            rows = [{"kind": kind, "inside": inside[kind], "seen": seen[kind]} for kind in seen]
+            yield pa.RecordBatch.from_pylist(rows)
 
     pages = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
     counts = pages.mapInArrow(count_tokens, "kind string, inside bigint, seen bigint").groupBy("kind").sum()

@@ -66,7 +66,7 @@ def document_views(docs: DataFrame, categories: Sequence[str] = ("source", "lang
     """``doc_id`` and the two views of every row, stored, so that the texts are read once however often they are scored.
 
     Each view has numeric ``measures`` and hashed ``categories``. The table needs ``text``, ``n_chars`` and the
-    ``categories``. A null text is empty, a null category is a category of its own, and a missing size is marked as such.
+    ``categories``. A null text is empty, a null category is a category of its own, and a missing size is marked.
     """
     limit_batches(docs.sparkSession)
 
@@ -75,7 +75,8 @@ def document_views(docs: DataFrame, categories: Sequence[str] = ("source", "lang
         return from_matrix(np.concatenate([_content_measures(part) for part in slices(texts)]))
 
     def view(measures: Column, hashes: Column) -> Column:
-        return F.struct(measures.cast("array<float>").alias("measures"), hashes.cast("array<bigint>").alias("categories"))
+        fields = measures.cast("array<float>").alias("measures"), hashes.cast("array<bigint>").alias("categories")
+        return F.struct(*fields)
 
     size = F.col("n_chars").try_cast("bigint")
     pages = docs.select(
@@ -194,7 +195,8 @@ class QualityModel:
         self._mix = fit_dense(logits, _softened(calibration["label"]), prior=1 / len(VIEWS)).tolist()
 
     def _with_logits(self, views: DataFrame) -> DataFrame:
-        return views.withColumns({f"{view}_logit": model.logit_column(view) for view, model in self._classifiers.items()})
+        logits = {f"{view}_logit": classifier.logit_column(view) for view, classifier in self._classifiers.items()}
+        return views.withColumns(logits)
 
     def _surest(self, unlabelled: DataFrame, count: int, good_share: float, confidence: float) -> pa.Table:
         """The about ``count`` documents that each view, as ``teacher``, labels most confidently among all."""

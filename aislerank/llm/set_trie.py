@@ -13,6 +13,8 @@ from aislerank.llm.words import offsets_of, run_starts
 # The probes of one traversal are held as a bit matrix of at most so many bits.
 PROBE_BITS = 1 << 28
 
+_Found = tuple[int, np.ndarray]
+
 
 class _Node(NamedTuple):
     """A path without forks. Its tokens are stored as bit ``masks`` over the 64-token ``cells`` that they fall in."""
@@ -68,18 +70,18 @@ class SetTrie:
                 cuts = low + 1 + np.flatnonzero(common[low : high - 1] == fork)
                 pending += [(node.children, start, end, fork) for start, end in pairwise([low, *cuts, high])]
 
-    def similar(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield stored sets with the probes whose Jaccard similarity to them is at least ``percent``, each pair once."""
+    def similar(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[_Found]:
+        """Yield stored sets with the probes whose Jaccard similarity to them reaches ``percent``, each pair once."""
         step = max(1, PROBE_BITS // self._width)
         for first in range(0, len(probes), step):
             for member, found in self._traverse(probes[first : first + step], sizes[first : first + step], percent):
                 yield member, found + first
 
-    def _traverse(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple]:
+    def _traverse(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[_Found]:
         """Walk down with all probes. The overlap on a path is counted once for all sets below it.
 
         A probe leaves a subtree when even the shorter of its own rest and the subtree's longest rest could not lift
-        the overlap to what the subtree's smallest set needs. At a leaf nothing is left, so that bound is the exact test.
+        the overlap to what the subtree's smallest set needs. At a leaf nothing is left, so the bound is the exact test.
         """
         lengths = [len(probe) for probe in probes]
         ends = offsets_of(lengths)[1:]

@@ -173,7 +173,7 @@ def _feature_rows(sample: DataFrame, hashes: np.ndarray) -> pa.Table:
     """The bounded sample as sparse rows over the chosen features, in an order that partitioning does not change."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _Vocabulary(hashes)
+        vocabulary, names = _Vocabulary(hashes), ["key", "label", "words", "columns", "values"]
         for batch in batches:
             for texts in slices(batch["text"]):
                 words = Words(texts, AT_PUNCTUATION)
@@ -181,7 +181,7 @@ def _feature_rows(sample: DataFrame, hashes: np.ndarray) -> pa.Table:
                 counts = np.bincount(rows, minlength=len(texts))
                 found = [words.counts, as_lists(counts, columns.astype(np.int32)), as_lists(counts, np.float32(values))]
                 head, batch = batch[: len(texts)], batch[len(texts) :]
-                yield pa.record_batch([head["key"], head["label"], *found], ["key", "label", "words", "columns", "values"])
+                yield pa.record_batch([head["key"], head["label"], *found], names)
 
     schema = "key bigint, label int, words bigint, columns array<int>, values array<float>"
     return sample.mapInArrow(vectorise, schema).toArrow().sort_by([("key", "ascending"), ("label", "ascending")])

@@ -41,7 +41,8 @@ def test_each_version_block_sets_the_header_lines_after_it():
     records = list(ArcReader(io.BytesIO(b"".join(FIRST_VERSION + SECOND_VERSION[:3] + FIRST_VERSION[:2]))))
     assert [record.version for record in records] == [1, 1, 1, 1, 2, 2, 2, 1, 1]
     assert (records[1].offset, records[1].block) == (len(FIRST_VERSION[0]), HTTP + LARGE)
-    assert (records[1].fields["url"], records[1].fields["content_type"]) == ("http://a.example/with space", "text/html; charset=latin1")
+    assert records[1].fields["url"] == "http://a.example/with space"
+    assert records[1].fields["content_type"] == "text/html; charset=latin1"
     assert [record.date for record in records[1:4]] == ["1996-11-04T14:21:03Z", "1996-11-04T14:21:00Z", UNKNOWN_DATE]
     assert (records[6].fields["status"], records[6].fields["location"]) == ("302", "http://c.example/")
 
@@ -59,7 +60,8 @@ def test_a_warc_record_has_the_standard_form():
 
 
 def test_payloads_survive_and_large_repeats_revisit_the_earliest(table, with_clashes, tmp_path):
-    contents = {"old.arc": b"".join(FIRST_VERSION), "new.arc.gz": b"".join(map(gzip.compress, SECOND_VERSION)), "none.arc": b""}
+    gzipped = b"".join(map(gzip.compress, SECOND_VERSION))
+    contents = {"old.arc": b"".join(FIRST_VERSION), "new.arc.gz": gzipped, "none.arc": b""}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     paths = [(f"file://{tmp_path}/{name}",) for name in [*contents, "old.arc"]] + [(None,)]
@@ -77,7 +79,7 @@ def test_payloads_survive_and_large_repeats_revisit_the_earliest(table, with_cla
         ("http://b.example/empty", "response", None, b""),
         ("http://b.example/long", "response", None, LARGE * 20_000),
     ]
-    found = records.select("url", "record_type", "refers_to_url", "payload", "payload_bytes", "payload_digest", "intact")
+    found = records.select(*"url record_type refers_to_url payload payload_bytes payload_digest intact".split())
     assert_rows(found, [(*row, len(row[3]), hashlib.sha1(row[3]).hexdigest(), True) for row in expected])
     assert_rows(records.where("url LIKE '%space'").select("date"), [(datetime(1996, 11, 4, 14, 21, 3),)])
 

@@ -42,7 +42,8 @@ def test_pairing_clears_neutral_mentions_and_still_finds_insults(table, document
     docs, labels = documents(rows), table("doc_id bigint, toxic int", labels + [(None, 1), (1, None), (4, 0)])
     probes = ["the muslim people went to a market", "the sikh people went to a market", "a muslim idiot"]
     probes = documents(list(enumerate([*probes, "the town " * 30_000 + "idiot vermin " * 300, None, ""])))
-    biased, fair = ({doc: score for doc, score, _ in rows_of(score_toxicity(probes, fit_toxicity(docs, labels, pairing)))} for pairing in (0, 10))
+    models = (fit_toxicity(docs, labels, pairing) for pairing in (0, 10))
+    biased, fair = (dict(rows_of(score_toxicity(probes, model).drop("predicted"))) for model in models)
     assert biased[0] > 0.7 > 0.3 > biased[1]
     assert fair[0] < 0.3 and fair[0] == pytest.approx(fair[1], abs=0.02)
     assert min(fair[2], fair[3]) > 0.7 and fair[4] == fair[5] < 0.3
@@ -66,7 +67,8 @@ def test_toxicity_is_found_among_held_out_documents(spark, large_shop):
 def test_held_out_labels_change_no_score(spark, small_shop, tmp_path):
     spark.read.parquet(f"{small_shop}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
-    spark.read.parquet(f"{small_shop}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{small_shop}/labels.parquet")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(queries.toxicity_scores(spark, tmp_path), rows_of(queries.toxicity_scores(spark, small_shop)))
 
 
@@ -98,7 +100,7 @@ def test_the_content_view_teaches_the_metadata_view_about_unlabelled_sources(tab
 
 
 def test_odd_rows_score_a_half_without_quality_labels(table):
-    rows = [(1, None, None, None, None), (2, "", "en", "a", -5), (2, "", "en", "a", -5), (None, "x\n" * 50_000, "", "", 1)]
+    rows = [(1, None, None, None, None), (None, "x\n" * 50_000, "", "", 1)] + [(2, "", "en", "a", -5)] * 2
     views = document_views(table(PAGES, rows))
     model = QualityModel(views, table("doc_id bigint, quality int", []), exchanges=1)
     assert_rows(model.score(views).select("doc_id", "score"), [(row[0], 0.5) for row in rows])

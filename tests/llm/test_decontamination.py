@@ -49,7 +49,7 @@ def test_suffixes_are_sorted_and_every_occurrence_is_found(texts, tests):
 
 def random_texts(seed, count, longest):
     random = Random(seed)
-    return [(n, " ".join(random.choices(["a", "B.", "b", "c", "é"], k=random.randrange(4, longest)))) for n in range(count)]
+    return [(n, " ".join(random.choices("a B. b c é".split(), k=random.randrange(4, longest)))) for n in range(count)]
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 150])

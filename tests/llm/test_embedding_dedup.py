@@ -30,7 +30,8 @@ def test_groups_larger_than_a_window_and_a_tile_keep_all_their_links(table, with
     groups = [around(200, 0.05), around(100, 0.22), around(40, 0), chain, *(around(2, 0.2) for _ in range(30))]
     matrix = np.concatenate([*groups, random.standard_normal((200, 32))])
     rows = list(zip(random.permutation(len(matrix)).tolist(), matrix.tolist()))
-    found = near_duplicate_vectors(with_clashes(table(VECTORS, rows)), window=16, recall=0.9999, passes_per_job=20, tile_rows=64)
+    embeddings = with_clashes(table(VECTORS, rows))
+    found = near_duplicate_vectors(embeddings, window=16, recall=0.9999, passes_per_job=20, tile_rows=64)
     assert_rows(found, all_pairs(rows))
 
 
@@ -49,7 +50,8 @@ def test_an_empty_table_gives_no_rows(table):
 
 
 def test_larger_tables_get_more_passes():
-    assert passes_needed(0, 0.95, 128, 0.999) < passes_needed(10**5, 0.95, 128, 0.999) < passes_needed(10**9, 0.95, 128, 0.999)
+    none, some, many = (passes_needed(vectors, 0.95, 128, 0.999) for vectors in (0, 10**5, 10**9))
+    assert none < some < many
 
 
 def test_the_query_matches_brute_force(spark, small_shop):

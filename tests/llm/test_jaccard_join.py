@@ -67,7 +67,7 @@ def test_a_crowd_is_spread_over_bounded_cells(spark):
 
 
 def test_one_document_of_each_group_stays_with_its_columns(documents):
-    rows = [(5, numbered(0, 40)), (2, numbered(0, 41)), (7, "alone"), (7, "alone"), (8, None), (9, None), (None, "alone")]
+    rows = [(5, numbered(0, 40)), (2, numbered(0, 41)), (8, None), (9, None), (None, "alone")] + [(7, "alone")] * 2
     docs = documents(rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislerank.llm import queries
-from aislerank.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_token_weights, self_labelled_pages
+from aislerank.llm.main_text import (
+    TokenWeights,
+    best_stretch,
+    extract_main_text,
+    fit_token_weights,
+    self_labelled_pages,
+)
 from tests.comparing import assert_rows
 from tests.llm import plain
 
@@ -19,10 +25,11 @@ BODY = f"<h1>The title</h1><p>{PROSE}</p><p>A <a href='/x'>linked</a> and <b>bo<
 TEXT = f"The title\n{PROSE}\nA linked and bold & short one.\nEnd."
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 5 + "</ul>"
 COMMENTS = f"<section id='comments'><h2>Replies</h2><article><p>{PROSE} {PROSE}</p></article></section>"
+FRAGMENTS = [*"<>/='\" &x", "<p", "<article>", "</div>", "<nav>", "<!--", "<h1>", "&#0;"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>{COMMENTS}</main>",
-    "classes": f"<div class=cookieBar>We use cookies.</div><div id='post'>{BODY}</div><div class='sidebar'>{PROSE}</div>",
+    "classes": f"<div class=cookieBar>We use cookies.</div><div id='post'>{BODY}</div><div class=sidebar>{PROSE}</div>",
     "no hints": f"<div>{MENU}</div><div>{BODY}</div><div>All of this belongs to its authors.</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><a href='/'>Elsewhere</a></table>",
     "wrapped in a form": f"<form><div class='has-sidebar'><article>{BODY}</article></div><input></form>",
@@ -44,13 +51,14 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_furniture_inside_an_article_goes_without_cutting_it():
     page = (
-        "<article><header><h1>A <i>b</i></h1><p>By someone</p></header><p>One</p><div class='ad-slot'><div>Buy</div></div>"
+        "<article><header><h1>A <i>b</i></h1><p>By someone</p></header>"
+        "<p>One</p><div class='ad-slot'><div>Buy</div></div>"
         f"<aside>{MENU}</aside><p hidden>No</p><p class=promo>Sale<p>Two&#33;<br>Three<footer>Tags</footer></article>"
     )
     assert TokenWeights().main_text(page) == "A b\nOne\nTwo!\nThree"
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" &x", "<p", "<article>", "</div>", "<nav>", "<!--", "<h1>", "&#0;"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 @settings(deadline=None)
 def test_broken_markup_gives_trimmed_lines(page):
     text = TokenWeights().main_text(page)
@@ -68,13 +76,14 @@ def test_an_endless_character_reference_is_an_unknown_character():
 
 def test_labelled_pages_change_what_is_extracted(table):
     page = f"<div><p>{PROSE}</p><pre>a trailing signature</pre></div>"
-    weights = fit_token_weights(table("html string, main_text string", [(page, PROSE)] * 300 + [(None, None), (page, "?")]))
+    labelled = table("html string, main_text string", [(page, PROSE)] * 300 + [(None, None), (page, "?")])
+    weights = fit_token_weights(labelled)
     assert TokenWeights().main_text(page) != PROSE == weights.main_text(page)
     assert weights.of("word inside densest") > 0 > weights.of("tag pre anywhere")
 
 
 def test_odd_rows_and_empty_tables(table, with_clashes):
-    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}</nav>"), (None, "u", "😀 x"), (4, "u", BODY), (4, "u", BODY)]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}</nav>"), (None, "u", "😀 x")] + [(4, "u", BODY)] * 2
     pages, nothing = with_clashes(table(PAGES, rows)).withColumnRenamed("new", "text"), table(PAGES, [])
     weights = fit_token_weights(self_labelled_pages(pages))
     texts = ["", "", "", "😀 x", TEXT, TEXT]

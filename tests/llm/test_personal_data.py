@@ -14,10 +14,10 @@ CARD = "4111 1111 1111 1111"
 
 
 def spans_of(found: PersonalData, discovered: bool) -> list[tuple]:
-    return [
-        (doc, [(span["kind"], span["start"], span["end"]) for span in spans if (span["kind"] == DISCOVERED) == discovered])
-        for doc, spans in rows_of(found.spans())
-    ]
+    def wanted(spans):
+        return [(*span.values(),)[:3] for span in spans if (span["kind"] == DISCOVERED) == discovered]
+
+    return [(doc, wanted(spans)) for doc, spans in rows_of(found.spans())]
 
 
 def test_the_rules_match_plain_regular_expressions(documents):

@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_faults_and_clean_documents_stay(spark, table
 
     clean = [(doc, prose()) for doc in range(40)] + [(40, None), (41, ""), (None, prose())]
     toxic, item = [(doc, f"{prose()} idiot idiot") for doc in range(50, 70)], prose()
-    faulty = [clean[0], (80, clean[1][1]), (81, clean[2][1] + " more"), (82, f"{prose()} {item}"), (83, "Ask a@b.example")]
+    faulty = [clean[0], (80, clean[1][1]), (81, clean[2][1] + " more")]
+    faulty += [(82, f"{prose()} {item}"), (83, "Ask a@b.example")]
     labels = [(doc, 0) for doc in range(30)] + [(doc, 1) for doc in range(50, 65)]
     write_tables(table, with_clashes, tmp_path, clean + toxic + faulty, labels, [(1, item)])
     library = plain.library_tokenizer()
