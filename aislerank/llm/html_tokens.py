@@ -16,6 +16,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTER = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -49,6 +50,8 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FURNITURE, _HEADER, _PLAIN, _CONTENT, _ARTICLE = range(5)
 # The least share of a page's prose that an element must hold to be believed an article, unless it has the title.
 _ARTICLE_SHARE = 0.25
+# A block of so many links and no prose is a menu, and a title with its byline has at most so many words.
+_MENU_LINKS, _TITLE_WORDS = 3, 30
 
 BREAK = None
 
@@ -81,21 +84,25 @@ def _role(name: str, attributes: str) -> int:
 
 
 class _Element:
-    __slots__ = ("name", "parent", "role", "block", "linked", "words", "total", "titled", "dropped", "inside")
+    __slots__ = ("name", "parent", "role", "block", "linked", "words", "total", "links", "titled", "dropped", "inside")
 
     def __init__(self, name: str, parent: _Element | None, role: int) -> None:
         self.name, self.parent, self.role = name, parent, role
         self.block = self if parent is None or name in _BLOCKS else parent.block
         self.linked = name == "a" or parent is not None and parent.linked
-        self.words = self.total = 0
+        self.words = self.total = self.links = 0
         self.titled = name == "h1"
         self.dropped = self.inside = False
 
 
 class Page:
-    """The elements of a page and their text, without the furniture that its markup names as such."""
+    """The elements of a page and their text, without menus and the furniture that its markup names as such.
 
-    def __init__(self, html: str) -> None:
+    Without ``trust_markup``, the page is read as if no tag or class said what its elements are for.
+    """
+
+    def __init__(self, html: str, trust_markup: bool = True) -> None:
+        self._trust_markup = trust_markup
         self._elements = [_Element("html", None, _PLAIN)]
         # Each event is an element and either "<", "</" or the number of words in a text that follows.
         self._events: list[tuple[_Element, str | int, str]] = []
@@ -118,7 +125,7 @@ class Page:
             if text:
                 text = unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
                 words = len(text.split())
-                stack[-1].words += 0 if stack[-1].linked else words
+                stack[-1].words += words if _LETTER.search(text) and not stack[-1].linked else 0
                 events.append((stack[-1], words, text))
             if not name:
                 continue
@@ -130,7 +137,7 @@ class Page:
                 close("p")
             if name in _ENDED_BY_NEXT and name in (stack[-1].name, stack[-1].block.name):
                 close(name)
-            element = _Element(name, stack[-1], _role(name, attributes))
+            element = _Element(name, stack[-1], _role(name, attributes) if self._trust_markup else _PLAIN)
             self._elements.append(element)
             events.append((element, "<", ""))
             if name not in _VOID and not (attributes.endswith("/") and name != "a" and name not in _BLOCKS):
@@ -138,12 +145,14 @@ class Page:
                 open_names[name] += 1
 
     def _sum_words(self) -> None:
-        """Note for each element the unlinked words, and whether there is a title, in what is left of it."""
+        """Note for each element the unlinked words, the links and whether there is a title, in what is left of it."""
         for element in self._elements:
             element.total = 0 if element.dropped else element.words
+            element.links = int(element.name == "a")
             element.titled = element.name == "h1" and not element.dropped
         for element in reversed(self._elements[1:]):
             element.parent.total += element.total
+            element.parent.links += element.links
             element.parent.titled |= element.titled
 
     def _drop_furniture(self) -> None:
@@ -158,42 +167,52 @@ class Page:
                 in_article.add(element)
             if parent in in_own_header and element.name in _HEADINGS and role == _PLAIN:
                 continue
-            element.dropped = parent.dropped or role < _PLAIN and not wrapper
+            menu = element.links >= _MENU_LINKS and not element.total and not element.titled
+            element.dropped = parent.dropped or role < _PLAIN and not wrapper or menu and element.block is element
             opens_header = role == _HEADER and parent in in_article and not parent.dropped
             if opens_header or parent in in_own_header and role != _FURNITURE:
                 in_own_header.add(element)
         self._sum_words()
 
-    def declared_core(self) -> _Element | None:
+    def _declared_core(self) -> _Element | None:
         """The element that the markup declares to be the article, if there is a believable one."""
         least = max(_ARTICLE_SHARE * self._elements[0].total, 1)
         declared = (each for each in self._elements if each.role >= _CONTENT and (each.titled or each.total >= least))
-        return max(declared, key=lambda each: (each.role, each.titled, each.total), default=None)
+        likeliest = sorted(declared, key=lambda each: (each.role, each.titled, each.total), reverse=True)
+        core = next(iter(likeliest), None)
+        # Of nested containers, the innermost that still has the title and most of the prose is the article.
+        for other in likeliest:
+            if other.role == core.role and other.titled and 2 * other.total > likeliest[0].total:
+                core = other
+        return core
 
     def _densest_core(self) -> _Element:
-        """The element whose own blocks hold the most unlinked words."""
+        """The element whose own blocks hold the most unlinked words, widened to its title or its fellow sections."""
         prose = Counter()
         for element in self._elements:
             prose[element.block.parent or element.block] += 0 if element.dropped else element.words
-        return prose.most_common(1)[0][0]
+        core = wider = prose.most_common(1)[0][0]
+        while wider.parent is not None and not wider.titled:
+            wider = wider.parent
+        belongs = wider.total - core.total <= _TITLE_WORDS or core.name == "section" and core.parent is wider
+        return wider if belongs and wider.name not in ("html", "body") else core
 
-    def tokens(self, trust_markup: bool = True) -> list[Token]:
+    def tokens(self) -> list[Token]:
         """The page in order. A piece of furniture is a single tag.
 
         Kinds tell how a token lies to the page's core, which is the ``declared`` article or else the ``densest``
-        element: words and link words lie ``inside`` or ``outside`` it, and its own tags are its ``edge``.
+        element: words, link words and tags lie ``inside`` or ``outside`` it, and its own tags are its ``edge``.
         """
-        declared = self.declared_core() if trust_markup else None
+        declared = self._declared_core()
         core, basis = (declared, "declared") if declared else (self._densest_core(), "densest")
         for element in self._elements:
             element.inside = element is core or element.parent is not None and element.parent.inside
         tokens = []
         for element, what, text in self._events:
-            name = element.name
+            name, place = element.name, f"{'inside' if element.inside else 'outside'} {basis}"
             if text:
                 if not element.dropped:
-                    kind = f"{'link' if element.linked else 'word'} {'inside' if element.inside else 'outside'} {basis}"
-                    tokens.append(Token(kind, what, text))
+                    tokens.append(Token(f"{'link' if element.linked else 'word'} {place}", what, text))
                 continue
             if element.dropped and (what == "</" or element.parent.dropped):
                 continue
@@ -201,7 +220,7 @@ class Page:
                 kind = f"edge of {basis}"
             else:
                 shown = "furniture" if element.dropped else name if name in _BLOCKS or name in _INLINE else "other"
-                kind = f"tag {shown} {'declared' if declared and element.inside else 'anywhere'}"
+                kind = f"tag {shown} {place}"
             tokens.append(Token(kind, 1, BREAK if name in _BLOCKS else ""))
         return tokens
 

@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,9 +48,9 @@ def _prior(kind: str) -> float:
             return 0.95
         case ["word", "outside", _] | ["link", "inside", _]:
             return 0.3
-        case ["tag", _, "declared"]:
+        case ["tag", _, "inside", "declared"]:
             return 0.99
-        case ["tag", name, _]:
+        case ["tag", name, _, _]:
             return 0.95 if name in PROSE_TAGS else 0.5
     return 0.05
 
@@ -74,10 +75,18 @@ class TokenWeights:
 
 
 def _labelled_stretch(tokens: list[Token], main_text: str) -> list[Token]:
-    """The stretch of a page whose blocks agree best with the lines of its known main text."""
+    """The stretch of a page whose blocks agree best with the lines of its known main text, with their own tags."""
     lines, found = {" ".join(line.split()) for line in main_text.split("\n")}, list(blocks(tokens))
     agreeing = found[best_stretch(len(text) if text in lines else -len(text) for _, _, text in found)]
-    return tokens[agreeing[0][0] : agreeing[-1][1]] if agreeing else []
+    if not agreeing:
+        return []
+
+    def is_inner_markup(token: Token) -> bool:
+        return "inside" in token.kind and not (token.text and token.count)
+
+    start, end = agreeing[0][0], agreeing[-1][1]
+    before, after = (takewhile(is_inner_markup, side) for side in (reversed(tokens[:start]), tokens[end:]))
+    return [*before, *tokens[start:end], *after]
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
@@ -85,16 +94,15 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
     Each page is read both with and without trust in its markup, so that it also teaches about pages that declare no
     article. Pages in which no line of the main text is found are ignored; without any pages the priors hold. There
-    are fewer than 200 kinds of tokens.
+    are fewer than 400 kinds of tokens.
     """
     limit_batches(labelled.sparkSession)
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, seen = Counter(), Counter()
         for row in (row for batch in batches for row in batch.to_pylist()):
-            page = Page(row["html"])
-            for trust in {False, page.declared_core() is not None}:
-                tokens = page.tokens(trust)
+            for trust_markup in (True, False):
+                tokens = Page(row["html"], trust_markup).tokens()
                 if stretch := _labelled_stretch(tokens, row["main_text"]):
                     for tally, counted in ((inside, stretch), (seen, tokens)):
                         for kind, count, _ in counted:

@@ -31,6 +31,8 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>{COMMENTS}</main>",
     "classes": f"<div class=cookieBar>We use cookies.</div><div id='post'>{BODY}</div><div class=sidebar>{PROSE}</div>",
     "no hints": f"<div>{MENU}</div><div>{BODY}</div><div>All of this belongs to its authors.</div>",
+    "title apart": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div>Small print.</div>",
+    "links within": f"<main><div class=post>{BODY}<p><a>A</a> | <a>B</a> | <a>C</a></div><p>More</main>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><a href='/'>Elsewhere</a></table>",
     "wrapped in a form": f"<form><div class='has-sidebar'><article>{BODY}</article></div><input></form>",
     "teasers": f"<article><p>Another story</p></article><article>{BODY}</article><div>{PROSE} {PROSE}</div>",
@@ -75,11 +77,11 @@ def test_an_endless_character_reference_is_an_unknown_character():
 
 
 def test_labelled_pages_change_what_is_extracted(table):
-    page = f"<div><p>{PROSE}</p><pre>a trailing signature</pre></div>"
+    page = f"<div><p>{PROSE}</p></div><p>{'Some small print. ' * 8}</p>"
     labelled = table("html string, main_text string", [(page, PROSE)] * 300 + [(None, None), (page, "?")])
     weights = fit_token_weights(labelled)
     assert TokenWeights().main_text(page) != PROSE == weights.main_text(page)
-    assert weights.of("word inside densest") > 0 > weights.of("tag pre anywhere")
+    assert weights.of("word inside densest") > 0 > weights.of("tag p outside densest")
 
 
 def test_odd_rows_and_empty_tables(table, with_clashes):
@@ -103,3 +105,5 @@ def test_the_query_returns_exactly_the_articles(spark, shop):
 def test_weights_learnt_from_one_layout_serve_the_others(spark, shop):
     weights = fit_token_weights(self_labelled_pages(spark.read.parquet(f"{shop}/pages.parquet")))
     assert weights.counts and {weights.main_text(page) for page in LAYOUTS.values()} == {TEXT}
+    unnamed_comments = f"<div>{BODY}</div><div><div><p>{PROSE}</p></div><div><p>{PROSE}</p></div></div>"
+    assert weights.main_text(unnamed_comments) == TEXT != TokenWeights().main_text(unnamed_comments)
