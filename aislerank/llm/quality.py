@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import ArrowColumn, contiguous, flatten, from_matrix, to_numpy
 from aislerank.llm.corpus import labelled_sample, limit_batches, whole_text
-from aislerank.llm.logistic import fit_dense, sigmoid
+from aislerank.llm.logistic import fit_dense
 from aislerank.llm.words import AT_SPACES, Words, distinct_per_run, run_starts, slices
 from aislerank.operators.ordering import top_per_group
+from aislerank.session import loop_session
 from aislerank.sources.scratch import WorkTable
 
 MAX_LABELLED = 20_000
@@ -178,8 +179,11 @@ class QualityModel:
         calibration, examples = labelled.filter(calibrating), labelled.filter(~calibrating)
         good_share = (to_numpy(labelled["label"]).sum() + 1) / (len(labelled) + 2)
 
+        # Up to this rank, Spark keeps only each task's best rows before it shuffles them.
+        session = loop_session(views.sparkSession)
+        session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", exchanges * growth)
         judged = labels.where(F.col("quality").isNotNull()).select("doc_id")
-        unlabelled = WorkTable(views.where(F.col("doc_id").isNotNull()).join(judged, "doc_id", "left_anti"))
+        unlabelled = WorkTable(views.dropna(subset="doc_id").join(judged, "doc_id", "left_anti"), reader=session)
         self._classifiers = {view: _ViewClassifier(view, examples, calibration) for view in VIEWS}
         self.handed_over: list[dict[str, int]] = []
         for exchange in range(1, exchanges + 1):
