@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A session with a class loader of its own compiles all generated code anew, and slowly.
+_OWN_CLASS_LOADER = "spark.sql.artifact.isolation.enabled"
 
 # Results do not depend on these settings; they help with speed and housekeeping.
 RECOMMENDED_SETTINGS = {
@@ -18,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    _OWN_CLASS_LOADER: "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -56,6 +60,7 @@ def loop_session(spark: SparkSession, adaptive: bool = True) -> SparkSession:
     for key, value in spark.conf.getAll.items() - inherited.items():
         sibling.conf.set(key, value)
     sibling.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+    sibling.conf.set(_OWN_CLASS_LOADER, False)
     if not adaptive:
         sibling.conf.set("spark.sql.adaptive.enabled", False)
     return sibling

@@ -16,10 +16,12 @@ from tests.odd_shop import write_odd_shop
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # The zone is deliberately not UTC, since no result may depend on it.
+    # The zone is deliberately not UTC, since no result may depend on it. Thousands of tiny queries run
+    # faster without the JVM's optimising compiler.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)
