@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import contiguous, list_lengths, to_numpy
 from aislerank.llm.components import smallest_reachable, unite
-from aislerank.llm.corpus import limit_batches, whole_text
+from aislerank.llm.corpus import DOCUMENT, keyed_texts, limit_batches
 from aislerank.llm.set_trie import SetTrie
 from aislerank.llm.words import AT_SPACES, Words, as_lists, distinct_per_run, offsets_of, slices
 from aislerank.operators.combining import skew_join, stack
@@ -51,13 +51,13 @@ def _shingle_sets(width: int, up_to: int = _LARGEST_HASH) -> Column:
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
         wanted = shingles <= up_to
         lists = as_lists(np.diff(offsets_of(wanted)[offsets]), shingles[wanted])
-        return pa.StructArray.from_arrays([sizes, pa.array(digests, pa.binary()), lists], ["size", "digest", "shingles"])
+        return pa.StructArray.from_arrays([sizes, pa.array(digests, "binary"), lists], ["size", "digest", "shingles"])
 
     @F.arrow_udf("size bigint, digest binary, shingles array<bigint>")
     def shingle_sets(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([of_slice(part) for part in slices(texts)])
 
-    return shingle_sets(whole_text())
+    return shingle_sets("text")
 
 
 def _least_overlap(percent: int) -> Column:
@@ -66,15 +66,15 @@ def _least_overlap(percent: int) -> Column:
 
 
 def _profiles(witnesses: DataFrame) -> DataFrame:
-    """Per document, the ``size`` and ``digest`` of its set and how many of its shingles are proven ``private``."""
+    """Per document: the ``size`` and ``digest`` of its set, its ``text_key``, and its shingles proven ``private``."""
     holders = witnesses.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("private")).where(F.col("private") == 1)
-    rows = stack(witnesses.select("doc_id", F.struct("size", "digest").alias("set")), alone.drop("shingle"))
+    alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    largest = F.max(F.struct("size", "digest", "text_key")).alias("set")
+    documents = witnesses.groupBy("doc_id").agg(largest, F.count("*").alias("rows"))
+    counted = documents.join(alone.groupBy("doc_id").count().hint("shuffle_hash"), "doc_id", "left")
     # Under an id that several rows carry, the private shingles may belong to any of them.
-    private = F.when(F.count("set") == 1, F.count("private")).otherwise(0)
-    return rows.groupBy("doc_id").agg(F.max("set").alias("set"), private.alias("private")).select(
-        "doc_id", "set.*", "private"
-    )
+    private = F.coalesce(F.when(F.col("rows") == 1, F.col("count")), F.lit(0))
+    return counted.select("doc_id", "set.*", private.alias("private"))
 
 
 def _globally_ordered(sets: DataFrame, percent: int) -> DataFrame:
@@ -130,6 +130,7 @@ def _meetings(parts: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _links_in_cell(cell: pa.Table, diagonal: bool, percent: int) -> pa.Table:
     """For the linked sets of a cell, the number of documents linked to each, and an ``anchor`` that it reaches."""
+    cell = cell.sort_by("doc_id")
     parts, stored, copies, sizes = (to_numpy(cell[name]) for name in ("part", "stored", "copies", "size"))
     universe, tokens = np.unique(to_numpy(contiguous(cell["tokens"]).flatten()), return_inverse=True)
     sets = np.split(tokens, offsets_of(list_lengths(cell["tokens"]))[1:-1])
@@ -173,35 +174,35 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, part_shingl
     spark = docs.sparkSession
     limit_batches(spark)
     steps = loop_session(spark)
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
 
     # Counting the lowest hashes, in all documents, proves enough shingles private for most sets without a partner.
     # Where it does not, the set merely goes on to the exact steps.
     witness_share = min(100, (100 - percent) * 3 // 2 + 1)
     lowest = _shingle_sets(width, up_to=2**64 * witness_share // 100 - 2**63 - 1)
-    witnesses = WorkTable(texts.select("doc_id", lowest.alias("set")).select("doc_id", "set.*"), reader=steps)
+    witnesses = WorkTable(texts.withColumn("set", lowest).select(*DOCUMENT, "set.*"), reader=steps)
     profiles = witnesses.then(_profiles(witnesses.rows))
     by_set = profiles.rows.where(F.col("size") > 0).groupBy("digest", "size")
-    classes = WorkTable(
-        by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("private").alias("private"))
-    )
+    first = F.min("doc_id").alias("doc_id"), F.min_by("text_key", "doc_id").alias("text_key")
+    classes = WorkTable(by_set.agg(*first, F.count("*").alias("copies"), F.max("private").alias("private")))
 
     contenders = classes.rows.where(F.col("size") - F.col("private") >= _least_overlap(percent))
-    shingled = contenders.hint("shuffle_hash").join(texts, "doc_id").withColumn("set", _shingle_sets(width))
-    own = F.when(F.col("set.digest") == F.col("digest"), F.col("set.shingles"))
-    sets = WorkTable(shingled.groupBy("doc_id", "copies", "size").agg(F.any_value(own, True).alias("shingles")))
+    their_texts = contenders.hint("shuffle_hash").join(texts, DOCUMENT).distinct()
+    sets = WorkTable(their_texts.select("doc_id", "copies", "size", _shingle_sets(width)["shingles"].alias("shingles")))
     ordered = sets.then(_globally_ordered(sets.rows, percent))
     routes = WorkTable(_routes(ordered.rows, percent))
     links = routes.then(_links(_cells(routes.rows, ordered.rows, part_shingles), percent))
     ordered.drop()
 
     components = smallest_reachable(links.rows.select("doc_id", "anchor"), "doc_id")
-    outcomes = stack(classes.rows, links.rows, components).groupBy("doc_id").agg(
-        F.max("digest").alias("digest"),
-        F.coalesce(F.max("component_id"), "doc_id").alias("component_id"),
-        (F.sum(F.coalesce("links", "copies")) - 1).alias("n_links"),
+    per_class = stack(links.rows, components).groupBy("doc_id")
+    linked = per_class.agg(F.max("component_id").alias("component_id"), F.sum("links").alias("links"))
+    outcomes = classes.rows.join(linked, "doc_id", "left").select(
+        "digest",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    result = skew_join(profiles.rows, outcomes.drop("doc_id"), "digest", "left").select(
+    result = skew_join(profiles.rows, outcomes, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
