@@ -22,7 +22,6 @@ from aislerank.functions.arrays import flatten, to_numpy
 from aislerank.llm.corpus import labelled_sample, limit_batches, whole_text
 from aislerank.llm.logistic import fit_sparse, sigmoid
 from aislerank.llm.words import AT_PUNCTUATION, Words, as_lists, distinct_per_run, scramble, slices
-from aislerank.session import parallelism
 from aislerank.sources.scratch import WorkTable
 
 # Names of groups by religion, origin, gender, orientation, age and ability. Terms of one tuple can replace each other.
@@ -48,6 +47,8 @@ SWAPS_PER_SENTENCE = 4
 _STEM_BYTES = (4, 5, 6, 7)
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
+# How many times more often a feature must occur in toxic texts than in others. Common words never do.
+_LEAST_LEAN = 2
 _TYPICAL_WORDS = 200
 _FILTER_SHIFT = np.uint64(46)
 
@@ -161,7 +162,7 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = sample.mapInArrow(count_texts, "feature bigint, toxic bigint, clean bigint").groupBy("feature")
     leaning = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
-        (toxic > 1) & (toxic * all_clean > clean * all_toxic)
+        (toxic > 1) & (toxic * all_clean > _LEAST_LEAN * clean * all_toxic)
     )
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     rated = leaning.withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_clean)))
@@ -232,12 +233,10 @@ def fit_toxicity(
     Null ids and labels are ignored, a document with both labels counts as toxic, and copies of a text with one label
     count once. Without any toxic example the model finds nothing toxic.
     """
-    spark = docs.sparkSession
-    limit_batches(spark)
+    limit_batches(docs.sparkSession)
     chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, "toxic", max_labelled)), "doc_id")
     texts = chosen.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
-    keyed = texts.select(F.xxhash64("text").alias("key"), "label", "text")
-    sample = WorkTable(keyed.repartition(min(parallelism(spark), max_labelled // 1000 + 1), "key").distinct())
+    sample = WorkTable(texts.select(F.xxhash64("text").alias("key"), "label", "text").distinct())
     hashes = _telling_features(sample.rows, max_features)
     table = _feature_rows(sample.rows, hashes)
     penalty = pairing * len(table) * _pairing_matrix(sample.rows, hashes, identity_terms)
