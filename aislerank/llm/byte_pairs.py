@@ -8,11 +8,10 @@ spread over tasks that way, and every task goes on halving down to short leaves.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.arrays import list_lengths, ranges, to_numpy
 from aislerank.llm.corpus import DOCUMENT, keyed_texts, limit_batches, whole_text
-from aislerank.llm.words import as_lists, offsets_of
+from aislerank.llm.piece_merges import PieceMerges
+from aislerank.llm.words import as_lists, offsets_of, slices
 from aislerank.session import parallelism
 
 # The pieces that are merged separately: contractions, and runs of letters, digits, other signs or white space.
@@ -36,10 +36,13 @@ _ANCHOR = r"\p{L}\P{L}|\p{N}\P{N}|\S\s"
 _PIECES = regex.compile(SPLIT_PATTERN)
 _FIRST_ANCHOR, _LAST_ANCHOR = regex.compile(_ANCHOR), regex.compile(_ANCHOR, regex.REVERSE)
 
+# The bytes with which white space can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+
 LEAF_CHARS = 2048
 SEGMENT_CHARS = 1 << 16
+_SLICE_BYTES = 3 << 20
 _FIRST_WINDOW = 8
-_REMEMBERED_PIECES, _REMEMBERED_CHARS = 400_000, 32
 _DECODING_FAN_IN = 64
 
 
@@ -59,39 +62,22 @@ def halves(text: str, max_chars: int) -> list[str]:
     return halves(text[: len(text) // 2], max_chars) + halves(text[len(text) // 2 :], max_chars)
 
 
-class _MergedPieces(dict):
-    """The packed ids of a piece, of which a bounded number of short ones is remembered."""
+def _words(texts: Sequence[str]) -> pa.Array:
+    """Each text as a list of words, cut before every space that no white space follows. A piece always starts there."""
+    encoded = [text.encode() for text in texts]
+    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return as_lists(np.diff(np.searchsorted(cuts, bounds)), words)
 
-    def __init__(self, tokens: Sequence[bytes]) -> None:
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._merge(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_CHARS:
-            self[piece] = ids
-        return ids
-
-    def _merge(self, data: bytes) -> list[int]:
-        """Merge the neighbours with the lowest rank, the leftmost first, until no two of them form a token."""
-        rank_of, size = self._ranks.get, len(data)
-        if (whole := rank_of(data)) is not None:
-            return [whole]
-        # A part runs from its start to ends[start]; a start that was merged away has the end 0.
-        ends, before = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], before[end] = end, 0, start
-            if start and (rank := rank_of(data[before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, before[start], start, end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(heap, (rank, start, end, ends[end]))
-        return [rank_of(data[start:end]) for start, end in enumerate(ends) if end]
+
+def _joined_results(lists: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Convert the distinct elements of some lists to bytes, and concatenate those of each list."""
+    coded = lists.flatten().dictionary_encode()
+    return pc.binary_join(as_lists(list_lengths(lists), convert(coded.dictionary).take(coded.indices)), b"")
 
 
 class Encodings:
@@ -99,11 +85,20 @@ class Encodings:
 
     def __init__(self, tokens: Sequence[bytes]) -> None:
         self._tokens = tokens
-        self._pieces = _MergedPieces(tokens)
+        self._merges = PieceMerges(tokens)
 
     def leaf(self, text: str) -> array:
         """Encode a text piece by piece."""
-        return array("i", b"".join(map(self._pieces.__getitem__, _PIECES.findall(text, concurrent=False))))
+        return array("i", b"".join(self._merges.of_one(piece.encode()) for piece in _PIECES.findall(text)))
+
+    def leaves(self, texts: Sequence[str]) -> list[array]:
+        """The ``leaf`` of many texts, for which each distinct word is split, and each distinct piece merged, once."""
+
+        def of_words(words: pa.Array) -> pa.Array:
+            pieces = pa.array(map(_PIECES.findall, to_numpy(words)), pa.list_(pa.binary()), size=len(words))
+            return _joined_results(pieces, self._merges.of_many)
+
+        return [array("i", ids.as_py()) for ids in _joined_results(_words(texts), of_words)]
 
     def _unsettled(self, ids: array, at_end: bool) -> tuple[str, int]:
         """The text between one end of an encoding and the nearest anchor, and the number of its tokens.
@@ -130,12 +125,16 @@ class Encodings:
 
     def reduce(self, neighbours: Sequence[array]) -> array:
         """Join one or more encodings up a balanced tree."""
+        if len(neighbours) == 1:
+            return neighbours[0]
         middle = len(neighbours) // 2
-        return self.join(self.reduce(neighbours[:middle]), self.reduce(neighbours[middle:])) if middle else neighbours[0]
+        return self.join(self.reduce(neighbours[:middle]), self.reduce(neighbours[middle:]))
 
-    def encode(self, text: str, leaf_chars: int = LEAF_CHARS) -> array:
-        """Encode a text by its halves."""
-        return self.reduce([self.leaf(leaf) for leaf in halves(text, leaf_chars)])
+    def encode(self, texts: Sequence[str], leaf_chars: int = LEAF_CHARS) -> list[array]:
+        """Encode each text by its halves."""
+        trees = [halves(text, leaf_chars) for text in texts]
+        leaves = iter(self.leaves(list(chain.from_iterable(trees))))
+        return [self.reduce(list(islice(leaves, len(tree)))) for tree in trees]
 
 
 def _id_lists(encodings: list[array]) -> pa.Array:
@@ -146,7 +145,8 @@ def _concatenate_up(nodes: pa.Array, counts: np.ndarray) -> pa.Array:
     """Concatenate each row's consecutive byte strings, a level of the tree at a time, until each row has one."""
     while (counts != 1).any():
         parents = np.maximum(-(-counts // _DECODING_FAN_IN), 1)
-        firsts = np.repeat(offsets_of(counts)[:-1], parents) + ranges(np.zeros_like(parents), parents) * _DECODING_FAN_IN
+        within_row = ranges(np.zeros_like(parents), parents) * _DECODING_FAN_IN
+        firsts = np.repeat(offsets_of(counts)[:-1], parents) + within_row
         nodes, counts = pc.binary_join(as_lists(np.diff(firsts, append=len(nodes)), nodes), b""), parents
     return nodes
 
@@ -171,8 +171,11 @@ class BytePairTokenizer:
         def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encodings = Encodings(tokens.value)
             for batch in batches:
-                ids = [encodings.encode(text.as_py(), leaf_chars) for text in batch["text"]]
-                yield batch.drop_columns("text").append_column("ids", _id_lists(ids))
+                others = batch.drop_columns("text")
+                for texts in slices(batch["text"], _SLICE_BYTES):
+                    ids = _id_lists(encodings.encode(texts.to_pylist(), leaf_chars))
+                    yield others[: len(texts)].append_column("ids", ids)
+                    others = others[len(texts) :]
 
         def join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encodings = Encodings(tokens.value)

@@ -15,10 +15,10 @@ PIECES = [*" \n\t'slrev1.é中😀 \x1c\x85́", "  ", "the", "'ll", "2024", "<|
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
-@given(TEXTS, st.integers(1, 9))
+@given(st.lists(TEXTS, max_size=4), st.integers(1, 30))
 @settings(deadline=None, max_examples=500)
-def test_any_leaf_size_gives_the_ids_of_the_library(text, leaf_chars):
-    assert list(ENCODINGS.encode(text, leaf_chars)) == LIBRARY.encode_ordinary(text)
+def test_any_leaf_size_gives_the_ids_of_the_library(texts, leaf_chars):
+    assert list(map(list, ENCODINGS.encode(texts, leaf_chars))) == list(map(LIBRARY.encode_ordinary, texts))
 
 
 @given(TEXTS, TEXTS, TEXTS)
@@ -54,5 +54,5 @@ def test_a_vocabulary_must_cover_all_bytes(spark):
 def test_the_query_matches_the_library(spark, small_shop):
     rows = plain.stored_rows(small_shop, "documents", "doc_id", "text")
     encoded = [(doc, LIBRARY.encode_ordinary(text), text) for doc, text in rows]
-    expected = [(doc, len(ids), plain.sha256(" ".join(map(str, ids))), plain.sha256(text)) for doc, ids, text in encoded]
+    expected = [(doc, len(ids), *map(plain.sha256, (" ".join(map(str, ids)), text))) for doc, ids, text in encoded]
     assert_rows(queries.token_digests(spark, small_shop), expected)
