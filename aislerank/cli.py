@@ -75,6 +75,7 @@ _OPTIONS = {
     "grid": {"type": json.loads, "help": 'the values to try as JSON, e.g. {"loss": ["warp", "bpr"]}'},
     "epochs": {"type": int, "help": "how many further epochs to train"},
     "n": {"type": int, "help": "how many products to keep or to list"},
+    "tie_credit": {"type": float, "help": "the share of a win that a tie earns, e.g. 0.5"},
     "table": {"help": "the name of the table in the input folder"},
     "user_ids": {"nargs": "+", "help": "the users to show"},
 }

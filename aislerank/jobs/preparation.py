@@ -50,10 +50,9 @@ def _event_counts(events: DataFrame) -> list[DataFrame]:
     return together(events.sparkSession, *(partial(checkpoint, table) for table in counts))
 
 
-def _summary(
-    by_user: DataFrame, by_product: DataFrame, by_kind: DataFrame, products: DataFrame, users: DataFrame
-) -> DataFrame:
+def _summary(tables: dict[str, DataFrame], by_user: DataFrame, by_product: DataFrame, by_kind: DataFrame) -> DataFrame:
     """Sizes, links, activity and value frequencies of the prepared tables, as metrics."""
+    products, users = tables["products"], tables["users"]
 
     def match_share(counts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
         with_nulls = stack(counts, by_kind.where(F.isnull(key)).select(key, "events"))
@@ -67,7 +66,7 @@ def _summary(
     event_types = by_kind.groupBy("event_type").agg(
         F.min("interaction_weight").alias("weight"), F.sum("events").alias("events")
     )
-    sizes = {"products": products, "users": users, "event_products": by_product}
+    sizes = {name: df for name, df in tables.items() if name != "events"} | {"event_products": by_product}
     fields = ((products, ["category", "price_range", "rating_band"]), (users, ["tenure_band"]))
     labels = stack(*(df.unpivot([], names, "field", "label") for df, names in fields)).dropna()
     return stack(
@@ -107,7 +106,7 @@ def prepare_dataset(spark: SparkSession, input_dir: str, output_dir: str | None
             "users": profiling.null_profile(users),
         }
         return release.write_all(
-            summary=_summary(by_user, by_product, by_kind, products, users),
+            summary=_summary(tables, by_user, by_product, by_kind),
             date_range=profiling.time_range(by_kind.select(F.explode("times").alias("time")), "time"),
             top_values=stack_labelled("column_name", top_values),
             null_counts=stack_labelled("table_name", null_counts),

@@ -110,9 +110,10 @@ def _with_own_scores(queries: DataFrame, marks: DataFrame, targets: Targets, pie
     tastes = queries.select(F.col("query").alias("user_id"), F.col("factors").alias("tastes"))
     products = targets.rows.toDF("product_id", "bias", "factors")
     both = skew_join(skew_join(pairs, tastes, "user_id"), products, "product_id")
-    terms = F.zip_with("tastes", "factors", lambda taste, factor: taste.cast("double") * factor)
+    weighted = F.zip_with("tastes", "factors", lambda taste, factor: taste.cast("double") * factor)
+    terms = F.array_append(weighted, F.col("bias"))
     least = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + (term - NOISE * F.abs(term)))
-    scored = both.select(*pairs.columns, (least + F.col("bias")).alias("bar"))
+    scored = both.select(*pairs.columns, least.alias("bar"))
     lists = (
         skew_join(scored, pieces, "user_id")
         .groupBy(F.col("user_id").alias("query"), hash_bucket(F.col("pieces"), "product_id"))
@@ -228,6 +229,20 @@ def ranking_auc(standings: DataFrame) -> DataFrame:
     return user_metrics(standings).select("user_id", F.inline(F.array(*sides))).where(F.col("positives") > 0)
 
 
+def auc_with_tie_credit(users: DataFrame, products: DataFrame, split: DataFrame, tie_credit: float) -> DataFrame:
+    """The ``ranking_auc`` of two vector tables when a tie earns this share of a win.
+
+    A combination that the model does not lose is one that its mirror image, with all scores negated, does not win.
+    """
+    strict = ranking_auc(standings_by_vectors(users, products, split))
+    if not tie_credit:
+        return strict
+    mirror = products.withColumns({"bias": -F.col("bias"), "factors": F.transform("factors", lambda value: -value)})
+    lost = ranking_auc(standings_by_vectors(users, mirror, split)).selectExpr("user_id", "split", "auc AS lost")
+    credited = F.col("auc") + tie_credit * (1 - F.col("auc") - F.col("lost"))
+    return strict.join(lost, ["user_id", "split"]).withColumn("auc", credited).drop("lost")
+
+
 def precision_recall_at_k(standings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One row for each user with a test pair: positives, hits among the best ``k``, precision and recall."""
     tested = user_metrics(standings, k).withColumnRenamed("test_pairs", "positives").where(F.col("positives") > 0)

@@ -36,17 +36,20 @@ class Tiling:
     block_rows: int = 200_000
 
 
+def _with_ones(factors: np.ndarray) -> np.ndarray:
+    """Queries' factors, followed by a 1 that picks up the target's bias. A query's own bias changes no order."""
+    return np.column_stack([factors, np.ones(len(factors))])
+
+
 def score_matrix(factors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The scores of queries' factors against rows of factors and a bias. A query's own bias changes no order."""
-    scores = factors @ targets[:, :-1].T
-    scores += np.ascontiguousarray(targets[:, -1])
-    return scores
+    """The scores of queries' factors against rows of factors and a bias."""
+    return _with_ones(factors) @ targets.T
 
 
 def tie_bars(factors: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For pairs of rows, the least value that ``score_matrix`` can give a target whose score ties with theirs."""
-    terms = factors * targets[:, :-1]
-    return terms.sum(axis=1) - NOISE * np.abs(terms).sum(axis=1) + targets[:, -1]
+    terms = _with_ones(factors) * targets
+    return terms.sum(axis=1) - NOISE * np.abs(terms).sum(axis=1)
 
 
 class Tile:

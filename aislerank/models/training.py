@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import count
@@ -28,7 +28,7 @@ from aislerank.models.factors import HybridModel
 from aislerank.models.metrics import standings_by_vectors, user_metrics
 from aislerank.models.serving import LIST_LENGTH, recommend
 from aislerank.operators.combining import stack
-from aislerank.operators.splitting import train_pairs
+from aislerank.operators.splitting import temporal_split, train_pairs
 from aislerank.profiles import RankerParams
 from aislerank.session import together
 from aislerank.sources.files import Journal
@@ -191,6 +191,14 @@ def _scores_at(folder: str, mark: dict, data: TrainingSet, train_auc: bool) -> S
     return scores if train_auc else replace(scores, train_auc=None)
 
 
+def _stopping_set(data: TrainingSet, trials: Iterable[RankerParams]) -> TrainingSet:
+    """The data whose test side chooses the epoch: as it is, or its train pairs split again for validation."""
+    share, *others = {params.validation_share for params in trials}
+    if others:
+        raise ValueError("Trials can only be compared under one validation_share")
+    return replace(data, pairs=temporal_split(train_pairs(data.pairs), 1 - share)) if share else data
+
+
 def fit_early_stopping(
     data: TrainingSet,
     params: RankerParams | Sequence[RankerParams] = RankerParams(),
@@ -200,14 +208,15 @@ def fit_early_stopping(
 ) -> Search:
     """Train until the test AUC stops rising, and keep the best epoch. Several ``params`` train side by side.
 
-    Epochs are written under ``folder``, where ``best_model_so_far`` finds the leading one at any time. To keep
-    the final test untouched, pass a split of the train pairs, whose test side then serves for validation.
+    Epochs are written under ``folder``, where ``best_model_so_far`` finds the leading one at any time. With a
+    ``validation_share``, the recorded test scores are those of the validation pairs.
     Leaving out the ``train_auc`` saves time and changes nothing else.
     """
     spark = data.pairs.sparkSession
     folder = folder or scratch_folder(spark)
-    blocks, journal = build_blocks(data, blocking), Journal(spark, folder)
     numbered = dict(enumerate([params] if isinstance(params, RankerParams) else params, start=1))
+    data = _stopping_set(data, numbered.values())
+    blocks, journal = build_blocks(data, blocking), Journal(spark, folder)
     trials = live = [Trial(*entry) for entry in numbered.items()]
     bundles, kept = bundle_trials(numbered, blocks), None
     outcome, _ = run_epoch(initial_state(blocks, bundles), blocks, bundles, 1, train=set(numbered), folder=folder)

@@ -14,18 +14,17 @@ from aislerank.operators.splitting import is_held_out, train_pairs
 from aislerank.plans.inputs import ShopExport
 
 
-def _standings(shop: ShopExport) -> DataFrame:
-    return metrics.standings_by_vectors(shop.user_vectors, shop.split_vectors, shop.split)
-
-
-def ranking_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def ranking_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None, tie_credit: float = 0.0) -> DataFrame:
     """Each user's train and test AUC against all candidate products."""
-    return metrics.ranking_auc(_standings(ShopExport(spark, data_dir, model_dir)))
+    shop = ShopExport(spark, data_dir, model_dir)
+    return metrics.auc_with_tie_credit(shop.user_vectors, shop.split_vectors, shop.split, tie_credit)
 
 
 def precision_recall_at_10(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each user's precision and recall at ten on the holdout."""
-    return metrics.precision_recall_at_k(_standings(ShopExport(spark, data_dir, model_dir)), 10)
+    shop = ShopExport(spark, data_dir, model_dir)
+    standings = metrics.standings_by_vectors(shop.user_vectors, shop.split_vectors, shop.split)
+    return metrics.precision_recall_at_k(standings, 10)
 
 
 def approx_test_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -60,6 +60,8 @@ class RankerParams:
         epochs: Passes over the train pairs; with early stopping, the most that are made.
         patience: Epochs without a strictly higher test AUC after which early stopping gives up.
         use_weights: Multiply each pair's loss by its event weight.
+        validation_share: If above 0, early stopping sets this share of the train pairs aside, the latest, and goes
+            by them, so that the test pairs play no part in choosing the model.
     """
 
     no_components: int = 64
@@ -71,6 +73,7 @@ class RankerParams:
     patience: int = 5
     seed: int = 42
     use_weights: bool = False
+    validation_share: float = 0.0
 
     def __post_init__(self) -> None:
         if self.loss not in ("warp", "bpr"):
@@ -79,6 +82,8 @@ class RankerParams:
             raise ValueError("no_components, learning_rate, epochs and patience must be positive")
         if min(self.item_alpha, self.user_alpha, self.seed) < 0:
             raise ValueError("item_alpha, user_alpha and seed must not be negative")
+        if not 0 <= self.validation_share < 1:
+            raise ValueError("validation_share must be at least 0 and below 1")
 
 
 # The main model.

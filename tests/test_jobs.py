@@ -2,6 +2,7 @@
 
 import csv
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from aislerank import cli
 from aislerank.jobs import audits, popularity, popularity_sql, preparation, preparation_sql, training
+from aislerank.models.training import fit_early_stopping
 from aislerank.operators.profiling import table_profile, time_range
 from aislerank.operators.sketches import unique_users_between
 from aislerank.plans import preparation as preparation_queries
 from aislerank.plans import profiling, recommendations
+from aislerank.plans.inputs import ShopExport
 from aislerank.profiles import RankerParams
 from aislerank.sources.releases import Release, current_release
 from aislerank.sources.schemas import INTERACTIONS, PRODUCTS, USERS
@@ -152,6 +155,13 @@ def test_training_accepts_csv_with_named_users_and_no_order_of_arrival(spark, od
     assert_rows(served.select(*lists.columns), rows_of(lists.where("product_id > 1")))
 
 
+def test_with_a_validation_share_the_test_pairs_do_not_reach_training(spark, odd_shop):
+    data, params = ShopExport(spark, odd_shop).training_set, RankerParams(4, epochs=2, validation_share=0.25)
+    blind = replace(data, pairs=data.pairs.where("split = 'train'"))
+    with_test, without = (fit_early_stopping(each, params).winner.history for each in (data, blind))
+    assert with_test == without and without[0].test_auc is not None
+
+
 def test_a_customer_table_without_a_label_is_still_profiled(spark, tmp_path):
     (tmp_path / "customers.csv").write_text("Name,Spend\na,1.5\nb,\n")
     with pytest.warns(UserWarning, match="churn"):

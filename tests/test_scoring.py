@@ -137,6 +137,13 @@ def test_only_equal_products_tie_whatever_the_size_of_the_factors(table, vectors
     assert_rows(serving.recommend(*tables, None, 5, tiling), best_of(scores, 5))
 
 
+def test_ties_can_earn_half_a_win(table, vectors):
+    tables = vectors("user_id", USERS), vectors("product_id", PRODUCTS), table(SPLIT, PAIRS)
+    aucs = metrics.auc_with_tie_credit(*tables, 0.5).where("split = 'train'").select("user_id", "auc")
+    margins = (row[sides == 1, None] - row[sides != 1] for row, sides in zip(scores_of(USERS, PRODUCTS), SIDES))
+    assert_rows(aucs, [(user, float(np.sign(each).mean() + 1) / 2) for user, each in enumerate(margins) if each.size])
+
+
 def test_metrics_from_one_score_per_product(table, like_a_cluster):
     popularity = np.arange(30) % 7
     scores = table("product_id bigint, score bigint", list(enumerate(popularity.tolist())))
