@@ -65,7 +65,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words in 13-word windows of the benchmark, the items they are from, and the verdict."""
+    """Per document: its words in 13-word windows of the benchmark, their items, and whether it must go."""
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return overlap.select(
         "doc_id",

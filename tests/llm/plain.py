@@ -58,7 +58,7 @@ def jaccard_groups(rows: list[tuple], width: int = 5, percent: int = 80) -> list
 
 
 def benchmark_hits(rows: list[tuple], items: list[tuple], window: int = 13) -> list[tuple]:
-    """Per row: its id, its words, its hit words, its items and the verdict."""
+    """Per row: its id, its words, its hit words, its items and whether it is contaminated."""
     owners = {}
     for item, text in items:
         found = words(text)

@@ -83,6 +83,6 @@ def test_only_contaminated_rows_go_and_empty_tables_do_no_harm(table, documents)
 def test_the_query_matches_brute_force(spark, shop):
     rows = plain.stored_rows(shop, "documents", "doc_id", "text")
     hits = plain.benchmark_hits(rows, plain.stored_rows(shop, "benchmark", "item_id", "text"))
-    expected = [(*counts, len(items), plain.sha256(",".join(items)), verdict) for *counts, items, verdict in hits]
+    expected = [(*counts, len(items), plain.sha256(",".join(items)), flagged) for *counts, items, flagged in hits]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_contamination(spark, shop).drop("longest_match"), expected)
