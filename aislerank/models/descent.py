@@ -130,9 +130,10 @@ class FeatureMatrix:
         token_rows = self._first_token + np.flatnonzero(occurs)
         return FeatureRows(self._first_row + self.identities[entities], self._own_weights[entities], token_rows, dense)
 
-    def embed(self, state: np.ndarray) -> np.ndarray:
-        """The vectors of all entities."""
-        parts = np.array_split(np.arange(len(self)), 1 + len(self) // BATCH_PAIRS)
+    def embed(self, state: np.ndarray, entities: np.ndarray | None = None) -> np.ndarray:
+        """The vectors of any number of entities, by default all."""
+        entities = np.arange(len(self)) if entities is None else entities
+        parts = np.array_split(entities, 1 + len(entities) // BATCH_PAIRS)
         return np.concatenate([self.rows(part).embed(state) for part in parts])
 
 
@@ -210,7 +211,7 @@ class Block:
         scored = np.ones_like(self._held_out) if train_auc else np.isin(self._user, self._user[self._held_out])
         users, user = np.unique(self._user[scored], return_inverse=True)
         item, held_out = self._item[scored], self._held_out[scored]
-        tastes, products = self.users.embed(exact)[users, :-1], self.items.embed(exact)[: self._sampled]
+        tastes, products = self.users.embed(exact, users)[:, :-1], self.items.embed(exact, np.arange(self._sampled))
         untouched_ahead, ahead = np.zeros((2, len(held_out)))
         step = max(1, SCORES_PER_SLICE // len(products))
         for first in range(0, len(tastes), step):
