@@ -31,10 +31,28 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No piece goes on from a letter to a non-letter, from a digit to a non-digit, or from anything else to white space.
 # The pattern never looks back, and looks ahead only after white space. So between two such characters every text is
 # cut, and the pieces on either side do not depend on the other side.
-_ANCHOR = r"\p{L}\P{L}|\p{N}\P{N}|\S\s"
+_ANCHOR = r"\p{L}[^\p{L}]|\p{N}[^\p{N}]|\S\s"
+
+# The letters and digits that Unicode gained after version 16. To tiktoken they are unassigned, and so "other signs".
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+
+def _compiled(pattern: str, flags: int = 0) -> regex.Pattern:
+    """A pattern whose letters and digits are those of Unicode 16, although the ``regex`` module knows more."""
+    later = regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), _AFTER_UNICODE_16).split()
+    # The enclosing range spares Latin, Greek and Cyrillic text the long list.
+    excluded = f"[[{later[0][0]}-{later[-1][-1]}]&&[{''.join(later)}]]"
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{excluded}]", pattern), flags | regex.V1)
+
 
-_PIECES = regex.compile(SPLIT_PATTERN)
-_FIRST_ANCHOR, _LAST_ANCHOR = regex.compile(_ANCHOR), regex.compile(_ANCHOR, regex.REVERSE)
+_PIECES = _compiled(SPLIT_PATTERN)
+_FIRST_ANCHOR, _LAST_ANCHOR = _compiled(_ANCHOR), _compiled(_ANCHOR, regex.REVERSE)
 
 # The bytes with which white space can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))

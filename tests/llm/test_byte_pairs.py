@@ -11,7 +11,7 @@ from tests.llm import plain
 
 LIBRARY, TOKENS = plain.library_tokenizer(), read_ranks()
 ENCODINGS = Encodings(TOKENS)
-PIECES = [*" \n\t'slrev1.é中😀 \x1c\x85́", "  ", "the", "'ll", "2024", "<|endoftext|>"]
+PIECES = [*" \n\t'slrev1.é中😀 \x1c\x85́", "  ", "the", "'ll", "2024", "<|endoftext|>", "\U000323b0", "\U00011de0"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
@@ -29,6 +29,14 @@ def test_joining_is_associative_and_has_a_unit(first, second, third):
     assert join(a, unit) == join(unit, a) == a
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # After a letter or a digit the contraction is a piece of its own; any other sign takes the apostrophe along.
+    signs = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"{sign}'s {sign}1" for sign in signs[first : first + 256]) for first in range(0, len(signs), 256)]
+    for text, ids in zip(texts, ENCODINGS.encode(texts)):
+        assert list(ids) == LIBRARY.encode_ordinary(text), f"From U+{ord(text[0]):04X} on"
+
+
 def test_long_and_odd_rows_are_encoded_across_tasks_and_decoded_again(spark, documents):
     long = "It's 中文 and  😀 in 1234 lines.\n\n" * 300
     rows = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, long), (4, long), (4, long[1:]), (None, long)]
