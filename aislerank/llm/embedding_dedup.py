@@ -2,7 +2,8 @@
 
 In each pass the vectors are sorted by the signs of their projections on fresh random directions, read as one binary
 number. Close vectors tend to agree in the leading signs, so each is compared with a bounded window of its neighbours
-only. The verified pairs of all passes are united into components.
+only: first by the signs alone, and by the cosine where few of them differ. So a pass sorts short keys, and shuffles a
+vector only if it has such a neighbour. The verified pairs of all passes are united into components.
 
 A window cannot hold all partners of a vector in a large group, so the links inside each component are then counted
 exactly. Vectors within half the threshold's angle of the component's first vector all link with each other and need no
@@ -12,22 +13,29 @@ comparison; the others are compared in tiles of bounded size. Pairs never become
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import ArrowColumn, from_matrix, list_lengths, to_matrix, to_numpy
+from aislerank.functions.arrays import ArrowColumn, list_lengths, to_matrix, to_numpy
 from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.llm.components import smallest_reachable, unite
 from aislerank.llm.corpus import limit_batches
+from aislerank.llm.words import as_lists
 from aislerank.operators.combining import skew_join, stack
 from aislerank.operators.ordering import number_rows
 from aislerank.session import loop_session, parallelism
 from aislerank.sources.scratch import WorkTable
 
+# A key is made of these columns, with so many signs in each.
+_KEY = ["high", "low"]
 SIGN_BITS = 63
+# The share of the pairs at the threshold whose keys are alike enough for their vectors to be compared, in each pass.
+_SCREEN_RECALL = 0.99
 TILE_ROWS = 2048
 _STRIP_ROWS = 128
 # Keeps rounding errors from letting two vectors count as linked without a comparison.
@@ -40,8 +48,30 @@ def passes_needed(vectors: int, threshold: float, window: int, recall: float) ->
     A pair lies in one window when it agrees in so many leading signs that fewer vectors than that share them.
     """
     signs = math.log2(max(vectors / window, 1)) + 1
-    per_pass = (1 - math.acos(threshold) / math.pi) ** signs
-    return 1 if per_pass == 1 else math.ceil(math.log1p(-recall) / math.log1p(-per_pass))
+    per_pass = _SCREEN_RECALL * (1 - math.acos(threshold) / math.pi) ** signs
+    return math.ceil(math.log1p(-recall) / math.log1p(-per_pass))
+
+
+def tolerated_signs(threshold: float) -> int:
+    """In how many signs two keys may differ. A sign differs with a probability of the vectors' angle over pi."""
+    signs, chance = len(_KEY) * SIGN_BITS, math.acos(threshold) / math.pi
+    masses = (math.comb(signs, count) * chance**count * (1 - chance) ** (signs - count) for count in range(signs))
+    return sum(total < _SCREEN_RECALL for total in accumulate(masses))
+
+
+def _differing_signs(keys: list[np.ndarray], left: slice | np.ndarray, right: slice | np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(part[left] ^ part[right]) for part in keys)
+
+
+def may_have_partner(ranks: np.ndarray, keys: list[np.ndarray], window: int, tolerated: int) -> np.ndarray:
+    """Which of some rows, in ascending rank, have a like key in their window, or a window that is not wholly here."""
+    hopeful = np.ones(len(ranks), bool)
+    hopeful[window:-window] = ranks[2 * window :] - ranks[: -2 * window] > 2 * window
+    for gap in range(1, window + 1):
+        alike = _differing_signs(keys, slice(gap, None), slice(-gap)) <= tolerated
+        hopeful[gap:] |= alike
+        hopeful[:-gap] |= alike
+    return hopeful
 
 
 def _scaled(vectors: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -62,45 +92,57 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 def _sort_keys(passes: range, seed: int) -> Column:
     """A vector's key in each of the passes."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<high: bigint, low: bigint>>")
     def sign_keys(vectors: pa.Array) -> pa.Array:
-        lengths, keys = list_lengths(vectors), np.zeros((len(vectors), len(passes)), np.int64)
+        lengths, keys = list_lengths(vectors), np.zeros((len(_KEY), len(vectors), len(passes)), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             matrix, _ = _scaled(vectors.take(rows))
             for column, number in enumerate(passes):
-                directions = np.random.default_rng([seed, number]).standard_normal((length, SIGN_BITS))
-                keys[rows, column] = (matrix @ directions > 0) @ (1 << np.arange(SIGN_BITS))
-        return from_matrix(keys)
+                directions = np.random.default_rng([seed, number]).standard_normal((len(_KEY), length, SIGN_BITS))
+                keys[:, rows, column] = (matrix @ directions > 0) @ (1 << np.arange(SIGN_BITS))
+        parts = pa.StructArray.from_arrays([part.ravel() for part in keys], _KEY)
+        return as_lists(np.full(len(vectors), len(passes)), parts)
 
     return sign_keys("vector")
 
 
 def _window_links(vectors: DataFrame, passes: range, threshold: float, window: int, tile: int, seed: int) -> DataFrame:
     """A forest of ``vec_id`` and ``anchor`` that connects what the verified pairs of some passes connect."""
+    tolerated = tolerated_signs(threshold)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by("rank")
+            ranks, *signs = (to_numpy(ordered[name]) for name in ("rank", *_KEY))
+            yield ordered.filter(may_have_partner(ranks, signs, window, tolerated))
 
     def compare(run: pa.Table) -> pa.Table:
         run = run.sort_by("vec_id")
         order = np.argsort(to_numpy(run["rank"]))
+        ranks, *signs = (to_numpy(run[name])[order] for name in ("rank", *_KEY))
         matrix, norms = _scaled(run["vector"].take(order))
         roots = np.arange(len(run))
         for first in range(0, len(run), _STRIP_ROWS):
             rows, others = slice(first, first + _STRIP_ROWS), slice(first, first + _STRIP_ROWS + window)
             cosines = matrix[rows] @ matrix[others].T / np.outer(norms[rows], norms[others])
-            left, right = np.nonzero(cosines >= threshold)
-            near = (left < right) & (right <= left + window)
-            unite(roots, order[left[near] + first], order[right[near] + first])
+            left, right = np.argwhere(np.triu(cosines >= threshold, 1)).T + first
+            # Pairs are screened too, so that the result does not depend on where the batches ended.
+            near = (ranks[right] - ranks[left] <= window) & (_differing_signs(signs, left, right) <= tolerated)
+            unite(roots, order[left[near]], order[right[near]])
         forest = pa.table({"vec_id": run["vec_id"], "anchor": run["vec_id"].take(roots)})
         return forest.filter(roots != np.arange(len(run)))
 
-    keys = vectors.select("vec_id", F.size("vector").alias("length"), F.posexplode(_sort_keys(passes, seed)))
+    per_pass = vectors.select("vec_id", F.size("vector").alias("length"), F.posexplode(_sort_keys(passes, seed)))
+    keys = per_pass.select("vec_id", "length", "pos", "col.*")
     # Equal keys are ordered anew in each pass, and a crowd of them is spread over tasks like any other rows.
     shuffled = F.xxhash64(F.col("pos") + passes.start, "vec_id")
-    ranked, _ = number_rows(keys, ["pos", "length", "col", shuffled, "vec_id"], "rank")
+    ranked, _ = number_rows(keys, ["pos", "length", *_KEY, shuffled, "vec_id"], "rank")
+    hopeful = ranked.mapInArrow(screen, ranked.schema)
     # The first rows of a run also end the run before it, so that no window is cut.
     size = max(tile, window)
     runs = F.array_distinct(F.array(F.floor(F.col("rank") / size), F.floor((F.col("rank") - window) / size)))
-    rows = ranked.drop("col").join(vectors.hint("shuffle_hash"), "vec_id").withColumn("run", F.explode(runs))
+    rows = hopeful.join(vectors.hint("shuffle_hash"), "vec_id").withColumn("run", F.explode(runs))
     key, kind = ["pos", "length", "run"], dict(vectors.dtypes)["vec_id"]
     groups = rows.repartition(parallelism(rows.sparkSession), *key).groupBy(*key)
     return groups.applyInArrow(compare, f"vec_id {kind}, anchor {kind}")
@@ -168,8 +210,8 @@ def near_duplicate_vectors(
     """Per ``vec_id``: ``n_links``, ``component_id`` (the smallest id it reaches) and whether it is the one ``kept``.
 
     Two rows link when the cosine of their ``embedding``, in double precision, is at least ``threshold``. No pair below
-    it ever links, and the passes are as many as ``passes_needed`` says for ``recall``. A job shuffles the vectors once
-    for each of its ``passes_per_job``, which bounds the disk in use.
+    it ever links, and the passes are as many as ``passes_needed`` says for ``recall``. A job shuffles a vector at most
+    once for each of its ``passes_per_job``, which bounds the disk in use.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Rows without an id are left out, and rows with the same id count as one, with the greatest of

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from aislerank.llm import queries
-from aislerank.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from aislerank.llm.embedding_dedup import may_have_partner, near_duplicate_vectors, passes_needed, tolerated_signs
 from tests.comparing import assert_rows
 from tests.llm import plain
 
@@ -35,6 +35,24 @@ def test_groups_larger_than_a_window_and_a_tile_keep_all_their_links(table, with
     assert_rows(found, all_pairs(rows))
 
 
+def test_pairs_just_above_the_threshold_are_found_among_many_lone_vectors(table):
+    random = np.random.default_rng(7)
+    planes = np.linalg.qr(random.standard_normal((300, 32, 2)))[0]
+    partners = planes @ [0.9501, math.sqrt(1 - 0.9501**2)]
+    rows = list(enumerate(np.concatenate([planes[:, :, 0], partners, random.standard_normal((2400, 32))]).tolist()))
+    found = near_duplicate_vectors(table(VECTORS, rows), window=32, recall=0.9999, passes_per_job=20)
+    assert_rows(found, all_pairs(rows))
+
+
+def test_only_rows_with_a_like_key_or_a_cut_window_are_compared():
+    high, low = np.random.default_rng(8).integers(1 << 63, size=(2, 100))
+    high[[23, 44]], low[[23, 44]] = high[[20, 40]], low[[20, 40]] ^ 0b111
+    ranks = np.delete(np.arange(101), 70)
+    hopeful = may_have_partner(ranks, [high, low], 3, tolerated_signs(0.95))
+    assert np.flatnonzero(hopeful).tolist() == [0, 1, 2, 20, 23, *range(67, 73), 97, 98, 99]
+    assert all(may_have_partner(ranks[:size], [high[:size], low[:size]], 3, 0).all() for size in range(7))
+
+
 def test_odd_vectors_link_with_nothing_and_a_tie_links(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     rows = list(enumerate(unusable + unusable))
