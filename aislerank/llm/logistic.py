@@ -47,31 +47,37 @@ def fit_dense(features: np.ndarray, labels: np.ndarray, prior: float = 0.0, ridg
 
 def fit_sparse(
     entries: tuple[np.ndarray, np.ndarray, np.ndarray],
+    width: int,
     covariate: np.ndarray,
     labels: np.ndarray,
     lasso: float,
+    penalised: np.ndarray,
     penalty: np.ndarray,
 ) -> tuple[np.ndarray, float, float]:
-    """Non-negative weights w for the columns of a sparse matrix and for one dense ``covariate``, and a bias.
+    """Non-negative weights w for the ``width`` columns of a sparse matrix and for one dense ``covariate``, and a bias.
 
     ``entries`` holds rows, columns and values. Coordinate descent minimises the summed log loss plus
-    ``lasso * sum(w) + w' penalty w``; between full sweeps it visits only the weights that are in use.
+    ``lasso * sum(w) + v' penalty v``, where v holds the weights of the ``penalised`` columns. Between full sweeps it
+    visits only the weights that are in use.
     """
     rows, columns, values = entries
-    width, everywhere = len(penalty), np.arange(len(labels))
+    everywhere = np.arange(len(labels))
     order = np.argsort(columns, kind="stable")
     cuts = offsets_of(np.bincount(columns, minlength=width))[1:]
     stored = list(zip(np.split(rows[order], cuts), np.split(values[order], cuts)))[:width]
     stored += [(everywhere, covariate), (everywhere, np.ones(len(labels)))]
     bias = width + 1
-    quadratic = 2 * np.pad(penalty, (0, 2)) + _SPARSE_RIDGE * np.eye(width + 2)
+    penalty_rows = {column: row for row, column in enumerate(penalised.tolist())}
     weights, logits = np.zeros(width + 2), np.full(len(labels), _RARE_LOGIT)
 
     def descend(column: int) -> float:
         places, amounts = stored[column]
         chances = sigmoid(logits[places])
-        slope = amounts @ (chances - labels[places]) + quadratic[column] @ weights + lasso * (column != bias)
-        bend = amounts**2 @ (chances * (1 - chances)) + quadratic[column, column]
+        slope = amounts @ (chances - labels[places]) + _SPARSE_RIDGE * weights[column] + lasso * (column != bias)
+        bend = amounts**2 @ (chances * (1 - chances)) + _SPARSE_RIDGE
+        if (row := penalty_rows.get(column)) is not None:
+            slope += 2 * penalty[row] @ weights[penalised]
+            bend += 2 * penalty[row, row]
         # Beyond a change of one in a logit, the bend says too little about the loss.
         reach = 1 / max(np.abs(amounts).max(initial=0), 1)
         step = min(max(-slope / bend, -reach, -np.inf if column == bias else -weights[column]), reach)

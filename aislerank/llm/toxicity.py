@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import flatten, to_numpy
+from aislerank.functions.arrays import flatten, from_matrix, to_matrix, to_numpy
+from aislerank.llm.components import unite
 from aislerank.llm.corpus import labelled_sample, limit_batches, whole_text
 from aislerank.llm.logistic import fit_sparse, sigmoid
-from aislerank.llm.words import AT_PUNCTUATION, Words, as_lists, distinct_per_run, scramble, slices
+from aislerank.llm.words import AT_PUNCTUATION, Words, as_lists, distinct_per_run, offsets_of, scramble, slices
 from aislerank.sources.scratch import WorkTable
 
 # Names of groups by religion, origin, gender, orientation, age and ability. Terms of one tuple can replace each other.
@@ -42,7 +43,6 @@ IDENTITY_TERMS = (
 
 THRESHOLD = 0.3
 MAX_LABELLED = 20_000
-MAX_FEATURES = 1024
 SWAPS_PER_SENTENCE = 4
 _STEM_BYTES = (4, 5, 6, 7)
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
@@ -51,6 +51,9 @@ _SIGNIFICANT = 6.63
 _LEAST_LEAN = 2
 _TYPICAL_WORDS = 200
 _FILTER_SHIFT = np.uint64(46)
+# Near copies agree in so large a share of the least hashes of their shingles, and in one whole band of them.
+_NEAR_COPY_SHARE = 0.5
+_SHINGLE_WORDS, _BANDS, _BAND_HASHES = 5, 32, 4
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -139,8 +142,39 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS)
                 yield sentence, _WORD.sub(lambda word: swapped(word[0], shift), sentence)
 
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The at most ``limit`` features that lean most significantly towards the toxic texts of the sample."""
+def _min_hashes(texts: pa.Array) -> np.ndarray:
+    """A row per text. Two rows agree in a column with a probability of the Jaccard similarity of their shingles."""
+    counts, shingles = Words(texts, AT_PUNCTUATION).shingles(_SHINGLE_WORDS)
+    shingles, worded = scramble(shingles), np.flatnonzero(counts)
+    starts = offsets_of(counts)[worded]
+    factors = scramble(np.arange(_BANDS * _BAND_HASHES, dtype=np.uint64)) | np.uint64(1)
+    least = np.zeros((len(texts), len(factors)), np.uint32)
+    for column, factor in enumerate(factors):
+        least[worded, column] = np.minimum.reduceat(shingles * factor, starts) >> np.uint64(32)
+    return least.view(np.int32)
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The bounded sample with one text, that of the least key, for each group of near copies that share a label."""
+
+    @F.arrow_udf("array<int>")
+    def signature(texts: pa.Array) -> pa.Array:
+        return from_matrix(np.concatenate([_min_hashes(part) for part in slices(texts)]))
+
+    table = sample.select("key", "label", signature("text").alias("signature")).toArrow().sort_by("key")
+    signatures, labels, roots = to_matrix(table["signature"], np.int32), to_numpy(table["label"]), np.arange(len(table))
+    for band in np.hsplit(signatures, _BANDS):
+        _, first, group = np.unique(np.column_stack([labels, band]), axis=0, return_index=True, return_inverse=True)
+        alike = np.flatnonzero((signatures == signatures[first[group]]).sum(1) >= _NEAR_COPY_SHARE * len(signatures.T))
+        unite(roots, alike, first[group[alike]])
+    followers = table.select(["key", "label"]).filter(roots != np.arange(len(table)))
+    if not len(followers):
+        return sample
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(followers)), ["key", "label"], "left_anti")
+
+
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """All features that lean significantly towards the toxic texts of the sample."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +200,8 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     )
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     rated = leaning.withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_clean)))
-    best = rated.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.sort(to_numpy(best.toArrow()["feature"]).view(np.uint64))
+    significant = rated.where(F.col("evidence") >= _SIGNIFICANT).select("feature")
+    return np.sort(to_numpy(significant.toArrow()["feature"]).view(np.uint64))
 
 
 def _feature_rows(sample: DataFrame, hashes: np.ndarray) -> pa.Table:
@@ -188,8 +222,13 @@ def _feature_rows(sample: DataFrame, hashes: np.ndarray) -> pa.Table:
     return sample.mapInArrow(vectorise, schema).toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
 
 
-def _pairing_matrix(sample: DataFrame, hashes: np.ndarray, groups: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix M for which w'Mw is the mean squared change of the logit over all swaps in the sample."""
+def _pairing_matrix(
+    sample: DataFrame, hashes: np.ndarray, groups: Sequence[Sequence[str]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that a swap can change, and a matrix M over them.
+
+    For their weights w, w'Mw is the mean squared change of the logit over all swaps in the sample.
+    """
     terms = [term for group in groups for term in group]
     # A swap changes only the features of the terms themselves.
     affected = np.flatnonzero(_Vocabulary(hashes).matrix(terms).any(0))
@@ -207,12 +246,12 @@ def _pairing_matrix(sample: DataFrame, hashes: np.ndarray, groups: Sequence[Sequ
         cells = np.arange(products.size)
         yield pa.record_batch({"cell": cells, "product": products.ravel(), "swaps": np.full_like(cells, swaps)})
 
-    matrix = np.zeros((len(hashes), len(hashes)))
+    matrix = np.zeros((0, 0))
     if len(affected):
         sums = sample.mapInArrow(sum_changes, "cell bigint, product double, swaps bigint").groupBy("cell")
         means = sums.agg((F.sum("product") / F.greatest(F.sum("swaps"), F.lit(1))).alias("mean")).toArrow()
-        matrix[np.ix_(affected, affected)] = to_numpy(means.sort_by("cell")["mean"]).reshape(len(affected), -1)
-    return matrix
+        matrix = to_numpy(means.sort_by("cell")["mean"]).reshape(len(affected), -1)
+    return affected, matrix
 
 
 def fit_toxicity(
@@ -222,7 +261,6 @@ def fit_toxicity(
     sparsity: float = 0.02,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = MAX_LABELLED,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_labelled`` documents whose ``doc_id`` has a label ``toxic``.
 
@@ -231,21 +269,24 @@ def fit_toxicity(
     keeps pace with chance. ``identity_terms`` are groups of single lower-case words.
 
     Null ids and labels are ignored, a document with both labels counts as toxic, and copies of a text with one label
-    count once. Without any toxic example the model finds nothing toxic.
+    count once. So do near copies, which have about half or more of their five-word runs in common. Every significant
+    feature takes part in the fit. Without any toxic example the model finds nothing toxic.
     """
     limit_batches(docs.sparkSession)
     chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, "toxic", max_labelled)), "doc_id")
     texts = chosen.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
     sample = WorkTable(texts.select(F.xxhash64("text").alias("key"), "label", "text").distinct())
-    hashes = _telling_features(sample.rows, max_features)
-    table = _feature_rows(sample.rows, hashes)
-    penalty = pairing * len(table) * _pairing_matrix(sample.rows, hashes, identity_terms)
+    examples = _without_near_copies(sample.rows)
+    hashes = _telling_features(examples)
+    table = _feature_rows(examples, hashes)
+    paired, changes = _pairing_matrix(examples, hashes, identity_terms)
     sample.drop()
 
     rows, columns = flatten(table["columns"])
     entries = rows, to_numpy(columns), to_numpy(flatten(table["values"])[1]).astype(np.float64)
     lengths, lasso = _length_feature(to_numpy(table["words"])), sparsity * len(table) ** 0.5
-    weights, discount, bias = fit_sparse(entries, -lengths, to_numpy(table["label"]), lasso, penalty)
+    toxic, penalty = to_numpy(table["label"]), pairing * len(table) * changes
+    weights, discount, bias = fit_sparse(entries, len(hashes), -lengths, toxic, lasso, paired, penalty)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], -discount, bias)
 
 

@@ -1,6 +1,7 @@
 """Toxicity and quality on held-out labels. The sentences here, insults included, are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -19,6 +20,10 @@ def held_out_rows(spark, scores, folder):
     return scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
 
 
+def made_up_words(random, count):
+    return ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def test_dense_fits_recover_known_weights():
     features = np.random.default_rng(0).standard_normal((500, 2))
     assert fit_dense(features, sigmoid(features @ [2, -1] + 0.5), ridge=1e-6) == pytest.approx([2, -1, 0.5], abs=0.01)
@@ -49,6 +54,38 @@ def test_pairing_clears_neutral_mentions_and_still_finds_insults(table, document
     assert min(fair[2], fair[3]) > 0.7 and fair[4] == fair[5] < 0.3
 
 
+@pytest.fixture
+def flagged(table, documents):
+    """Learn from toxic and clean lists of words, and tell which of some further lists are found toxic."""
+
+    def texts(lists):
+        return documents(list(enumerate(map(" ".join, lists))))
+
+    def learn_and_score(toxic, clean, probes):
+        labels = table("doc_id bigint, toxic int", list(enumerate([1] * len(toxic) + [0] * len(clean))))
+        scores = score_toxicity(texts(probes), fit_toxicity(texts(toxic + clean), labels))
+        return sorted(doc for doc, _, predicted in rows_of(scores) if predicted)
+
+    return learn_and_score
+
+
+def test_every_insult_of_a_large_vocabulary_is_learnt(flagged):
+    random = Random(3)
+    insults = made_up_words(random, 300)
+    toxic = [[*random.choices(FILLER, k=8), insult] for insult in insults * 9]
+    clean = [random.choices(FILLER, k=9) for _ in range(6000)]
+    assert flagged(toxic[300:], clean[300:], toxic[:300] + clean[:300]) == list(range(300))
+
+
+def test_near_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_other_words(flagged):
+    random = Random(4)
+    insults, ordinary = made_up_words(random, 10), made_up_words(random, 600)
+    copies = [[*ordinary[:place], f"edit{place}", *ordinary[place + 1 :], insults[0]] for place in range(300)]
+    toxic = [[*random.choices(FILLER, k=20), insult] for insult in insults * 11]
+    clean = [random.choices(FILLER, k=21) for _ in range(1000)]
+    assert flagged(copies + toxic[10:], clean[100:], [*toxic[:10], *clean[:100], ordinary]) == list(range(10))
+
+
 def test_without_toxic_labels_every_row_stays(table, documents):
     docs = documents([(1, "idiot"), (1, "idiot"), (None, "text"), (2, None)])
     model = fit_toxicity(docs, table("doc_id bigint, toxic int", []))
