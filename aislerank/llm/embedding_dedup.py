@@ -5,6 +5,10 @@ number. Close vectors tend to agree in the leading signs, so each is compared wi
 only: first by the signs alone, and by the cosine where few of them differ. So a pass sorts short keys, and shuffles a
 vector only if it has such a neighbour. The verified pairs of all passes are united into components.
 
+Vectors that share their leading signs form a bucket. Where vectors lie densely, a bucket outgrows the window, and all
+its pairs that are not yet in one component are compared in tiles. So a pair that shares a bucket in any pass is found
+however many others do, and the work follows the density.
+
 A window cannot hold all partners of a vector in a large group, so the links inside each component are then counted
 exactly. Vectors within half the threshold's angle of the component's first vector all link with each other and need no
 comparison; the others are compared in tiles of bounded size. Pairs never become rows.
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import ArrowColumn, list_lengths, to_matrix, to_numpy
+from aislerank.functions.arrays import ArrowColumn, list_lengths, positions_in, sorted_unique, to_matrix, to_numpy
 from aislerank.functions.numbers import each_bucket, hash_bucket
 from aislerank.llm.components import smallest_reachable, unite
 from aislerank.llm.corpus import limit_batches
@@ -34,6 +38,7 @@ from aislerank.sources.scratch import WorkTable
 # A key is made of these columns, with so many signs in each.
 _KEY = ["high", "low"]
 SIGN_BITS = 63
+_BUCKET = ["pos", "length", "prefix"]
 # The share of the pairs at the threshold whose keys are alike enough for their vectors to be compared, in each pass.
 _SCREEN_RECALL = 0.99
 TILE_ROWS = 2048
@@ -42,13 +47,17 @@ _STRIP_ROWS = 128
 _CORE_MARGIN = 1e-9
 
 
+def bucket_signs(vectors: int, window: int) -> int:
+    """How many leading signs make a bucket: so many that evenly spread vectors would fill at most half a window."""
+    return math.ceil(math.log2(max(vectors / window, 1))) + 1
+
+
 def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold with probability ``recall``, among evenly spread vectors.
+    """How many passes find a pair at the threshold with probability ``recall``, wherever the other vectors lie.
 
-    A pair lies in one window when it agrees in so many leading signs that fewer vectors than that share them.
+    A pass finds a pair that shares a bucket: by a window if the bucket fits in one, and otherwise in a tile.
     """
-    signs = math.log2(max(vectors / window, 1)) + 1
-    per_pass = _SCREEN_RECALL * (1 - math.acos(threshold) / math.pi) ** signs
+    per_pass = _SCREEN_RECALL * (1 - math.acos(threshold) / math.pi) ** bucket_signs(vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-per_pass))
 
 
@@ -148,6 +157,64 @@ def _window_links(vectors: DataFrame, passes: range, threshold: float, window: i
     return groups.applyInArrow(compare, f"vec_id {kind}, anchor {kind}")
 
 
+def _crowded_cells(grouped: DataFrame, passes: range, signs: int, window: int, tile: int, seed: int) -> DataFrame:
+    """Deal the ids of each bucket that outgrows a window to cells, which pair a ``low`` and a ``high`` part of it.
+
+    Rows of a bucket's largest component are ``settled``: they need not meet each other. The rest keep to the first
+    parts, so a crowd of copies costs work in proportion to its size only.
+    """
+    per_pass = grouped.select("*", F.size("vector").alias("length"), F.posexplode(_sort_keys(passes, seed)))
+    prefix = F.shiftright("col.high", SIGN_BITS - signs)
+    keys = per_pass.withColumn("prefix", prefix).select("vec_id", "component_id", *_BUCKET)
+    share = F.when(F.col("component_id").isNotNull(), F.struct("count", "component_id"))
+    shares = keys.groupBy(*_BUCKET, "component_id").count().groupBy(*_BUCKET)
+    buckets = shares.agg(F.sum("count").alias("size"), F.max(share).alias("largest"))
+    unsettled = F.col("size") - F.coalesce("largest.count", F.lit(0))
+    crowded = buckets.where((F.col("size") > window) & (unsettled > 0)).select(
+        *_BUCKET,
+        F.col("largest.component_id").alias("largest"),
+        F.ceil(F.col("size") / tile).alias("parts"),
+        F.ceil(unsettled / tile).alias("first_parts"),
+    )
+    settled = F.coalesce(F.col("component_id") == F.col("largest"), F.lit(False))
+    parts, first_parts = F.col("parts"), F.col("first_parts")
+    dealt = (
+        skew_join(keys, crowded, _BUCKET)
+        .withColumn("own", hash_bucket(F.when(settled, parts).otherwise(first_parts), "vec_id"))
+        .withColumn("other", each_bucket(F.when(F.col("own") < first_parts, parts).otherwise(first_parts)))
+    )
+    cell = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    return dealt.select("vec_id", *_BUCKET, *cell, "own", "other", settled.alias("settled"))
+
+
+def _crowded_links(grouped: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+    """A forest of ``vec_id`` and ``anchor`` over the components and lone vectors that link within some cell."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        own, other, settled = (to_numpy(cell[name]) for name in ("own", "other", "settled"))
+        nodes = sorted_unique(cell["node"])
+        places, roots = positions_in(cell["node"], nodes), np.arange(len(nodes))
+        matrix, norms = _scaled(cell["vector"])
+        for seeking, sought in ((own <= other, own >= other), (own > other, (own < other) & settled)):
+            seekers, others = np.flatnonzero(seeking & ~settled), np.flatnonzero(sought)
+            targets = matrix[others].T
+            for first in range(0, len(seekers), _STRIP_ROWS):
+                rows = seekers[first : first + _STRIP_ROWS]
+                left, right = np.nonzero(matrix[rows] @ targets / np.outer(norms[rows], norms[others]) >= threshold)
+                unite(roots, places[rows[left]], places[others[right]])
+        return pa.table({"vec_id": nodes, "anchor": nodes.take(roots)}).filter(roots != np.arange(len(nodes)))
+
+    vectors = grouped.select("vec_id", F.coalesce("component_id", "vec_id").alias("node"), "vector")
+    key, kind = [*_BUCKET, "low", "high"], dict(vectors.dtypes)["vec_id"]
+    rows = cells.join(vectors.hint("shuffle_hash"), "vec_id").drop("vec_id")
+    groups = rows.repartition(parallelism(rows.sparkSession), *key).groupBy(*key)
+    return groups.applyInArrow(compare, f"vec_id {kind}, anchor {kind}")
+
+
+def _components(forests: list[WorkTable]) -> DataFrame:
+    return smallest_reachable(stack(*(forest.rows for forest in forests)), "vec_id")
+
+
 def _members(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """The linked vectors with their component, and whether they lie in its ``core``."""
 
@@ -210,8 +277,9 @@ def near_duplicate_vectors(
     """Per ``vec_id``: ``n_links``, ``component_id`` (the smallest id it reaches) and whether it is the one ``kept``.
 
     Two rows link when the cosine of their ``embedding``, in double precision, is at least ``threshold``. No pair below
-    it ever links, and the passes are as many as ``passes_needed`` says for ``recall``. A job shuffles a vector at most
-    once for each of its ``passes_per_job``, which bounds the disk in use.
+    it ever links, and the passes are as many as ``passes_needed`` says for ``recall``. A job makes ``passes_per_job``
+    of them, which sets the disk in use. In a pass, a vector of a crowded bucket is shuffled once for each ``tile_rows``
+    vectors that it must meet, so a dense region of unlinked vectors takes work that grows with the square of a bucket.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Rows without an id are left out, and rows with the same id count as one, with the greatest of
@@ -223,12 +291,17 @@ def near_duplicate_vectors(
     limit_batches(spark)
     everyone = WorkTable(_usable(embeddings), reader=loop_session(spark))
     vectors = everyone.rows.where(F.col("vector").isNotNull())
-    passes = range(passes_needed(vectors.count(), threshold, window, recall))
-    forests = [
-        WorkTable(_window_links(vectors, passes[first : first + passes_per_job], threshold, window, tile_rows, seed))
-        for first in passes[::passes_per_job]
-    ]
-    components = smallest_reachable(stack(*(forest.rows for forest in forests)), "vec_id")
+    size = vectors.count()
+    passes, signs = range(passes_needed(size, threshold, window, recall)), bucket_signs(size, window)
+    jobs = [passes[first : first + passes_per_job] for first in passes[::passes_per_job]]
+    forests = [WorkTable(_window_links(vectors, job, threshold, window, tile_rows, seed)) for job in jobs]
+    components = _components(forests)
+    grouped = WorkTable(vectors.join(components, "vec_id", "left"))
+    cells = (_crowded_cells(grouped.rows, job, signs, window, tile_rows, seed) for job in jobs)
+    bridges = [WorkTable(_crowded_links(grouped.rows, dealt, threshold)) for dealt in cells]
+    grouped.drop()
+    if not all(bridge.rows.isEmpty() for bridge in bridges):
+        components = _components(forests + bridges)
     members = WorkTable(_members(vectors, components, threshold))
     facts = stack(
         everyone.rows.select("vec_id", F.lit(0).alias("links")),
@@ -239,6 +312,6 @@ def near_duplicate_vectors(
         F.sum("links").alias("n_links"), F.coalesce(F.min("component_id"), "vec_id").alias("component_id")
     )
     stored = WorkTable(result.withColumn("kept", F.col("vec_id") == F.col("component_id")), reader=spark)
-    for table in (everyone, members, *forests):
+    for table in (everyone, members, *forests, *bridges):
         table.drop()
     return stored.rows

@@ -44,6 +44,22 @@ def test_pairs_just_above_the_threshold_are_found_among_many_lone_vectors(table)
     assert_rows(found, all_pairs(rows))
 
 
+def test_pairs_are_found_in_a_dense_region_of_a_third_of_the_rows(table):
+    random = np.random.default_rng(9)
+
+    def turned(vectors, cosine):
+        away = random.standard_normal(vectors.shape)
+        away -= (away * vectors).sum(1, keepdims=True) * vectors
+        return cosine * vectors + math.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+    alike = turned(np.full((700, 64), 1 / 8), math.sqrt(0.89))
+    dense = [alike, turned(alike[:300], 0.951), np.repeat(alike[:1], 100, 0)]
+    matrix = np.concatenate([*dense, random.standard_normal((2200, 64))])
+    rows = list(zip(random.permutation(len(matrix)).tolist(), matrix.tolist()))
+    found = near_duplicate_vectors(table(VECTORS, rows), window=4, recall=0.9999, passes_per_job=30, tile_rows=128)
+    assert_rows(found, all_pairs(rows))
+
+
 def test_only_rows_with_a_like_key_or_a_cut_window_are_compared():
     high, low = np.random.default_rng(8).integers(1 << 63, size=(2, 100))
     high[[23, 44]], low[[23, 44]] = high[[20, 40]], low[[20, 40]] ^ 0b111
