@@ -9,6 +9,8 @@ Everything here is built-in Spark SQL. Texts are scanned in place; only finds an
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ KINDS = (*RULES, DISCOVERED)
 # What could be an identifier: a number of six digits or more, or a token with a digit, an at sign or an underscore.
 _CANDIDATE = (
     r"(?<![\w@])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){5,}+\w*+"
-    r"|(?=[A-Za-z.-]{0,64}+[0-9@_])[\w@]++(?:[.-][\w@]++)*+)"
+    r"|(?=[A-Za-z.-]{0,64}+[0-9@_]"
+    # Looking further ahead only once in a token keeps the search linear.
+    r"|(?:(?<![A-Za-z][.-])|(?<=\G[.-]))[A-Za-z]++(?:[.-][A-Za-z]++)*+[.-]?[0-9@_])"
+    r"[\w@]++(?:[.-][\w@]++)*+)"
 )
-_CANDIDATE_CHARS = (6, 128)
+_LEAST_CANDIDATE_CHARS = 6
+_DIGEST_CHARS = 64
 # Every rule and every candidate needs one of these characters.
 _TELLTALE = r"[0-9@_]"
 _CONTEXT_CHARS = 48
@@ -53,11 +59,16 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", octets)
         .when(kind == "card", F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False))
         .when(kind == "phone", F.length(digits).between(8, 15))
-        .when(kind == DISCOVERED, F.length(value).between(*_CANDIDATE_CHARS))
+        .when(kind == DISCOVERED, F.length(value) >= _LEAST_CANDIDATE_CHARS)
         .otherwise(True)
     )
 
 
+def _shortened(value: Column) -> Column:
+    """What a value is joined by: itself, or its digest if that is no longer."""
+    return F.when(F.length(value) >= _DIGEST_CHARS, F.sha2(value, 256)).otherwise(value).alias("value")
+
+
 def _matches(kind: str, pattern: str) -> Column:
     """The ``kind``, the ``values`` that a pattern matches in the text, and the ``gaps`` around them."""
     values = F.regexp_extract_all("text", F.lit(pattern), 0)
@@ -105,7 +116,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     rule_after = F.min(F.when(by_rule, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
     free = placed.withColumn("free", by_rule | ~F.coalesce(rule_before | rule_after, F.lit(False))).where("free")
     patterns = _patterns(F.col("before"), F.col("after")).alias("patterns")
-    return free.select(*DOCUMENT, "kind", "start", "end", "start_byte", "end_byte", "value", patterns)
+    value = _shortened(F.col("value"))
+    return free.select(*DOCUMENT, "kind", "start", "end", "start_byte", "end_byte", value, patterns)
 
 
 class PersonalData:
@@ -117,7 +129,8 @@ class PersonalData:
 
     A pattern's confidence is the summed score of its distinct values over their number plus one, so copies of a
     document add nothing. It is reliable from ``min_confidence`` on, if it has ``min_support`` accepted values. Seeds
-    score 1, and other values what their best reliable pattern does. There are at most ``passes`` passes.
+    score 1, and other values what their best reliable pattern does. Passes go on until one accepts no new value,
+    unless ``passes`` limits their number. Identifiers may be of any length from six characters on.
 
     Null and empty texts hold nothing. Rows are told apart by id and text, so null and repeated ids do no harm.
     """
@@ -128,7 +141,7 @@ class PersonalData:
         seeds: DataFrame | None = None,
         min_confidence: float = 0.7,
         min_support: int = 3,
-        passes: int = 3,
+        passes: int | None = None,
     ) -> None:
         self._docs = docs
         self._min_confidence, self._min_support = min_confidence, min_support
@@ -136,10 +149,10 @@ class PersonalData:
         self._edges = WorkTable(self._mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()).rows
         known = self._mentions.where(F.col("kind") != DISCOVERED).select("value")
         if seeds is not None:
-            known = known.union(seeds.select(F.col("value").cast("string")).dropna())
+            known = known.union(seeds.select(_shortened(F.col("value").cast("string"))).dropna())
         accepted = WorkTable(known.distinct().withColumn("score", F.lit(1.0)))
         size = accepted.rows.count()
-        for _ in range(passes):
+        for _ in itertools.count() if passes is None else range(passes):
             vouched = skew_join(self._edges, self._reliable(accepted.rows), "pattern").select("value", "confidence")
             accepted = accepted.then(accepted.rows.union(vouched).groupBy("value").agg(F.max("score").alias("score")))
             before, size = size, accepted.rows.count()

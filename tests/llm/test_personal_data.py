@@ -48,6 +48,25 @@ def test_each_pass_reaches_further_identifiers(letters, passes, expected):
     assert {"call me _", "my badge _"} <= {pattern for pattern, *_ in rows_of(found.patterns())}
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(table, documents):
+    cues = "badge locker ticket permit voucher".split()
+    texts = [f"{cue} KX-4400{step + ahead}" for step, cue in enumerate(cues) for ahead in (0, 1)]
+    seeds = table("value string", [("KX-44000",)])
+    found = PersonalData(documents(list(enumerate(texts))), seeds, min_confidence=0.001, min_support=1)
+    assert_rows(found.redacted().select("text"), [(f"{cue} [IDENTIFIER]",) for cue in cues * 2])
+
+
+def test_identifiers_of_any_length_are_redacted(table, documents):
+    keys = ["k7" * 100, "x" * 300 + "7", "ab-" * 9000 + "7"]
+    changes = [(f"token u{n}@b.co", "token [EMAIL]") for n in range(20)]
+    changes += [(f"token {key}", "token [IDENTIFIER]") for key in keys] + [("s3" * 100, "[IDENTIFIER]")]
+    changes += [(f"123456a-{keys[1]}", "123456a-[IDENTIFIER]")]
+    changes += [(text, text) for text in (f"build {keys[0]}8", "a." * 200_000 + " 1")]
+    docs = documents([(doc, text) for doc, (text, _) in enumerate(changes)])
+    redacted = PersonalData(docs, table("value string", [("s3" * 100,)])).redacted()
+    assert_rows(redacted.select("doc_id", "text"), [(doc, text) for doc, (_, text) in enumerate(changes)])
+
+
 def test_redaction_replaces_exactly_the_spans(table, documents):
     changes = [
         (1, "é😀 a@b.co and 10.0.0.1.", "é😀 [EMAIL] and [IP]."),
