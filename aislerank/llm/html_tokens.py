@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 # Comments, declarations and elements with raw text, which are skipped; or a tag's slash, name and attributes.
@@ -186,27 +187,55 @@ class Page:
                 core = other
         return core
 
-    def _densest_core(self) -> _Element:
-        """The element whose own blocks hold the most unlinked words, widened to its title or its fellow sections."""
+    def _prose(self) -> Counter[_Element]:
+        """The unlinked words in each element's own blocks."""
         prose = Counter()
         for element in self._elements:
             prose[element.block.parent or element.block] += 0 if element.dropped else element.words
-        core = wider = prose.most_common(1)[0][0]
+        return prose
+
+    def _densest_core(self) -> _Element:
+        """The element whose own blocks hold the most unlinked words, widened to its title or its fellow sections."""
+        core = wider = self._prose().most_common(1)[0][0]
         while wider.parent is not None and not wider.titled:
             wider = wider.parent
         belongs = wider.total - core.total <= _TITLE_WORDS or core.name == "section" and core.parent is wider
         return wider if belongs and wider.name not in ("html", "body") else core
 
+    def _parts(self, core: _Element) -> list[_Element]:
+        """The core and the siblings around it that may carry its text on, unless it is a whole declared article."""
+        if core.role == _ARTICLE or core.role == _CONTENT and core.titled and core.total > _TITLE_WORDS:
+            return [core]
+        prose = self._prose()
+
+        def carries_on(other: _Element) -> bool:
+            alike = other.name == core.name and prose[other] > 0 and (core.role != _CONTENT or core.titled)
+            return (alike or other.role == core.role == _CONTENT) and not (core.titled and other.titled)
+
+        siblings = [each for each in self._elements if each.parent is core.parent and (each.total or each is core)]
+        place = siblings.index(core)
+        before = [] if core.titled else list(takewhile(carries_on, reversed(siblings[:place])))
+        return [*reversed(before), core, *takewhile(carries_on, siblings[place + 1 :])]
+
     def tokens(self) -> list[Token]:
         """The page in order. A piece of furniture is a single tag.
 
         Kinds tell how a token lies to the page's core, which is the ``declared`` article or else the ``densest``
-        element: words, link words and tags lie ``inside`` or ``outside`` it, and its own tags are its ``edge``.
+        element, with the siblings that may carry it on: words, link words and tags lie ``inside`` or ``outside`` it.
+        The tags of its parts are an ``edge``, which a part's words must outweigh, except between a title and its text.
         """
         declared = self._declared_core()
         core, basis = (declared, "declared") if declared else (self._densest_core(), "densest")
+        parts = self._parts(core)
+        edges = {(part, what) for part in parts for what in ("<", "</")}
+        words = 0
+        for part, following in pairwise(parts):
+            words += part.total
+            if parts[0].titled and words <= _TITLE_WORDS:
+                edges -= {(part, "</"), (following, "<")}
+        within = set(parts)
         for element in self._elements:
-            element.inside = element is core or element.parent is not None and element.parent.inside
+            element.inside = element in within or element.parent is not None and element.parent.inside
         tokens = []
         for element, what, text in self._events:
             name, place = element.name, f"{'inside' if element.inside else 'outside'} {basis}"
@@ -216,7 +245,7 @@ class Page:
                 continue
             if element.dropped and (what == "</" or element.parent.dropped):
                 continue
-            if element is core:
+            if (element, what) in edges:
                 kind = f"edge of {basis}"
             else:
                 shown = "furniture" if element.dropped else name if name in _BLOCKS or name in _INLINE else "other"

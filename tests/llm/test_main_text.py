@@ -32,6 +32,8 @@ LAYOUTS = {
     "classes": f"<div class=cookieBar>We use cookies.</div><div id='post'>{BODY}</div><div class=sidebar>{PROSE}</div>",
     "no hints": f"<div>{MENU}</div><div>{BODY}</div><div>All of this belongs to its authors.</div>",
     "title apart": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div>Small print.</div>",
+    "title beside": f"<div class=post-title>{BODY.replace('</h1>', '</h1></div><div class=post-body>')}</div>",
+    "plain title beside": f"<div>{BODY.replace('</h1>', '</h1></div><div>')}</div><div><p>Small print.</p></div>",
     "links within": f"<main><div class=post>{BODY}<p><a>A</a> | <a>B</a> | <a>C</a></div><p>More</main>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><a href='/'>Elsewhere</a></table>",
     "wrapped in a form": f"<form><div class='has-sidebar'><article>{BODY}</article></div><input></form>",
@@ -102,6 +104,15 @@ def test_the_query_returns_exactly_the_articles(spark, shop):
     assert_rows(queries.main_texts(spark, shop), expected)
 
 
+def test_an_article_split_over_sibling_containers_is_kept_whole(spark, shop):
+    page = (
+        f"<div>{MENU}</div><div><h1>The title</h1><p>{PROSE}</p></div><div class=ad>Buy</div>"
+        f"<div><p>{PROSE}</p><p>{PROSE}</p></div><div><p>{PROSE}</p></div><div><p>Small print.</p></div>"
+    )
+    learnt = fit_token_weights(self_labelled_pages(spark.read.parquet(f"{shop}/pages.parquet")))
+    assert learnt.main_text(page) == TokenWeights().main_text(page) == "\n".join(["The title", *[PROSE] * 4])
+
+
 def test_weights_learnt_from_one_layout_serve_the_others(spark, shop):
     weights = fit_token_weights(self_labelled_pages(spark.read.parquet(f"{shop}/pages.parquet")))
     assert weights.counts and {weights.main_text(page) for page in LAYOUTS.values()} == {TEXT}
