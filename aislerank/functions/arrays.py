@@ -59,6 +59,20 @@ def from_bytes(column: ArrowColumn) -> np.ndarray:
     return values.reshape(len(rows), width)
 
 
+def pack_table(table: pa.Table) -> pa.Array:
+    """A whole table as a column of one compressed value, which Spark moves without looking at its numbers."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
+
+
+def unpack_tables(column: ArrowColumn) -> pa.Table:
+    """The rows of all tables in a non-empty column of values that ``pack_table`` made."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.concat_tables(pa.ipc.open_stream(value.as_py(), options=options).read_all() for value in column)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, start + 1, ...`` of the given lengths, one after another."""
     ends = np.cumsum(lengths)

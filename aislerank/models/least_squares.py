@@ -7,21 +7,37 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import flatten, from_matrix, to_matrix, to_numpy
+from aislerank.functions.arrays import (
+    contiguous,
+    flatten,
+    from_matrix,
+    list_lengths,
+    pack_table,
+    positions_in,
+    ranges,
+    to_matrix,
+    to_numpy,
+    unpack_tables,
+)
 from aislerank.functions.numbers import hash_bucket, vector_mean
+from aislerank.models.blocks import dealt_out
 from aislerank.models.factors import vector_width, zero_filled
 from aislerank.models.tiles import Tiling
 from aislerank.operators.combining import PAIR, overall, skew_join
 from aislerank.operators.splitting import train_pairs
-from aislerank.session import loop_session, parallelism
+from aislerank.session import cores, loop_session, parallelism
 from aislerank.sources.scratch import WorkTable
 
+PIECES_PER_CELL = 10
+_ROWS_PER_SLICE = 8192
+
 
 def implicit_factors(
     split: DataFrame,
@@ -41,20 +57,18 @@ def implicit_factors(
         raise ValueError("There must be at least one sweep")
     spark, loop = split.sparkSession, loop_session(split.sparkSession)
     train = train_pairs(split).select(*PAIR, (F.col("weight") * confidence).alias("weight"))
-    by_user, by_product = (WorkTable(in_pieces(train, key, tiling.tile_rows), reader=loop) for key in PAIR)
-    ridge = penalty * F.col("pairs")
+    cells = _Cells(train, tiling.tile_rows, loop)
 
     def draw(place: Column) -> Column:
         return F.xxhash64(F.lit(seed), "user_id", place) / (2.0**63 * width**0.5)
 
-    start = F.transform(F.sequence(F.lit(1), F.lit(width)), draw).alias("factors")
-    users, products = WorkTable(by_user.rows.select("user_id").distinct().select("user_id", start)), None
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), draw)
+    users, products = cells.users.then(cells.users.rows.withColumn("factors", start)), None
     for _ in range(sweeps):
-        solved = _solve_side(by_product.rows, "product_id", users.rows, width, ridge)
+        solved = cells.solve("product_id", users.rows, width, penalty)
         products = products.then(solved) if products else WorkTable(solved)
-        users = users.then(_solve_side(by_user.rows, "user_id", products.rows, width, ridge))
-    by_user.drop()
-    by_product.drop()
+        users = users.then(cells.solve("user_id", products.rows, width, penalty))
+    cells.table.drop()
 
     def vectors(key: str, learned: DataFrame) -> DataFrame:
         return split.select(key).distinct().join(learned, key, "left").select(key, F.lit(0.0).alias("bias"), "factors")
@@ -86,13 +100,131 @@ def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     return np.array([cells.get(cell, 0.0) for cell in range(width * width)]).reshape(width, width)
 
 
+def _summed_terms(factors: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What each run of partners adds to the normal equations: a flat matrix, with the right side as its last column."""
+    weighted = np.column_stack([weights[:, None] * factors, 1 + weights])
+    terms = np.empty((len(sizes), factors.shape[1], weighted.shape[1]))
+    for term, (a, b) in zip(terms, pairwise([0, *np.cumsum(sizes).tolist()])):
+        np.dot(factors[a:b].T, weighted[a:b], out=term)
+    return terms.reshape(len(sizes), factors.shape[1] * weighted.shape[1])
+
+
+def _solutions(sums: np.ndarray, gram: np.ndarray, ridges: np.ndarray) -> pa.Array:
+    """The factors that solve the normal equations with these ``_summed_terms``."""
+    equations = sums.reshape(-1, len(gram), len(gram) + 1)
+    matrices, diagonal = gram + equations[:, :, :-1], np.arange(len(gram))
+    matrices[:, diagonal, diagonal] += ridges[:, None]
+    return from_matrix(np.linalg.solve(matrices, equations[:, :, -1:])[:, :, 0])
+
+
+def _cell_shares(vectors: pa.Table, packed: pa.Table, key: str, gram: np.ndarray, penalty: float) -> pa.Table:
+    """For each ``key`` of a cell, its ``pairs`` there and the fewest ``values`` that tell its share.
+
+    If the cell has the ``whole`` of its pairs, these are its factors. Otherwise they are its summed terms, or else,
+    with fewer partners than factors, each partner's factors and weight.
+    """
+    other, width = PAIR[1 - PAIR.index(key)], len(gram)
+    pairs, factors = unpack_tables(packed["packed"]), to_matrix(vectors["factors"])
+    coded = contiguous(pairs[key]).dictionary_encode()
+    order, sizes = np.argsort(to_numpy(coded.indices), kind="stable"), np.bincount(to_numpy(coded.indices))
+    partners, weights = positions_in(pairs[other], vectors[other]), to_numpy(pairs["weight"])
+    starts = np.cumsum(sizes) - sizes
+    whole = to_numpy(pairs["whole_user"])[order[starts]] & (key == "user_id")
+
+    def touched(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = order[ranges(starts[keys], sizes[keys])]
+        return factors[partners[rows]], weights[rows]
+
+    def summed(keys: np.ndarray) -> pa.Array:
+        return from_matrix(_summed_terms(*touched(keys), sizes[keys]))
+
+    def solved(keys: np.ndarray) -> pa.Array:
+        return _solutions(_summed_terms(*touched(keys), sizes[keys]), gram, penalty * sizes[keys])
+
+    def listed(keys: np.ndarray) -> pa.Array:
+        offsets = np.cumsum(np.append(0, sizes[keys] * (width + 1)), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(touched(keys)).ravel())
+
+    shares = []
+    for form, chosen in ((solved, whole), (summed, ~whole & (sizes >= width)), (listed, ~whole & (sizes < width))):
+        cuts = 1 + np.flatnonzero(np.diff(np.cumsum(sizes[chosen] + width) // _ROWS_PER_SLICE))
+        for keys in filter(len, np.split(np.flatnonzero(chosen), cuts)):
+            known = {key: coded.dictionary.take(keys), "cell": pa.repeat(packed["cell"][0], len(keys))}
+            shares.append(pa.table({**known, "pairs": sizes[keys], "whole": whole[keys], "values": form(keys)}))
+    return pa.concat_tables(shares)
+
+
+def _joined_shares(shares: pa.StructArray, gram: np.ndarray, penalty: float) -> pa.Array:
+    """The factors of one key, as a column of one row, from its ``_cell_shares``."""
+    sizes, values, width = to_numpy(shares.field("pairs")), shares.field("values"), len(gram)
+    if shares.field("whole")[0].as_py():
+        return from_matrix(to_matrix(values))
+    rows = to_numpy(values.flatten()).reshape(-1, width + 1)
+    is_listed = np.repeat(sizes < width, np.minimum(sizes, width))
+    listed, summed = rows[is_listed], rows[~is_listed].reshape(-1, width * (width + 1))
+    sums = _summed_terms(listed[:, :-1], listed[:, -1], np.array([len(listed)])) + summed.sum(axis=0)
+    return _solutions(sums, gram, penalty * sizes.sum(keepdims=True))
+
+
+class _Cells:
+    """Weighted pairs, packed once into cells of bounded size by their user. A robot's pieces lie in several cells.
+
+    A vector then travels once to each cell that needs it, not once for each of its pairs.
+
+    Attributes:
+        table: One row for each ``cell``, with its ``packed`` pairs.
+        users: Each user with the list of their ``cells``.
+    """
+
+    def __init__(self, pairs: DataFrame, piece_rows: int, loop: SparkSession) -> None:
+        self._count = max(cores(loop), ceil(pairs.count() / (PIECES_PER_CELL * piece_rows)))
+        pieces = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces")).where("pieces > 1")
+        piece = hash_bucket(F.coalesce("pieces", F.lit(1)), "product_id")
+        cell = (hash_bucket(self._count, "user_id") + piece) % self._count
+        placed = skew_join(pairs, pieces, "user_id", "left").select(
+            *pairs.columns, F.isnull("pieces").alias("whole_user"), cell.alias("cell")
+        )
+
+        def pack(rows: pa.Table) -> pa.Table:
+            ordered = rows.drop_columns("cell").sort_by([(key, "ascending") for key in PAIR])
+            return pa.table({"cell": rows["cell"][:1], "packed": pack_table(ordered)})
+
+        packed = dealt_out(placed, "cell", self._count).applyInArrow(pack, "cell int, packed binary")
+        self.table = WorkTable(packed, reader=loop)
+        self.users = WorkTable(placed.groupBy("user_id").agg(F.collect_set("cell").alias("cells")), reader=loop)
+        self._key_types = dict(pairs.dtypes)
+        self._users_are_whole = pieces.isEmpty()
+
+    def solve(self, key: str, fixed: DataFrame, width: int, penalty: float) -> DataFrame:
+        """Each ``key`` with its ``cells`` and its best ``factors``, given the same of the other side."""
+        gram = _gram_matrix(fixed, width)
+
+        def shares_of(vectors: pa.Table, packed: pa.Table) -> pa.Table:
+            return _cell_shares(vectors, packed, key, gram, penalty)
+
+        def joined(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_joined_shares(shares.values, gram, penalty) for shares in lists])
+
+        sent = fixed.select(fixed.columns[0], "factors", F.explode("cells").alias("home"))
+        by_cell = dealt_out(sent, "home", self._count).cogroup(dealt_out(self.table.rows, "cell", self._count))
+        schema = f"{key} {self._key_types[key]}, cell int, pairs bigint, whole boolean, values array<double>"
+        shares = by_cell.applyInArrow(shares_of, schema)
+        if key == "user_id" and self._users_are_whole:
+            return shares.select(key, F.array("cell").alias("cells"), F.col("values").alias("factors"))
+        return (
+            shares.repartition(parallelism(fixed.sparkSession), key)
+            .groupBy(key)
+            .agg(F.collect_list(F.struct("cell", "pairs", "whole", "values")).alias("shares"))
+            .select(key, "shares.cell", F.arrow_udf(joined, "array<double>")("shares"))
+            .toDF(key, "cells", "factors")
+        )
+
+
 def _touched_terms(touched: pa.Array) -> pa.Array:
-    """What each list of partners adds to the normal equations: a matrix, with the right side as its last column."""
-    owners, partners = flatten(touched)
-    factors, weights = to_matrix(partners.field("factors")), to_numpy(partners.field("weight"))[:, None]
-    weighted = np.column_stack([weights * factors, 1 + weights])
-    bounds = np.searchsorted(owners, np.arange(len(touched) + 1))
-    return from_matrix(np.array([(factors[a:b].T @ weighted[a:b]).ravel() for a, b in pairwise(bounds)]))
+    """The ``_summed_terms`` of each list of partners."""
+    partners = flatten(touched)[1]
+    factors, weights = to_matrix(partners.field("factors")), to_numpy(partners.field("weight"))
+    return from_matrix(_summed_terms(factors, weights, list_lengths(touched)))
 
 
 def _solve_side(pairs: DataFrame, key: str, fixed: DataFrame, width: int, ridge: Column) -> DataFrame:
@@ -105,9 +237,7 @@ def _solve_side(pairs: DataFrame, key: str, fixed: DataFrame, width: int, ridge:
     def solve(terms: pa.Array, ridges: pa.Array) -> pa.Array:
         owners, parts = flatten(terms)
         sums = np.add.reduceat(to_matrix(parts), np.searchsorted(owners, np.arange(len(terms))))
-        equations = sums.reshape(-1, width, width + 1)
-        matrices = gram + to_numpy(ridges)[:, None, None] * np.eye(width) + equations[:, :, :-1]
-        return from_matrix(np.linalg.solve(matrices, equations[:, :, -1:])[:, :, 0])
+        return _solutions(sums, gram, to_numpy(ridges))
 
     other = fixed.columns[0]
     return (
