@@ -24,7 +24,7 @@ from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
 from aislerank.operators.splitting import is_held_out
-from aislerank.session import loop_session, parallelism, together
+from aislerank.session import lean_workers, loop_session, parallelism, together
 from aislerank.sources.scratch import WorkTable
 
 _SIDE_COLUMNS = {"features": "string", "own_weights": "float", "starts": "int", "tokens": "int", "weights": "float"}
@@ -174,6 +174,7 @@ def _samples(items: DataFrame, count: int, slices: int) -> DataFrame:
 
 def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     """Pack a training set once, for all epochs and all trials."""
+    lean_workers(data.pairs.sparkSession)
     catalog = data.item_features.where(F.col("feature") == IDENTITY)
     products, size = together(data.pairs.sparkSession, catalog.count, data.pairs.count)
     slices = max(1, ceil(products / blocking.slice_products))

@@ -32,7 +32,7 @@ from aislerank.models.factors import vector_width, zero_filled
 from aislerank.models.tiles import Tiling
 from aislerank.operators.combining import PAIR, overall, skew_join
 from aislerank.operators.splitting import train_pairs
-from aislerank.session import cores, loop_session, parallelism
+from aislerank.session import cores, lean_workers, loop_session, parallelism
 from aislerank.sources.scratch import WorkTable
 
 PIECES_PER_CELL = 10
@@ -57,6 +57,7 @@ def implicit_factors(
         raise ValueError("There must be at least one sweep")
     spark, loop = split.sparkSession, loop_session(split.sparkSession)
     train = train_pairs(split).select(*PAIR, (F.col("weight") * confidence).alias("weight"))
+    lean_workers(spark)
     cells = _Cells(train, tiling.tile_rows, loop)
 
     def draw(place: Column) -> Column:

@@ -31,6 +31,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Arrow's own allocator, and by default that of the C library, keep what a task has freed.
+_LEAN_ALLOCATION = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(4 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(8 << 20),
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
@@ -66,6 +73,15 @@ def loop_session(spark: SparkSession, adaptive: bool = True) -> SparkSession:
     return sibling
 
 
+def lean_workers(spark: SparkSession) -> None:
+    """Have the Python workers of later steps return freed memory, unless ``spark.executorEnv`` says otherwise.
+
+    An executor keeps several workers per core, and each would go on holding as much as its largest task took.
+    """
+    for name, value in _LEAN_ALLOCATION.items():
+        spark.sparkContext.environment.setdefault(name, value)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
