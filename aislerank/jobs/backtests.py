@@ -43,11 +43,11 @@ def _replay(past: ShopExport, log: DataFrame, params: RankerParams) -> dict | No
     pairs = train_pairs(past.split).count()
     if not pairs:
         return None
-    search = fit_early_stopping(past.training_set, params)
+    search = fit_early_stopping(past.training_set, params, train_auc=False)
     split = _past_and_future(past.split, log.where(_quarter() == past.before))
     popularity = restrict_to_active(past.product_scores, past.split, "product_id").toDF("product_id", "score")
     standings = {
-        "model": standings_by_vectors(*past.training_set.embedded_by(search.model), split),
+        "model": standings_by_vectors(*past.training_set.embedded_by(search.model), split, train_auc=False),
         "popular": standings_by_product_scores(popularity, split),
     }
     figures = {
