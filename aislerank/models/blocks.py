@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import contiguous, positions_in, sorted_unique, to_numpy
+from aislerank.functions.arrays import contiguous, pack_table, positions_in, sorted_unique, to_numpy
 from aislerank.functions.numbers import hash_bucket
 from aislerank.models.factors import HybridModel, identity_feature
 from aislerank.operators.combining import PAIR, stack_labelled
@@ -29,7 +29,7 @@ from aislerank.sources.scratch import WorkTable
 
 _SIDE_COLUMNS = {"features": "string", "own_weights": "float", "starts": "int", "tokens": "int", "weights": "float"}
 _PAIR_COLUMNS = {"users": "int", "items": "int", "weights": "float", "held_out": "boolean"}
-_BLOCK_SCHEMA = "block int, " + ", ".join(
+_BLOCK_SCHEMA = "block int, packed binary, " + ", ".join(
     f"{part}_{name} array<{kind}>"
     for part, columns in ((USER, _SIDE_COLUMNS), (ITEM, _SIDE_COLUMNS), ("pair", _PAIR_COLUMNS))
     for name, kind in columns.items()
@@ -85,7 +85,8 @@ class Blocking:
 class Blocks:
     """A packed training set of ``products`` products in ``slices`` slices.
 
-    Its rows are numbered as ``block``: first the ``count`` blocks, then as many samples.
+    Its rows are numbered as ``block``: first the ``count`` blocks, then as many samples. Each also holds its lists
+    as the one value ``packed``, which is all that an epoch reads: Spark would copy the lists number by number.
     """
 
     table: WorkTable
@@ -97,6 +98,11 @@ class Blocks:
         """The block whose task gets the row of this number in an epoch."""
         return F.when(number < self.count, number).otherwise((number + epoch) % self.count)
 
+    def placed(self, epoch: int) -> DataFrame:
+        """Each row's ``number`` and ``packed`` value, with the ``block`` that hosts it in an epoch."""
+        rows = self.table.rows.selectExpr("block AS number", "packed")
+        return rows.withColumn("block", self.host(F.col("number"), epoch))
+
     def most_features(self) -> int:
         """The most features that a block and a sample can have together."""
         features = F.size(f"{USER}_features") + F.size(f"{ITEM}_features")
@@ -150,7 +156,7 @@ def _pack(key: tuple[pa.Scalar], pairs: pa.Table, features: pa.Table) -> pa.Tabl
         for part, columns in ((USER, user_side), (ITEM, item_side), ("pair", packed_pairs))
         for name, values in columns.items()
     }
-    return pa.table({"block": pa.array(key), **row})
+    return pa.table({"block": pa.array(key), "packed": pack_table(pa.table(row)), **row})
 
 
 def _with_blocks(pairs: DataFrame, count: int, products: int, piece_pairs: int) -> DataFrame:

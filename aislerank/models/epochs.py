@@ -35,6 +35,7 @@ from aislerank.functions.arrays import (
     to_bytes,
     to_matrix,
     to_numpy,
+    unpack_tables,
 )
 from aislerank.functions.numbers import hash_bucket, integer_array
 from aislerank.models.blocks import Blocks, dealt_out
@@ -249,8 +250,8 @@ def run_epoch(
     def run_block(rows: pa.Table, packed: pa.Table) -> pa.Table:
         if not len(rows):
             return _OUTCOME.empty_table()
-        block, trials = Block(packed.sort_by([("number", "descending")])), bundles[rows["bundle"][0].as_py()]
-        rows = _in_block_order(rows, block)
+        block = Block(unpack_tables(packed.sort_by([("number", "descending")])["packed"]))
+        trials, rows = bundles[rows["bundle"][0].as_py()], _in_block_order(rows, block)
         before = _by_trial(from_bytes(rows["state"]), trials)
         for number in trials.keys() & measure:
             sums = block.tally(before[number], train_auc)._asdict()
@@ -268,8 +269,7 @@ def run_epoch(
         return _outcome_rows(rows, [before[number] for number in after], list(after.values()), rates)
 
     sent = deliveries(state, blocks, epoch)
-    placed = blocks.table.rows.withColumns({"number": F.col("block"), "block": blocks.host(F.col("block"), epoch)})
-    packed = placed.withColumn("bundle", F.explode(integer_array(bundles)))
+    packed = blocks.placed(epoch).withColumn("bundle", F.explode(integer_array(bundles)))
     left, right = (_by_task(df, bundles, F.col("block"), blocks.count) for df in (sent, packed.toDF(*packed.columns)))
     outcome = WorkTable(left.cogroup(right).applyInArrow(run_block, from_arrow_schema(_OUTCOME)), folder)
     totals = {number: Tally(*(tallies.value[number, name] for name in Tally._fields)) for number in measure}
