@@ -7,17 +7,18 @@ How many cells to search is not guessed, but measured on a few vectors whose tru
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log, sqrt
+from math import ceil, log, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import from_matrix, to_matrix
-from aislerank.functions.numbers import each_bucket, hash_bucket
+from aislerank.functions.arrays import contiguous, flatten, from_matrix, to_matrix, to_numpy
+from aislerank.functions.numbers import each_bucket, hash_bucket, integer_array
 from aislerank.models.clusters import cluster, squared_distances
 from aislerank.models.serving import (
     LIST_LENGTH,
@@ -28,14 +29,17 @@ from aislerank.models.serving import (
     list_schema,
     merge_lists,
 )
-from aislerank.models.tiles import Tiling, scan_cells
+from aislerank.models.tiles import Tile, Tiling, in_slices, scan_cells
 from aislerank.operators.combining import stack
 from aislerank.operators.ordering import sample_rows, sample_share, top_per_group
-from aislerank.session import parallelism
+from aislerank.session import cores, lean_workers, parallelism
 from aislerank.sources.scratch import checkpoint
 
 SAMPLE_PER_CENTRE = 24
 TRIAL_QUERIES = 200
+# Regions differ in size, and only one of more than so many tiles is cut.
+CROWDED_TILES = 2
+_VISITORS_PER_SLICE = 16_384
 
 
 @dataclass(frozen=True)
@@ -97,30 +101,81 @@ def _probes_needed(vectors: DataFrame, codebooks: list[np.ndarray], n: int, reca
         probes = ceil(1.25 * probes)
 
 
-def _search_cells(indexed: DataFrame, n: int, tiling: Tiling) -> DataFrame:
-    """Each vector's best ``n`` others within its ``cells``. Crowded cells are cut into blocks and tiles."""
+def _regions(codebooks: list[np.ndarray], wanted: int) -> Callable[[Column], Column]:
+    """Group the cells into about so many regions, by the nearness of their first centres."""
+    labels = cluster(codebooks[0], wanted)[1]
+    cells_per_centre, parts = prod(map(len, codebooks[1:])), max(1, wanted // len(labels))
+    return lambda cell: integer_array(labels)[F.floor(cell / cells_per_centre).cast("int")] * parts + cell % parts
+
+
+def _best_in_region(queries: pa.Table, tile: Tile, n: int) -> pa.RecordBatch:
+    """Kernel: each query's ``n`` best among those targets whose ``cell`` is one of its ``cells``."""
+    visitors, cells = flatten(queries["cells"])
+    cells, homes = to_numpy(cells), to_numpy(tile.rows["cell"])
+    asking = queries.select(["bias", "factors"]).append_column("query", pa.array(np.arange(len(queries))))
+    offered = tile.rows.select(["bias", "factors"]).append_column("target", pa.array(np.arange(len(tile))))
+    asking, found = asking.combine_chunks(), [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    # Nothing below the last of a full list can be among a query's best.
+    floors = np.full(len(queries), -np.inf)
+    for cell in np.intersect1d(cells, homes):
+        members = Tile(offered.filter(homes == cell))
+        for batch in in_slices(partial(best_in_tile, n=n), asking.take(visitors[cells == cell]), members):
+            query, rank, target, score = map(to_numpy, batch.columns)
+            np.maximum.at(floors, query[rank == n], score[rank == n])
+            kept = score >= floors[query]
+            found.append((query[kept], target[kept], score[kept]))
+    query, target, score = map(np.concatenate, zip(*found))
+    kept = np.flatnonzero(score >= floors[query])
+    order = kept[np.lexsort((target[kept], -score[kept], query[kept]))]
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order]) + 1
+    best = order[rank <= n]
+    return pa.record_batch(
+        {
+            "query": contiguous(queries["query"]).take(query[best]),
+            "rank": rank[rank <= n].astype(np.int32),
+            "target": tile.ids.take(target[best]),
+            "score": score[best],
+        }
+    )
+
+
+def _search_cells(indexed: DataFrame, codebooks: list[np.ndarray], count: int, n: int, tiling: Tiling) -> DataFrame:
+    """Each vector's best ``n`` others within its ``cells``.
+
+    Neighbouring cells form regions of about a tile. A vector travels once to each region in which it has cells, and
+    one list comes back from there. Crowded regions are cut into blocks and tiles.
+    """
+    region_of = _regions(codebooks, ceil(count / tiling.tile_rows))
+    block_rows = min(tiling.block_rows, ceil(count / cores(indexed.sparkSession)))
     # Equal vectors tie, so only the n + 1 smallest ids among them can appear in any list.
-    members = top_per_group(indexed, ["factors"], ["query"], n + 1)
-    members = members.selectExpr("query AS target", "bias", "factors", "cells[0] AS cell")
-    visitors = indexed.selectExpr("query", "bias", "factors", "explode(cells) AS cell")
+    members = top_per_group(indexed.withColumn("cell", F.col("cells")[0]).drop("cells"), ["factors"], ["query"], n + 1)
+    members = members.selectExpr("query AS target", "bias", "factors", "cell")
+    members = members.withColumn("region", region_of(F.col("cell")))
+    routed = indexed.withColumn("regions", F.transform("cells", region_of))
+    visitors = routed.withColumn("region", F.explode(F.array_distinct("regions")))
+    cells_there = F.filter("cells", lambda _, place: F.col("regions")[place] == F.col("region"))
+    visitors = visitors.select("query", "bias", "factors", "region", cells_there.alias("cells"))
     tiles, blocks = F.col("tiles"), F.col("blocks")
     crowds = checkpoint(
-        stack(members.select("cell", "target"), visitors.select("cell", "query"))
-        .groupBy("cell")
+        stack(members.select("region", "target"), visitors.select("region", "query"))
+        .groupBy("region")
         .agg(
-            F.ceil(F.count("target") / tiling.tile_rows).alias("tiles"),
-            F.ceil(F.count("query") / tiling.block_rows).alias("blocks"),
+            F.ceil(F.count("target") / (CROWDED_TILES * tiling.tile_rows)).alias("tiles"),
+            F.ceil(F.count("query") / block_rows).alias("blocks"),
         )
         .where(tiles > 0)
     )
-    queries = visitors.join(crowds, "cell").select(
+    # One row per region.
+    crowds = F.broadcast(crowds)
+    queries = visitors.join(crowds, "region").select(
         *visitors.columns, hash_bucket(blocks, "query").alias("block"), each_bucket(tiles).alias("tile")
     )
-    targets = members.join(crowds, "cell").select(
+    targets = members.join(crowds, "region").select(
         *members.columns, hash_bucket(tiles, "target").alias("tile"), each_bucket(blocks).alias("block")
     )
-    kernel, schema = partial(best_in_tile, n=n + 1), list_schema(indexed, indexed)
-    lists = scan_cells(queries, targets.toDF(*targets.columns), ["cell", "block", "tile"], kernel, schema)
+    kernel, schema = partial(_best_in_region, n=n + 1), list_schema(indexed, indexed)
+    grid = ["region", "block", "tile"]
+    lists = scan_cells(queries, targets.toDF(*targets.columns), grid, kernel, schema, _VISITORS_PER_SLICE)
     return merge_lists(lists.where(F.col("query") != F.col("target")), n)
 
 
@@ -131,6 +186,7 @@ def lookalikes(
 
     The rare vector whose cells hold fewer than ``n`` others is searched exactly, so every list is full.
     """
+    lean_workers(vectors.sparkSession)
     key, tasks = vectors.columns[0], parallelism(vectors.sparkSession)
     unit = checkpoint(directions(vectors).toDF("query", "bias", "factors").repartition(tasks, "query"))
     count = unit.count()
@@ -143,7 +199,7 @@ def lookalikes(
         return from_matrix(_nearest_cells(factors, codebooks, probes))
 
     indexed = checkpoint(unit.withColumn("cells", F.arrow_udf(cells_of, "array<bigint>")("factors")))
-    lists = checkpoint(_search_cells(indexed, n, tiling))
+    lists = checkpoint(_search_cells(indexed, codebooks, count, n, tiling))
     short = checkpoint(unit.join(lists.where(F.col("rank") == n), "query", "left_anti"))
     if not short.isEmpty():
         lists = stack(lists.join(short, "query", "left_anti"), _exact_lists(short, unit, n, tiling))
