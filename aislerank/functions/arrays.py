@@ -73,6 +73,11 @@ def unpack_tables(column: ArrowColumn) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(value.as_py(), options=options).read_all() for value in column)
 
 
+def release_memory() -> None:
+    """Hand the gaps that freed arrays have left back to the system, so that an idle worker does not keep them."""
+    pa.default_memory_pool().release_unused()
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, start + 1, ...`` of the given lengths, one after another."""
     ends = np.cumsum(lengths)

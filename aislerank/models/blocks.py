@@ -9,7 +9,9 @@ one hash slice of the whole catalog, and they move on by one block every epoch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -18,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import contiguous, pack_table, positions_in, sorted_unique, to_numpy
+from aislerank.functions.arrays import contiguous, pack_table, release_memory, sorted_unique, to_numpy
 from aislerank.functions.numbers import hash_bucket
 from aislerank.models.factors import HybridModel, identity_feature
-from aislerank.operators.combining import PAIR, stack_labelled
+from aislerank.operators.combining import PAIR, stack, stack_labelled
 from aislerank.operators.features import IDENTITY, ITEM, USER, weighted_features
 from aislerank.operators.splitting import is_held_out
 from aislerank.session import lean_workers, loop_session, parallelism, together
@@ -34,6 +36,10 @@ _BLOCK_SCHEMA = "block int, packed binary, " + ", ".join(
     for part, columns in ((USER, _SIDE_COLUMNS), (ITEM, _SIDE_COLUMNS), ("pair", _PAIR_COLUMNS))
     for name, kind in columns.items()
 )
+# A block arrives as rows of three parts. In a pair's row, the user is the entity and the product the feature.
+_USER_PART, _ITEM_PART, _PAIR_PART = _PARTS = range(3)
+_NAMED = ("entity", "feature")
+_BATCHES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -124,39 +130,79 @@ def dealt_out(df: DataFrame, number: str, count: int) -> GroupedData:
     return df.repartitionById(min(count, 4 * parallelism(df.sparkSession)), number).groupBy(number)
 
 
-def _pack_side(rows: pa.Table) -> tuple[pa.Array, dict]:
+def _numbered(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, list[pa.Table]]:
+    """A block's distinct names in order, and its parts with each name replaced by its place among them.
+
+    Only a few batches are held as text at a time.
+    """
+    names, parts = pa.array([IDENTITY]), [[] for _ in _PARTS]
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        rows = pa.Table.from_batches(some)
+        texts = (chunk.cast(pa.string()) for column in _NAMED for chunk in rows[column].chunks)
+        encoded = pa.concat_arrays([names, *texts]).dictionary_encode("encode")
+        numbers = dict(zip(_NAMED, to_numpy(encoded.indices)[len(names) :].reshape(len(_NAMED), len(rows))))
+        names, slim = encoded.dictionary, pa.table({**numbers, "weight": rows["weight"], "held_out": rows["held_out"]})
+        for part, pieces in enumerate(parts):
+            pieces.append(slim.filter(pc.equal(rows["part"], part)))
+    order = pc.sort_indices(names)
+    places = pc.sort_indices(order).cast(pa.int32())
+    for pieces in parts:
+        for index, piece in enumerate(pieces):
+            pieces[index] = pa.table([*map(places.take, piece.columns[:2]), *piece.columns[2:]], piece.column_names)
+    return names.take(order), [pa.concat_tables(pieces) for pieces in parts]
+
+
+def _pack_side(rows: pa.Table, names: pa.Array) -> tuple[pa.Array, dict]:
     """A side's entities, and its feature matrix: identity weights, and the tokens as compressed sparse rows."""
     rows = rows.sort_by([("entity", "ascending"), ("feature", "ascending")])
-    own, others = rows.filter(pc.field("feature") == IDENTITY), rows.filter(pc.field("feature") != IDENTITY)
+    is_own = to_numpy(rows["feature"]) == names.index(IDENTITY).as_py()
+    own, others = rows.filter(is_own), rows.filter(~is_own)
     entities, tokens = contiguous(own["entity"]), sorted_unique(others["feature"])
-    starts = np.searchsorted(positions_in(others["entity"], entities), np.arange(len(entities) + 1))
+    starts = np.searchsorted(_places(others["entity"], entities, names), np.arange(len(entities) + 1))
     return entities, {
-        "features": pa.concat_arrays([entities, tokens]),
+        "features": names.take(pa.concat_arrays([entities, tokens])),
         "own_weights": to_numpy(own["weight"]),
         "starts": starts.astype(np.int32),
-        "tokens": positions_in(others["feature"], tokens).astype(np.int32),
+        "tokens": _places(others["feature"], tokens, names),
         "weights": to_numpy(others["weight"]),
     }
 
 
-def _pack(key: tuple[pa.Scalar], pairs: pa.Table, features: pa.Table) -> pa.Table:
-    """One row for a block, with everything numbered locally and sorted, so that the order of arrival is lost."""
-    users, user_side = _pack_side(features.filter(pc.field("side") == USER))
-    items, item_side = _pack_side(features.filter(pc.field("side") == ITEM))
-    user, item = positions_in(pairs["user"], users), positions_in(pairs["item"], items)
-    order = np.lexsort((item, user))
-    packed_pairs = {
-        "users": user[order].astype(np.int32),
-        "items": item[order].astype(np.int32),
-        "weights": to_numpy(pairs["weight"])[order],
-        "held_out": to_numpy(pairs["held_out"])[order],
-    }
+def _places(numbers: pa.ChunkedArray, index: pa.Array, names: pa.Array) -> np.ndarray:
+    """Where each numbered name stands in an index, which must hold all of them."""
+    places = pc.index_in(numbers, value_set=index)
+    if places.null_count:
+        raise KeyError(f"{names.take(numbers.filter(places.is_null()))[0]} is unknown")
+    return to_numpy(places)
+
+
+def _pack_pairs(pairs: pa.Table, users: pa.Array, items: pa.Array, names: pa.Array) -> dict:
+    """The pairs, by their places among the entities and in that order."""
+    columns = [_places(pairs["entity"], users, names), _places(pairs["feature"], items, names)]
+    columns += [to_numpy(pairs["weight"]), to_numpy(pairs["held_out"])]
+    del pairs
+    release_memory()
+    order = np.lexsort((columns[1], columns[0]))
+    return {name: columns.pop(0)[order] for name in _PAIR_COLUMNS}
+
+
+def _block_row(batches: Iterator[pa.RecordBatch]) -> dict[str, pa.Array]:
+    """The lists of a block, with everything numbered locally and sorted, so that the order of arrival is lost."""
+    names, parts = _numbered(batches)
+    (users, user_side), (items, item_side) = (_pack_side(parts.pop(0), names) for _ in (USER, ITEM))
+    pairs = _pack_pairs(parts.pop(), users, items, names)
     row = {
         f"{part}_{name}": pa.ListArray.from_arrays([0, len(values)], pa.array(values))
-        for part, columns in ((USER, user_side), (ITEM, item_side), ("pair", packed_pairs))
+        for part, columns in ((USER, user_side), (ITEM, item_side), ("pair", pairs))
         for name, values in columns.items()
     }
-    return pa.table({"block": pa.array(key), "packed": pack_table(pa.table(row)), **row})
+    return {"packed": pack_table(pa.table(row)), **row}
+
+
+def _pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a block."""
+    yield pa.record_batch({"block": pa.array(key), **_block_row(batches)})
+    release_memory()
 
 
 def _with_blocks(pairs: DataFrame, count: int, products: int, piece_pairs: int) -> DataFrame:
@@ -178,6 +224,12 @@ def _samples(items: DataFrame, count: int, slices: int) -> DataFrame:
     return spread.withColumn("block", F.explode(F.sequence(first, F.lit(2 * count - 1), F.lit(slices))))
 
 
+def _part_rows(df: DataFrame, part: int, entity: Column, feature: Column, *more: Column) -> DataFrame:
+    """The rows that one part adds to the blocks."""
+    named = entity.alias("entity"), feature.alias("feature")
+    return df.select("block", F.lit(part).cast("tinyint").alias("part"), *named, F.col("weight").cast("float"), *more)
+
+
 def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     """Pack a training set once, for all epochs and all trials."""
     lean_workers(data.pairs.sparkSession)
@@ -190,16 +242,15 @@ def build_blocks(data: TrainingSet, blocking: Blocking = Blocking()) -> Blocks:
     touched = pairs.select("product_id", "block").distinct().join(data.item_features, "product_id")
     items = touched.unionByName(_samples(data.item_features, count, slices))
 
-    weight = F.col("weight").cast("float")
     user, item = identity_feature("user_id"), identity_feature("product_id")
-    pair_rows = pairs.select("block", user.alias("user"), item.alias("item"), weight, is_held_out().alias("held_out"))
-    feature_rows = stack_labelled(
-        "side",
-        {
-            USER: users.select(F.col("block").alias("home"), user.alias("entity"), "feature", weight),
-            ITEM: items.select(F.col("block").alias("home"), item.alias("entity"), "feature", weight),
-        },
+    by_block = dealt_out(
+        stack(
+            _part_rows(users.dropna(subset="feature"), _USER_PART, user, F.col("feature")),
+            _part_rows(items.dropna(subset="feature"), _ITEM_PART, item, F.col("feature")),
+            _part_rows(pairs, _PAIR_PART, user, item, is_held_out().alias("held_out")),
+        ),
+        "block",
+        count,
     )
-    by_block = dealt_out(pair_rows, "block", count).cogroup(dealt_out(feature_rows, "home", count))
     loop = loop_session(pairs.sparkSession, adaptive=False)
     return Blocks(WorkTable(by_block.applyInArrow(_pack, _BLOCK_SCHEMA), reader=loop), count, slices, products)
