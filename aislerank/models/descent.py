@@ -30,6 +30,8 @@ MAX_DRAWS = 10
 # How quickly a feature is taken to settle within a block; see ``merge_copies``.
 SETTLING_RATE = 8.0
 _BITS_PER_NUMBER = 256
+# Rows of tokens are padded to one length, and so read in one go, if that takes at most so many cells.
+PADDED_CELLS = 1 << 20
 
 
 def _unpack(packed: pa.Table, name: str) -> np.ndarray:
@@ -38,8 +40,10 @@ def _unpack(packed: pa.Table, name: str) -> np.ndarray:
 
 def _squares(gradient: np.ndarray) -> np.ndarray:
     """What each row of a gradient adds to the two accumulators."""
-    factors = gradient[:, :-1]
-    return np.column_stack([np.vecdot(factors, factors) / factors.shape[1], gradient[:, -1] ** 2])
+    factors, squares = gradient[:, :-1], np.empty((len(gradient), 2), gradient.dtype)
+    np.divide(np.vecdot(factors, factors), factors.shape[1], out=squares[:, 0])
+    np.square(gradient[:, -1], out=squares[:, 1])
+    return squares
 
 
 def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
@@ -49,9 +53,9 @@ def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
     return result
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, first_column: int = 0) -> None:
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add values to rows that may repeat. NumPy does this far faster on a flat array."""
-    cells = (rows * matrix.shape[1] + first_column)[:, None] + np.arange(values.shape[1])
+    cells = (rows * matrix.shape[1])[:, None] + np.arange(values.shape[1])
     np.add.at(matrix.reshape(-1, copy=False), cells.ravel(), values.ravel())
 
 
@@ -66,14 +70,17 @@ class FeatureRows:
 
     @cached_property
     def _squared_weights(self) -> np.ndarray:
-        return self.token_weights.T**2
+        return np.square(self.token_weights).T
 
     @cached_property
     def _occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows in which an identity occurs for the first time, and the others."""
-        is_first = np.zeros(len(self.identities), bool)
-        is_first[np.unique(self.identities, return_index=True)[1]] = True
-        return np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        bits = len(self.identities).bit_length()
+        ordered = np.sort(self.identities << bits | np.arange(len(self.identities)))
+        identities, rows = ordered >> bits, ordered & (1 << bits) - 1
+        is_first = np.ones(len(rows), bool)
+        np.not_equal(identities[1:], identities[:-1], out=is_first[1:])
+        return rows[is_first], rows[~is_first]
 
     @cached_property
     def _token_totals(self) -> np.ndarray:
@@ -82,22 +89,28 @@ class FeatureRows:
     def embed(self, state: np.ndarray, dtype: type | None = None) -> np.ndarray:
         """The weighted sums of the features' factors, and of their biases in a last column."""
         tokens, own = (np.asarray(state.take(rows, axis=0)[:, :-2], dtype) for rows in (self.tokens, self.identities))
-        return self.token_weights @ tokens + self.own_weights * own
+        vectors = self.token_weights @ tokens
+        vectors += self.own_weights * own
+        return vectors
 
     def descend(self, state: np.ndarray, gradient: np.ndarray, learning_rate: float, alpha: float) -> None:
         """Take an Adagrad step on the features, given the gradient of what ``embed`` returned."""
         squares, identities, own = _squares(gradient), self.identities, self.own_weights
-        _add_rows(state, identities, own * own * squares, first_column=gradient.shape[1])
+        for column, growth in zip((-2, -1), squares.T * (own * own).T):
+            np.add.at(state[:, column], identities, growth)
         current = state.take(identities, axis=0)
-        rates = learning_rate * own / np.sqrt(current[:, -2:])
-        steps, (firsts, repeats) = _scaled(gradient + alpha * current[:, :-2], -rates), self._occurrences
-        current[:, :-2] += steps
-        state[identities[firsts]] = current.take(firsts, axis=0)
-        _add_rows(state, identities[repeats], steps[repeats])
+        rates = (-learning_rate * own.T / np.sqrt(current.T[-2:], order="C")).T
+        values = np.ascontiguousarray(current[:, :-2])
+        steps = alpha * values
+        steps += gradient
+        steps, (firsts, repeats) = _scaled(steps, rates), self._occurrences
+        values += steps
+        state[identities[firsts], :-2] = values.take(firsts, axis=0)
+        _add_rows(state, identities[repeats], steps.take(repeats, axis=0))
 
         # Hundreds of pairs may push a token the same way at once. Counting the square of their sum where it
         # exceeds the sum of their squares keeps that push within the learning rate.
-        summed, current = self.token_weights.T @ gradient, state[self.tokens]
+        summed, current = self.token_weights.T @ gradient, state.take(self.tokens, axis=0)
         current[:, -2:] += np.maximum(self._squared_weights @ squares, _squares(summed))
         penalty = alpha * self._token_totals * current[:, :-2]
         current[:, :-2] -= _scaled(summed + penalty, learning_rate / np.sqrt(current[:, -2:]))
@@ -121,6 +134,7 @@ class FeatureMatrix:
         self.features = pa.concat_arrays([distinct_entities, distinct_tokens])
         self.identities = positions_in(entities, distinct_entities)
         self._first_row, self._first_token = first_row, first_row + len(distinct_entities)
+        self._token_count = len(distinct_tokens)
         self._own_weights = _unpack(packed, f"{side}_own_weights")[:, None]
         lengths = [np.diff(to_numpy(starts.values)) for starts in packed[f"{side}_starts"]]
         self._starts = np.cumsum(np.concatenate([[0], *lengths]))
@@ -131,16 +145,36 @@ class FeatureMatrix:
     def __len__(self) -> int:
         return len(self._own_weights)
 
-    def rows(self, entities: np.ndarray) -> FeatureRows:
-        """The rows of some entities, which may repeat."""
+    @cached_property
+    def _padded(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Each row's tokens and their weights, filled up with the number after the last token; None if too large."""
+        lengths = np.diff(self._starts)
+        if len(self) * lengths.max(initial=0) > PADDED_CELLS:
+            return None
+        filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
+        tokens = np.full(filled.shape, self._token_count, np.min_scalar_type(self._token_count))
+        weights = np.zeros(filled.shape, self._weights.dtype)
+        tokens[filled], weights[filled] = self._tokens, self._weights
+        return tokens, weights
+
+    def _entries(self, entities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all tokens of some entities: the entity's place among them, the token and its weight."""
+        if self._padded:
+            tokens, weights = (table.take(entities, axis=0) for table in self._padded)
+            entries = np.flatnonzero(tokens < self._token_count)
+            return entries // tokens.shape[1], tokens.take(entries).astype(np.intp), weights.take(entries)
         lengths = self._starts[entities + 1] - self._starts[entities]
         entries = ranges(self._starts[entities], lengths)
-        tokens = self._tokens[entries]
+        return np.repeat(np.arange(len(entities)), lengths), self._tokens[entries], self._weights[entries]
+
+    def rows(self, entities: np.ndarray) -> FeatureRows:
+        """The rows of some entities, which may repeat."""
+        places, tokens, weights = self._entries(entities)
         occurs = np.bincount(tokens) > 0
-        dense = np.zeros((len(entities), np.count_nonzero(occurs)), self._weights.dtype)
-        dense[np.repeat(np.arange(len(entities)), lengths), np.cumsum(occurs)[tokens] - 1] = self._weights[entries]
-        token_rows = self._first_token + np.flatnonzero(occurs)
-        return FeatureRows(self._first_row + self.identities[entities], self._own_weights[entities], token_rows, dense)
+        dense = np.zeros((len(entities), np.count_nonzero(occurs)), weights.dtype)
+        dense.ravel()[places * dense.shape[1] + (occurs.cumsum() - 1).take(tokens)] = weights
+        identities, own_weights = self.identities.take(entities), self._own_weights.take(entities, axis=0)
+        return FeatureRows(self._first_row + identities, own_weights, self._first_token + occurs.nonzero()[0], dense)
 
     def embed(self, state: np.ndarray, entities: np.ndarray | None = None) -> np.ndarray:
         """The vectors of any number of entities, by default all, in double precision."""
@@ -226,7 +260,7 @@ class Block:
             pairs = examples[start : start + BATCH_PAIRS]
             pool = random.integers(self._sampled, size=POOL_PRODUCTS)
             draws = random.integers(POOL_PRODUCTS, size=(len(pairs), MAX_DRAWS))
-            seen = trained.holds(self._user[pairs, None] * self._sampled + pool[draws])
+            seen = trained.holds(self._user[pairs, None] * self._sampled + pool.take(draws))
             items = self.items.rows(np.concatenate([self._item_row[pairs], pool]))
             yield Batch(self.users.rows(self._user[pairs]), items, self._weight[pairs], draws, ~seen)
 
@@ -287,18 +321,24 @@ def train_step(state: np.ndarray, batch: Batch, params: RankerParams, catalog_si
     tastes[:, -1] = 1
     positives, pool = products[:size], products[size:]
 
-    margins = np.vecdot(tastes, positives)[:, None] - (tastes @ pool.T)[each[:, None], batch.draws]
+    rival_scores = (tastes @ pool.T).take(each[:, None] * len(pool) + batch.draws)
+    margins = np.vecdot(tastes, positives)[:, None] - rival_scores
     eligible = batch.unseen & (margins < 1) if params.loss == "warp" else batch.unseen
     first = eligible.argmax(axis=1)
-    slope = eligible[each, first] * loss_slope(params.loss, margins[each, first], first + 1, catalog_size)
+    chosen = each * eligible.shape[1] + first
+    slope = eligible.take(chosen) * loss_slope(params.loss, margins.take(chosen), first + 1, catalog_size)
     slope = (slope * batch.weights if params.use_weights else slope).astype(state.dtype)[:, None]
 
-    rivals = batch.draws[each, first]
-    user_gradient = slope * (pool[rivals] - positives)
+    rivals = batch.draws.take(chosen)
+    user_gradient = pool.take(rivals, axis=0)
+    user_gradient -= positives
+    user_gradient *= slope
     user_gradient[:, -1] = 0
     pushes = np.zeros((len(pool), size), state.dtype)
-    pushes[rivals, each] = slope[:, 0]
-    item_gradient = np.concatenate([-slope * tastes, pushes @ tastes])
+    pushes.put(rivals * size + each, slope)
+    item_gradient = products
+    np.multiply(tastes, -slope, out=item_gradient[:size])
+    np.matmul(pushes, tastes, out=item_gradient[size:])
     batch.users.descend(state, user_gradient, params.learning_rate, params.user_alpha)
     batch.items.descend(state, item_gradient, params.learning_rate, params.item_alpha)
 

@@ -54,6 +54,7 @@ FEATURE = ["side", "feature"]
 ACCUMULATORS = ["factors_acc", "bias_acc"]
 BUNDLE_BYTES = 128 << 20
 POOLED_BLOCKS = 1024
+IDLE_SHARE = 0.1
 # Tallies are summed as whole multiples of this, so the order in which tasks finish cannot change a metric.
 _TALLY_UNIT = 2.0**-40
 
@@ -229,6 +230,11 @@ def _by_task(df: DataFrame, bundles: Bundles, part: Column, parts: int) -> Group
     return dealt_out(df.withColumn("task", place * parts + part), "task", len(bundles) * parts)
 
 
+def _leaves_cores_idle(tasks: int, core_count: int) -> bool:
+    """Whether the last wave of so many equal tasks wastes more than it would cost to read every block twice."""
+    return -tasks % core_count > IDLE_SHARE * tasks
+
+
 def run_epoch(
     state: DataFrame,
     blocks: Blocks,
@@ -242,12 +248,13 @@ def run_epoch(
     """Write the outcome of an epoch for the trials in ``train``, after scoring those in ``measure`` as they are.
 
     Random draws depend on the seed, the epoch and the block, so a repeated task gives the same rows. The tallies
-    are added in the stage that writes, where Spark counts each task once however often it runs.
+    are added in the stage that writes, where Spark counts each task once however often it runs. Where training
+    leaves cores idle, scoring gets tasks of its own to fill them.
     """
     tallies = state.sparkSession.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
     catalog_size = blocks.products
 
-    def run_block(rows: pa.Table, packed: pa.Table) -> pa.Table:
+    def run_block(rows: pa.Table, packed: pa.Table, train: Collection[int], measure: Collection[int]) -> pa.Table:
         if not len(rows):
             return _OUTCOME.empty_table()
         block = Block(unpack_tables(packed.sort_by([("number", "descending")])["packed"]))
@@ -271,7 +278,13 @@ def run_epoch(
     sent = deliveries(state, blocks, epoch)
     packed = blocks.placed(epoch).withColumn("bundle", F.explode(integer_array(bundles)))
     left, right = (_by_task(df, bundles, F.col("block"), blocks.count) for df in (sent, packed.toDF(*packed.columns)))
-    outcome = WorkTable(left.cogroup(right).applyInArrow(run_block, from_arrow_schema(_OUTCOME)), folder)
+
+    def tasks(*work: Collection[int]) -> DataFrame:
+        schema = from_arrow_schema(_OUTCOME)
+        return left.cogroup(right).applyInArrow(lambda rows, packed: run_block(rows, packed, *work), schema)
+
+    apart = train and measure and _leaves_cores_idle(len(bundles) * blocks.count, cores(state.sparkSession))
+    outcome = WorkTable(tasks(train, ()).union(tasks((), measure)) if apart else tasks(train, measure), folder)
     totals = {number: Tally(*(tallies.value[number, name] for name in Tally._fields)) for number in measure}
     return outcome, {number: Scores.from_tally(total) for number, total in totals.items()}
 
