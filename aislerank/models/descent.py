@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ MAX_DRAWS = 10
 # How quickly a feature is taken to settle within a block; see ``merge_copies``.
 SETTLING_RATE = 8.0
 _BITS_PER_NUMBER = 256
+_NUMBERS_AT_ONCE = 1 << 16
 # Rows of tokens are padded to one length, and so read in one go, if that takes at most so many cells.
 PADDED_CELLS = 1 << 20
 
@@ -219,8 +221,10 @@ class NumberSet:
 
     def __init__(self, numbers: np.ndarray, limit: int) -> None:
         self._size = min(limit, _BITS_PER_NUMBER * len(numbers)) + 1
-        self._bits, places = np.zeros(self._size // 8 + 1, np.uint8), numbers % self._size
-        np.bitwise_or.at(self._bits, places >> 3, 1 << (places & 7).astype(np.uint8))
+        self._bits = np.zeros(self._size // 8 + 1, np.uint8)
+        for start in range(0, len(numbers), _NUMBERS_AT_ONCE):
+            places = numbers[start : start + _NUMBERS_AT_ONCE] % self._size
+            np.bitwise_or.at(self._bits, places >> 3, 1 << (places & 7).astype(np.uint8))
         self._sorted = np.sort(numbers) if self._size < limit else None
 
     def holds(self, numbers: np.ndarray) -> np.ndarray:
@@ -243,60 +247,74 @@ class Block:
         self.users = FeatureMatrix(packed, USER)
         self.items = FeatureMatrix(packed, ITEM, first_row=len(self.users.features))
         self._sampled = list_lengths(packed[f"{ITEM}_own_weights"])[list_lengths(packed["pair_users"]) == 0].sum()
-        self._user = _unpack(packed, "pair_users").astype(np.int64)
-        self._item_row = self._sampled + _unpack(packed, "pair_items").astype(np.int64)
-        self._item = self.items.identities[self._item_row]
+        self._user = _unpack(packed, "pair_users").astype(np.int32, copy=False)
+        self._item = _unpack(packed, "pair_items").astype(np.int32, copy=False)
         self._weight = _unpack(packed, "pair_weights")
         self._held_out = _unpack(packed, "pair_held_out")
 
+    def _products(self, pairs: np.ndarray) -> np.ndarray:
+        """The products of some pairs, by their number among the identities."""
+        return self.items.identities[self._sampled :][self._item[pairs]]
+
+    def _trained(self) -> NumberSet:
+        """The train pairs whose product is in the sample, as cells of a matrix of users and sampled products."""
+        drawable = ~self._held_out & (self.items.identities[self._sampled :] < self._sampled)[self._item]
+        cells = self._products(drawable)
+        cells += np.multiply(self._user[drawable], self._sampled, dtype=np.int64)
+        return NumberSet(cells, len(self.users) * self._sampled)
+
     def batches(self, random: np.random.Generator) -> Iterator[Batch]:
         """Every train pair once, in random order. Test pairs stay unknown, and may be drawn as negatives."""
         if not self._sampled:
             return
-        drawable = ~self._held_out & (self._item < self._sampled)
-        trained = NumberSet((self._user * self._sampled + self._item)[drawable], len(self.users) * self._sampled)
-        examples = random.permutation(np.flatnonzero(~self._held_out & (self._weight > 0)))
+        trained, examples = self._trained(), np.flatnonzero(~self._held_out & (self._weight > 0)).astype(np.int32)
+        random.shuffle(examples)
         for start in range(0, len(examples), BATCH_PAIRS):
-            pairs = examples[start : start + BATCH_PAIRS]
+            pairs = examples[start : start + BATCH_PAIRS].astype(np.int64)
             pool = random.integers(self._sampled, size=POOL_PRODUCTS)
             draws = random.integers(POOL_PRODUCTS, size=(len(pairs), MAX_DRAWS))
-            seen = trained.holds(self._user[pairs, None] * self._sampled + pool.take(draws))
-            items = self.items.rows(np.concatenate([self._item_row[pairs], pool]))
-            yield Batch(self.users.rows(self._user[pairs]), items, self._weight[pairs], draws, ~seen)
+            users = self._user.take(pairs).astype(np.int64)
+            seen = trained.holds(users[:, None] * self._sampled + pool.take(draws))
+            items = self.items.rows(np.concatenate([self._sampled + self._item.take(pairs), pool]))
+            yield Batch(self.users.rows(users), items, self._weight.take(pairs), draws, ~seen)
+
+    def _user_counts(self, state: np.ndarray, products: np.ndarray, pairs: np.ndarray, train_auc: bool) -> np.ndarray:
+        """A column for each scored user of some pairs: train and test pairs, hits, and train and test losses."""
+        if not train_auc:
+            pairs = pairs[np.isin(self._user[pairs], self._user[pairs[self._held_out[pairs]]])]
+        if not len(pairs):
+            return np.zeros((5, 0))
+        users, user = np.unique(self._user[pairs], return_inverse=True)
+        item, held_out = self._products(pairs), self._held_out[pairs]
+        tastes, placed = np.ascontiguousarray(self.users.embed(state, users)[:, :-1]), held_out | train_auc
+        bars = of_pairs(tie_bars, tastes, products, user[placed], item[placed])
+        counts = count_ahead(tastes, products, Contest(user, item, held_out, user[placed], bars))
+        untouched_ahead, ahead = np.zeros((2, len(pairs)))
+        untouched_ahead[placed], ahead[placed] = counts[0], counts[0] + counts[1]
+        terms = ~held_out, held_out, held_out & (ahead <= LIST_LENGTH), ~held_out * ahead, held_out * untouched_ahead
+        return np.array([np.bincount(user, values) for values in terms])
 
     def tally(self, state: np.ndarray, train_auc: bool = True) -> Tally:
         """The sums of ``metrics.user_metrics``, taken where the vectors already are. The sample must be the catalog.
 
         Without ``train_auc``, only users with a test pair are scored.
         """
-        scored = np.ones_like(self._held_out) if train_auc else np.isin(self._user, self._user[self._held_out])
-        users, user = np.unique(self._user[scored], return_inverse=True)
-        item, held_out = self._item[scored], self._held_out[scored]
         products = self.items.embed(state, np.arange(self._sampled))
-        untouched_ahead, ahead = np.zeros((2, len(held_out)))
-        for first in range(0, len(users), CONTEST_USERS):
-            part = np.arange(*np.searchsorted(user, [first, first + CONTEST_USERS]))
-            placed = part[held_out[part] | train_auc]
-            tastes, owners = self.users.embed(state, users[first : first + CONTEST_USERS])[:, :-1], user[placed] - first
-            bars = of_pairs(tie_bars, tastes, products, owners, item[placed])
-            contest = Contest(user[part] - first, item[part], held_out[part], owners, bars)
-            counts = count_ahead(tastes, products, contest)
-            untouched_ahead[placed], ahead[placed] = counts[0], counts[0] + counts[1]
-
-        def per_user(values: np.ndarray) -> np.ndarray:
-            return np.bincount(user, values, len(users))
+        later_users = np.arange(CONTEST_USERS, len(self.users), CONTEST_USERS, dtype=np.int32)
+        spans = pairwise([0, *self._user.searchsorted(later_users), len(self._user)])
+        counts = [self._user_counts(state, products, np.arange(*span), train_auc) for span in spans]
+        trains, tests, hits, train_losses, test_losses = np.hstack(counts)
 
         def summed_auc(positives: np.ndarray, negatives: np.ndarray, losses: np.ndarray) -> float:
             auc = np.where(negatives > 0, 1 - losses / np.maximum(positives * negatives, 1), AUC_WITHOUT_NEGATIVES)
             return auc[positives > 0].sum()
 
-        trains, tests, hits = per_user(~held_out), per_user(held_out), per_user(held_out & (ahead <= LIST_LENGTH))
         untouched = len(products) - trains - tests
         return Tally(
             train_users=np.count_nonzero(trains) * train_auc,
-            train_auc=summed_auc(trains, untouched + tests, per_user(~held_out * ahead)) * train_auc,
+            train_auc=summed_auc(trains, untouched + tests, train_losses) * train_auc,
             test_users=np.count_nonzero(tests),
-            test_auc=summed_auc(tests, untouched, per_user(held_out * untouched_ahead)),
+            test_auc=summed_auc(tests, untouched, test_losses),
             precision=hits.sum() / LIST_LENGTH,
             recall=(hits / np.maximum(tests, 1)).sum(),
         )

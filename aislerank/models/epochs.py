@@ -32,6 +32,7 @@ from aislerank.functions.arrays import (
     from_bytes,
     from_matrix,
     positions_in,
+    release_memory,
     to_bytes,
     to_matrix,
     to_numpy,
@@ -181,31 +182,34 @@ def _by_trial(matrix: np.ndarray, trials: Trials) -> dict[int, np.ndarray]:
     return dict(zip(trials, states.swapaxes(0, 1)))
 
 
-def _in_block_order(rows: pa.Table, block: Block) -> pa.Table:
-    """State rows in the order of the block's state matrix."""
+def _in_block_order(rows: pa.Table, block: Block) -> tuple[pa.Table, np.ndarray]:
+    """State rows in the order of the block's state matrix, with their states apart as a matrix of its own."""
     order = []
     for side, matrix in ((USER, block.users), (ITEM, block.items)):
         of_side = np.flatnonzero(pc.equal(rows["side"], side))
         order.append(of_side[positions_in(matrix.features, rows["feature"].take(of_side))])
-    return rows.take(np.concatenate(order))
+    order = np.concatenate(order)
+    return rows.drop_columns("state").take(order), from_bytes(rows["state"]).take(order, axis=0)
 
 
 def _outcome_rows(rows: pa.Table, before: list[np.ndarray], after: list[np.ndarray], rates: list[float]) -> pa.Table:
-    """A block's share of the outcome, from the states of its trials before and after the epoch."""
-    shared, keeps_list = to_numpy(rows["shared"]), to_numpy(rows["blocks"].is_valid())
-    changed = shared & np.any([old[:, -2:] != new[:, -2:] for old, new in zip(before, after)], axis=(0, 2))
-    changes = [new[changed] - old[changed] for old, new in zip(before, after)]
+    """A block's share of the outcome, from its trials' shared states before the epoch and all their states after it."""
+    shared = to_numpy(rows["shared"])
+    common, trained = rows.filter(shared), [new[shared] for new in after]
+    keeps_list = to_numpy(common["blocks"].is_valid())
+    changed = np.any([old[:, -2:] != new[:, -2:] for old, new in zip(before, trained)], axis=(0, 2))
+    changes = [new[changed] - old[changed] for old, new in zip(before, trained)]
     progress = [settled(old[changed, -2:], change[:, -2:], rate) for old, change, rate in zip(before, changes, rates)]
 
-    def of_kind(kind: str, chosen: np.ndarray, states: list[np.ndarray], **more: object) -> pa.Table:
-        described = rows.drop_columns("state").filter(chosen)
-        return _rows(_OUTCOME, described, kind=kind, state=to_bytes(np.hstack(states)), **more)
+    def of_kind(kind: str, described: pa.Table, states: list[np.ndarray], **more: object) -> pa.Table:
+        side_by_side = np.hstack(states) if len(states) > 1 else states[0]
+        return _rows(_OUTCOME, described, kind=kind, state=to_bytes(side_by_side), **more)
 
     return pa.concat_tables(
         [
-            of_kind("own", ~shared, [new[~shared] for new in after]),
-            of_kind("origin", shared & keeps_list, [old[shared & keeps_list] for old in before]),
-            of_kind("copy", changed, changes, blocks=None, settled=to_bytes(np.hstack(progress))),
+            of_kind("own", rows.filter(~shared), [new[~shared] for new in after]),
+            of_kind("origin", common.filter(keeps_list), [old[keeps_list] for old in before]),
+            of_kind("copy", common.filter(changed), changes, blocks=None, settled=to_bytes(np.hstack(progress))),
         ]
     )
 
@@ -258,14 +262,19 @@ def run_epoch(
         if not len(rows):
             return _OUTCOME.empty_table()
         block = Block(unpack_tables(packed.sort_by([("number", "descending")])["packed"]))
-        trials, rows = bundles[rows["bundle"][0].as_py()], _in_block_order(rows, block)
-        before = _by_trial(from_bytes(rows["state"]), trials)
+        trials, (rows, states) = bundles[rows["bundle"][0].as_py()], _in_block_order(rows, block)
+        before = _by_trial(states, trials)
+        release_memory()
         for number in trials.keys() & measure:
             sums = block.tally(before[number], train_auc)._asdict()
             tallies.add(Counter({(number, name): int(value / _TALLY_UNIT) for name, value in sums.items()}))
-        after = {number: matrix.copy() for number, matrix in before.items() if number in train}
-        if not after:
+        shared_before = {number: old[to_numpy(rows["shared"])] for number, old in before.items() if number in train}
+        if not shared_before:
             return _OUTCOME.empty_table()
+        # Only the shared features need their old state later, so a single trial trains in place.
+        after = {number: states if len(trials) == 1 else before[number].copy() for number in shared_before}
+        del before, states
+        release_memory()
         seed = next(iter(trials.values())).seed
         for batch in block.batches(np.random.default_rng([seed, epoch, packed["block"][0].as_py()])):
             for number, matrix in after.items():
@@ -273,7 +282,9 @@ def run_epoch(
         if not all(np.isfinite(matrix).all() for matrix in after.values()):
             raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate or the penalties")
         rates = [trials[number].learning_rate for number in after]
-        return _outcome_rows(rows, [before[number] for number in after], list(after.values()), rates)
+        del block
+        release_memory()
+        return _outcome_rows(rows, list(shared_before.values()), list(after.values()), rates)
 
     sent = deliveries(state, blocks, epoch)
     packed = blocks.placed(epoch).withColumn("bundle", F.explode(integer_array(bundles)))
