@@ -13,9 +13,11 @@ a table of scores.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +45,11 @@ from aislerank.operators.splitting import TEST, TRAIN, is_held_out
 
 AUC_WITHOUT_NEGATIVES = 0.5
 CONTEST_USERS = 8192
-# A strip's scores fit the processor's cache, and a count over its products fits a byte.
-STRIP_USERS, STRIP_PRODUCTS = 1024, 128
-COMPARED_BARS = 32
+# Comparisons are summed eight at a time, as the bytes of a word, so a strip has at most 255 words of products.
+STRIP_USERS, STRIP_PRODUCTS = 256, 255 * 8
+# So many bars are compared with a strip in one go, which keeps the results in the processor's cache.
+STRIP_BARS = 192
+COMPARED_BARS = 96
 
 
 @dataclass(frozen=True)
@@ -91,24 +95,38 @@ def _ahead_by_sorting(factors: np.ndarray, targets: np.ndarray, contest: Contest
     return count_at_least(scores.ravel(), owners * width, (owners + 1) * width, contest.bars)
 
 
+def _even_runs(owners: np.ndarray) -> Iterator[tuple[slice, slice, int]]:
+    """Short runs of users with equally many bars: their rows, the places of their bars, and how many each has."""
+    sizes, place = np.bincount(owners), 0
+    for first, last in pairwise([0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]):
+        depth = int(sizes[first])
+        for start in range(first, last, STRIP_BARS // depth):
+            users = min(STRIP_BARS // depth, last - start)
+            yield slice(start, start + users), slice(place, place + users * depth), depth
+            place += users * depth
+
+
 def _ahead_by_comparing(factors: np.ndarray, targets: np.ndarray, contest: Contest) -> np.ndarray:
-    """Compare a strip of products with every user's first bar, then with every second one, and so on.
+    """Compare a user's scores for a strip of products with all their bars, while those scores are in the cache.
 
-    Users must come by their falling number of bars, so that those who have a further one are always the first.
+    Users should come by their number of bars, so that many can be taken at once.
     """
-    tastes = np.ascontiguousarray(with_ones(factors).T)
-    depths = np.arange(len(contest.owners)) - np.searchsorted(contest.owners, contest.owners)
-    by_depth, cuts = np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1]
-    ahead = np.zeros(len(depths), np.int32)
-    layers = list(zip(np.split(contest.bars[by_depth], cuts), np.split(ahead, cuts)))
-    touched, strip_size = np.sort(contest.columns * len(factors) + contest.rows), STRIP_PRODUCTS * len(factors)
-    starts = np.arange(0, len(targets), STRIP_PRODUCTS)
-    for start, cells in zip(starts, np.split(touched % strip_size, touched.searchsorted(starts[1:] * len(factors)))):
-        scores = targets[start : start + STRIP_PRODUCTS] @ tastes
-        scores.put(cells, -np.inf)
-        for bars, counts in layers:
-            counts += np.add.reduce((scores[:, : len(bars)] >= bars).view(np.uint8), axis=0, dtype=np.uint8)
-    return ahead[np.argsort(by_depth)]
+    runs, ahead = list(_even_runs(contest.owners)), np.zeros(len(contest.bars), np.int64)
+    for start in range(0, len(targets), STRIP_PRODUCTS):
+        scores = score_matrix(factors, targets[start : start + STRIP_PRODUCTS])
+        touched, width = contest.columns // STRIP_PRODUCTS == start // STRIP_PRODUCTS, scores.shape[1]
+        scores[contest.rows[touched], contest.columns[touched] - start] = -np.inf
+        words, sums = np.zeros((STRIP_BARS, ceil(width / 8)), np.uint64), np.empty(len(ahead), np.uint64)
+        with np.errstate():
+            # With room for several rows in its buffer, NumPy would first copy them there. The context restores it.
+            np.setbufsize(64)
+            for users, places, depth in runs:
+                bars, reached = contest.bars[places].reshape(-1, depth, 1), words[: places.stop - places.start]
+                flags = reached.view(bool).reshape(len(bars), depth, -1)[..., :width]
+                np.greater_equal(scores[users, None], bars, out=flags)
+                np.add.reduce(reached, axis=1, out=sums[places])
+        ahead += sums.view(np.uint8).reshape(-1, 8).sum(axis=1, dtype=np.int64)
+    return ahead
 
 
 def count_ahead(factors: np.ndarray, targets: np.ndarray, contest: Contest) -> tuple[np.ndarray, np.ndarray]:
