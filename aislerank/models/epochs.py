@@ -330,8 +330,8 @@ def _merge(rows: pa.Table, bundles: Bundles) -> pa.Table:
     return _rows(_STATE, origins, state=to_bytes(np.hstack(merged)))
 
 
-def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
-    """The state table of these bundles after an epoch. Features are merged in as many groups as there are blocks.
+def _to_settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> tuple[DataFrame, GroupedData]:
+    """The state rows of these bundles that need no merging, and the other rows in as many groups as there are blocks.
 
     A popular feature has a copy in every block. Where blocks are many, copies are pooled first.
     """
@@ -341,10 +341,14 @@ def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
         pool = hash_bucket(block_count, *FEATURE, F.floor(F.col("block") / POOLED_BLOCKS))
         pooled = _by_task(rows.where("kind = 'copy'"), bundles, pool, block_count).applyInArrow(_pool, rows.schema)
         shared = rows.where("kind = 'origin'").union(pooled)
-    merged = _by_task(shared, bundles, hash_bucket(block_count, *FEATURE), block_count).applyInArrow(
-        lambda group: _merge(group, bundles), from_arrow_schema(_STATE)
-    )
-    return rows.where("kind = 'own'").selectExpr(*_STATE.names).union(merged)
+    own = rows.where("kind = 'own'").selectExpr(*_STATE.names)
+    return own, _by_task(shared, bundles, hash_bucket(block_count, *FEATURE), block_count)
+
+
+def settle(outcome: DataFrame, bundles: Bundles, block_count: int) -> DataFrame:
+    """The state table of these bundles after an epoch."""
+    own, groups = _to_settle(outcome, bundles, block_count)
+    return own.union(groups.applyInArrow(lambda group: _merge(group, bundles), from_arrow_schema(_STATE)))
 
 
 def trial_parameters(outcome: DataFrame, bundle: int, place: int, params: RankerParams, block_count: int) -> DataFrame:
@@ -352,8 +356,16 @@ def trial_parameters(outcome: DataFrame, bundle: int, place: int, params: Ranker
     width, values = params.no_components, F.col("values")
     sizes = {"state": 4 * (width + 1 + len(ACCUMULATORS)), "settled": 4 * len(ACCUMULATORS)}
     alone = outcome.withColumns({name: F.substring(name, 1 + place * size, size) for name, size in sizes.items()})
-    state = settle(alone, {bundle: {place: params}}, block_count)
-    return state.withColumn("values", F.arrow_udf(_decode, "array<float>")("state")).select(
+    bundles = {bundle: {place: params}}
+
+    # Merging and decoding are one function, since a task takes a further Python worker for each that it chains.
+    def merge_and_decode(group: pa.Table) -> pa.Table:
+        merged = _merge(group, bundles)
+        return merged.select(FEATURE).append_column("values", _decode(merged["state"]))
+
+    own, groups = _to_settle(alone, bundles, block_count)
+    decoded = own.select(*FEATURE, F.arrow_udf(_decode, "array<float>")("state").alias("values"))
+    return decoded.union(groups.applyInArrow(merge_and_decode, decoded.schema)).select(
         *FEATURE,
         values[width].cast("double").alias("bias"),
         F.slice(values, 1, width).alias("factors"),
