@@ -20,14 +20,26 @@ from aislerank.operators.popularity import top_products
 LIST_LENGTH = 10
 # Listed scores keep so many significant bits, which absorbs the noise by which equal sums differ.
 _SCORE_BITS = 40
+_GROUPS_PER_PLACE = 16
+
+
+def _reached_by(scores: np.ndarray, n: int) -> np.ndarray:
+    """For each row, a value that its ``n`` best scores reach, and few others.
+
+    The best scores of ``n`` groups of columns are ``n`` different ones, so only those of the groups need ordering.
+    """
+    groups = _GROUPS_PER_PLACE * n
+    if scores.shape[1] >= 2 * groups:
+        scores = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups).max(axis=1)
+    place = max(0, scores.shape[1] - n)
+    return np.partition(scores, place, axis=1)[:, place]
 
 
 def best_in_tile(queries: pa.Table, tile: Tile, n: int) -> pa.RecordBatch:
     """Kernel: each query's ``n`` best unmarked targets, ties going to the smaller id."""
     scores = score_matrix(to_matrix(queries["factors"]), tile.matrix)
     scores[tile.marked_cells(queries)] = -np.inf
-    place = max(0, len(tile) - n)
-    nth = np.partition(scores, place, axis=1)[:, place]
+    nth = _reached_by(scores, n)
     cutoff = np.maximum(nth - np.ldexp(np.abs(nth), 1 - _SCORE_BITS), np.finfo(float).min)
     rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(tile))
     fractions, exponents = np.frexp(scores[rows, columns])

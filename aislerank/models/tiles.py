@@ -27,6 +27,8 @@ from aislerank.sources.scratch import checkpoint
 NOISE = 2.0**-44
 SCORES_PER_SLICE = 1 << 20
 _PAIRS_PER_SLICE = 512
+# More queries make a matrix product no faster, but push its result out of the cache and into fresh memory.
+_QUERIES_PER_SLICE, _CACHED_SCORES = 128, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ Kernel = Callable[[pa.Table, Tile], pa.RecordBatch]
 def in_slices(kernel: Kernel, queries: pa.Table, tile: Tile, step: int | None = None) -> Iterator[pa.RecordBatch]:
     """Run a kernel on ``step`` queries at a time; by default on so few that their score matrix stays small."""
     if len(tile):
-        step = step or max(1, SCORES_PER_SLICE // len(tile))
+        enough = max(_QUERIES_PER_SLICE, _CACHED_SCORES // len(tile))
+        step = step or max(1, min(enough, SCORES_PER_SLICE // len(tile)))
         for start in range(0, len(queries), step):
             yield kernel(queries.slice(start, step), tile)
 

@@ -80,12 +80,22 @@ def train_parameters(
 def _complete_model(
     trained: DataFrame, data: TrainingSet, params: RankerParams, epochs: int, saved: DataFrame | None = None
 ) -> HybridModel:
-    """The model of the trained parameters, and of the saved or registered features that training did not use."""
+    """The model of the trained parameters, and of the saved or registered features that training did not use.
+
+    The tokens get a table of their own. The vocabulary is thus derived once, and the optimizer can see that they are
+    few enough to broadcast, instead of shuffling all users' features by token.
+    """
+
+    def with_idle(parameters: DataFrame, idle: DataFrame | None) -> DataFrame:
+        if idle is None:
+            return parameters
+        return stack(parameters, with_initial_values(idle.join(parameters, FEATURE, "left_anti"), params))
+
     registered = data.vocabulary and data.vocabulary.select("side", "token").toDF(*FEATURE)
-    parameters = trained
-    for idle in filter(None, (saved, registered)):
-        parameters = stack(parameters, with_initial_values(idle.join(parameters, FEATURE, "left_anti"), params))
-    return HybridModel.from_parameters(parameters, data.key_types, params, epochs)
+    model_of = partial(HybridModel.from_parameters, key_types=data.key_types, params=params, epochs=epochs)
+    known = with_idle(trained, saved)
+    tokens = WorkTable(model_of(with_idle(known, registered)).tokens.hint("rebalance"))
+    return replace(model_of(known), tokens=tokens.rows)
 
 
 def fit(data: TrainingSet, params: RankerParams = RankerParams(), blocking: Blocking = Blocking()) -> HybridModel:
